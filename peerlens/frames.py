@@ -1,9 +1,10 @@
 """Small helpers for building, spreading and fetching DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,7 +15,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
-    """A handful of already computed figures as a frame."""
+    """Already computed figures as a frame."""
     if not rows:
         return empty_frame(spark, schema)
     return spark.createDataFrame(pa.table(dict(zip(schema.names, zip(*rows)))), schema)
@@ -22,17 +23,30 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
-    present = set(rows.columns)
-    return rows.select(
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
+            f"CAST({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in schema
         ]
     )
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns that are costly to compute.
+
+    After ``withColumns``, the optimizer copies a column's expression into each filter that it pushes
+    down, once per mention. It leaves the output of a generator alone.
+    """
+    computed = F.struct([column.alias(name) for name, column in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(computed)))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same column names."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     """Fetch a result that is small by nature, and fail rather than truncate it if it is not."""
     fetched = rows.limit(bound + 1).collect()
@@ -41,10 +55,6 @@ def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return fetched
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, ahead of costly parsing.
-
-    Large inputs have enough splits of their own and are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to ask for where rows are small but costly, and so must not be coalesced by size."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

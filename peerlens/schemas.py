@@ -1,4 +1,4 @@
-"""Declared schemas of the input datasets and of the store's tables. All times are UTC."""
+"""Declared schemas of the store's tables, the exports and the input datasets. All times are UTC."""
 
 from pyspark.sql import types as T
 
@@ -32,6 +32,9 @@ RECORD_FIELDS = {
 RECORD_COLUMNS = list(RECORD_FIELDS)
 RECORD_KEY = ["entity_id", "year"]
 
+# A fleet is the vehicles that one operator ran in one year.
+FLEET_KEY = ["operator_id", "year"]
+
 ENTITY_YEAR = struct(**RECORD_FIELDS, created_at=TIMESTAMP, updated_at=TIMESTAMP)
 
 # A stored record also names the uploaded file or the submitted row that supplied it.
@@ -82,6 +85,48 @@ UPLOAD_LOG = struct(
     uploaded_at=TIMESTAMP,
 )
 
+PUBLISHED_SCORES = struct(
+    entity_id=STRING,
+    year=INT,
+    co2_per_km=DOUBLE,
+    percentile_co2=DOUBLE,
+    rank_in_type=BIGINT,
+    rank_global=BIGINT,
+    from_reports=BOOLEAN,
+)
+
+VEHICLE_RECORD = struct(
+    entity_id=STRING,
+    year=INT,
+    percentile=DOUBLE,
+    peer_group=STRING,
+    anomaly_flag=BOOLEAN,
+    forecast=T.ArrayType(DOUBLE),
+)
+
+OPERATOR_RECORD = struct(
+    operator_id=STRING,
+    year=INT,
+    vehicles=BIGINT,
+    weighted_efficiency=DOUBLE,
+    mean_percentile=DOUBLE,
+    anomalies=BIGINT,
+    crossing_vehicles=BIGINT,
+    first_crossing_year=INT,
+)
+
+ANNUAL_REPORT = struct(
+    year=INT,
+    operator_id=STRING,
+    vehicles=BIGINT,
+    total_km=DOUBLE,
+    total_fuel=DOUBLE,
+    total_co2=DOUBLE,
+    weighted_efficiency=DOUBLE,
+    rank_in_year=BIGINT,
+    previous_rank=BIGINT,
+)
+
 REPORT_FILES = struct(file_id=BIGINT, filepath=STRING, uploaded_at=TIMESTAMP, content=BINARY)
 
 REPORT_WORKBOOKS = struct(workbook_id=BIGINT, filepath=STRING, uploaded_at=TIMESTAMP, content=BINARY)

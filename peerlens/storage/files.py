@@ -1,4 +1,4 @@
-"""Small metadata files on any file system that Spark can reach."""
+"""Folders and small metadata files on any file system that Spark can reach."""
 
 import json
 import re
@@ -17,8 +17,7 @@ class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -37,6 +36,19 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def create_transient_folder(self) -> None:
+        """Create a new folder that is removed again when this application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self.uri()} exists already")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Rename this file or folder, never replacing anything."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"Cannot move {self.uri()} to {target.uri()}")
+
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
         try:
@@ -44,14 +56,16 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_json(self, value: Any) -> None:
-        """Create the file under a draft name and rename it, so that nobody sees it half written."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write_json(self, value: Any) -> None:
+        stream = self._fs.create(self._path, False)
         try:
             stream.write(json.dumps(value, indent=1).encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.uri()} exists already")
+
+
+def create_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a new file under a draft name and rename it, so that nobody sees it half written."""
+    draft = SharedPath(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    draft.write_json(value)
+    draft.move_to(SharedPath(spark, path))

@@ -1,19 +1,24 @@
-"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Working space in the cluster's shared checkpoint folder, where data outlives any executor."""
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.storage.files import literal_path
+from peerlens.storage.files import SharedPath, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def output_path(spark: SparkSession, purpose: str) -> str:
+    """A new path for results that were given no place of their own. They are kept."""
+    return f"{_checkpoint_dir(spark)}/peerlens-output/{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``<spark.checkpoint.dir>/peerlens-<application id>``."""
-    application = spark.sparkContext.applicationId
-    return f"{_checkpoint_dir(spark).rstrip('/')}/peerlens-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A new path for intermediate data, which lasts until the application ends."""
+    return f"{_scratch_folder(spark, _checkpoint_dir(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -27,11 +32,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@cache
+def _scratch_folder(spark: SparkSession, checkpoint_dir: str) -> str:
+    folder = f"{checkpoint_dir}/peerlens-scratch-{uuid.uuid4().hex}"
+    SharedPath(spark, folder).create_transient_folder()
+    return folder
+
+
 def _checkpoint_dir(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="peerlens-"))
-    return spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="peerlens-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")

@@ -2,28 +2,25 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from typing import Any, Literal
+from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens import schemas
-from peerlens.frames import conform
+from peerlens.frames import conform, union_all
 from peerlens.functions.clock import utc_now
+from peerlens.schemas import FLEET_KEY, RECORD_KEY
 from peerlens.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-UNIQUE_KEYS = {
-    "entity_year": schemas.RECORD_KEY,
-    "features_entity_year": schemas.RECORD_KEY,
-    "operator_year": ["operator_id", "year"],
-    "upload_log": ["file_hash"],
-}
+TABLE_NAMES = ("entity_year", "features_entity_year", "operator_year", "upload_log")
 
 # Columns that get the time of the load when the loaded rows lack them.
 _TIME_COLUMNS = ("created_at", "updated_at", "uploaded_at")
 
+LoadMode = Literal["append", "replace", "skip"]
 Parameters = Sequence[Any] | Mapping[str, Any]
 
 
@@ -37,67 +34,72 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.entity_year = Table(spark, f"{path}/entity_year", schemas.STORED_ENTITY_YEAR, "year")
+        self.entity_year = Table(spark, f"{path}/entity_year", schemas.STORED_ENTITY_YEAR, RECORD_KEY, "year")
         self.features_entity_year = Table(
-            spark, f"{path}/features_entity_year", schemas.FEATURES_ENTITY_YEAR, "year"
+            spark, f"{path}/features_entity_year", schemas.FEATURES_ENTITY_YEAR, RECORD_KEY, "year"
         )
-        self.operator_year = Table(spark, f"{path}/operator_year", schemas.OPERATOR_YEAR, "year")
-        self.upload_log = Table(spark, f"{path}/upload_log", schemas.UPLOAD_LOG)
-        self.tables = {
-            "entity_year": self.entity_year,
-            "features_entity_year": self.features_entity_year,
-            "operator_year": self.operator_year,
-            "upload_log": self.upload_log,
-        }
+        self.operator_year = Table(spark, f"{path}/operator_year", schemas.OPERATOR_YEAR, FLEET_KEY, "year")
+        self.upload_log = Table(spark, f"{path}/upload_log", schemas.UPLOAD_LOG, ["file_hash"])
+        self.tables: dict[str, Table] = {name: getattr(self, name) for name in TABLE_NAMES}
 
     def create(self) -> None:
         """Create the tables that are absent."""
         for table in self.tables.values():
             table.create()
 
-    def load(self, name: str, rows: DataFrame, mode: Literal["append", "replace", "skip"] = "append") -> int:
+    def load(self, name: str, rows: DataFrame, mode: LoadMode = "append", check_keys: bool = True) -> int:
         """Load rows into a table, keeping its key unique, and return how many were inserted.
 
         ``append`` fails as a whole if a key is stored already, ``skip`` leaves such rows out, and
         ``replace`` discards the earlier content. A key repeated within ``rows`` fails in every mode.
+
+        Args:
+            check_keys: Turn off to spare the check for rows that come from a table with this key.
         """
-        if mode not in ("append", "replace", "skip"):
+        if mode not in get_args(LoadMode):
             raise ValueError(f"Unknown load mode {mode!r}")
-        table, key = self.tables[name], UNIQUE_KEYS[name]
-        defaults = {column: utc_now() for column in _TIME_COLUMNS if column not in rows.columns}
-        rows = conform(rows.withColumns(defaults), table.schema)
-        stored_keys = table.read().select(key)
-        _check_keys(name, rows.select(key), stored_keys if mode == "append" else stored_keys.limit(0))
+        table = self.tables[name]
+        rows, stored_keys = conform(stamped(rows), table.schema), table.read().select(*table.key)
+        if check_keys:
+            _check_keys(name, rows.select(*table.key), stored_keys if mode == "append" else stored_keys.limit(0))
         if mode == "skip":
-            rows = rows.join(stored_keys, key, "left_anti")
+            rows = rows.join(stored_keys, list(table.key), "left_anti")
         inserted = (table.replace(rows) if mode == "replace" else table.append(rows)).count()
         log.info("Inserted %d rows into %s", inserted, name)
         return inserted
 
     def sql(self, text: str, parameters: Parameters = ()) -> DataFrame:
-        """Run Spark SQL on the store's tables, which it can address by name."""
-        views = {name: table.read() for name, table in self.tables.items()}
-        return run_sql(self.spark, views, text, parameters)
+        """Run a SELECT on the store's tables, binding ``?`` or ``:name`` markers as values, never as SQL.
 
+        The table names hold for this statement alone, so the session's own views are left as they are.
+        """
+        views = {name: table.read() for name, table in self.tables.items()}
+        definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
+        statement = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+        return self.spark.sql(f"WITH {definitions} (\n{statement}\n)", arguments, **views)
+
+    def table_counts(self) -> DataFrame:
+        """Per table, whether it exists now and its number of rows, which is zero if it does not."""
+        return union_all(
+            table.read().agg(
+                F.lit(name).alias("table_name"),
+                F.lit(table.exists()).alias("table_exists"),
+                F.count("*").alias("row_count"),
+            )
+            for name, table in self.tables.items()
+        )
 
-def run_sql(
-    spark: SparkSession, views: Mapping[str, DataFrame], text: str, parameters: Parameters = ()
-) -> DataFrame:
-    """Run a SELECT on named frames, binding ``?`` or ``:name`` markers as values, never as SQL.
 
-    The names hold for this statement alone, so the session's own views are left as they are.
-    """
-    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
-    statement = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
-    return spark.sql(f"WITH {definitions} (\n{statement}\n)", arguments, **views)
+def stamped(rows: DataFrame) -> DataFrame:
+    """The rows with the present time in each time column that they lack."""
+    return rows.withColumns({column: utc_now() for column in _TIME_COLUMNS if column not in rows.columns})
 
 
 def _check_keys(name: str, incoming: DataFrame, stored: DataFrame) -> None:
     key = incoming.columns
-    counted = incoming.groupBy(key).count()
     incomplete = F.array_contains(F.array([F.col(column).isNull() for column in key]), True)
-    violations = counted.where((F.col("count") > 1) | incomplete).union(counted.join(stored, key, "left_semi"))
-    example = violations.select(key).first()
+    unsound = incoming.groupBy(key).count().where((F.col("count") > 1) | incomplete).select(key)
+    example = unsound.union(stored.join(incoming, key, "left_semi")).first()
     if example is not None:
         raise KeyViolation(f"Key {example.asDict()} of {name} is incomplete or not unique")

@@ -1,15 +1,20 @@
 """A folder of Spark output whose content changes all at once or not at all."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peerlens.frames import conform, empty_frame
-from peerlens.storage.files import SharedPath, literal_path
+from peerlens.storage.files import SharedPath, create_json, literal_path
+
+# After this many merges the table is rewritten, so that reading never has much to resolve.
+MAX_PENDING_MERGES = 24
 
 
 class Batch(NamedTuple):
@@ -19,11 +24,12 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Version(NamedTuple):
     number: int = 0
-    folders: list[str] = field(default_factory=list)
-    last_batches: dict[str, int] = field(default_factory=dict)
+    origin: str | None = None
+    loads: Sequence[str] = ()
+    merges: Sequence[str] = ()
+    last_batches: Mapping[str, int] = MappingProxyType({})
 
 
 @dataclass(frozen=True)
@@ -34,12 +40,14 @@ class Table:
     write goes to a new ``load=<id>`` folder, and only then does a small file in ``_versions`` list
     the folders that are current. Readers see the old content or the new; nothing is deleted.
 
-    ``append`` and ``replace`` return the rows they wrote, as read from their files.
+    Writes return the rows they wrote, as read from their files. A write that names a ``batch`` also
+    records it, in the same step, so that a stream can tell what it has done before.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    key: Sequence[str] = ()
     partition_by: str | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -47,77 +55,104 @@ class Table:
     def exists(self) -> bool:
         return self._version().number > 0
 
-    def create(self) -> None:
-        """Create the table without rows, unless it exists."""
+    def create(self, origin: str | None = None) -> None:
+        """Create the table unless it exists: empty, or as a copy of the Parquet dataset ``origin``.
+
+        The copy is copy-on-write. It reads the origin's files, which must stay, and never changes them.
+        """
         if not self.exists():
-            self._publish(_Version(), [])
+            self._publish(_Version(origin=origin))
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays valid, and unchanged, after later writes."""
-        return self._read(self._version().folders)
-
-    def count(self) -> int:
-        """The number of rows; zero if the table does not exist."""
-        folders = self._version().folders
-        return self._read(folders).count() if folders else 0
+        version = self._version()
+        rows = self._read(version.loads)
+        if version.origin:
+            rows = self.spark.read.schema(self.schema).parquet(literal_path(version.origin)).union(rows)
+        return self._overlay(rows, self._latest(version.merges)) if version.merges else rows
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the current rows. Any other ``load=`` folder may be expired."""
-        return [f"{self.path}/{folder}" for folder in self._version().folders]
+        """The table's own folders that hold current rows. Any other ``load=`` folder is obsolete."""
+        version = self._version()
+        return [f"{self.path}/{folder}" for folder in (*version.loads, *version.merges)]
 
     def has_batch(self, batch: Batch) -> bool:
         """Whether this micro-batch was written already, as after a restart."""
         return self._version().last_batches.get(batch.stream, -1) >= batch.number
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        return self._write(rows, lambda folder: True, batch)
+        version = self._version()
+        written = self._write(rows, version)
+        self._publish(version._replace(loads=[*version.loads, *written]), batch)
+        return self._read(written)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        return self._write(rows, lambda folder: False, batch)
+        version = self._version()
+        written = self._write(rows, version)
+        self._publish(version._replace(origin=None, loads=written, merges=()), batch)
+        return self._read(written)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> DataFrame:
-        """Drop the content of the given partitions and add ``rows``, in one step."""
-        dropped = {f"{self.partition_by}={partition}" for partition in partitions}
-        return self._write(rows, lambda folder: folder.rpartition("/")[2] not in dropped)
+        """Drop the appended content of the given partitions and add ``rows``, in one step."""
+        version = self._version()
+        dropped = tuple(f"/{self.partition_by}={partition}" for partition in partitions)
+        kept = [folder for folder in version.loads if not folder.endswith(dropped)]
+        written = self._write(rows, version)
+        self._publish(version._replace(loads=[*kept, *written]))
+        return self._read(written)
+
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows with distinct keys, each taking the place of the stored row with its key.
+
+        Only these rows are written, so a few corrections do not cost a rewrite of the whole table.
+        """
+        if len(self._version().merges) >= MAX_PENDING_MERGES:
+            self.replace(self.read())
+        version = self._version()
+        written = self._write(rows, version)
+        load = {folder.partition("/")[0] for folder in written}
+        self._publish(version._replace(merges=[*version.merges, *load]), batch)
+        return self._read(written)
 
     def clear(self) -> None:
         """Empty the table. It still exists and keeps its schema."""
-        self._publish(self._version(), [])
-
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool], batch: Batch | None = None) -> DataFrame:
-        base = self._version()
-        written = self._write_load(conform(rows, self.schema))
-        self._publish(base, [*filter(keep, base.folders), *written], batch)
-        return self._read(written)
+        self._publish(self._version()._replace(origin=None, loads=(), merges=()))
 
-    def _write_load(self, rows: DataFrame) -> list[str]:
-        load = f"load=v{uuid.uuid4().hex}"
-        target = f"{self.path}/{load}"
+    def _write(self, rows: DataFrame, after: _Version) -> list[str]:
+        load = f"load=v{after.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        target, rows = f"{self.path}/{load}", conform(rows, self.schema)
         if self.partition_by is None:
-            rows.write.save(target, self.file_format, **self.options)
+            rows.write.options(**self.options).save(target, self.file_format)
             return [load]
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
         balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.save(target, self.file_format, partitionBy=self.partition_by, **self.options)
+        balanced.write.options(**self.options).save(target, self.file_format, partitionBy=self.partition_by)
         names = SharedPath(self.spark, target).names()
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: Sequence[str], *extra: str) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, self.schema)
         paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
         reader = self.spark.read.options(basePath=self.path, **self.options)
-        return reader.load(paths, self.file_format, self.schema).select(self.schema.names)
+        return reader.load(paths, self.file_format, self.schema).select(*self.schema.names, *extra)
 
-    def _version(self) -> _Version:
-        names = SharedPath(self.spark, f"{self.path}/_versions").names()
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        return _Version(**self._version_file(latest).read_json()) if latest else _Version()
+    def _latest(self, merges: Sequence[str]) -> DataFrame:
+        if len(merges) == 1:
+            return self._read(merges)
+        values = F.struct([name for name in self.schema.names if name not in self.key])
+        latest = self._read(merges, "load").groupBy(*self.key).agg(F.max_by(values, "load").alias("values"))
+        return latest.select(*self.key, "values.*")
 
-    def _publish(self, base: _Version, folders: list[str], batch: Batch | None = None) -> None:
-        last_batches = base.last_batches | ({batch.stream: batch.number} if batch else {})
-        version = _Version(base.number + 1, folders, last_batches)
-        self._version_file(f"{version.number:010d}.json").create_json(asdict(version))
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return rows.join(changes, list(self.key), "left_anti").unionByName(changes).select(self.schema.names)
 
-    def _version_file(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_versions/{name}")
+    def _version(self) -> _Version:
+        folder = f"{self.path}/_versions"
+        names = [name for name in SharedPath(self.spark, folder).names() if name.endswith(".json")]
+        return _Version(**SharedPath(self.spark, f"{folder}/{names[-1]}").read_json()) if names else _Version()
+
+    def _publish(self, content: _Version, batch: Batch | None = None) -> None:
+        last_batches = {**content.last_batches, **({batch.stream: batch.number} if batch else {})}
+        version = content._replace(number=content.number + 1, last_batches=last_batches)
+        create_json(self.spark, f"{self.path}/_versions/{version.number:010d}.json", version._asdict())
