@@ -1,0 +1,147 @@
+"""The outcome of every upload in a batch, decided before anything is written.
+
+Outcomes equal those of handling the files one at a time in the order of their ids, yet all files are
+parsed and checked at once, and each distinct content only once.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from peerlens.operators.admission import ERROR, SKIPPED, SUCCESS, VALIDATION_FAILED, distinct_contents, identify_files
+from peerlens.operators.claims import find_losers
+from peerlens.operators.sheets import as_records, rows_and_empty_sheets
+from peerlens.operators.submissions import is_storable
+from peerlens.schemas import RECORD_COLUMNS, RECORD_KEY
+from peerlens.sources.reports import ReportReader
+from peerlens.storage.scratch import materialize
+
+
+@dataclass(frozen=True)
+class Assessment:
+    """What loading a batch of uploads comes to.
+
+    Attributes:
+        outcomes: Per file: ``file_id``, ``filepath``, ``filename``, ``file_hash``, ``sheet_name``,
+            ``status``, ``rows_parsed``, ``rows_ingested`` and ``error_message``.
+        new_records: The rows of successful files that the store still lacks.
+        log_entries: The outcome of the first file of each content that the log still lacks.
+    """
+
+    outcomes: DataFrame
+    new_records: DataFrame
+    log_entries: DataFrame
+
+
+def assess_uploads(
+    uploads: DataFrame, reader: ReportReader, stored: DataFrame, upload_log: DataFrame, skip_known: bool = True
+) -> Assessment:
+    """Check uploads against each other, the ``stored`` records and the log.
+
+    Stored rows name the content that they came from. Content that is stored but not logged was
+    left by an interrupted run: it counts as a success whose rows need no writing.
+
+    Args:
+        skip_known: Skip content that was loaded before, rather than try it again.
+    """
+    files = identify_files(uploads, reader.accepts(F.col("filepath")))
+    contents = distinct_contents(files, upload_log)
+    wanted = contents.where("NOT already_loaded") if skip_known else contents
+    rows = _parse(uploads.join(wanted.selectExpr("load_file_id AS file_id", "file_hash"), "file_id"), reader)
+    findings = _examine(rows, stored)
+
+    storable = rows.where("storable")
+    sound = findings.where("missing IS NULL AND NOT (bad_year OR repeats_key OR clashes)")
+    claims = storable.join(sound, "file_hash", "left_semi").select("file_id", F.concat_ws(" ", *RECORD_KEY).alias("claim"))
+    losers = find_losers(claims).selectExpr("file_id AS load_file_id", "true AS lost")
+    facts = files.join(contents, "file_hash", "left").join(findings, "file_hash", "left").join(losers, "load_file_id", "left")
+    outcomes = materialize(_decide(facts, reader, skip_known), "outcomes")
+
+    to_write = outcomes.where(f"status = '{SUCCESS}' AND NOT stored")
+    return Assessment(
+        outcomes=outcomes.drop("stored", "to_log"),
+        new_records=storable.join(to_write, "file_id", "left_semi").select(*RECORD_COLUMNS, "file_id", "file_hash"),
+        log_entries=outcomes.where("to_log"),
+    )
+
+
+def _parse(uploads: DataFrame, reader: ReportReader) -> DataFrame:
+    rows = as_records(rows_and_empty_sheets(reader.sheets(uploads))).select(
+        "file_id",
+        "file_hash",
+        "sheet_name",
+        "fault",
+        F.expr("nullif(array_join(missing_required, ', '), '') AS missing"),
+        "row_no",
+        "bad_year",
+        is_storable().alias("storable"),
+        *RECORD_COLUMNS,
+    )
+    return materialize(rows, "parsed-rows")
+
+
+def _examine(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per parsed content, its counts and all that speaks against it, other uploads aside."""
+    keys = rows.where("storable").select(*RECORD_KEY, "file_hash")
+    repeats = keys.groupBy(keys.columns).count().where("count > 1").selectExpr("file_hash", "true AS repeated")
+    clashes = (
+        stored.select(*RECORD_KEY, F.col("file_hash").alias("source_hash"))
+        .join(keys, RECORD_KEY)
+        .selectExpr("file_hash", "source_hash <=> file_hash AS own_row")
+    )
+    findings = (
+        rows.unionByName(repeats, allowMissingColumns=True)
+        .unionByName(clashes, allowMissingColumns=True)
+        .groupBy("file_hash")
+        .agg(
+            *[F.max(name).alias(name) for name in ("sheet_name", "fault", "missing")],
+            F.count("row_no").alias("parsed_rows"),
+            F.count_if("storable").alias("storable_rows"),
+            F.expr("count_if(bad_year) > 0 AS bad_year"),
+            F.expr("count_if(repeated) > 0 AS repeats_key"),
+            F.expr("count(own_row) > 0 AS clashes"),
+            F.expr("count_if(own_row) > 0 AS stored"),
+        )
+    )
+    return materialize(findings, "findings")
+
+
+def _decide(facts: DataFrame, reader: ReportReader, skip_known: bool) -> DataFrame:
+    resumed = F.expr("stored AND NOT logged")
+    key_taken = F.expr("clashes OR lost IS NOT NULL")
+    content_loads = resumed | (F.expr("fault IS NULL AND missing IS NULL AND NOT (bad_year OR repeats_key)") & ~key_taken)
+    loaded_by_earlier_copy = content_loads & F.expr("file_id > load_file_id")
+    known = F.expr("already_loaded OR (stored AND logged)") | loaded_by_earlier_copy
+    # A loss to an earlier file reads like a clash with the store, which is what it is after a restart.
+    verdict = (
+        F.when(F.isnull("file_hash"), _verdict(ERROR, "The file does not exist", read=False))
+        .when(known & skip_known, _verdict(SKIPPED, "This content was loaded before", read=False))
+        .when(F.expr("NOT suffix_ok"), _verdict(ERROR, reader.wrong_suffix(), read=False))
+        .when(F.isnotnull("fault"), _verdict(ERROR, F.col("fault"), read=False))
+        .when(F.isnotnull("missing"), _verdict(VALIDATION_FAILED, F.expr("'No values for ' || missing")))
+        .when(F.col("bad_year"), _verdict(ERROR, "A year is not a whole number of usable size"))
+        .when(F.col("repeats_key"), _verdict(ERROR, "A vehicle has more than one row for a year"))
+        .when(
+            ~content_loads | (loaded_by_earlier_copy & F.expr("storable_rows > 0")),
+            _verdict(ERROR, "A vehicle's year is stored already"),
+        )
+        .otherwise(_verdict(SUCCESS, None))
+    )
+    return facts.withColumn("verdict", verdict).selectExpr(
+        "file_id",
+        "filepath",
+        "filename",
+        "file_hash",
+        "if(verdict.read, sheet_name, NULL) AS sheet_name",
+        "verdict.status",
+        "if(verdict.read, parsed_rows, 0) AS rows_parsed",
+        f"if(verdict.status = '{SUCCESS}', storable_rows, 0) AS rows_ingested",
+        "verdict.error_message",
+        "stored",
+        "file_id = first_file_id AND NOT logged AS to_log",
+    )
+
+
+def _verdict(status: str, message: Column | str | None, read: bool = True) -> Column:
+    return F.struct(F.lit(status).alias("status"), F.lit(message).alias("error_message"), F.lit(read).alias("read"))

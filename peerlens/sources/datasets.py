@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens import schemas
-from peerlens.frames import conform
+from peerlens.frames import collect_at_most, conform
+from peerlens.storage.files import literal_path
+from peerlens.storage.scratch import output_path
 from peerlens.storage.store import Store
 
 SCHEMAS = {
@@ -17,10 +19,22 @@ SCHEMAS = {
     "emission_limits": schemas.EMISSION_LIMITS,
 }
 
+MAX_ALIASES = 10_000
+
+
+def dataset_path(data_dir: str, name: str) -> str:
+    """Where a dataset lies; it may be a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a dataset with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(dataset_path(data_dir, name)))
+
+
+def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The known report headers, each with the column that it stands for."""
+    return dict(collect_at_most(read_dataset(spark, data_dir, "header_aliases"), MAX_ALIASES, "header aliases"))
 
 
 def read_records(spark: SparkSession, source: str) -> DataFrame:
@@ -30,7 +44,15 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     elif (stored := Store(spark, source).entity_year).exists():
         records = stored.read()
     else:
-        records = spark.read.parquet(source)
+        records = spark.read.parquet(literal_path(source))
     if absent := [column for column in schemas.RECORD_COLUMNS if column not in records.columns]:
         raise ValueError(f"{source} lacks the columns {', '.join(absent)}")
     return conform(records, schemas.ENTITY_YEAR)
+
+
+def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Store:
+    """A new store whose ``tables`` start as the datasets of the same names, which it never changes."""
+    store = Store(spark, output_path(spark, "store"))
+    for name in tables:
+        store.tables[name].create(origin=dataset_path(data_dir, name))
+    return store
