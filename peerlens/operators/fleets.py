@@ -11,9 +11,9 @@ from peerlens.operators.buckets import PEER_KEYS
 from peerlens.operators.metrics import METRIC, measured
 from peerlens.operators.ranking import LISTED_PLACES, TYPE_KEYS, top_and_bottom
 from peerlens.operators.standing import Within, add_standing
+from peerlens.schemas import FLEET_KEY
 from peerlens.storage.scratch import materialize
 
-FLEET_KEYS = ("operator_id", "year")
 BEST_QUARTER = 0.25
 MIN_COMPETING_VEHICLES = 3
 SHARE_BANDS = 4
@@ -38,7 +38,7 @@ def totals_by_type(normalized: DataFrame) -> DataFrame:
     return (
         operated(measured(normalized))
         .where(F.col("type").isNotNull())
-        .groupBy(*FLEET_KEYS, "type")
+        .groupBy(*FLEET_KEY, "type")
         .agg(F.count("*").alias("vehicles"), F.sum("co2").alias("co2"), F.sum("km").alias("km"))
     )
 
@@ -48,7 +48,7 @@ def summarize_fleets(normalized: DataFrame) -> DataFrame:
     has_metric, has_type = F.col(METRIC).isNotNull(), F.col("type").isNotNull()
     by_type = (
         operated(normalized)
-        .groupBy(*FLEET_KEYS, "type")
+        .groupBy(*FLEET_KEY, "type")
         .agg(
             F.count("*").alias("vehicles"),
             F.count(METRIC).alias("metrics"),
@@ -59,7 +59,7 @@ def summarize_fleets(normalized: DataFrame) -> DataFrame:
     )
     counts = F.map_from_entries(F.sort_array(F.collect_list(F.when(has_type, F.struct("type", "vehicles")))))
     typed = F.sum(F.when(has_type, F.col("vehicles")))
-    return by_type.groupBy(*FLEET_KEYS).agg(
+    return by_type.groupBy(*FLEET_KEY).agg(
         F.sum("vehicles").alias("fleet_size"),
         F.try_divide(F.sum("metric_sum"), F.sum("metrics")).alias("avg_co2_per_km"),
         weighted_efficiency(),
@@ -69,10 +69,10 @@ def summarize_fleets(normalized: DataFrame) -> DataFrame:
 
 def break_down_fleets(grouped: DataFrame) -> DataFrame:
     """Each fleet by type and size bucket, with shares of its vehicles and of its distance."""
-    fleet = Window.partitionBy(*FLEET_KEYS)
+    fleet = Window.partitionBy(*FLEET_KEY)
     return (
         operated(grouped)
-        .groupBy(*FLEET_KEYS, "type", "size_bucket")
+        .groupBy(*FLEET_KEY, "type", "size_bucket")
         .agg(F.count("*").alias("vehicles"), F.sum("km").alias("km"))
         .withColumns(
             {
@@ -101,7 +101,7 @@ def compare_with_whole_fleet(grouped: DataFrame) -> DataFrame:
     return (
         operated(shares)
         .join(rates, list(PEER_KEYS))
-        .groupBy(*FLEET_KEYS)
+        .groupBy(*FLEET_KEY)
         .agg(
             F.sum("vehicles").alias("vehicles"),
             (F.sum("percentile_sum") / F.sum("vehicles")).alias("mean_percentile"),
@@ -118,7 +118,7 @@ def compare_with_similar_fleets(normalized: DataFrame) -> DataFrame:
     main_share = F.max("vehicles") * SHARE_BANDS / F.sum("vehicles")
     fleets = (
         totals_by_type(normalized)
-        .groupBy(*FLEET_KEYS)
+        .groupBy(*FLEET_KEY)
         .agg(
             F.sum("vehicles").alias("vehicles"),
             F.min(F.struct(-F.col("vehicles"), "type"))["type"].alias("main_type"),
@@ -147,7 +147,7 @@ def rank_fleets(normalized: DataFrame) -> DataFrame:
     """Per operator and year, its totals, its rank by efficiency and its rank the year before."""
     totals = (
         operated(measured(normalized))
-        .groupBy(*FLEET_KEYS)
+        .groupBy(*FLEET_KEY)
         .agg(
             F.count("*").alias("vehicles"),
             *[F.sum(figure).alias(f"total_{figure}") for figure in ("km", "fuel", "co2")],

@@ -12,6 +12,7 @@ from peerlens.functions.text import clean_text, has_value, squeeze, to_number, t
 from peerlens.storage.scratch import materialize
 
 COLUMN_KEY = ["sheet_id", "col_no"]
+CLEANED_CELL_COLUMNS = ("sheet_id", "row_no", "col_no", "column_name", "text_value", "number_value")
 HEADER_ROWS = 3
 LEVEL_SEPARATOR = " | "
 NAMELESS_COLUMN = "col"

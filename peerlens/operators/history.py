@@ -20,6 +20,13 @@ def last_three_years() -> WindowSpec:
     return by_year().rangeBetween(-2, Window.currentRow)
 
 
+def require_one_record_per_year(records: DataFrame) -> DataFrame:
+    """The same records, failing the job if a vehicle has two for one year."""
+    message = F.expr("concat('Vehicle ', entity_id, ' has more than one record for ', year)")
+    checked = records.withColumn("_year_before", F.lag("year").over(by_year()))
+    return checked.where(F.assert_true(F.expr("NOT _year_before <=> year"), message).isNull()).drop("_year_before")
+
+
 def add_temporal_features(normalized: DataFrame) -> DataFrame:
     """Add the previous record's metric, across gaps, and the three-year mean and trend."""
     recent = last_three_years()

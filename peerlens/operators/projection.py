@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from peerlens.functions.numbers import NOISE, snap_to_zero
 from peerlens.functions.trend import fit_line, line_at, student_quantile
 from peerlens.operators.history import by_year
+from peerlens.operators.limits import LOOKAHEAD_YEARS, add_limits, first_crossing, limit_in
 from peerlens.operators.metrics import METRIC, measured
 
 HORIZONS = (3, 5, 10)
-LOOKAHEAD_YEARS = 10
 BACKTEST_HORIZONS = (1, 3, 5)
 MIN_BACKTEST_POINTS = 3
 MIN_RESIDUAL_STD = 1e-10
@@ -62,44 +62,13 @@ def project(normalized: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFr
     )
 
 
-def add_limit(rows: DataFrame, limits: DataFrame, year: str) -> DataFrame:
-    """Add ``max_co2_per_km``, the limit in force for the row's type in ``year``, or null."""
-    periods = limits.select(
-        F.col("type").alias("_type"),
-        F.col("from_year").alias("_from"),
-        F.lead("from_year").over(Window.partitionBy("type").orderBy("from_year")).alias("_until"),
-        "max_co2_per_km",
-    )
-    in_force = [
-        F.col("type") == F.col("_type"),
-        F.col(year) >= F.col("_from"),
-        F.col("_until").isNull() | (F.col(year) < F.col("_until")),
-    ]
-    return rows.join(periods, in_force, "left").drop("_type", "_from", "_until")
-
-
 def find_limit_crossings(normalized: DataFrame, limits: DataFrame, years: int = LOOKAHEAD_YEARS) -> DataFrame:
     """The vehicles whose trend exceeds their limit within ``years``, with the first such year."""
-    ahead, limit = F.col("ahead"), F.col("max_co2_per_km")
-    outlook = (
-        trend_lines(normalized, "type", METRIC)
-        .where(F.col("line.slope").isNotNull())
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(years))))
-        .withColumn("year", F.col("last_year") + ahead)
-        .withColumn("forecast", line_at(F.col("line"), F.col("year")))
-    )
-    crossing_year = F.when((ahead > 0) & (F.col("forecast") - limit > NOISE), F.col("year"))
-    return (
-        add_limit(outlook, limits, "year")
-        .where(limit.isNotNull())
-        .groupBy("entity_id", "type", "last_year")
-        .agg(
-            F.min(crossing_year).alias("crossing_year"),
-            F.min_by("forecast", crossing_year).alias("forecast"),
-            F.min_by(limit, crossing_year).alias("max_co2_per_km"),
-            F.bool_or((ahead == 0) & (F.col(METRIC) > limit)).alias("over_already"),
-        )
-        .where(F.col("crossing_year").isNotNull())
+    last_year = F.col("last_year")
+    crossing = F.array_compact(F.array(first_crossing(F.col("line"), last_year, years)))
+    over_already = F.coalesce(F.col(METRIC) > limit_in(last_year), F.lit(False))
+    return add_limits(trend_lines(normalized, "type", METRIC), limits).select(
+        "entity_id", "type", "last_year", F.inline(crossing), over_already.alias("over_already")
     )
 
 

@@ -4,12 +4,17 @@ The cuts come from a quantile sketch, one per shuffle partition. They only decid
 ranks and quantiles computed through them are exact wherever the cuts fall.
 """
 
+import math
+from bisect import bisect_right
 from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import count_below
+from peerlens.frames import task_count
+from peerlens.functions.literals import literal
 
 SLICE = "_slice"
 SLICE_WIDTH = "_slice_width"
@@ -19,33 +24,36 @@ _MAX_CUTS = 16_384
 
 
 def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
-    """Add ``SLICE``, which rises with the value, and ``SLICE_WIDTH``, the tasks that a slice needs.
+    """Add ``SLICE``, which rises with the finite value, and ``SLICE_WIDTH``, the tasks a slice needs.
 
-    Even slices lie strictly between two cuts and hold about one shuffle partition's worth of rows
-    at most. A value that is itself a cut has an odd slice of its own. Every heavily tied value is a
-    cut, several times over, and since equal values need no sorting its slice can be split freely.
+    A slice holds about one shuffle partition's worth of rows. A value tied so heavily that several
+    cuts fall on it gets a wide slice of its own, as do nulls: equal values need no sorting, so such
+    a slice can be split freely.
     """
-    partitions = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_CUTS)
-    probabilities = [(step + 0.5) / partitions for step in range(partitions)]
-    repeats = Counter(rows.approxQuantile(value, probabilities, 0.1 / partitions))
-    ascending = sorted(repeats)
-    cuts = F.lit(ascending).cast("array<double>")
-    widths = F.lit([repeats[cut] for cut in ascending]).cast("array<int>")
-
-    missing, passed = F.col(value).isNull(), F.col("_cuts_passed")
-    on_cut = F.get(cuts, passed).eqNullSafe(F.col(value))
-    return (
-        rows.withColumn("_cuts_passed", F.coalesce(count_below(cuts, len(ascending), F.col(value)), F.lit(0)))
-        .withColumns(
-            {
-                SLICE: F.when(missing, _NULL_SLICE).otherwise(2 * passed + on_cut.cast("int")),
-                SLICE_WIDTH: F.when(missing, partitions).when(on_cut, F.get(widths, passed)).otherwise(1),
-            }
-        )
-        .drop("_cuts_passed")
+    partitions = min(task_count(rows.sparkSession), _MAX_CUTS)
+    cuts = Counter(even_cuts(rows, value, partitions))
+    tied = {cut: repeats for cut, repeats in cuts.items() if repeats > 1}
+    starts = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in tied)})
+    widths = [1] * (len(starts) + 1)
+    for cut, repeats in tied.items():
+        widths[bisect_right(starts, cut)] = repeats
+    width = F.coalesce(F.get(literal(widths, "array<int>"), SLICE), F.lit(partitions))
+    return add_interval(rows, value, starts, SLICE).withColumn(SLICE_WIDTH, width)
+
+
+def even_cuts(rows: DataFrame, value: str, parts: int) -> list[float]:
+    """Ascending values that cut the rows into roughly equal parts; heavily tied ones repeat."""
+    probabilities = [part / parts for part in range(1, parts)]
+    return [cut + 0.0 for cut in rows.approxQuantile(value, probabilities, 0.1 / parts)]
+
+
+def add_interval(rows: DataFrame, value: str, starts: Sequence[float], name: str) -> DataFrame:
+    """Add how many of the distinct, ascending ``starts`` the value has reached; -1 if it is null."""
+    if not starts:
+        return rows.withColumn(name, F.when(F.col(value).isNull(), _NULL_SLICE).otherwise(0))
+    search = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="_sought", outputCol="_found")
+    # Adding zero turns a negative zero, which the search would take for a lower value, into zero.
+    found = search.transform(rows.withColumn("_sought", F.col(value) + 0.0))
+    return found.withColumn(name, F.coalesce(F.col("_found").cast("int"), F.lit(_NULL_SLICE))).drop(
+        "_sought", "_found"
     )
-
-
-def slice_is_one_value() -> Column:
-    """Whether all rows of the current slice hold the same value."""
-    return F.col(SLICE) % 2 == 1

@@ -7,13 +7,12 @@ supplies the number of rows in lower slices and the group's mean and spread.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.operators.slices import SLICE, SLICE_WIDTH, slice_by_value, slice_is_one_value
+from peerlens.operators.slices import SLICE, SLICE_WIDTH, slice_by_value
+from peerlens.storage.scratch import materialize
 
 _SALT = "_salt"
 _COUNTED = "_counted"
@@ -26,6 +25,7 @@ class Within:
     Attributes:
         keys: The grouping columns. A row with a null key has no group and gets nulls.
         count: The group's number of non-null values.
+        mean: Their mean.
         rank: The ascending rank from 1; ties share the lowest.
         midrank: The ascending rank with ties averaged.
         percentile: ``midrank`` over ``count``.
@@ -34,6 +34,7 @@ class Within:
 
     keys: Sequence[str]
     count: str | None = None
+    mean: str | None = None
     rank: str | None = None
     midrank: str | None = None
     percentile: str | None = None
@@ -49,7 +50,7 @@ def add_standing(
 ) -> DataFrame:
     """Add each row's standing by ``value`` in one or more groupings; a null value gets none.
 
-    Nested groupings, such as by year and by year and type, share one shuffle for their windows.
+    The rows are shuffled once, also for nested groupings such as by year and by year and type.
 
     Args:
         rows: Scanned three times, so materialize them if they are costly or hold floating-point sums.
@@ -59,79 +60,76 @@ def add_standing(
     """
     sliced = slice_by_value(rows, value).withColumns(
         {
-            _SALT: F.coalesce(F.pmod(F.hash(spread_by), F.col(SLICE_WIDTH)), F.lit(0)),
+            _SALT: F.expr(f"coalesce(pmod(hash({spread_by}), {SLICE_WIDTH}), 0)"),
             _COUNTED: F.col(value) if counted is None else F.when(counted, F.col(value)),
         }
     )
     coarsest_first = sorted(groupings, key=lambda grouping: len(grouping.keys))
-    placed = _join_slice_totals(sliced, coarsest_first)
-    added = []
+    cell = [*dict.fromkeys(key for grouping in coarsest_first for key in grouping.keys), SLICE, _SALT]
+    placed, totals, figures = sliced, _summarize_cells(sliced, cell), {}
     for level, grouping in enumerate(coarsest_first):
-        figures = _figures(value, grouping, level)
-        placed = placed.withColumns(figures)
-        added += figures
-    return placed.select(*dict.fromkeys([*rows.columns, *added]))
+        placed = placed.withColumns(_places_in_slice(value, grouping.keys, level, all_counted=counted is None))
+        totals = _add_group_totals(totals, grouping.keys, level)
+        figures |= _figures(value, grouping, level)
+    joined = placed.join(totals, cell, "left") if len(groupings) == 1 else _join_nested(placed, totals, cell)
+    return joined.withColumns(figures).select(*dict.fromkeys([*rows.columns, *figures]))
 
 
-def _join_slice_totals(sliced: DataFrame, groupings: Sequence[Within]) -> DataFrame:
-    keys = list(dict.fromkeys(key for grouping in groupings for key in grouping.keys))
-    cell = [*keys, SLICE, _SALT]
-    summary = sliced.groupBy(cell).agg(
+def _summarize_cells(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
+    return sliced.groupBy(*cell).agg(
         F.count(_COUNTED).alias("_rows"),
         F.avg(_COUNTED).alias("_mean"),
         F.var_pop(_COUNTED).alias("_variance"),
         F.min(_COUNTED).alias("_least"),
         F.max(_COUNTED).alias("_greatest"),
     )
-    for level, grouping in enumerate(groupings):
-        summary = _add_group_totals(summary, grouping.keys, level)
-
-    # A row whose type is null still has a rank within its year, so such keys must match on null.
-    optional = {key for key in keys if not all(key in grouping.keys for grouping in groupings)}
-    matches = [
-        F.col(key).eqNullSafe(F.col(f"_of_{key}")) if key in optional else F.col(key) == F.col(f"_of_{key}")
-        for key in cell
-    ]
-    return sliced.join(summary.withColumnsRenamed({key: f"_of_{key}" for key in cell}), matches, "left")
 
 
-def _add_group_totals(summary: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    lower = by_slice.rangeBetween(Window.unboundedPreceding, -1)
-    group = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = F.col("_rows")
-    totals = summary.withColumns(
-        {
-            f"_before{level}": F.coalesce(F.sum(rows).over(lower), F.lit(0)),
-            f"_through{level}": F.sum(rows).over(by_slice),
-            f"_count{level}": F.sum(rows).over(group),
-            f"_mean{level}": F.try_divide(F.sum(rows * F.col("_mean")).over(group), F.sum(rows).over(group)),
-        }
+def _places_in_slice(value: str, keys: Sequence[str], level: int, all_counted: bool) -> dict[str, Column]:
+    in_slice = Window.partitionBy(*keys, SLICE, _SALT)
+    ascending, count = in_slice.orderBy(value), F.count(_COUNTED)
+    if all_counted:
+        below = F.rank().over(ascending) - 1
+    else:
+        below = count.over(in_slice) - count.over(in_slice.orderBy(F.desc(value)))
+    return {f"_below{level}": below, f"_up_to{level}": count.over(ascending)}
+
+
+def _add_group_totals(cells: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
+    group = f"PARTITION BY {', '.join(keys)}"
+    lower_slices = f"{group} ORDER BY {SLICE} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    totals = cells.selectExpr(
+        "*",
+        f"coalesce(sum(_rows) OVER ({lower_slices}), 0) AS _before{level}",
+        f"sum(_rows) OVER ({group} ORDER BY {SLICE}) AS _through{level}",
+        f"sum(_rows) OVER ({group}) AS _count{level}",
+        f"try_divide(sum(_rows * _mean) OVER ({group}), sum(_rows) OVER ({group})) AS _mean{level}",
     )
-    shift = F.col("_mean") - F.col(f"_mean{level}")
-    squares = F.sum(rows * (F.col("_variance") + shift * shift)).over(group)
-    varies = F.min("_least").over(group) < F.max("_greatest").over(group)
-    return totals.withColumn(f"_std{level}", F.when(varies, F.sqrt(squares / F.col(f"_count{level}"))))
+    squares = f"sum(_rows * (_variance + pow(_mean - _mean{level}, 2))) OVER ({group})"
+    varies = f"min(_least) OVER ({group}) < max(_greatest) OVER ({group})"
+    return totals.selectExpr("*", f"if({varies}, sqrt({squares} / _count{level}), NULL) AS _std{level}")
+
+
+def _join_nested(placed: DataFrame, totals: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Join on more keys than the rows were shuffled by; totals of a known, small size spare a shuffle."""
+    totals = materialize(totals.withColumnsRenamed({key: f"_of_{key}" for key in cell}), "slice-totals")
+    # A row whose type is null still has a rank within its year, so keys must match on null.
+    return placed.join(totals, F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in cell)), "left")
 
 
 def _figures(value: str, grouping: Within, level: int) -> dict[str, Column]:
-    before, through, count, mean, std = (
-        F.col(f"_{total}{level}") for total in ("before", "through", "count", "mean", "std")
-    )
-    in_slice = Window.partitionBy(*grouping.keys, SLICE, _SALT).orderBy(value)
-    running = before + F.count(_COUNTED).over(in_slice)
-    ties = F.count(_COUNTED).over(in_slice.rangeBetween(Window.currentRow, Window.currentRow))
-    below = F.when(slice_is_one_value(), before).otherwise(running - ties)
-    up_to = F.when(slice_is_one_value(), through).otherwise(running)
-    midrank = (below + 1 + up_to) / 2
-
-    in_group = reduce(and_, (F.col(key).isNotNull() for key in grouping.keys), F.lit(True))
-    placed = in_group & F.col(value).isNotNull()
+    # All rows of a wide slice tie, in whichever task they are.
+    below = f"_before{level} + _below{level}"
+    up_to = f"if({SLICE_WIDTH} > 1, _through{level}, _before{level} + _up_to{level})"
+    midrank = f"({below} + 1 + {up_to}) / 2"
+    in_group = " AND ".join(f"{key} IS NOT NULL" for key in grouping.keys)
+    placed = f"{in_group} AND {value} IS NOT NULL"
     figures = [
-        (grouping.count, F.when(in_group, count)),
-        (grouping.rank, F.when(placed, below + 1)),
-        (grouping.midrank, F.when(placed, midrank)),
-        (grouping.percentile, F.when(placed, F.try_divide(midrank, count))),
-        (grouping.zscore, F.when(placed, F.try_divide(F.col(value) - mean, std))),
+        (grouping.count, in_group, f"_count{level}"),
+        (grouping.mean, in_group, f"_mean{level}"),
+        (grouping.rank, placed, f"{below} + 1"),
+        (grouping.midrank, placed, midrank),
+        (grouping.percentile, placed, f"try_divide({midrank}, _count{level})"),
+        (grouping.zscore, placed, f"try_divide({value} - _mean{level}, _std{level})"),
     ]
-    return {name: figure for name, figure in figures if name}
+    return {name: F.expr(f"if({applies}, {figure}, NULL)") for name, applies, figure in figures if name}

@@ -15,6 +15,7 @@ from peerlens.functions.numbers import whole_int
 from peerlens.functions.text import clean_text, entity_id_of, to_number
 from peerlens.operators.metrics import METRIC, normalize
 from peerlens.schemas import RECORD_COLUMNS, RECORD_KEY
+from peerlens.storage.scratch import materialize
 
 ROW_KEY = ["submission_id", "row_no"]
 VERSION_ORDER = ["received_at", "submission_id", "row_no"]
@@ -76,6 +77,22 @@ def latest_with_version_counts(feed: DataFrame) -> DataFrame:
     return _one_version(storable_rows(without_redeliveries(feed)), F.max)
 
 
+def add_stored(incoming: DataFrame, records: DataFrame, *columns: str) -> DataFrame:
+    """Add ``stored``: the ``version`` and the named columns of the record with the same key, or null.
+
+    The records are first narrowed to the incoming keys, which for a small feed takes no shuffle of them.
+    """
+    incoming = materialize(incoming, "incoming-records")
+    stored = F.struct(F.struct(VERSION_ORDER).alias("version"), *columns).alias("stored")
+    matches = records.join(incoming, RECORD_KEY, "left_semi").select(*RECORD_KEY, stored)
+    return incoming.join(matches, RECORD_KEY, "left")
+
+
+def supersedes_stored() -> Column:
+    """Whether a row from ``add_stored`` is new or later. A stored version of nulls sorts before any other."""
+    return F.isnull("stored") | (F.col("stored.version") < F.struct(VERSION_ORDER))
+
+
 def find_key_conflicts(feed: DataFrame, records: DataFrame) -> DataFrame:
     """The vehicle-years that are submitted more than once or are among the stored ``records``."""
     incoming = (
