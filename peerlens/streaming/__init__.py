@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep tables current from live feeds."""
+"""Structured Streaming jobs that keep tables current from live feeds.
+
+Each job takes ``every``, an interval such as ``"1 minute"``. Without it, the job handles what has
+arrived and stops; started again, it resumes from its checkpoint. No row is ever too late.
+"""
