@@ -43,8 +43,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of one or more frames, with null in the columns that a frame lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:

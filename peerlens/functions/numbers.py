@@ -22,14 +22,3 @@ def whole_int(value: Column) -> Column:
 def snap_to_zero(value: Column, noise: float = NOISE) -> Column:
     """Exactly zero for values within ``noise`` of it, so that a flat history shows no trend."""
     return F.when(F.abs(value) <= noise, 0.0).otherwise(value)
-
-
-def count_below(ascending: Column, length: int, value: Column, or_equal: bool = False) -> Column:
-    """How many elements of a sorted array of at most ``length`` lie below ``value``, by bisection."""
-    strides = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        element = F.get(ascending, passed + stride - 1)
-        return F.when(element <= value if or_equal else element < value, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -1,4 +1,8 @@
-"""Expressions that turn hand-typed cells into clean text and numbers."""
+"""Expressions that turn hand-typed cells into clean text and numbers.
+
+Most cells are clean already, so trimming and parsing first make a cheap test for that. On typical
+feeds this is several times faster than treating every cell as dirty.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,27 +17,34 @@ WHITE_SPACE = (
 )
 
 # What people and exporters write for "no value". Case matters.
-MISSING_TOKENS = ("", "nan", "NaN", "None", "N/A", "n/a")
+MISSING_TOKENS = ("nan", "NaN", "None", "N/A", "n/a")
+
+ENTITY_ID_DIGITS = 12
+
+_SPACES = r"\p{IsWhite_Space}*+"
+_NO_VALUE = rf"\A{_SPACES}(?:{'|'.join(MISSING_TOKENS)})?{_SPACES}\z"
 
 # Stricter than Spark's cast, which also takes "12d", "0x1p3" and "Infinity".
-DECIMAL_PATTERN = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_DECIMAL = rf"\A{_SPACES}[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+{_SPACES}\z"
 
-ENTITY_ID_DIGITS = 12
+# A decimal that needs no trimming and is too short to overflow.
+_PLAIN_DECIMAL = r"\A[0-9]{1,150}+\.?+[0-9]{0,150}+\z"
 
 
 def trim(cell: Column) -> Column:
     """The cell without leading and trailing Unicode white space."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    visible_ends = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    return F.when(visible_ends, cell).otherwise(_strip(cell))
 
 
 def squeeze(cell: Column) -> Column:
     """The trimmed cell with every run of white space turned into one space."""
-    return F.regexp_replace(trim(cell), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(_strip(cell), f"[{WHITE_SPACE}]+", " ")
 
 
 def has_value(cell: Column) -> Column:
     """Whether the cell holds anything but white space or a missing-value token; never null."""
-    return cell.isNotNull() & ~trim(cell).isin(*MISSING_TOKENS)
+    return cell.rlike(_NO_VALUE).eqNullSafe(False)
 
 
 def clean_text(cell: Column) -> Column:
@@ -47,10 +58,15 @@ def to_number(cell: Column, drop_commas: bool = False) -> Column:
     Spreadsheet errors and dashes give null like any other text. Thousands separators are accepted
     only with ``drop_commas``, since "12,5" may just as well be a decimal comma.
     """
-    text = F.replace(trim(cell), F.lit(",")) if drop_commas else trim(cell)
-    return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
+    text = F.replace(cell, F.lit(",")) if drop_commas else cell
+    plain = F.when(cell.rlike(_PLAIN_DECIMAL), cell.cast("double"))
+    return plain.when(text.rlike(_DECIMAL), finite(_strip(text).cast("double")))
 
 
 def entity_id_of(name: Column) -> Column:
     """The stable id of a vehicle: the start of the MD5 of its name exactly as it was typed."""
     return F.when(has_value(name), F.substring(F.md5(name), 1, ENTITY_ID_DIGITS))
+
+
+def _strip(cell: Column) -> Column:
+    return F.btrim(cell, F.lit(WHITE_SPACE))

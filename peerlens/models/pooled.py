@@ -102,7 +102,8 @@ def forecast_fleet(
     normalized: DataFrame, model: PooledModel, limits: DataFrame, horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
     """Each vehicle's latest record aged by each horizon, with its forecast and the limit then in force."""
-    latest = described(normalized).groupBy("entity_id").agg(F.max(F.struct("year", "type", "size", "age")).alias("latest"))
+    description = F.struct("year", "type", "size", "age")
+    latest = described(normalized).groupBy("entity_id").agg(F.max(description).alias("latest"))
     aged = (
         add_limits(latest.select("entity_id", "latest.*"), limits)
         .withColumn("horizon", F.explode(F.lit(list(horizons))))

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.frames import union_all
 from peerlens.operators.admission import ERROR, SKIPPED, SUCCESS, VALIDATION_FAILED, distinct_contents, identify_files
 from peerlens.operators.claims import find_losers
 from peerlens.operators.sheets import as_records, rows_and_empty_sheets
@@ -52,10 +53,12 @@ def assess_uploads(
     findings = _examine(rows, stored)
 
     storable = rows.where("storable")
-    sound = findings.where("missing IS NULL AND NOT (bad_year OR repeats_key OR clashes)")
-    claims = storable.join(sound, "file_hash", "left_semi").select("file_id", F.concat_ws(" ", *RECORD_KEY).alias("claim"))
-    losers = find_losers(claims).selectExpr("file_id AS load_file_id", "true AS lost")
-    facts = files.join(contents, "file_hash", "left").join(findings, "file_hash", "left").join(losers, "load_file_id", "left")
+    sound = storable.join(findings.where("sound AND NOT clashes"), "file_hash", "left_semi")
+    losers = find_losers(sound.select("file_id", F.concat_ws(" ", *RECORD_KEY).alias("claim")))
+    by_content = contents.join(findings, "file_hash", "left").join(
+        losers.selectExpr("file_id AS load_file_id", "true AS lost"), "load_file_id", "left"
+    )
+    facts = files.join(by_content, "file_hash", "left")
     outcomes = materialize(_decide(facts, reader, skip_known), "outcomes")
 
     to_write = outcomes.where(f"status = '{SUCCESS}' AND NOT stored")
@@ -90,27 +93,28 @@ def _examine(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .join(keys, RECORD_KEY)
         .selectExpr("file_hash", "source_hash <=> file_hash AS own_row")
     )
+    texts = ("sheet_name", "fault", "missing")
+    counts = rows.groupBy("file_hash", *texts, "bad_year").agg(
+        F.count("row_no").alias("parsed_rows"), F.count_if("storable").alias("storable_rows")
+    )
     findings = (
-        rows.unionByName(repeats, allowMissingColumns=True)
-        .unionByName(clashes, allowMissingColumns=True)
+        union_all([counts, repeats, clashes])
         .groupBy("file_hash")
         .agg(
-            *[F.max(name).alias(name) for name in ("sheet_name", "fault", "missing")],
-            F.count("row_no").alias("parsed_rows"),
-            F.count_if("storable").alias("storable_rows"),
-            F.expr("count_if(bad_year) > 0 AS bad_year"),
+            *[F.max(name).alias(name) for name in (*texts, "bad_year")],
+            *[F.sum(name).alias(name) for name in ("parsed_rows", "storable_rows")],
             F.expr("count_if(repeated) > 0 AS repeats_key"),
             F.expr("count(own_row) > 0 AS clashes"),
             F.expr("count_if(own_row) > 0 AS stored"),
         )
+        .withColumn("sound", F.expr("fault IS NULL AND missing IS NULL AND NOT (bad_year OR repeats_key)"))
     )
     return materialize(findings, "findings")
 
 
 def _decide(facts: DataFrame, reader: ReportReader, skip_known: bool) -> DataFrame:
     resumed = F.expr("stored AND NOT logged")
-    key_taken = F.expr("clashes OR lost IS NOT NULL")
-    content_loads = resumed | (F.expr("fault IS NULL AND missing IS NULL AND NOT (bad_year OR repeats_key)") & ~key_taken)
+    content_loads = resumed | F.expr("sound AND NOT clashes AND lost IS NULL")
     loaded_by_earlier_copy = content_loads & F.expr("file_id > load_file_id")
     known = F.expr("already_loaded OR (stored AND logged)") | loaded_by_earlier_copy
     # A loss to an earlier file reads like a clash with the store, which is what it is after a restart.

@@ -28,9 +28,8 @@ def score_rows(grid: DataFrame) -> DataFrame:
     score = F.size(F.filter("cells", lambda cell: to_number(cell).isNotNull()))
     scores = materialize(grid.select("sheet_id", "row_no", score.alias("score")), "row-scores")
     best_row = F.min(F.struct(-F.col("score"), "row_no"))["row_no"]
-    return scores.join(scores.groupBy("sheet_id").agg(best_row.alias("best_row")), "sheet_id").select(
-        "sheet_id", "row_no", "score", (F.col("row_no") == F.col("best_row")).alias("is_best")
-    )
+    best = scores.groupBy("sheet_id").agg(best_row.alias("row_no"), F.lit(True).alias("is_best"))
+    return scores.join(best, ["sheet_id", "row_no"], "left").fillna({"is_best": False})
 
 
 def data_rows(grid: DataFrame) -> DataFrame:
@@ -40,22 +39,20 @@ def data_rows(grid: DataFrame) -> DataFrame:
 
 def name_columns(grid: DataFrame) -> DataFrame:
     """Every column of every sheet, with a unique ``column_name``, its ``top_group`` and ``has_data``."""
-    positions = (
-        grid.select("sheet_id", "row_no", F.posexplode("cells").alias("col_no", "cell"))
-        .groupBy(COLUMN_KEY)
-        .agg(F.bool_or((F.col("row_no") >= HEADER_ROWS) & has_value(F.col("cell"))).alias("has_data"))
-    )
-    levels = {f"level{row}": F.col("row_no") == row for row in range(HEADER_ROWS)}
-    headers = (
-        grid.where(F.col("row_no") < HEADER_ROWS)
-        .groupBy("sheet_id")
-        .agg(*[F.max(F.when(is_level, F.col("cells"))).alias(level) for level, is_level in levels.items()])
-    )
+    levels = [f"level{row}" for row in range(HEADER_ROWS)]
+    is_header, cell = F.col("row_no") < HEADER_ROWS, F.col("cell")
+    headers = [F.expr(f"max(header) FILTER (WHERE level = {row}) AS {level}") for row, level in enumerate(levels)]
     title = F.concat_ws(LEVEL_SEPARATOR, *[_header_text(F.col(level)) for level in levels])
     use = F.row_number().over(Window.partitionBy("sheet_id", "title").orderBy("col_no"))
     return (
-        positions.join(headers, "sheet_id", "left")
-        .withColumns({level: _merged_header_cell(F.col(level)) for level in levels})
+        _all_cells(grid)
+        .withColumns({"level": F.when(is_header, F.col("row_no")), "header": F.when(is_header, cell)})
+        .groupBy(*COLUMN_KEY, "level", "header")
+        .agg(F.bool_or(~is_header & has_value(cell)).alias("has_data"))
+        .repartition("sheet_id")
+        .groupBy(COLUMN_KEY)
+        .agg(F.bool_or("has_data").alias("has_data"), *headers)
+        .withColumns({level: _carried_right(F.col(level)) for level in levels})
         .withColumn("title", F.coalesce(F.nullif(title, F.lit("")), F.lit(NAMELESS_COLUMN)))
         .withColumn("column_name", F.concat_ws("__", "title", F.when(use > 1, use)))
         .withColumn("top_group", trim(F.substring_index("column_name", "|", 1)))
@@ -75,12 +72,16 @@ def type_columns(
     # Spark applies this limit in every task before the shuffle, so a long sheet is never gathered.
     place = F.row_number().over(Window.partitionBy("sheet_id").orderBy("row_no"))
     head = data_rows(grid).withColumn("place", place).where(F.col("place") <= sampled_rows)
+    counts = _all_cells(head).groupBy(COLUMN_KEY).agg(
+        F.max("place").alias("last_place"), F.count(to_number(F.col("cell"))).alias("numbers")
+    )
     return (
-        _cells(head, data_columns(grid))
-        .groupBy(*COLUMN_KEY, "column_name", "top_group")
-        .agg(
-            F.count("*").cast("int").alias("sampled_rows"),
-            F.count(to_number(F.col("raw_value"))).cast("int").alias("numeric_cells"),
+        data_columns(grid)
+        .join(counts, COLUMN_KEY, "left")
+        .selectExpr(
+            "* EXCEPT (last_place, numbers)",
+            "max(last_place) OVER (PARTITION BY sheet_id) AS sampled_rows",
+            "int(coalesce(numbers, 0)) AS numeric_cells",
         )
         .withColumn("numeric_ratio", F.col("numeric_cells") / F.col("sampled_rows"))
         .withColumn("is_numeric", F.col("numeric_ratio") >= min_ratio)
@@ -95,7 +96,8 @@ def sheet_layout(grid: DataFrame) -> DataFrame:
 def clean_cells(rows: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per data row and column of ``layout``: ``raw_value``, ``text_value`` and ``number_value``."""
     numeric, raw = F.col("is_numeric"), F.col("raw_value")
-    return _cells(rows, layout.select(*COLUMN_KEY, "column_name", "is_numeric")).withColumns(
+    cells = rows.join(layout, "sheet_id").withColumn("raw_value", F.get("cells", "col_no"))
+    return cells.withColumns(
         {
             "text_value": F.when(~numeric, clean_text(raw)),
             "number_value": F.when(numeric, to_number(raw, drop_commas=True)),
@@ -136,13 +138,12 @@ def group_columns(columns: DataFrame, examples: int = EXAMPLE_COLUMNS) -> DataFr
     )
 
 
-def _cells(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    return rows.join(columns, "sheet_id").withColumn("raw_value", F.get("cells", "col_no")).drop("cells")
+def _all_cells(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.posexplode("cells").alias("col_no", "cell"))
 
 
-def _merged_header_cell(level: Column) -> Column:
-    """A merged cell has its text in its leftmost column only; carry it to the right."""
-    cell = F.get(level, "col_no")
+def _carried_right(cell: Column) -> Column:
+    """A merged header cell has its text in its leftmost column only; give it to the others too."""
     from_the_left = Window.partitionBy("sheet_id").orderBy("col_no")
     return F.last(F.when(cell != "", cell), ignorenulls=True).over(from_the_left)
 

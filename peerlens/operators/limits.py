@@ -28,4 +28,7 @@ def first_crossing(line: Column, after: Column, years: int = LOOKAHEAD_YEARS) ->
             year.alias("crossing_year"), line_at(line, year).alias("forecast"), limit_in(year).alias("max_co2_per_km")
         ),
     )
-    return F.get(F.filter(outlook, lambda then: then["forecast"] - then["max_co2_per_km"] > NOISE), 0)
+    crossings = F.filter(outlook, lambda then: then["forecast"] - then["max_co2_per_km"] > NOISE)
+    # Most lines stay below even the lowest limit, and need no look at each year.
+    highest = F.greatest(line_at(line, after + 1), line_at(line, after + years))
+    return F.when(highest > F.array_min("limits.max_co2_per_km"), F.get(crossings, 0))

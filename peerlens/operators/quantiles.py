@@ -1,34 +1,37 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
 Spark's ``percentile`` and ``median`` gather all distinct values of a group in one task's memory.
-Here values are counted, and only the slices in which a wanted position falls are sorted.
+Here slices of the value range are counted, and only those in which a wanted position falls are
+shuffled and sorted.
 """
 
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 from itertools import accumulate
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.operators.slices import SLICE, slice_by_value
+from peerlens.storage.scratch import materialize
 
 MAX_FETCHED_COUNTS = 20_000
 
+_MIN_SLICES = 256
+
 
 def group_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
     """One row per group with a value and no null key, and one column per named probability."""
-    sliced = slice_by_value(rows.select(*keys, value).dropna(), value)
-    counts = sliced.groupBy(*keys, SLICE, value).agg(F.count("*").alias("_rows"))
-    wanted = _slices_holding(counts, keys, probabilities.values())
+    sliced = slice_by_value(rows.select(*keys, value).dropna(), value, _MIN_SLICES)
+    wanted = materialize(_slices_holding(sliced, keys, probabilities.values()), "quantile-slices")
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(value)
     return (
-        counts.join(wanted, [*keys, SLICE])
+        sliced.join(wanted, [*keys, SLICE])
+        .groupBy(*wanted.columns, value)
+        .agg(F.count("*").alias("_rows"))
         .withColumn("_up_to", F.col("_before") + F.sum("_rows").over(in_slice))
         .groupBy(*keys, "_total")
         .agg(*[_interpolate(value, probability).alias(name) for name, probability in probabilities.items()])
@@ -52,29 +55,26 @@ def column_quantiles(
     return list(group_quantiles(whole, ["_column"], value, named).select(*named).first())
 
 
-def _position(probability: float) -> Column:
-    return probability * (F.col("_total") - 1)
+def _position(probability: float) -> str:
+    return f"{probability!r}D * (_total - 1)"
 
 
-def _slices_holding(counts: DataFrame, keys: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
-    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
-    group = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before, rows = F.col("_before"), F.col("_rows")
-    holds = [(before <= F.ceil(at)) & (F.floor(at) < before + rows) for at in map(_position, probabilities)]
+def _slices_holding(sliced: DataFrame, keys: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
+    group, rows = Window.partitionBy(*keys), F.col("count")
+    holds = [f"_before <= ceil({at}) AND floor({at}) < _before + count" for at in map(_position, probabilities)]
     return (
-        counts.groupBy(*keys, SLICE)
-        .agg(F.sum(rows).alias("_rows"))
-        .withColumns({"_before": F.sum(rows).over(by_slice) - rows, "_total": F.sum(rows).over(group)})
-        .where(reduce(or_, holds))
-        .drop("_rows")
+        sliced.groupBy(*keys, SLICE)
+        .count()
+        .withColumns({"_before": F.sum(rows).over(group.orderBy(SLICE)) - rows, "_total": F.sum(rows).over(group)})
+        .where(" OR ".join(holds))
+        .drop("count")
     )
 
 
 def _interpolate(value: str, probability: float) -> Column:
-    position = _position(probability)
-    low = F.min(F.when(F.col("_up_to") > F.floor(position), F.col(value)))
-    high = F.min(F.when(F.col("_up_to") > F.ceil(position), F.col(value)))
-    return low + (high - low) * (position - F.floor(position))
+    at = _position(probability)
+    low, high = (f"min({value}) FILTER (WHERE _up_to > {whole}({at}))" for whole in ("floor", "ceil"))
+    return F.expr(f"{low} + ({high} - {low}) * ({at} - floor({at}))")
 
 
 def _quantiles_of_counts(counts: Sequence[tuple[float, int]], probabilities: Sequence[float]) -> list[float]:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.functions.numbers import count_below
 from peerlens.operators.buckets import PEER_KEYS, size_bucket
 from peerlens.operators.metrics import METRIC
 from peerlens.storage.scratch import materialize
@@ -46,14 +45,13 @@ def estimate_peer_percentiles(grouped: DataFrame) -> DataFrame:
         F.count(METRIC).alias("peer_count"),
         F.percentile_approx(METRIC, probabilities, PERCENTILE_ACCURACY).alias("_marks"),
     )
-    value, marks = F.col(METRIC), F.col("_marks")
-    below = count_below(marks, PERCENTILE_MARKS, value)
-    up_to = count_below(marks, PERCENTILE_MARKS, value, or_equal=True)
-    estimate = F.least((below + up_to) / (2 * PERCENTILE_MARKS) + 0.5 / F.col("peer_count"), F.lit(1.0))
+    marked = grouped.join(materialize(groups, "peer-marks"), list(PEER_KEYS), "left")
+    estimate = f"least((_below + _up_to) / {2 * PERCENTILE_MARKS} + 0.5D / peer_count, 1D)"
     return (
-        grouped.join(materialize(groups, "peer-marks"), list(PEER_KEYS), "left")
-        .withColumn("percentile_co2", F.when(value.isNotNull() & marks.isNotNull(), estimate))
-        .drop("_marks")
+        marked.transform(_count_marks, "<", "_below")
+        .transform(_count_marks, "<=", "_up_to")
+        .withColumn("percentile_co2", F.expr(f"if({METRIC} IS NULL OR _marks IS NULL, NULL, {estimate})"))
+        .drop("_marks", "_below", "_up_to")
     )
 
 
@@ -80,6 +78,15 @@ def estimate_fleet_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def _count_marks(marked: DataFrame, comparison: str, name: str) -> DataFrame:
+    """Add how many marks compare so with the metric. The bisection is unrolled, so that it is compiled."""
+    counted = marked.withColumn(name, F.lit(0))
+    for bit in reversed(range(PERCENTILE_MARKS.bit_length())):
+        passed = f"get(_marks, {name} + {2**bit - 1}) {comparison} {METRIC}"
+        counted = counted.withColumn(name, F.expr(f"{name} + if({passed}, {2**bit}, 0)"))
+    return counted
+
+
 def _sketch(column: str) -> Column:
     # Ids are hashed first because the sketch would skip an empty string.
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), COUNT_SKETCH_BITS)

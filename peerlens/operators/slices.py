@@ -21,16 +21,19 @@ SLICE_WIDTH = "_slice_width"
 
 _NULL_SLICE = -1
 _MAX_CUTS = 16_384
+_SKETCH_SIZE_PER_PART = 32
+_MAX_SKETCH_SIZE = 65_535
+_PARTS_PER_MERGING_TASK = 256
 
 
-def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
+def slice_by_value(rows: DataFrame, value: str, min_slices: int = 1) -> DataFrame:
     """Add ``SLICE``, which rises with the finite value, and ``SLICE_WIDTH``, the tasks a slice needs.
 
     A slice holds about one shuffle partition's worth of rows. A value tied so heavily that several
     cuts fall on it gets a wide slice of its own, as do nulls: equal values need no sorting, so such
     a slice can be split freely.
     """
-    partitions = min(task_count(rows.sparkSession), _MAX_CUTS)
+    partitions = min(max(task_count(rows.sparkSession), min_slices), _MAX_CUTS)
     cuts = Counter(even_cuts(rows, value, partitions))
     tied = {cut: repeats for cut, repeats in cuts.items() if repeats > 1}
     starts = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in tied)})
@@ -43,8 +46,18 @@ def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
 
 def even_cuts(rows: DataFrame, value: str, parts: int) -> list[float]:
     """Ascending values that cut the rows into roughly equal parts; heavily tied ones repeat."""
-    probabilities = [part / parts for part in range(1, parts)]
-    return [cut + 0.0 for cut in rows.approxQuantile(value, probabilities, 0.1 / parts)]
+    sketch = F.kll_sketch_agg_double(value, min(_SKETCH_SIZE_PER_PART * parts, _MAX_SKETCH_SIZE)).alias("sketch")
+    count = F.count(value).alias("count")
+    if parts <= _PARTS_PER_MERGING_TASK:
+        summary = rows.agg(sketch, count)
+    else:
+        # The large sketches of very many tasks are merged in two steps.
+        merging_task = F.spark_partition_id() % math.ceil(parts / _PARTS_PER_MERGING_TASK)
+        merged = F.kll_merge_agg_double("sketch").alias("sketch")
+        summary = rows.groupBy(merging_task).agg(sketch, count).agg(merged, F.sum("count").alias("count"))
+    probabilities = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(parts))})")
+    starts = F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", probabilities))
+    return [start + 0.0 for start in summary.select(starts).first()[0] or ()][1:]
 
 
 def add_interval(rows: DataFrame, value: str, starts: Sequence[float], name: str) -> DataFrame:

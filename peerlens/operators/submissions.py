@@ -1,7 +1,8 @@
 """The feed of submitted report rows: typing, vetting and choosing among versions.
 
-Rows arrive as text, some more than once. Versions of a record are chosen by aggregates rather than
-windows, so a record that is resubmitted endlessly is reduced in every task before the shuffle.
+Rows arrive as text, and some are delivered again, unchanged. Versions of a record are chosen by
+aggregates rather than windows, so a record that is resubmitted endlessly is reduced in every task
+before the shuffle.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.frames import with_columns_once
 from peerlens.functions.numbers import whole_int
 from peerlens.functions.text import clean_text, entity_id_of, to_number
 from peerlens.operators.metrics import METRIC, normalize
@@ -25,22 +27,14 @@ FLAGGED_COLUMNS = (*VOLUNTARY_METRICS, "fuel", "km")
 RECORD_VALUES = [column for column in RECORD_COLUMNS if column not in RECORD_KEY]
 
 
-def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """Each submitted row once."""
-    return feed.dropDuplicates(ROW_KEY)
-
-
 def type_rows(feed: DataFrame) -> DataFrame:
     """Add ``entity_id`` and turn the text cells into clean values; what cannot be read is null."""
-    numbers = ("size", "age", "year", "fuel", "co2", "km", *VOLUNTARY_METRICS)
-    return feed.withColumns(
-        {
-            "entity_id": entity_id_of(F.col("entity_name")),
-            "operator_id": clean_text(F.col("operator_id")),
-            "type": F.lower(clean_text(F.col("type"))),
-            **{name: to_number(F.col(name)) for name in numbers},
-        }
-    ).withColumns({name: whole_int(F.col(name)) for name in ("age", "year")})
+    critical = {name: to_number(F.col(name)) for name in ("year", "co2", "km")}
+    critical["entity_id"] = entity_id_of(F.col("entity_name"))
+    others = {name: to_number(F.col(name)) for name in ("size", "age", "fuel", *VOLUNTARY_METRICS)}
+    others |= {"operator_id": clean_text(F.col("operator_id")), "type": F.lower(clean_text(F.col("type")))}
+    typed = with_columns_once(feed, critical).withColumns(others)
+    return typed.withColumns({name: whole_int(F.col(name)) for name in ("age", "year")})
 
 
 def is_storable() -> Column:
@@ -53,13 +47,15 @@ def storable_rows(feed: DataFrame) -> DataFrame:
     return type_rows(feed).where(is_storable())
 
 
+def storable_records(feed: DataFrame) -> DataFrame:
+    """Each storable row once, in the columns of a stored record."""
+    return storable_rows(feed).select(*VERSION_ORDER, *RECORD_COLUMNS).distinct()
+
+
 def count_dropped(feed: DataFrame) -> DataFrame:
-    """One row: how many distinct rows were ``submitted``, are ``storable`` and are ``dropped``."""
-    return type_rows(without_redeliveries(feed)).agg(
-        F.count("*").alias("submitted"),
-        F.count_if(is_storable()).alias("storable"),
-        F.count_if(~is_storable()).alias("dropped"),
-    )
+    """One row: how many distinct rows were ``submitted``, and how many of them are ``dropped``."""
+    rows = type_rows(feed).select(*ROW_KEY, is_storable().alias("storable")).distinct()
+    return rows.selectExpr("count(*) AS submitted", "count_if(NOT storable) AS dropped")
 
 
 def latest_records(feed: DataFrame, *carried: str) -> DataFrame:
@@ -74,7 +70,7 @@ def earliest_records(feed: DataFrame) -> DataFrame:
 
 def latest_with_version_counts(feed: DataFrame) -> DataFrame:
     """The latest records with their number of ``versions``, redeliveries not counted."""
-    return _one_version(storable_rows(without_redeliveries(feed)), F.max)
+    return _one_version(storable_records(feed), F.max)
 
 
 def add_stored(incoming: DataFrame, records: DataFrame, *columns: str) -> DataFrame:
@@ -96,7 +92,9 @@ def supersedes_stored() -> Column:
 def find_key_conflicts(feed: DataFrame, records: DataFrame) -> DataFrame:
     """The vehicle-years that are submitted more than once or are among the stored ``records``."""
     incoming = (
-        storable_rows(without_redeliveries(feed))
+        storable_rows(feed)
+        .select(*RECORD_KEY, *ROW_KEY)
+        .distinct()
         .groupBy(*RECORD_KEY, "submission_id")
         .count()
         .groupBy(RECORD_KEY)
@@ -107,7 +105,8 @@ def find_key_conflicts(feed: DataFrame, records: DataFrame) -> DataFrame:
             (F.max("count") > 1).alias("repeated_in_submission"),
         )
     )
-    stored = records.select(RECORD_KEY).distinct().withColumn("in_store", F.lit(True))
+    incoming = materialize(incoming, "incoming-keys")
+    stored = records.join(incoming, RECORD_KEY, "left_semi").selectExpr(*RECORD_KEY, "true AS in_store").distinct()
     return (
         incoming.join(stored, RECORD_KEY, "left")
         .fillna({"in_store": False})
@@ -126,7 +125,7 @@ def vet_rows(feed: DataFrame) -> DataFrame:
     }
     reasons = F.array_compact(F.array([F.when(applies, reason) for reason, applies in faults.items()]))
     return (
-        type_rows(without_redeliveries(feed).withColumn("raw", F.struct(feed.columns)))
+        type_rows(feed.distinct().withColumn("raw", F.struct(feed.columns)))
         .withColumn("reasons", reasons)
         .withColumn("accepted", F.size("reasons") == 0)
     )
@@ -135,7 +134,7 @@ def vet_rows(feed: DataFrame) -> DataFrame:
 def flag_missing(feed: DataFrame) -> DataFrame:
     """Each distinct row's voluntary metrics, with ``is_missing_<column>`` flags. Nothing is filled."""
     flags = [F.col(name).isNull().cast("int").alias(f"is_missing_{name}") for name in FLAGGED_COLUMNS]
-    return type_rows(without_redeliveries(feed)).select(*ROW_KEY, *VOLUNTARY_METRICS, *flags)
+    return type_rows(feed).select(*ROW_KEY, *VOLUNTARY_METRICS, *flags).distinct()
 
 
 def compare_reporters(feed: DataFrame) -> DataFrame:

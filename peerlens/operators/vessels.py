@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.frames import with_columns_once
 from peerlens.functions.text import clean_text, to_number
 from peerlens.operators.grid import HEADER_ROWS, clean_cells
+from peerlens.storage.scratch import materialize
 
 # What a column's name contains, ignoring case, when it plays each role.
 ROLE_PATTERNS = {
@@ -22,8 +24,7 @@ MAX_VESSEL_NUMBER = 1e15
 
 def column_roles(columns: DataFrame, patterns: Mapping[str, str] = ROLE_PATTERNS) -> DataFrame:
     """One row per column and role that its name matches; ``is_first`` marks the sheet's leftmost."""
-    name = F.col("column_name")
-    roles = F.array([F.when(name.rlike(f"(?i){pattern}"), role) for role, pattern in patterns.items()])
+    roles = F.array([F.when(_name_matches(pattern), role) for role, pattern in patterns.items()])
     leftmost = F.min("col_no").over(Window.partitionBy("sheet_id", "role"))
     return (
         columns.select("sheet_id", "col_no", F.explode(roles).alias("role"), "column_name")
@@ -32,16 +33,24 @@ def column_roles(columns: DataFrame, patterns: Mapping[str, str] = ROLE_PATTERNS
     )
 
 
-def sheets_without_vessel_numbers(grid: DataFrame, columns: DataFrame) -> DataFrame:
+def vessel_layout(columns: DataFrame) -> DataFrame:
+    """The columns with their sheet's ``number_col`` and ``name_col``, as the functions below take them."""
+    located = {"number_col": ROLE_PATTERNS["imo"], "name_col": ROLE_PATTERNS["ship_name"]}
+    layout = columns.withColumns({name: _leftmost(_name_matches(pattern)) for name, pattern in located.items()})
+    return materialize(layout.withColumn("company_col", _leftmost(_is_company_column())), "vessel-layout")
+
+
+def sheets_without_vessel_numbers(grid: DataFrame, layout: DataFrame) -> DataFrame:
     """The sheets that add nothing to the views because they have no IMO column with data."""
-    return grid.select("sheet_id").distinct().join(_vessel_columns(columns), "sheet_id", "left_anti")
+    return grid.select("sheet_id").distinct().join(layout.where("col_no = number_col"), "sheet_id", "left_anti")
 
 
-def list_vessels(grid: DataFrame, columns: DataFrame) -> DataFrame:
+def list_vessels(grid: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per vessel number, with the name and place of its first listing."""
-    first = F.min(F.struct("sheet_id", "row_no", "ship_name"))
+    rows = grid.where(F.col("row_no") >= HEADER_ROWS).join(layout.where("col_no = number_col"), "sheet_id")
+    first = F.min(F.struct("sheet_id", "row_no", clean_text(F.get("cells", "name_col")).alias("ship_name")))
     return (
-        _listings(grid, columns)
+        _with_vessel_numbers(rows)
         .groupBy("imo_number")
         .agg(first.alias("first"))
         .select("imo_number", "first.ship_name", "first.sheet_id", "first.row_no")
@@ -49,18 +58,17 @@ def list_vessels(grid: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def company_cells(grid: DataFrame, layout: DataFrame) -> DataFrame:
-    """The cleaned cells under the Company header of every listing, with its vessel number."""
-    return clean_cells(_listings(grid, layout), _company_columns(layout)).select(
+    """The cleaned cells under the Company header of every listing. The layout must be of typed columns."""
+    cells = clean_cells(grid.where(F.col("row_no") >= HEADER_ROWS), layout.where(_is_company_column()))
+    return _with_vessel_numbers(cells).select(
         "sheet_id", "row_no", "col_no", "imo_number", "column_name", "text_value", "number_value"
     )
 
 
 def link_companies(grid: DataFrame, layout: DataFrame) -> DataFrame:
     """Each vessel with every company it was listed under, or with a null company if there is none."""
-    leftmost = F.min("col_no").over(Window.partitionBy("sheet_id"))
-    name_columns = _company_columns(layout).withColumn("leftmost", leftmost).where("col_no = leftmost")
     links = (
-        clean_cells(_listings(grid, layout), name_columns)
+        company_cells(grid, layout.where("col_no = company_col"))
         .where(F.col("text_value").isNotNull())
         .groupBy("imo_number", F.col("text_value").alias("company"))
         .agg(
@@ -77,35 +85,23 @@ def link_companies(grid: DataFrame, layout: DataFrame) -> DataFrame:
     )
 
 
-def _vessel_columns(columns: DataFrame) -> DataFrame:
-    def leftmost(role: str) -> Column:
-        return F.min(F.when(F.col("role") == role, F.col("col_no")))
+def _name_matches(pattern: str) -> Column:
+    return F.col("column_name").rlike(f"(?i){pattern}")
 
-    return (
-        column_roles(columns)
-        .groupBy("sheet_id")
-        .agg(leftmost("imo").alias("number_col"), leftmost("ship_name").alias("name_col"))
-        .where(F.col("number_col").isNotNull())
-    )
+
+def _is_company_column() -> Column:
+    return F.lower("top_group") == "company"
 
 
-def _company_columns(layout: DataFrame) -> DataFrame:
-    return layout.where(F.lower("top_group") == "company")
+def _leftmost(applies: Column) -> Column:
+    return F.min(F.when(applies, F.col("col_no"))).over(Window.partitionBy("sheet_id"))
 
 
-def _listings(grid: DataFrame, columns: DataFrame) -> DataFrame:
-    """The data rows that carry a vessel number."""
-    number = to_number(F.get("cells", "number_col"), drop_commas=True)
-    usable = (number % 1 == 0) & (F.abs(number) < MAX_VESSEL_NUMBER)
+def _with_vessel_numbers(rows: DataFrame) -> DataFrame:
+    """The rows that hold a vessel number, with it as ``imo_number``."""
+    number = F.col("imo_number")
     return (
-        grid.where(F.col("row_no") >= HEADER_ROWS)
-        .join(_vessel_columns(columns), "sheet_id")
-        .where(usable)
-        .select(
-            "sheet_id",
-            "row_no",
-            "cells",
-            number.try_cast("bigint").cast("string").alias("imo_number"),
-            clean_text(F.get("cells", "name_col")).alias("ship_name"),
-        )
+        with_columns_once(rows, {"imo_number": to_number(F.get("cells", "number_col"), drop_commas=True)})
+        .where((number % 1 == 0) & (F.abs(number) < MAX_VESSEL_NUMBER))
+        .withColumn("imo_number", number.try_cast("bigint").cast("string"))
     )

@@ -10,7 +10,7 @@ from peerlens.operators.metrics import METRIC
 from peerlens.operators.sketches import estimate_size_buckets
 from peerlens.plans.inputs import normalized_records
 from peerlens.schemas import RECORD_COLUMNS, RECORD_KEY
-from peerlens.sources.datasets import dataset_path, read_dataset, working_copy
+from peerlens.sources.datasets import dataset_path, read_dataset, read_for_parsing, working_copy
 from peerlens.workflows.analysis import analyse_fleet, build_features, build_operator_years, refresh
 
 
@@ -65,4 +65,4 @@ def operator_year_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the submitted rows into the store, then publish fresh percentiles and ranks for all years."""
-    return refresh(working_copy(spark, data_dir, "entity_year"), read_dataset(spark, data_dir, "report_rows"))
+    return refresh(working_copy(spark, data_dir, "entity_year"), read_for_parsing(spark, data_dir, "report_rows"))

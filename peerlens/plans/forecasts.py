@@ -57,7 +57,7 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     training, held_out = hold_out_last_year(normalized_records(spark, data_dir))
     model = fit_boosted(training)
     if model is None:
-        return held_out.limit(0).selectExpr(*RECORD_KEY, METRIC, "double(NULL) AS baseline", "double(NULL) AS prediction")
+        return held_out.selectExpr(*RECORD_KEY, METRIC, "0D AS baseline", "0D AS prediction").limit(0)
     model.save(output_path(spark, "boosted-model"))
     predicted = model.predict(held_out).select(*RECORD_KEY, METRIC, "baseline", "prediction")
     log.info(

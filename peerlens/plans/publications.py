@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators import grid, vessels
 from peerlens.operators.gap_fill import fill_cell_gaps
-from peerlens.sources.datasets import read_dataset
-from peerlens.storage.scratch import materialize, output_path
+from peerlens.sources.datasets import read_for_parsing
+from peerlens.storage.scratch import output_path
 from peerlens.workflows.publications import clean_publication, publish_companies, publish_vessels
 
 
@@ -57,24 +57,25 @@ def publication_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def vessel_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one list of the vessels in all sheets, with number and name, and read it back."""
     sheets = _sheets(spark, data_dir)
-    columns = materialize(grid.data_columns(sheets), "sheet-columns")
-    return publish_vessels(sheets, columns, output_path(spark, "publication"))
+    layout = vessels.vessel_layout(grid.data_columns(sheets))
+    return publish_vessels(sheets, layout, output_path(spark, "publication"))
 
 
 def company_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the company cells of every listing with its vessel number, and read them back."""
     sheets = _sheets(spark, data_dir)
-    return publish_companies(sheets, grid.sheet_layout(sheets), output_path(spark, "publication"))
+    layout = vessels.vessel_layout(grid.type_columns(sheets))
+    return publish_companies(sheets, layout, output_path(spark, "publication"))
 
 
 def vessel_company_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel with every company under which it was published."""
     sheets = _sheets(spark, data_dir)
-    return vessels.link_companies(sheets, grid.sheet_layout(sheets))
+    return vessels.link_companies(sheets, vessels.vessel_layout(grid.type_columns(sheets)))
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "publication_rows")
+    return read_for_parsing(spark, data_dir, "publication_rows")
 
 
 def _cleaned_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens import schemas
 from peerlens.frames import collect_at_most, conform
-from peerlens.storage.files import literal_path
+from peerlens.storage.files import SharedPath, literal_path
 from peerlens.storage.scratch import output_path
 from peerlens.storage.store import Store
 
@@ -21,6 +21,11 @@ SCHEMAS = {
 
 MAX_ALIASES = 10_000
 
+# The columns that identify a row of each dataset of raw text.
+_ROW_KEYS = {"report_rows": ("submission_id", "row_no"), "publication_rows": ("sheet_id", "row_no")}
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_SPREADING = 2 * 2**20
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a dataset lies; it may be a file or a folder."""
@@ -32,6 +37,19 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(dataset_path(data_dir, name)))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a dataset of raw text, spread over all cores if it has too few row groups to occupy them.
+
+    Parsing costs several times as much as a shuffle. Large datasets are never shuffled for it.
+    """
+    rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) >= cores:
+        return rows
+    size = SharedPath(spark, dataset_path(data_dir, name)).size()
+    too_few = _BYTES_WORTH_SPREADING <= size < cores * _ROW_GROUP_BYTES / 2
+    return rows.repartition(cores, *_ROW_KEYS[name]) if too_few else rows
+
+
 def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The known report headers, each with the column that it stands for."""
     return dict(collect_at_most(read_dataset(spark, data_dir, "header_aliases"), MAX_ALIASES, "header aliases"))

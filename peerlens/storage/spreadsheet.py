@@ -19,14 +19,14 @@ _LINKS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 _SHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"
 _WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"
 
-_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+_NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _COLUMN_WIDTHS = '<cols><col min="1" max="26" width="24" customWidth="1"/></cols>'
 
 
 def text_cell(value: Column) -> Column:
     """A cell that shows the text and never evaluates it. Control characters become U+FFFD."""
-    text = F.regexp_replace(value, _NOT_IN_XML, "�")
+    text = F.regexp_replace(value, _NOT_IN_XML, "\ufffd")
     for character, entity in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return _cell('<c t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")

@@ -42,6 +42,11 @@ class Table:
 
     Writes return the rows they wrote, as read from their files. A write that names a ``batch`` also
     records it, in the same step, so that a stream can tell what it has done before.
+
+    Attributes:
+        key: The columns by which ``merge`` matches rows.
+        rebalance: Shuffle before a partitioned write, so that small partitions get few files and large
+            ones many tasks. With only two or three partitions that is not worth its cost.
     """
 
     spark: SparkSession
@@ -49,6 +54,7 @@ class Table:
     schema: StructType
     key: Sequence[str] = ()
     partition_by: str | None = None
+    rebalance: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -124,8 +130,7 @@ class Table:
         if self.partition_by is None:
             rows.write.options(**self.options).save(target, self.file_format)
             return [load]
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
+        balanced = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
         balanced.write.options(**self.options).save(target, self.file_format, partitionBy=self.partition_by)
         names = SharedPath(self.spark, target).names()
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]

@@ -8,7 +8,7 @@ from peerlens import schemas
 from peerlens.frames import empty_frame
 from peerlens.operators.anomaly import breaks_baseline, standing_baselines
 from peerlens.operators.metrics import METRIC, normalize
-from peerlens.operators.submissions import storable_rows, without_redeliveries
+from peerlens.operators.submissions import ROW_KEY, storable_rows
 from peerlens.storage.files import SharedPath, literal_path
 from peerlens.storage.scratch import materialize
 from peerlens.streaming.batches import resumable_writer
@@ -36,7 +36,7 @@ class HistoryAlerts:
         """Append each alert once. Only alerts are remembered, so the state stays far smaller than the feed."""
         applies = F.expr("year > after_year AND (through_year IS NULL OR year <= through_year)")
         checked = normalize(storable_rows(feed)).join(self._baselines, "entity_id")
-        alerts = without_redeliveries(checked.where(applies & breaks_baseline(METRIC)).select(ALERT.names))
+        alerts = checked.where(applies & breaks_baseline(METRIC)).select(ALERT.names).dropDuplicates(ROW_KEY)
         return resumable_writer(alerts, f"{self._folder}/checkpoint", every).start(f"{self._folder}/alerts", "parquet")
 
     def read(self) -> DataFrame:

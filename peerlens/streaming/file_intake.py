@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from peerlens.frames import union_all
 from peerlens.operators.admission import SUCCESS, content_hash
 from peerlens.operators.headers import NUMBER_COLUMNS, REQUIRED_COLUMNS, TEXT_COLUMNS
 from peerlens.operators.sheets import rows_and_empty_sheets
@@ -75,11 +76,11 @@ class FileIntake:
 
 def _updated_contents(known: DataFrame, arrivals: DataFrame, rows: DataFrame) -> DataFrame:
     arrived = arrivals.selectExpr("file_hash", "first.file_id AS first_file_id", "copies")
-    parsed = rows.selectExpr("file_hash", "status", "int(row_no IS NOT NULL) AS rows_parsed", "int(staged) AS rows_staged")
+    parsed = rows.groupBy("file_hash", "status").agg(
+        F.count("row_no").alias("rows_parsed"), F.count_if("staged").alias("rows_staged")
+    )
     return (
-        known.join(arrivals, "file_hash", "left_semi")
-        .unionByName(arrived, allowMissingColumns=True)
-        .unionByName(parsed, allowMissingColumns=True)
+        union_all([known.join(arrivals, "file_hash", "left_semi"), arrived, parsed])
         .groupBy("file_hash")
         .agg(
             F.min("first_file_id").alias("first_file_id"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from peerlens.frames import union_all
 from peerlens.operators.submissions import ROW_KEY, is_storable, type_rows
 from peerlens.schemas import BIGINT, DATE, INT, struct
 from peerlens.storage.scratch import materialize
@@ -46,14 +47,13 @@ class IntakeQuality:
 
     def _counts_with(self, rows: DataFrame, new_rows: DataFrame, seen: DataFrame) -> DataFrame:
         new_submissions = rows.select("day", "submission_id").subtract(seen.select("day", "submission_id").distinct())
-        return (
-            self._daily.read()
-            .unionByName(rows.select("day", "deliveries"), allowMissingColumns=True)
-            .unionByName(new_rows.selectExpr("* EXCEPT (deliveries)", "1 AS distinct_rows"), allowMissingColumns=True)
-            .unionByName(new_submissions.selectExpr("day", "1 AS submissions"), allowMissingColumns=True)
-            .groupBy("day")
-            .agg(*[F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in COUNTS])
-        )
+        parts = [
+            self._daily.read(),
+            rows.select("day", "deliveries"),
+            new_rows.selectExpr("* EXCEPT (deliveries)", "1 AS distinct_rows"),
+            new_submissions.selectExpr("day", "1 AS submissions"),
+        ]
+        return union_all(parts).groupBy("day").agg(*[F.zeroifnull(F.sum(count)).alias(count) for count in COUNTS])
 
 
 def _distinct_rows(feed: DataFrame) -> DataFrame:

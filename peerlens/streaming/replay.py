@@ -23,4 +23,5 @@ def replay(rows: DataFrame, start_job: Callable[[DataFrame], StreamingQuery], de
         delivery = SharedPath(spark, f"{folder}/waiting/delivery={number}")
         if delivery.exists():
             delivery.move_to(SharedPath(spark, f"{folder}/arrived/{number}"))
-            start_job(spark.readStream.schema(rows.schema).parquet(f"{literal_path(folder)}/arrived/*")).awaitTermination()
+            arrivals = spark.readStream.schema(rows.schema).parquet(f"{literal_path(folder)}/arrived/*")
+            start_job(arrivals).awaitTermination()

@@ -13,6 +13,7 @@ from peerlens.operators.metrics import METRIC, normalize
 from peerlens.operators.ranking import RANKINGS
 from peerlens.operators.standing import add_standing
 from peerlens.sources.datasets import read_records
+from peerlens.storage.scratch import materialize
 from peerlens.storage.store import Store, stamped
 from peerlens.storage.table import Table
 from peerlens.workflows.merge import upsert
@@ -73,7 +74,8 @@ def build_features(store: Store) -> DataFrame:
 def build_operator_years(store: Store) -> DataFrame:
     """Replace the content of operator_year. A fleet's composition is stored as JSON text."""
     fleets = summarize_fleets(normalize(store.entity_year.read()))
-    return store.operator_year.replace(stamped(fleets.withColumn("composition_vector", F.to_json("composition_vector"))))
+    as_stored = fleets.withColumn("composition_vector", F.to_json("composition_vector"))
+    return store.operator_year.replace(stamped(as_stored))
 
 
 def published_scores(store: Store) -> Table:
@@ -88,6 +90,8 @@ def refresh(store: Store, feed: DataFrame) -> DataFrame:
     Both steps take effect at once and can be repeated, so after a stop it is simply run again.
     """
     upsert(store, feed)
-    grouped = add_peer_groups(normalize(store.entity_year.read()))
-    scored = add_standing(grouped, METRIC, peer_scores(), *RANKINGS)
-    return published_scores(store).replace(scored.withColumn("from_reports", F.isnotnull("submission_id")))
+    merged = normalize(store.entity_year.read()).select(
+        *schemas.RECORD_KEY, "type", "size", "age", METRIC, F.isnotnull("submission_id").alias("from_reports")
+    )
+    grouped = add_peer_groups(materialize(merged, "merged-records"))
+    return published_scores(store).replace(add_standing(grouped, METRIC, peer_scores(), *RANKINGS))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.concurrency import run_together
-from peerlens.operators.grid import CLEANED_CELL_COLUMNS, audit_coercion, clean_cells, data_rows, sheet_layout
-from peerlens.operators.vessels import company_cells, list_vessels, sheets_without_vessel_numbers
+from peerlens.operators.grid import CLEANED_CELL_COLUMNS, audit_coercion, clean_cells, data_rows, type_columns
+from peerlens.operators.vessels import company_cells, list_vessels, sheets_without_vessel_numbers, vessel_layout
 from peerlens.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -20,11 +20,12 @@ def clean_publication(grid: DataFrame, folder: str) -> DataFrame:
     The snapshots are ``raw_cells``, ``cleaned_cells``, ``coercion_audit``, ``vessels``, ``companies``
     and ``sheets_without_vessels``.
     """
-    layout = sheet_layout(grid)
+    layout = vessel_layout(type_columns(grid))
     cells = clean_cells(data_rows(grid), layout)
+    raw_cells = cells.select("sheet_id", "row_no", "col_no", "column_name", "raw_value")
     cleaned, *_ = run_together(
         partial(_snapshot, cells.select(*CLEANED_CELL_COLUMNS), f"{folder}/cleaned_cells"),
-        partial(_snapshot, cells.select("sheet_id", "row_no", "col_no", "column_name", "raw_value"), f"{folder}/raw_cells"),
+        partial(_snapshot, raw_cells, f"{folder}/raw_cells"),
         lambda: _snapshot(audit_coercion(cells), f"{folder}/coercion_audit"),
         partial(publish_vessels, grid, layout, folder),
         partial(publish_companies, grid, layout, folder),
@@ -32,11 +33,11 @@ def clean_publication(grid: DataFrame, folder: str) -> DataFrame:
     return cleaned
 
 
-def publish_vessels(grid: DataFrame, columns: DataFrame, folder: str) -> DataFrame:
+def publish_vessels(grid: DataFrame, layout: DataFrame, folder: str) -> DataFrame:
     """Replace the list of vessels, and that of the sheets which add none for lack of an IMO column."""
     vessels, _ = run_together(
-        partial(_snapshot, list_vessels(grid, columns), f"{folder}/vessels"),
-        partial(_report_sheets_without_vessels, grid, columns, folder),
+        partial(_snapshot, list_vessels(grid, layout), f"{folder}/vessels"),
+        partial(_report_sheets_without_vessels, grid, layout, folder),
     )
     return vessels
 
@@ -46,9 +47,9 @@ def publish_companies(grid: DataFrame, layout: DataFrame, folder: str) -> DataFr
     return _snapshot(company_cells(grid, layout), f"{folder}/companies")
 
 
-def _report_sheets_without_vessels(grid: DataFrame, columns: DataFrame, folder: str) -> None:
+def _report_sheets_without_vessels(grid: DataFrame, layout: DataFrame, folder: str) -> None:
     path = f"{folder}/sheets_without_vessels"
-    sheets = _snapshot(sheets_without_vessel_numbers(grid, columns), path)
+    sheets = _snapshot(sheets_without_vessel_numbers(grid, layout), path)
     count, first = sheets.agg(F.count("*"), F.min("sheet_id")).first()
     if count:
         log.warning("%d sheets, from sheet %d on, have no IMO column; they are listed in %s", count, first, path)

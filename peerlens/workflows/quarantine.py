@@ -22,5 +22,5 @@ def quarantine(feed: DataFrame, folder: str) -> DataFrame:
         "reasons",
         "if(accepted, 'accepted', 'quarantined') AS verdict",
     )
-    written = Table(feed.sparkSession, folder, vetted.schema, partition_by="verdict").replace(vetted)
+    written = Table(feed.sparkSession, folder, vetted.schema, partition_by="verdict", rebalance=False).replace(vetted)
     return written.select(*ROW_KEY, (F.col("verdict") == "accepted").alias("accepted"), "reasons")

@@ -159,7 +159,8 @@ def _report(records: list[list], aliases: Mapping[str, str], sheet_name: str | N
     rows = []
     for row_no, record in enumerate(body, 1):
         if cells := {name: record[place] for name, place in columns if not is_blank(record.get(place))}:
-            texts, numbers = {name: cells.get(name) for name in TEXTS}, {name: number(cells.get(name)) for name in NUMBERS}
+            texts = {name: cells.get(name) for name in TEXTS}
+            numbers = {name: number(cells.get(name)) for name in NUMBERS}
             rows.append({"row_no": row_no, **texts, **numbers})
     return Report(list(dict(columns)), rows, sheet_name)
 

@@ -47,7 +47,7 @@ def _row_key(row: dict) -> list:
 
 
 def _sort_key(values: Iterable) -> list:
-    return [(value is not None, type(value).__name__, str(value) if isinstance(value, list) else value) for value in values]
+    return [(type(value).__name__, str(value) if isinstance(value, list) else value) for value in values]
 
 
 def _same(left: Any, right: Any) -> bool:
