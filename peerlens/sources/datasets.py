@@ -1,6 +1,7 @@
 """Input datasets kept as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from peerlens import schemas
 from peerlens.frames import collect_at_most, conform
@@ -32,9 +33,14 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet file or folder whose path holds no wildcards."""
+    return spark.read.load(literal_path(path), "parquet", schema)
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a dataset with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(dataset_path(data_dir, name)))
+    return read_parquet(spark, dataset_path(data_dir, name), SCHEMAS[name])
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,7 +68,7 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     elif (stored := Store(spark, source).entity_year).exists():
         records = stored.read()
     else:
-        records = spark.read.parquet(literal_path(source))
+        records = read_parquet(spark, source)
     if absent := [column for column in schemas.RECORD_COLUMNS if column not in records.columns]:
         raise ValueError(f"{source} lacks the columns {', '.join(absent)}")
     return conform(records, schemas.ENTITY_YEAR)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from peerlens.frames import task_count
 from peerlens.sources.xlsx import Sheet, read_sheets
+from peerlens.storage.scratch import materialize
 
 # A sheet whose name contains one of these words holds the report; earlier words count first.
 REPORT_SHEET_WORDS = ("data", "report", "emission", "detail")
@@ -51,10 +52,9 @@ def list_cells(opened: DataFrame) -> DataFrame:
 
 
 def first_sheets_as_grid(opened: DataFrame) -> DataFrame:
-    """The first sheet of each workbook as a raw grid for cleaning; ``sheet_id`` is the file's id."""
-    return opened.selectExpr("file_id AS sheet_id", "posexplode(sheets[0].rows) AS (row_no, cells)").selectExpr(
-        "sheet_id", "row_no", "coalesce(cells.value, array()) AS cells"
-    )
+    """The first sheet of each workbook as a raw grid, decoded once for all cleaning steps."""
+    rows = opened.selectExpr("file_id AS sheet_id", "posexplode(sheets[0].rows) AS (row_no, cells)")
+    return materialize(rows.withColumn("cells", F.coalesce("cells.value", F.array())), "grid")
 
 
 def report_sheet_number(names: Column) -> Column:
