@@ -69,10 +69,11 @@ def add_standing(
     placed, totals, figures = sliced, _summarize_cells(sliced, cell), {}
     for level, grouping in enumerate(coarsest_first):
         placed = placed.withColumns(_places_in_slice(value, grouping.keys, level, all_counted=counted is None))
-        totals = _add_group_totals(totals, grouping.keys, level)
+        totals = _add_group_totals(totals, grouping, level)
         figures |= _figures(value, grouping, level)
     joined = placed.join(totals, cell, "left") if len(groupings) == 1 else _join_nested(placed, totals, cell)
-    return joined.withColumns(figures).select(*dict.fromkeys([*rows.columns, *figures]))
+    kept = [name for name in rows.columns if name not in figures]
+    return joined.select(*kept, *[F.expr(formula).alias(name) for name, formula in figures.items()])
 
 
 def _summarize_cells(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
@@ -95,12 +96,16 @@ def _places_in_slice(value: str, keys: Sequence[str], level: int, all_counted: b
     return {f"_below{level}": below, f"_up_to{level}": count.over(ascending)}
 
 
-def _add_group_totals(cells: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
-    group = f"PARTITION BY {', '.join(keys)}"
+def _add_group_totals(cells: DataFrame, grouping: Within, level: int) -> DataFrame:
+    group = f"PARTITION BY {', '.join(grouping.keys)}"
     lower_slices = f"{group} ORDER BY {SLICE} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"coalesce(sum(_rows) OVER ({lower_slices}), 0) AS _before{level}"
+    only_ranks = grouping == Within(grouping.keys, rank=grouping.rank)
+    if only_ranks:
+        return cells.selectExpr("*", before)
     totals = cells.selectExpr(
         "*",
-        f"coalesce(sum(_rows) OVER ({lower_slices}), 0) AS _before{level}",
+        before,
         f"sum(_rows) OVER ({group} ORDER BY {SLICE}) AS _through{level}",
         f"sum(_rows) OVER ({group}) AS _count{level}",
         f"try_divide(sum(_rows * _mean) OVER ({group}), sum(_rows) OVER ({group})) AS _mean{level}",
@@ -117,7 +122,7 @@ def _join_nested(placed: DataFrame, totals: DataFrame, cell: Sequence[str]) -> D
     return placed.join(totals, F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in cell)), "left")
 
 
-def _figures(value: str, grouping: Within, level: int) -> dict[str, Column]:
+def _figures(value: str, grouping: Within, level: int) -> dict[str, str]:
     # All rows of a wide slice tie, in whichever task they are.
     below = f"_before{level} + _below{level}"
     up_to = f"if({SLICE_WIDTH} > 1, _through{level}, _before{level} + _up_to{level})"
@@ -132,4 +137,4 @@ def _figures(value: str, grouping: Within, level: int) -> dict[str, Column]:
         (grouping.percentile, placed, f"try_divide({midrank}, _count{level})"),
         (grouping.zscore, placed, f"try_divide({value} - _mean{level}, _std{level})"),
     ]
-    return {name: F.expr(f"if({applies}, {figure}, NULL)") for name, applies, figure in figures if name}
+    return {name: f"if({applies}, {figure}, NULL)" for name, applies, figure in figures if name}

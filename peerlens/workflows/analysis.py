@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens import schemas
+from peerlens.concurrency import run_together
 from peerlens.models.clusters import CLUSTERS, SEED, fit_clusters
 from peerlens.operators.benchmark import CLUSTER_KEYS, add_peer_scores, peer_scores
 from peerlens.operators.buckets import PEER_KEYS, add_peer_groups
@@ -54,17 +55,14 @@ def analyse_fleet(
     Raises:
         CoincidingEdges: If the sizes do not form four distinct buckets.
     """
-    normalized = normalize(read_records(spark, source))
-    grouped = add_peer_groups(normalized, strict=True)
-    clustered = fit_clusters(normalized, clusters=clusters, seed=seed).assign(grouped)
+    clustered = _with_peers(normalize(read_records(spark, source)), strict=True, clusters=clusters, seed=seed)
     peers = peer_scores(CLUSTER_KEYS if within_clusters else PEER_KEYS)
     return add_temporal_features(add_standing(clustered, METRIC, peers, *RANKINGS)).select(*ANALYSIS_COLUMNS)
 
 
 def build_features(store: Store) -> DataFrame:
     """Replace the content of features_entity_year by one row per stored record with real usage."""
-    normalized = normalize(store.entity_year.read())
-    scored = add_peer_scores(fit_clusters(normalized).assign(add_peer_groups(normalized)))
+    scored = add_peer_scores(_with_peers(normalize(store.entity_year.read())))
     features = require_one_record_per_year(add_temporal_features(scored))
     return store.features_entity_year.replace(
         stamped(features.withColumnsRenamed(STORED_FEATURE_NAMES).drop("created_at"))
@@ -95,3 +93,11 @@ def refresh(store: Store, feed: DataFrame) -> DataFrame:
     )
     grouped = add_peer_groups(materialize(merged, "merged-records"))
     return published_scores(store).replace(add_standing(grouped, METRIC, peer_scores(), *RANKINGS))
+
+
+def _with_peers(normalized: DataFrame, strict: bool = False, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
+    """The records with both kinds of peers: their group by rule, and their cluster in a newly fitted model."""
+    grouped, model = run_together(
+        lambda: add_peer_groups(normalized, strict), lambda: fit_clusters(normalized, clusters=clusters, seed=seed)
+    )
+    return model.assign(grouped)

@@ -92,7 +92,8 @@ def test_projection_margins(spark, data_dir, duck):
 
 def test_pooled_coefficients(spark, data_dir, least_squares):
     fitted = forecasts.pooled_regression_coefficients(spark, data_dir).collect()
-    assert {row.type or row.term: row.coefficient for row in fitted} == pytest.approx(least_squares[0], abs=1e-14)
+    by_name = {row.type if row.term == "intercept" else row.term: row.coefficient for row in fitted}
+    assert by_name == pytest.approx(least_squares[0], abs=1e-14)
 
 
 def test_pooled_residuals(spark, data_dir, described, least_squares):
