@@ -56,5 +56,5 @@ def collect_at_most(rows: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to ask for where rows are small but costly, and so must not be coalesced by size."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Into how many tasks to cut work that size alone cannot judge: the shuffle partitions if set, or the cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)

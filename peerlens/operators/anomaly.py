@@ -9,6 +9,7 @@ from peerlens.operators.buckets import PEER_KEYS
 from peerlens.operators.history import by_year
 from peerlens.operators.metrics import METRIC, measured
 from peerlens.operators.quantiles import group_quantiles
+from peerlens.schemas import RECORD_KEY
 from peerlens.storage.scratch import materialize
 
 BASELINE_RECORDS = 3
@@ -32,19 +33,22 @@ def flag_against_history(normalized: DataFrame) -> DataFrame:
     return measured(normalized).withColumns(baseline).withColumn("self_flag", breaks_baseline(METRIC))
 
 
-def standing_baselines(normalized: DataFrame) -> DataFrame:
-    """The baselines against which new reports are checked.
-
-    Each holds for a vehicle's reports after ``after_year``, up to and including ``through_year``,
-    which is null for its latest baseline. Short and flat baselines flag nothing and are left out.
-    """
+def baselines_before(reports: DataFrame, normalized: DataFrame) -> DataFrame:
+    """For each vehicle and year among the reports, the baseline of its latest records of earlier years."""
     baseline = _baseline(METRIC, by_year().rowsBetween(1 - BASELINE_RECORDS, 0))
-    return (
+    periods = (
         measured(normalized)
+        .join(reports.select("entity_id").distinct(), "entity_id", "left_semi")
         .withColumns({**baseline, "through_year": F.lead("year").over(by_year())})
-        .where(F.col("rolling_std") > 0)
         .select("entity_id", F.col("year").alias("after_year"), "through_year", *baseline)
     )
+    return (
+        reports.select(RECORD_KEY)
+        .distinct()
+        .join(periods, "entity_id")
+        .where("year > after_year AND (through_year IS NULL OR year <= through_year)")
+        .select(*RECORD_KEY, *baseline)
+    )
 
 
 def peer_tail() -> Column:

@@ -50,21 +50,13 @@ def assess_uploads(
     contents = distinct_contents(files, upload_log)
     wanted = contents.where("NOT already_loaded") if skip_known else contents
     rows = _parse(uploads.join(wanted.selectExpr("load_file_id AS file_id", "file_hash"), "file_id"), reader)
-    findings = _examine(rows, stored)
+    judged = _judge_contents(contents, _examine(rows, stored), rows)
 
-    storable = rows.where("storable")
-    sound = storable.join(findings.where("sound AND NOT clashes"), "file_hash", "left_semi")
-    losers = find_losers(sound.select("file_id", F.concat_ws(" ", *RECORD_KEY).alias("claim")))
-    by_content = contents.join(findings, "file_hash", "left").join(
-        losers.selectExpr("file_id AS load_file_id", "true AS lost"), "load_file_id", "left"
-    )
-    facts = files.join(by_content, "file_hash", "left")
-    outcomes = materialize(_decide(facts, reader, skip_known), "outcomes")
-
-    to_write = outcomes.where(f"status = '{SUCCESS}' AND NOT stored")
+    outcomes = _file_outcomes(files.join(judged, "file_hash", "left"), reader, skip_known)
+    new_records = rows.where("storable").join(judged.where("loads AND NOT stored"), "file_hash", "left_semi")
     return Assessment(
-        outcomes=outcomes.drop("stored", "to_log"),
-        new_records=storable.join(to_write, "file_id", "left_semi").select(*RECORD_COLUMNS, "file_id", "file_hash"),
+        outcomes=outcomes.drop("to_log"),
+        new_records=new_records.select(*RECORD_COLUMNS, "file_id", "file_hash"),
         log_entries=outcomes.where("to_log"),
     )
 
@@ -85,7 +77,7 @@ def _parse(uploads: DataFrame, reader: ReportReader) -> DataFrame:
 
 
 def _examine(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per parsed content, its counts and all that speaks against it, other uploads aside."""
+    """Per parsed content: is it ``sound`` in itself, has it ``clashes`` with the store, is it ``stored``?"""
     keys = rows.where("storable").select(*RECORD_KEY, "file_hash")
     repeats = keys.groupBy(keys.columns).count().where("count > 1").selectExpr("file_hash", "true AS repeated")
     clashes = (
@@ -93,15 +85,15 @@ def _examine(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .join(keys, RECORD_KEY)
         .selectExpr("file_hash", "source_hash <=> file_hash AS own_row")
     )
-    texts = ("sheet_name", "fault", "missing")
-    counts = rows.groupBy("file_hash", *texts, "bad_year").agg(
+    facts = ("sheet_name", "fault", "missing", "bad_year")
+    counts = rows.groupBy("file_hash", *facts).agg(
         F.count("row_no").alias("parsed_rows"), F.count_if("storable").alias("storable_rows")
     )
     findings = (
         union_all([counts, repeats, clashes])
         .groupBy("file_hash")
         .agg(
-            *[F.max(name).alias(name) for name in (*texts, "bad_year")],
+            *[F.max(name).alias(name) for name in facts],
             *[F.sum(name).alias(name) for name in ("parsed_rows", "storable_rows")],
             F.expr("count_if(repeated) > 0 AS repeats_key"),
             F.expr("count(own_row) > 0 AS clashes"),
@@ -112,12 +104,24 @@ def _examine(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return materialize(findings, "findings")
 
 
-def _decide(facts: DataFrame, reader: ReportReader, skip_known: bool) -> DataFrame:
-    resumed = F.expr("stored AND NOT logged")
-    content_loads = resumed | F.expr("sound AND NOT clashes AND lost IS NULL")
-    loaded_by_earlier_copy = content_loads & F.expr("file_id > load_file_id")
+def _judge_contents(contents: DataFrame, findings: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each content with its findings, and whether it ``loads`` once earlier uploads have had their turn."""
+    claims = (
+        rows.where("storable")
+        .join(findings.where("sound AND NOT clashes"), "file_hash", "left_semi")
+        .select("file_id", F.concat_ws(" ", *RECORD_KEY).alias("claim"))
+    )
+    losers = find_losers(claims).selectExpr("file_id AS load_file_id", "true AS lost")
+    resumed, wins = F.expr("stored AND NOT logged"), F.expr("sound AND NOT clashes AND lost IS NULL")
+    judged = contents.join(findings, "file_hash", "left").join(losers, "load_file_id", "left")
+    return materialize(judged.withColumn("loads", resumed | wins), "judged-contents")
+
+
+def _file_outcomes(files: DataFrame, reader: ReportReader, skip_known: bool) -> DataFrame:
+    loaded_by_earlier_copy = F.expr("loads AND file_id > load_file_id")
     known = F.expr("already_loaded OR (stored AND logged)") | loaded_by_earlier_copy
     # A loss to an earlier file reads like a clash with the store, which is what it is after a restart.
+    key_taken = ~F.col("loads") | (loaded_by_earlier_copy & F.expr("storable_rows > 0"))
     verdict = (
         F.when(F.isnull("file_hash"), _verdict(ERROR, "The file does not exist", read=False))
         .when(known & skip_known, _verdict(SKIPPED, "This content was loaded before", read=False))
@@ -126,13 +130,10 @@ def _decide(facts: DataFrame, reader: ReportReader, skip_known: bool) -> DataFra
         .when(F.isnotnull("missing"), _verdict(VALIDATION_FAILED, F.expr("'No values for ' || missing")))
         .when(F.col("bad_year"), _verdict(ERROR, "A year is not a whole number of usable size"))
         .when(F.col("repeats_key"), _verdict(ERROR, "A vehicle has more than one row for a year"))
-        .when(
-            ~content_loads | (loaded_by_earlier_copy & F.expr("storable_rows > 0")),
-            _verdict(ERROR, "A vehicle's year is stored already"),
-        )
+        .when(key_taken, _verdict(ERROR, "A vehicle's year is stored already"))
         .otherwise(_verdict(SUCCESS, None))
     )
-    return facts.withColumn("verdict", verdict).selectExpr(
+    return files.withColumn("verdict", verdict).selectExpr(
         "file_id",
         "filepath",
         "filename",
@@ -142,7 +143,6 @@ def _decide(facts: DataFrame, reader: ReportReader, skip_known: bool) -> DataFra
         "if(verdict.read, parsed_rows, 0) AS rows_parsed",
         f"if(verdict.status = '{SUCCESS}', storable_rows, 0) AS rows_ingested",
         "verdict.error_message",
-        "stored",
         "file_id = first_file_id AND NOT logged AS to_log",
     )
 

@@ -87,7 +87,7 @@ def _search(fleets: DataFrame, wanted: int, tolerance: float, mixes_per_cell: in
         visitors.selectExpr(*_MIX, "cell", "true AS seeks"), allowMissingColumns=True
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
-    return at_home.union(_search_cells(meeting, wanted)).groupBy(_MIX).agg(best.alias("found"))
+    return materialize(at_home.union(_search_cells(meeting, wanted)).groupBy(_MIX).agg(best.alias("found")), "finds")
 
 
 def _choose_pivots(mixes: DataFrame, mixes_per_cell: int) -> pa.Array | None:

@@ -21,6 +21,7 @@ MIN_NUMERIC_RATIO = 0.8
 AUDITED_CELLS = 20
 PROFILED_COLUMNS = 15
 EXAMPLE_COLUMNS = 12
+ROWS_PER_BLOCK = 50_000
 
 
 def score_rows(grid: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def data_rows(grid: DataFrame) -> DataFrame:
 
 
 def name_columns(grid: DataFrame) -> DataFrame:
-    """Every column of every sheet, with a unique ``column_name``, its ``top_group`` and ``has_data``."""
+    """Every column of every sheet, with a unique ``column_name``, its ``top_group`` and ``last_data_row``."""
     levels = [f"level{row}" for row in range(HEADER_ROWS)]
     is_header, cell = F.col("row_no") < HEADER_ROWS, F.col("cell")
     headers = [F.expr(f"max(header) FILTER (WHERE level = {row}) AS {level}") for row, level in enumerate(levels)]
@@ -48,21 +49,21 @@ def name_columns(grid: DataFrame) -> DataFrame:
         _all_cells(grid)
         .withColumns({"level": F.when(is_header, F.col("row_no")), "header": F.when(is_header, cell)})
         .groupBy(*COLUMN_KEY, "level", "header")
-        .agg(F.bool_or(~is_header & has_value(cell)).alias("has_data"))
+        .agg(F.max(F.when(~is_header & has_value(cell), F.col("row_no"))).alias("last_data_row"))
         .repartition("sheet_id")
         .groupBy(COLUMN_KEY)
-        .agg(F.bool_or("has_data").alias("has_data"), *headers)
+        .agg(F.max("last_data_row").alias("last_data_row"), *headers)
         .withColumns({level: _carried_right(F.col(level)) for level in levels})
         .withColumn("title", F.coalesce(F.nullif(title, F.lit("")), F.lit(NAMELESS_COLUMN)))
         .withColumn("column_name", F.concat_ws("__", "title", F.when(use > 1, use)))
         .withColumn("top_group", trim(F.substring_index("column_name", "|", 1)))
-        .select(*COLUMN_KEY, "column_name", "top_group", "has_data")
+        .select(*COLUMN_KEY, "column_name", "top_group", "last_data_row")
     )
 
 
 def data_columns(grid: DataFrame) -> DataFrame:
     """The named columns that hold any value below the headers."""
-    return name_columns(grid).where("has_data").drop("has_data")
+    return name_columns(grid).where("last_data_row IS NOT NULL")
 
 
 def type_columns(
@@ -88,15 +89,25 @@ def type_columns(
     )
 
 
-def sheet_layout(grid: DataFrame) -> DataFrame:
-    """The typed columns, computed once for the steps that read cells through them."""
-    return materialize(type_columns(grid), "sheet-layout")
+def as_layout(columns: DataFrame) -> DataFrame:
+    """Data columns computed once, in the form in which they are joined to rows.
+
+    They are repeated for each block of their sheet's rows, so that a long sheet is joined in many tasks.
+    """
+    last_block = F.max(_block_of("last_data_row")).over(Window.partitionBy("sheet_id"))
+    blocks = columns.withColumn("block", last_block).withColumn("block", F.explode(F.sequence(F.lit(0), "block")))
+    return materialize(blocks, "sheet-layout")
+
+
+def with_layout(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """Each row once for each of its sheet's columns in the layout."""
+    return rows.withColumn("block", _block_of("row_no")).join(layout, ["sheet_id", "block"])
 
 
 def clean_cells(rows: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per data row and column of ``layout``: ``raw_value``, ``text_value`` and ``number_value``."""
     numeric, raw = F.col("is_numeric"), F.col("raw_value")
-    cells = rows.join(layout, "sheet_id").withColumn("raw_value", F.get("cells", "col_no"))
+    cells = with_layout(rows, layout).withColumn("raw_value", F.get("cells", "col_no"))
     return cells.withColumns(
         {
             "text_value": F.when(~numeric, clean_text(raw)),
@@ -138,6 +149,10 @@ def group_columns(columns: DataFrame, examples: int = EXAMPLE_COLUMNS) -> DataFr
     )
 
 
+def _block_of(row_no: str) -> Column:
+    return F.expr(f"{row_no} DIV {ROWS_PER_BLOCK}")
+
+
 def _all_cells(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.posexplode("cells").alias("col_no", "cell"))
 

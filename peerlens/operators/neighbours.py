@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.frames import task_count
+from peerlens.frames import task_count, union_all
 from peerlens.operators.metrics import METRIC, described
 from peerlens.operators.slices import add_interval, even_cuts
 from peerlens.operators.standing import Within, add_standing
@@ -48,18 +48,16 @@ def score_against_neighbours(
     """
     records = described(normalized).select("entity_id", *_POINT, METRIC)
     # A neighbourhood includes the record itself.
-    located = records.join(_neighbourhoods(records, neighbours + 1, points_per_strip), _POINT)
-    visits = located.selectExpr(
+    neighbourhoods = _neighbourhoods(records, neighbours + 1, points_per_strip).selectExpr(
+        "*", "size(sparse_values) AS sparse_count", "aggregate(sparse_values, 0D, (a, b) -> a + b) AS sparse_sum"
+    )
+    visits = records.join(neighbourhoods, _POINT).selectExpr(
         "* EXCEPT (sparse_values, crowds)",
-        "size(sparse_values) AS sparse_count",
-        "aggregate(sparse_values, 0D, (total, value) -> total + value) AS sparse_sum",
         f"aggregate(sparse_values, 0D, (n, value) -> n + (1 + signum({METRIC} - value)) / 2) AS sparse_beaten",
         "inline_outer(crowds) AS (crowd_age, crowd_size)",
     )
-    crowd = Within([*_GROUP, "crowd_age", "crowd_size"], count="crowd_count", mean="crowd_mean", midrank="midrank")
-    at_home = F.expr("age = crowd_age AND size = crowd_size")
     return (
-        add_standing(materialize(visits, "crowd-visits"), METRIC, crowd, counted=at_home)
+        _place_in_crowds(materialize(visits, "crowd-visits"))
         .groupBy("entity_id", "year", METRIC, "max_distance")
         .agg(
             F.expr("max(sparse_count) + coalesce(sum(crowd_count), 0) - 1 AS neighbours"),
@@ -77,6 +75,14 @@ def score_against_neighbours(
     )
 
 
+def _place_in_crowds(visits: DataFrame) -> DataFrame:
+    """Add the size and mean of the visited crowd, if any, and the ``midrank`` that the record has in it."""
+    crowd = Within([*_GROUP, "crowd_age", "crowd_size"], count="crowd_count", mean="crowd_mean", midrank="midrank")
+    at_home = F.expr("age = crowd_age AND size = crowd_size")
+    placed = add_standing(visits.where("crowd_age IS NOT NULL"), METRIC, crowd, counted=at_home)
+    return union_all([placed, visits.where("crowd_age IS NULL")])
+
+
 def _neighbourhoods(records: DataFrame, wanted: int, points_per_strip: int) -> DataFrame:
     # That a point has ``wanted`` records is all the search needs to know of a crowded one.
     place = F.row_number().over(Window.partitionBy(_POINT).orderBy(METRIC))

@@ -26,13 +26,15 @@ def group_quantiles(
 ) -> DataFrame:
     """One row per group with a value and no null key, and one column per named probability."""
     sliced = slice_by_value(rows.select(*keys, value).dropna(), value, _MIN_SLICES)
-    wanted = materialize(_slices_holding(sliced, keys, probabilities.values()), "quantile-slices")
+    wanted = materialize(_slices_holding(sliced, keys, value, probabilities.values()), "quantile-slices")
+    # A slice of one value, however many rows share it, is known from its count alone.
+    tied = wanted.where("_least = _greatest").withColumnRenamed("_least", value)
+    mixed = sliced.join(wanted.where("_least < _greatest"), [*keys, SLICE])
+    counts = mixed.groupBy(*keys, SLICE, "_before", "_total", value).count()
     in_slice = Window.partitionBy(*keys, SLICE).orderBy(value)
     return (
-        sliced.join(wanted, [*keys, SLICE])
-        .groupBy(*wanted.columns, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_up_to", F.col("_before") + F.sum("_rows").over(in_slice))
+        counts.union(tied.select(counts.columns))
+        .withColumn("_up_to", F.col("_before") + F.sum("count").over(in_slice))
         .groupBy(*keys, "_total")
         .agg(*[_interpolate(value, probability).alias(name) for name, probability in probabilities.items()])
         .drop("_total")
@@ -59,15 +61,14 @@ def _position(probability: float) -> str:
     return f"{probability!r}D * (_total - 1)"
 
 
-def _slices_holding(sliced: DataFrame, keys: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
+def _slices_holding(sliced: DataFrame, keys: Sequence[str], value: str, probabilities: Iterable[float]) -> DataFrame:
     group, rows = Window.partitionBy(*keys), F.col("count")
     holds = [f"_before <= ceil({at}) AND floor({at}) < _before + count" for at in map(_position, probabilities)]
     return (
         sliced.groupBy(*keys, SLICE)
-        .count()
+        .agg(F.count("*").alias("count"), F.min(value).alias("_least"), F.max(value).alias("_greatest"))
         .withColumns({"_before": F.sum(rows).over(group.orderBy(SLICE)) - rows, "_total": F.sum(rows).over(group)})
         .where(" OR ".join(holds))
-        .drop("count")
     )
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from peerlens.frames import with_columns_once
 from peerlens.functions.text import clean_text, to_number
-from peerlens.operators.grid import HEADER_ROWS, clean_cells
-from peerlens.storage.scratch import materialize
+from peerlens.operators.grid import HEADER_ROWS, as_layout, clean_cells, with_layout
 
 # What a column's name contains, ignoring case, when it plays each role.
 ROLE_PATTERNS = {
@@ -37,7 +36,7 @@ def vessel_layout(columns: DataFrame) -> DataFrame:
     """The columns with their sheet's ``number_col`` and ``name_col``, as the functions below take them."""
     located = {"number_col": ROLE_PATTERNS["imo"], "name_col": ROLE_PATTERNS["ship_name"]}
     layout = columns.withColumns({name: _leftmost(_name_matches(pattern)) for name, pattern in located.items()})
-    return materialize(layout.withColumn("company_col", _leftmost(_is_company_column())), "vessel-layout")
+    return as_layout(layout.withColumn("company_col", _leftmost(_is_company_column())))
 
 
 def sheets_without_vessel_numbers(grid: DataFrame, layout: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def sheets_without_vessel_numbers(grid: DataFrame, layout: DataFrame) -> DataFra
 
 def list_vessels(grid: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per vessel number, with the name and place of its first listing."""
-    rows = grid.where(F.col("row_no") >= HEADER_ROWS).join(layout.where("col_no = number_col"), "sheet_id")
+    rows = with_layout(grid.where(F.col("row_no") >= HEADER_ROWS), layout.where("col_no = number_col"))
     first = F.min(F.struct("sheet_id", "row_no", clean_text(F.get("cells", "name_col")).alias("ship_name")))
     return (
         _with_vessel_numbers(rows)

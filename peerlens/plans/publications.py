@@ -16,7 +16,7 @@ def grid_data_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unique name per column, flattened from its sheet's three merged header rows."""
-    return grid.name_columns(_sheets(spark, data_dir)).drop("has_data")
+    return grid.name_columns(_sheets(spark, data_dir)).drop("last_data_row")
 
 
 def grid_column_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def grid_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of each sheet are numeric, judged from its first 200 data rows."""
-    return grid.type_columns(_sheets(spark, data_dir)).drop("column_name", "top_group")
+    return grid.type_columns(_sheets(spark, data_dir)).drop("column_name", "top_group", "last_data_row")
 
 
 def grid_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +80,4 @@ def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cleaned_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = _sheets(spark, data_dir)
-    return grid.clean_cells(grid.data_rows(sheets), grid.sheet_layout(sheets))
+    return grid.clean_cells(grid.data_rows(sheets), grid.as_layout(grid.type_columns(sheets)))

@@ -40,12 +40,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def create_transient_folder(self) -> None:
-        """Create a new folder that is removed again when this application ends."""
-        if self.exists():
-            raise FileExistsError(f"{self.uri()} exists already")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def last_match(self) -> str | None:
+        """For a path with wildcards, the last name in sorted order that matches it."""
+        matches = self._fs.globStatus(self._path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename this file or folder, never replacing anything."""
@@ -68,6 +66,20 @@ class SharedPath:
             stream.close()
 
 
+class TransientFolder(SharedPath):
+    """A newly made folder of a unique name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/peerlens-scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 def create_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a new file under a draft name and rename it, so that nobody sees it half written."""
     draft = SharedPath(spark, f"{path}.{uuid.uuid4().hex}.draft")

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.storage.files import SharedPath, literal_path
+from peerlens.storage.files import TransientFolder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[TransientFolder | None] = ContextVar("short_lived_folder", default=None)
+
 
 def output_path(spark: SparkSession, purpose: str) -> str:
     """A new path for results that were given no place of their own. They are kept."""
@@ -18,7 +23,20 @@ def output_path(spark: SparkSession, purpose: str) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path for intermediate data, which lasts until the application ends."""
-    return f"{_scratch_folder(spark, _checkpoint_dir(spark))}/{purpose}-{uuid.uuid4().hex}"
+    folder = _short_lived_folder.get() or _application_folder(spark, _checkpoint_dir(spark))
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let intermediate data made in this block last only as long as the block, as an endless job must."""
+    folder = TransientFolder(spark, _checkpoint_dir(spark))
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,10 +51,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @cache
-def _scratch_folder(spark: SparkSession, checkpoint_dir: str) -> str:
-    folder = f"{checkpoint_dir}/peerlens-scratch-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_transient_folder()
-    return folder
+def _application_folder(spark: SparkSession, checkpoint_dir: str) -> TransientFolder:
+    return TransientFolder(spark, checkpoint_dir)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:

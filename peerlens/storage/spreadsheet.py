@@ -20,6 +20,7 @@ _SHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.works
 _WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"
 
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\ufffe\uffff]"
+_HARMLESS = r"\A[\w /-]*+\z"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _COLUMN_WIDTHS = '<cols><col min="1" max="26" width="24" customWidth="1"/></cols>'
 
@@ -29,6 +30,7 @@ def text_cell(value: Column) -> Column:
     text = F.regexp_replace(value, _NOT_IN_XML, "\ufffd")
     for character, entity in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
+    text = F.when(value.rlike(_HARMLESS), value).otherwise(text)
     return _cell('<c t="inlineStr"><is><t xml:space="preserve">', text, "</t></is></c>")
 
 

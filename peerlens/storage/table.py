@@ -154,8 +154,8 @@ class Table:
 
     def _version(self) -> _Version:
         folder = f"{self.path}/_versions"
-        names = [name for name in SharedPath(self.spark, folder).names() if name.endswith(".json")]
-        return _Version(**SharedPath(self.spark, f"{folder}/{names[-1]}").read_json()) if names else _Version()
+        latest = SharedPath(self.spark, f"{literal_path(folder)}/*.json").last_match()
+        return _Version(**SharedPath(self.spark, f"{folder}/{latest}").read_json()) if latest else _Version()
 
     def _publish(self, content: _Version, batch: Batch | None = None) -> None:
         last_batches = {**content.last_batches, **({batch.stream: batch.number} if batch else {})}

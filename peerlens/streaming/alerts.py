@@ -1,47 +1,45 @@
 """Alerts on incoming reports that break from their vehicle's stored history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlens import schemas
-from peerlens.frames import empty_frame
-from peerlens.operators.anomaly import breaks_baseline, standing_baselines
+from peerlens.operators.anomaly import baselines_before, breaks_baseline
 from peerlens.operators.metrics import METRIC, normalize
 from peerlens.operators.submissions import ROW_KEY, storable_rows
-from peerlens.storage.files import SharedPath, literal_path
+from peerlens.schemas import BIGINT, DOUBLE, INT, RECORD_KEY, STRING, struct
 from peerlens.storage.scratch import materialize
-from peerlens.streaming.batches import resumable_writer
-
-ALERT = schemas.struct(
-    submission_id=schemas.BIGINT,
-    row_no=schemas.INT,
-    entity_id=schemas.STRING,
-    year=schemas.INT,
-    co2_per_km=schemas.DOUBLE,
-    rolling_mean=schemas.DOUBLE,
-    rolling_std=schemas.DOUBLE,
+from peerlens.storage.table import Table
+from peerlens.streaming.batches import for_each_batch
+
+ALERT = struct(
+    submission_id=BIGINT,
+    row_no=INT,
+    entity_id=STRING,
+    year=INT,
+    co2_per_km=DOUBLE,
+    rolling_mean=DOUBLE,
+    rolling_std=DOUBLE,
 )
 
 
 class HistoryAlerts:
-    """Checks reports against baselines that are worked out once, from the stored ``records``."""
+    """Checks reports against the stored ``records``. Streamed reports never join a baseline."""
 
     def __init__(self, records: DataFrame, folder: str):
-        self._spark = records.sparkSession
-        self._folder = folder
-        self._baselines = materialize(standing_baselines(normalize(records)), "baselines")
+        self._history = normalize(records)
+        self._checkpoint = f"{folder}/checkpoint"
+        self._alerts = Table(records.sparkSession, f"{folder}/alerts", ALERT)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Append each alert once. Only alerts are remembered, so the state stays far smaller than the feed."""
-        applies = F.expr("year > after_year AND (through_year IS NULL OR year <= through_year)")
-        checked = normalize(storable_rows(feed)).join(self._baselines, "entity_id")
-        alerts = checked.where(applies & breaks_baseline(METRIC)).select(ALERT.names).dropDuplicates(ROW_KEY)
-        return resumable_writer(alerts, f"{self._folder}/checkpoint", every).start(f"{self._folder}/alerts", "parquet")
+        return for_each_batch(feed, lambda rows, _: self.take(rows), self._checkpoint, every)
+
+    def take(self, feed: DataFrame) -> None:
+        """Append the alerts of rows that have none yet, so that redeliveries and replays add nothing."""
+        reports = materialize(normalize(storable_rows(feed)).select(*ROW_KEY, *RECORD_KEY, METRIC), "reports")
+        baselines = materialize(baselines_before(reports, self._history), "baselines")
+        alerts = reports.join(baselines, RECORD_KEY).where(breaks_baseline(METRIC)).distinct()
+        self._alerts.append(alerts.join(self._alerts.read(), ROW_KEY, "left_anti"))
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        path = f"{self._folder}/alerts"
-        if not SharedPath(self._spark, path).exists():
-            return empty_frame(self._spark, ALERT)
-        return self._spark.read.schema(ALERT).parquet(literal_path(path))
+        return self._alerts.read()

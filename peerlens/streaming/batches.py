@@ -3,18 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from peerlens.storage.files import SharedPath
+from peerlens.storage.scratch import short_lived_scratch
 from peerlens.storage.table import Batch
 
 
-def resumable_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs at an interval or, without one, until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -23,6 +18,8 @@ def for_each_batch(
     def handle_named(rows: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, so they count only together with its id.
         stream_id = SharedPath(stream.sparkSession, f"{checkpoint}/metadata").read_json()["id"]
-        handle(rows, Batch(stream_id, number))
+        with short_lived_scratch(stream.sparkSession):
+            handle(rows, Batch(stream_id, number))
 
-    return resumable_writer(stream, checkpoint, every).foreachBatch(handle_named).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).foreachBatch(handle_named).start(checkpointLocation=checkpoint)

@@ -46,7 +46,8 @@ class IntakeQuality:
         return self._daily.read()
 
     def _counts_with(self, rows: DataFrame, new_rows: DataFrame, seen: DataFrame) -> DataFrame:
-        new_submissions = rows.select("day", "submission_id").subtract(seen.select("day", "submission_id").distinct())
+        key = ["day", "submission_id"]
+        new_submissions = rows.select(key).distinct().join(seen.select(key).distinct(), key, "left_anti")
         parts = [
             self._daily.read(),
             rows.select("day", "deliveries"),

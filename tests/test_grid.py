@@ -1,7 +1,8 @@
-"""Cleaning of published sheets whose headers and cells are awkward on purpose."""
+"""Cleaning of published sheets whose awkward headers and cells are made up for the tests."""
 
 import pytest
 
+from peerlens.operators import grid
 from peerlens.plans import publications
 from peerlens.plans.catalog import specification
 from peerlens.sources.datasets import read_dataset
@@ -37,6 +38,11 @@ def data_dir(tmp_path_factory):
     return write_datasets(tmp_path_factory.mktemp("sheets"), publication_rows=reversed(rows))
 
 
+@pytest.fixture(autouse=True)
+def tiny_blocks(monkeypatch):
+    monkeypatch.setattr(grid, "ROWS_PER_BLOCK", 2)
+
+
 def test_merged_headers_are_carried_right_and_names_made_unique(spark, data_dir):
     columns = publications.grid_header_names(spark, data_dir).where("sheet_id = 1").orderBy("col_no").collect()
     assert [column.column_name for column in columns] == [

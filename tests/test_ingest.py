@@ -115,6 +115,7 @@ def test_title_lines_can_be_passed_over(spark, reader):
 
 
 def test_unreadable_files_are_listed_with_their_reason(spark):
+    # The faulty contents are made up for the test.
     sheets = CsvReader().sheets(uploads(spark, "a.csv", b"\xff", b"mass,size\n1,2", b"mass,size\n1,"))
     reasons = values_of(list_unreadable(sheets), "file_id", "reason")
     assert reasons == [(0, "The content is not UTF-8 text"), (1, "More than one column stands for size")]

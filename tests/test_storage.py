@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from peerlens.schemas import INT, STRING, struct
 from peerlens.sources.datasets import read_records
 from peerlens.storage import table as table_module
-from peerlens.storage.scratch import CHECKPOINT_SETTING, materialize
+from peerlens.storage.files import SharedPath
+from peerlens.storage.scratch import CHECKPOINT_SETTING, materialize, short_lived_scratch
 from peerlens.storage.store import KeyViolation
 from peerlens.storage.table import Batch, Table
 from tests.support.inputs import frame, record
@@ -109,3 +110,11 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert folder.removeprefix("file:") in file
+
+
+def test_short_lived_scratch_removes_its_own_files_only(spark):
+    lasting = materialize(spark.range(1), "numbers")
+    with short_lived_scratch(spark):
+        passing = materialize(lasting, "copy").inputFiles()
+    assert not any(SharedPath(spark, file).exists() for file in passing)
+    assert lasting.count() == 1

@@ -73,6 +73,7 @@ def test_landed_content_is_staged_once_across_stops_and_late_copies(spark, tmp_p
     intake.take(first, Batch("backfill", 0))
 
     (tmp_path / "landing").mkdir()
+    # The unreadable content is made up for the test.
     for name, content in {"copy.csv": REPORT, "not text.csv": b"\xff"}.items():
         (tmp_path / "landing" / name).write_bytes(content)
         intake.start(watch_uploads(spark, f"{tmp_path}/landing")).awaitTermination()

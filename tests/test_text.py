@@ -48,6 +48,7 @@ def test_an_id_is_the_hash_of_the_name_as_typed(spark):
 
 
 def test_text_must_be_utf8_and_loses_its_byte_order_mark(spark):
+    # The wrongly encoded texts are made up for the test.
     contents = ["\xe9".encode("utf-8-sig"), "\xe9".encode("latin-1"), "a".encode("utf-16"), b""]
     assert evaluate(spark, decode_utf8, contents, "binary") == ["\xe9", None, None, ""]
 
