@@ -1 +1,9 @@
-"""Transformations from DataFrames to DataFrames. None of them changes the store."""
+"""Transformations from DataFrames to DataFrames. None of them changes the store.
+
+- Uploads and the feed: ``admission``, ``headers``, ``sheets``, ``claims``, ``submissions``.
+- Published sheets: ``grid``, ``vessels``.
+- Records: ``metrics``, ``buckets``, ``history``, ``gap_fill``, ``inventory``.
+- Vehicles compared: ``benchmark``, ``neighbours``, ``ranking``, ``anomaly``, ``projection``, ``limits``.
+- Operators compared: ``fleets``, ``fleet_mix``.
+- Order statistics for groups of any size: ``slices``, ``standing``, ``quantiles``, ``sketches``.
+"""

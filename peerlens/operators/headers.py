@@ -1,13 +1,16 @@
 """The headers of uploaded reports: where they stand and which columns they mean.
 
-Functions on frames take one row per file, with its ``records`` as lists of text cells.
+Functions on frames take one row per file. Its ``records`` are lists of text cells, or lines of CSV
+that are split into cells only where they are looked at.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from peerlens.functions.csv_text import split_cells
 from peerlens.functions.literals import literal
 from peerlens.functions.text import trim
 
@@ -35,6 +38,12 @@ MIN_KNOWN_SHARE = 0.3
 MIN_FILLED_SHARE = 0.5
 
 
+def cell_reader(files: DataFrame, records: str = "records") -> Callable[[Column], Column]:
+    """The expression that gives the cells of one of these files' records."""
+    are_lines = files.schema[records].dataType.elementType == StringType()
+    return split_cells if are_lines else lambda cells: cells
+
+
 def header_text(cell: Column) -> Column:
     """A header cell without regard to padding and case; null if it is empty."""
     return F.nullif(F.lower(trim(cell)), F.lit(""))
@@ -45,6 +54,12 @@ def column_name(text: Column, aliases: Mapping[str, str]) -> Column:
     return F.coalesce(_alias_of(text, aliases), F.translate(text, " ", "_"))
 
 
+def header_names(files: DataFrame, aliases: Mapping[str, str]) -> Column:
+    """The column that each cell of a file's ``header_row`` stands for; null for an empty cell."""
+    header = cell_reader(files)(F.get("records", "header_row"))
+    return F.transform(F.coalesce(header, F.array()), lambda cell: column_name(header_text(cell), aliases))
+
+
 def add_header_row(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Add ``header_row``: the first record if it is recognised, else the first that is mostly filled."""
     head, width = F.col("_head"), F.col("_width")
@@ -55,7 +70,7 @@ def add_header_row(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     known = share(F.transform(F.get(head, 0), lambda text: _alias_of(text, aliases)))
     filled = F.array_position(F.transform(head, lambda texts: share(texts) > MIN_FILLED_SHARE), True)
     header_row = F.when(known > MIN_KNOWN_SHARE, 0).otherwise(F.greatest(filled - 1, F.lit(0)))
-    first_records = F.slice("records", 1, HEADER_SEARCH_RECORDS)
+    first_records = F.transform(F.slice("records", 1, HEADER_SEARCH_RECORDS), cell_reader(files))
     return (
         files.withColumn("_head", F.transform(first_records, lambda cells: F.transform(cells, header_text)))
         .withColumn("_width", F.array_max(F.transform(head, F.size)))
@@ -66,7 +81,7 @@ def add_header_row(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 
 def detect_headers(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Per readable file with a record, where its header stands and whether it names all required columns."""
-    names = F.transform(F.get("records", "header_row"), lambda cell: column_name(header_text(cell), aliases))
+    names = header_names(files, aliases)
     return (
         add_header_row(files.where("fault IS NULL AND size(records) > 0"), aliases)
         .select("file_id", "header_row", F.array_compact(names).alias("column_names"))
@@ -77,7 +92,8 @@ def detect_headers(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
 def list_header_spellings(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     """Each header text in the first records of readable files, with its column and the files that use it."""
     text = F.col("header_text")
-    texts = F.array_distinct(F.array_compact(F.transform(F.get("records", 0), header_text)))
+    header = cell_reader(files)(F.get("records", 0))
+    texts = F.array_distinct(F.array_compact(F.transform(header, header_text)))
     return (
         files.where("fault IS NULL")
         .select("file_id", F.explode(texts).alias("header_text"))

@@ -1,20 +1,22 @@
 """Report sheets: from records of text cells to typed rows under canonical column names.
 
-All that depends on a file as a whole is settled while the file is still one row, so reading reports
-takes no join, and a file's rows never have to be gathered again.
+All that depends on a file as a whole is settled while the file is still one row, which mostly takes a
+look at its first records only. Its records are then typed in chunks, in as many tasks as it needs,
+and never have to be gathered again.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.frames import with_columns_once
+from peerlens.frames import task_count, with_columns_once
 from peerlens.functions.numbers import whole_int
 from peerlens.functions.text import entity_id_of, has_value, to_number, trim
-from peerlens.operators.headers import NUMBER_COLUMNS, TEXT_COLUMNS, column_name, header_text, missing_required
+from peerlens.operators.headers import NUMBER_COLUMNS, TEXT_COLUMNS, cell_reader, header_names, missing_required
 
 COUNTED_COLUMNS = ("co2", "km", "year", "entity_name")
+RECORDS_PER_CHUNK = 5_000
 
 _ALL_COLUMNS = (*TEXT_COLUMNS, *NUMBER_COLUMNS)
 
@@ -26,12 +28,13 @@ def find_columns(files: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
     header or values; ``columns_found``; and ``missing_required``. Two columns of one name are a ``fault``.
     """
     found = F.col("columns_found")
-    names = F.transform(
-        F.coalesce(F.get("records", "header_row"), F.array()),
-        lambda cell, place: F.when(
-            F.exists("body", lambda cells: has_value(F.get(cells, place))), column_name(header_text(cell), aliases)
-        ),
-    )
+    cells_of = cell_reader(files)
+
+    def if_filled(name: Column, place: Column) -> Column:
+        filled = F.exists("body", lambda record: has_value(F.get(cells_of(record), place)))
+        return F.when(name.isNotNull() & filled, name)
+
+    names = F.transform(header_names(files, aliases), if_filled)
     repeated = F.get(F.filter(found, lambda name, place: F.array_position(found, name) <= place), 0)
     return (
         files.withColumn("body", F.expr("slice(records, header_row + 2, size(records))"))
@@ -61,20 +64,22 @@ def rows_and_empty_sheets(sheets: DataFrame) -> DataFrame:
     places = {f"_{name}_at": F.expr(f"int(array_position(names, '{name}')) - 1") for name in _ALL_COLUMNS}
     named_places = F.expr("array_compact(transform(names, (name, place) -> if(name IS NULL, NULL, place)))")
     filled = F.transform(
-        "body", lambda cells: F.when(F.exists("_named", lambda place: has_value(F.get(cells, place))), cells)
+        F.transform("_records", cell_reader(sheets, "body")),
+        lambda cells: F.when(F.exists("_named", lambda place: has_value(F.get(cells, place))), cells),
     )
     cell = {name: F.get("_cells", f"_{name}_at") for name in _ALL_COLUMNS}
     return (
-        sheets.withColumns({**places, "_named": named_places})
-        .select("*", F.posexplode_outer(F.when(F.isnull("fault"), filled)).alias("_line", "_cells"))
+        _in_chunks(sheets)
+        .withColumns({**places, "_named": named_places})
+        .select("*", F.posexplode_outer(filled).alias("_line", "_cells"))
         .withColumns(
             {
-                "row_no": F.expr("if(_cells IS NULL, NULL, _line + 1)"),
+                "row_no": F.expr(f"if(_cells IS NULL, NULL, _chunk * {RECORDS_PER_CHUNK} + _line + 1)"),
                 **{name: F.when(has_value(cell[name]), cell[name]) for name in TEXT_COLUMNS},
                 **{name: to_number(cell[name]) for name in NUMBER_COLUMNS},
             }
         )
-        .drop("body", "names", "_named", "_line", "_cells", *places)
+        .drop("names", "_chunk", "_records", "_named", "_line", "_cells", *places)
     )
 
 
@@ -122,3 +127,14 @@ def inspect_sheets(sheets: DataFrame) -> DataFrame:
 def list_unreadable(files: DataFrame) -> DataFrame:
     """The opened files that have a fault, with it as their ``reason``."""
     return files.where("fault IS NOT NULL").selectExpr("file_id", "filepath", "fault AS reason")
+
+
+def _in_chunks(sheets: DataFrame) -> DataFrame:
+    """Replace the ``body`` of each readable sheet by numbered chunks of it, spread over all tasks."""
+    starts = F.sequence(F.lit(1), F.size("body") + 1, F.lit(RECORDS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("body", start, RECORDS_PER_CHUNK))
+    return (
+        sheets.select("*", F.posexplode_outer(F.when(F.isnull("fault"), chunks)).alias("_chunk", "_records"))
+        .drop("body")
+        .repartition(task_count(sheets.sparkSession), "file_id", "_chunk")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators.metrics import finite_records
 from peerlens.schemas import RECORD_COLUMNS
-from peerlens.sources.datasets import read_aliases, read_dataset, working_copy
+from peerlens.sources.datasets import read_aliases, read_dataset, read_for_parsing, working_copy
 from peerlens.sources.reports import CsvReader
 from peerlens.storage.scratch import output_path
 from peerlens.streaming.alerts import HistoryAlerts
@@ -21,33 +21,33 @@ def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new report content, parsed and staged once as its files arrive, with its number of copies."""
     reader = CsvReader(read_aliases(spark, data_dir))
     intake = FileIntake(reader, read_dataset(spark, data_dir, "upload_log"), output_path(spark, "file-intake"))
-    replay(read_dataset(spark, data_dir, "report_files"), intake.start)
+    replay(read_for_parsing(spark, data_dir, "report_files"), intake.start)
     return intake.contents()
 
 
 def stream_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records after merging a live feed with late, repeated and corrected rows."""
     store = working_copy(spark, data_dir, "entity_year")
-    replay(read_dataset(spark, data_dir, "report_rows"), partial(start_upsert, store))
+    replay(read_for_parsing(spark, data_dir, "report_rows"), partial(start_upsert, store))
     return finite_records(store.entity_year.read()).select(*RECORD_COLUMNS, "submission_id")
 
 
 def stream_operator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operators' yearly totals from a live feed, in which corrections take back earlier figures."""
     totals = OperatorTotals(spark, output_path(spark, "operator-totals"))
-    replay(read_dataset(spark, data_dir, "report_rows"), totals.start)
+    replay(read_for_parsing(spark, data_dir, "report_rows"), totals.start)
     return totals.read()
 
 
 def stream_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each incoming report that breaks from its vehicle's stored history."""
     alerts = HistoryAlerts(read_dataset(spark, data_dir, "entity_year"), output_path(spark, "history-alerts"))
-    replay(read_dataset(spark, data_dir, "report_rows"), alerts.start)
+    replay(read_for_parsing(spark, data_dir, "report_rows"), alerts.start)
     return alerts.read()
 
 
 def stream_intake_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and null counts of a live feed, with redelivered rows counted once."""
     quality = IntakeQuality(spark, output_path(spark, "intake-quality"))
-    replay(read_dataset(spark, data_dir, "report_rows"), quality.start)
+    replay(read_for_parsing(spark, data_dir, "report_rows"), quality.start)
     return quality.read()

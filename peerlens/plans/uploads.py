@@ -10,7 +10,7 @@ from peerlens.operators.headers import detect_headers, list_header_spellings
 from peerlens.operators.metrics import finite_records
 from peerlens.operators.sheets import inspect_sheets, list_unreadable, typed_rows
 from peerlens.schemas import RECORD_COLUMNS
-from peerlens.sources.datasets import read_aliases, read_dataset, working_copy
+from peerlens.sources.datasets import read_aliases, read_dataset, read_for_parsing, working_copy
 from peerlens.sources.reports import CsvReader, WorkbookReader
 from peerlens.sources.workbooks import list_cells, list_sheets, open_workbooks
 from peerlens.storage.scratch import materialize, output_path
@@ -22,8 +22,8 @@ log = logging.getLogger(__name__)
 
 def file_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files need loading, going by suffix, content hash, the log and earlier copies."""
-    upload_log = read_dataset(spark, data_dir, "upload_log")
-    return admit_files(_files(spark, data_dir), upload_log, CsvReader().accepts(F.col("filepath")))
+    files, upload_log = read_dataset(spark, data_dir, "report_files"), read_dataset(spark, data_dir, "upload_log")
+    return admit_files(files, upload_log, CsvReader().accepts(F.col("filepath")))
 
 
 def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "report_files").drop("uploaded_at")
+    return read_for_parsing(spark, data_dir, "report_files").drop("uploaded_at")
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,11 @@ SCHEMAS = {
 MAX_ALIASES = 10_000
 
 # The columns that identify a row of each dataset of raw text.
-_ROW_KEYS = {"report_rows": ("submission_id", "row_no"), "publication_rows": ("sheet_id", "row_no")}
+_ROW_KEYS = {
+    "report_files": ("file_id",),
+    "report_rows": ("submission_id", "row_no"),
+    "publication_rows": ("sheet_id", "row_no"),
+}
 _ROW_GROUP_BYTES = 128 * 2**20
 _BYTES_WORTH_SPREADING = 2 * 2**20
 

@@ -9,8 +9,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.frames import task_count, with_columns_once
-from peerlens.functions.csv_text import decode_utf8, split_cells, split_records
+from peerlens.frames import with_columns_once
+from peerlens.functions.csv_text import decode_utf8, split_records
 from peerlens.operators.headers import HEADER_ALIASES, add_header_row
 from peerlens.operators.sheets import find_columns
 from peerlens.sources.workbooks import open_workbooks, report_sheet_number
@@ -41,7 +41,7 @@ class ReportReader(ABC):
         return f"The file name does not end in {' or '.join(self.suffixes)}"
 
     def records(self, uploads: DataFrame) -> DataFrame:
-        """One row per upload, with ``sheet_name`` and its ``records`` of text cells, or a ``fault``."""
+        """One row per upload, with ``sheet_name`` and its ``records``, or a ``fault``."""
         fault = F.when(self.accepts(F.col("filepath")), F.col("fault")).otherwise(self.wrong_suffix())
         opened = self._open(uploads).withColumn("fault", fault)
         if not self.skip_records:
@@ -70,14 +70,10 @@ class CsvReader(ReportReader):
         opened = {
             "fault": F.when(F.isnull("text"), "The content is not UTF-8 text"),
             "sheet_name": F.lit(None).cast("string"),
-            "records": F.transform(split_records(F.col("text")), split_cells),
+            "records": split_records(F.col("text")),
         }
-        return (
-            uploads.repartition(task_count(uploads.sparkSession), "file_id")
-            .withColumn("text", decode_utf8(F.col("content")))
-            .transform(with_columns_once, opened)
-            .drop("content", "text")
-        )
+        decoded = uploads.withColumn("text", decode_utf8(F.col("content")))
+        return with_columns_once(decoded, opened).drop("content", "text")
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from peerlens.operators.assessment import Assessment, assess_uploads
 from peerlens.operators.inventory import count_outcomes
 from peerlens.sources.landing import read_uploads
 from peerlens.sources.reports import ReportReader
 from peerlens.storage.store import Store, stamped
+from peerlens.workflows.assessment import Assessment, assess_uploads
 
 log = logging.getLogger(__name__)
 

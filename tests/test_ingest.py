@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from peerlens.operators.inventory import count_outcomes
-from peerlens.operators.sheets import list_unreadable, typed_rows
+from peerlens.operators.sheets import RECORDS_PER_CHUNK, list_unreadable, typed_rows
 from peerlens.schemas import RECORD_COLUMNS
 from peerlens.sources.landing import read_uploads
 from peerlens.sources.reports import CsvReader, WorkbookReader
@@ -114,6 +115,16 @@ def test_title_lines_can_be_passed_over(spark, reader):
     assert values_of(typed_rows(sheets), "row_no", "entity_name", "km") == [(2, "A", 2.0)]
 
 
+def test_a_long_file_is_typed_in_several_tasks_and_judged_as_a_whole(spark):
+    count = 6 * RECORDS_PER_CHUNK
+    text = "km,co2,fuel\n" + "\n".join(str(number) for number in range(1, count + 1)) + ",5"
+    sheets = CsvReader().sheets(uploads(spark, "a.csv", text.encode()))
+    rows = typed_rows(sheets).withColumn("task", F.spark_partition_id()).toPandas()
+    assert values_of(sheets, "columns_found") == [["km", "co2"]]
+    assert sorted(rows["row_no"]) == list(range(1, count + 1)) and (rows["row_no"] == rows["km"]).all()
+    assert rows["task"].nunique() > 2
+
+
 def test_unreadable_files_are_listed_with_their_reason(spark):
     # The faulty contents are made up for the test.
     sheets = CsvReader().sheets(uploads(spark, "a.csv", b"\xff", b"mass,size\n1,2", b"mass,size\n1,"))
