@@ -4,6 +4,8 @@ Spark's CSV reader applies one header to all files of a read and does not number
 each bring their own header, and faults are reported by record, so they are split here instead.
 """
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ _RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|\z)"
 
 def decode_utf8(content: Column) -> Column:
     """Bytes as text without a byte order mark, or null if they are not UTF-8."""
-    return F.regexp_replace(F.try_validate_utf8(content.cast("string")), "\\A\ufeff", "")
+    marked = F.startswith(content, F.lit(BOM_UTF8))
+    unmarked = F.when(marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+    return F.try_validate_utf8(unmarked.cast("string"))
 
 
 def split_records(text: Column) -> Column:
