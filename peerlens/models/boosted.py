@@ -89,7 +89,7 @@ def fit_boosted(training: DataFrame, trees: int = TREES, depth: int = DEPTH) ->
         return None
     low, high = values[0], values[-1]
     examples = materialize(
-        add_interval(training, "size", sorted({size + 0.0 for size in sizes}), "size_bin")
+        add_interval(training, "size", sorted(set(sizes)), "size_bin")
         .groupBy("type", "year", "age", "size_bin")
         .agg(
             F.count("*").alias("records"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.concurrency import run_together
 from peerlens.operators.grid import COLUMN_KEY
 from peerlens.operators.metrics import finite_records
 from peerlens.operators.quantiles import group_quantiles
@@ -33,10 +34,12 @@ def fill_record_gaps(
 ) -> DataFrame:
     """Fill the named columns over the whole table, and count each row's ``filled_cells``."""
     records = finite_records(records).withColumns({name: F.col(name).cast("double") for name in numbers})
-    medians = group_quantiles(_by_column(records, numbers), ["column"], "value", {"median": 0.5})
-    modes = group_modes(_by_column(records, categories), ["column"], "value")
-    # One row per named column; a wholly null column has none and stays null.
-    typical = dict(medians.collect() + modes.collect())
+    # One row per named column is fetched; a wholly null column has none and stays null.
+    medians, modes = run_together(
+        lambda: group_quantiles(_by_column(records, numbers), ["column"], "value", {"median": 0.5}).collect(),
+        lambda: group_modes(_by_column(records, categories), ["column"], "value").collect(),
+    )
+    typical = dict(medians + modes)
     gaps = sum((F.col(name).isNull().cast("int") for name in typical), F.lit(0))
     filled = {name: F.coalesce(name, F.lit(value)) for name, value in typical.items()}
     return records.withColumns({"filled_cells": gaps, **filled})

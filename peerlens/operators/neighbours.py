@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from peerlens.frames import task_count, union_all
 from peerlens.operators.metrics import METRIC, described
-from peerlens.operators.slices import add_interval, even_cuts
+from peerlens.operators.slices import add_interval, divide_evenly
 from peerlens.operators.standing import Within, add_standing
 from peerlens.storage.scratch import materialize
 
@@ -106,7 +106,7 @@ def _lend_to_strips(points: DataFrame, wanted: int, points_per_strip: int) -> Da
     largest_group = points.groupBy(_GROUP).count().agg(F.max("count")).first()[0] or 0
     if largest_group <= points_per_strip:
         return points.selectExpr("*", "0 AS home", "0 AS strip")
-    borders = sorted(set(even_cuts(points, "size", math.ceil(largest_group / points_per_strip))))
+    borders = sorted(set(divide_evenly(points, "size", math.ceil(largest_group / points_per_strip)).cuts))
     lent = add_interval(points, "size", borders, "home").selectExpr("*", "0 AS first", f"{len(borders)} AS last")
     # Within its strip, all but the outermost points of a line prove to be needed nowhere else.
     # Only the outermost then meet those of the other strips.

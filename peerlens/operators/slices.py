@@ -1,13 +1,14 @@
 """Cut a numeric column into ordered slices, so that no task has to sort a whole group.
 
-The cuts come from a quantile sketch, one per shuffle partition. They only decide where work is done:
-ranks and quantiles computed through them are exact wherever the cuts fall.
+The cuts come from a quantile sketch. They only decide where work is done: ranks and quantiles
+computed through them are exact wherever the cuts fall.
 """
 
 import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -20,32 +21,47 @@ SLICE = "_slice"
 SLICE_WIDTH = "_slice_width"
 
 _NULL_SLICE = -1
-_MAX_CUTS = 16_384
+_MAX_SLICES = 16_384
+
+# There is a slice for each task. Few tasks get more, which evens out their loads, if the rows suffice.
+_BALANCING_SLICES = 128
+_ROWS_PER_BALANCING_SLICE = 100_000
+
 _SKETCH_SIZE_PER_PART = 32
 _MAX_SKETCH_SIZE = 65_535
 _PARTS_PER_MERGING_TASK = 256
 
 
-def slice_by_value(rows: DataFrame, value: str, min_slices: int = 1) -> DataFrame:
+class Division(NamedTuple):
+    """A column's number of values, and ascending cuts between equal parts of them; heavy ties repeat."""
+
+    values: int
+    cuts: list[float]
+
+
+def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
     """Add ``SLICE``, which rises with the finite value, and ``SLICE_WIDTH``, the tasks a slice needs.
 
-    A slice holds about one shuffle partition's worth of rows. A value tied so heavily that several
-    cuts fall on it gets a wide slice of its own, as do nulls: equal values need no sorting, so such
-    a slice can be split freely.
+    A value tied so heavily that several cuts fall on it gets a wide slice of its own, as do nulls:
+    equal values need no sorting, so such a slice can be split freely.
     """
-    partitions = min(max(task_count(rows.sparkSession), min_slices), _MAX_CUTS)
-    cuts = Counter(even_cuts(rows, value, partitions))
+    tasks = min(task_count(rows.sparkSession), _MAX_SLICES)
+    finest = max(tasks, _BALANCING_SLICES)
+    division = divide_evenly(rows, value, finest)
+    step = max(finest // max(tasks, division.values // _ROWS_PER_BALANCING_SLICE), 1)
+    cuts = Counter(division.cuts[step - 1 :: step])
+
     tied = {cut: repeats for cut, repeats in cuts.items() if repeats > 1}
     starts = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in tied)})
     widths = [1] * (len(starts) + 1)
     for cut, repeats in tied.items():
         widths[bisect_right(starts, cut)] = repeats
-    width = F.coalesce(F.get(literal(widths, "array<int>"), SLICE), F.lit(partitions))
+    width = F.coalesce(F.get(literal(widths, "array<int>"), SLICE), F.lit(tasks))
     return add_interval(rows, value, starts, SLICE).withColumn(SLICE_WIDTH, width)
 
 
-def even_cuts(rows: DataFrame, value: str, parts: int) -> list[float]:
-    """Ascending values that cut the rows into roughly equal parts; heavily tied ones repeat."""
+def divide_evenly(rows: DataFrame, value: str, parts: int) -> Division:
+    """Estimate, in one pass, where to cut a column into parts of equal size."""
     sketch = F.kll_sketch_agg_double(value, min(_SKETCH_SIZE_PER_PART * parts, _MAX_SKETCH_SIZE)).alias("sketch")
     count = F.count(value).alias("count")
     if parts <= _PARTS_PER_MERGING_TASK:
@@ -56,17 +72,17 @@ def even_cuts(rows: DataFrame, value: str, parts: int) -> list[float]:
         merged = F.kll_merge_agg_double("sketch").alias("sketch")
         summary = rows.groupBy(merging_task).agg(sketch, count).agg(merged, F.sum("count").alias("count"))
     probabilities = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(parts))})")
-    starts = F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", probabilities))
-    return [start + 0.0 for start in summary.select(starts).first()[0] or ()][1:]
+    quantiles = F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", probabilities))
+    values, starts = summary.select("count", quantiles).first()
+    return Division(values, starts[1:] if values else [])
 
 
 def add_interval(rows: DataFrame, value: str, starts: Sequence[float], name: str) -> DataFrame:
     """Add how many of the distinct, ascending ``starts`` the value has reached; -1 if it is null."""
     if not starts:
         return rows.withColumn(name, F.when(F.col(value).isNull(), _NULL_SLICE).otherwise(0))
-    search = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol="_sought", outputCol="_found")
     # Adding zero turns a negative zero, which the search would take for a lower value, into zero.
-    found = search.transform(rows.withColumn("_sought", F.col(value) + 0.0))
-    return found.withColumn(name, F.coalesce(F.col("_found").cast("int"), F.lit(_NULL_SLICE))).drop(
-        "_sought", "_found"
-    )
+    splits = [-math.inf, *(start + 0.0 for start in starts), math.inf]
+    sought = rows.withColumn("_sought", F.col(value) + 0.0)
+    found = Bucketizer(splits=splits, inputCol="_sought", outputCol="_found").transform(sought)
+    return found.select(*rows.columns, F.coalesce(F.col("_found").cast("int"), F.lit(_NULL_SLICE)).alias(name))

@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into shared Parquet files and go on from those.
 
     This cuts the lineage and pins generated ids and floating-point sums. It also gives the optimizer
-    the true size, so the result is broadcast in a join when, and only when, it is small enough.
+    a measured size, so the result is broadcast in a join only when it is under Spark's threshold.
     """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from peerlens.concurrency import run_together
 from peerlens.operators.inventory import count_outcomes
 from peerlens.sources.landing import read_uploads
 from peerlens.sources.reports import ReportReader
@@ -27,11 +28,13 @@ def ingest(
         skip_known: Skip content that was loaded before, rather than try it again.
     """
     assessment = store_records(store, uploads, reader, skip_known)
-    store.upload_log.append(stamped(assessment.log_entries))
+    _, counts = run_together(
+        lambda: store.upload_log.append(stamped(assessment.log_entries)), count_outcomes(assessment.outcomes).first
+    )
     log.info(
         "Of %(attempts)d files, %(successful)d succeeded with %(rows_ingested)d rows, "
         "%(skipped)d were skipped and %(failed)d failed",
-        count_outcomes(assessment.outcomes).first().asDict(),
+        counts.asDict(),
     )
     return assessment.outcomes
 

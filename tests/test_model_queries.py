@@ -27,9 +27,13 @@ def described(duck):
 @pytest.fixture(scope="module")
 def least_squares(described):
     """The coefficients by name, and the root mean squared residual."""
-    design = pd.get_dummies(described["type"]).join(described[["age", "size", "year"]]).astype(float)
-    coefficients = np.linalg.lstsq(design, described["x"], rcond=None)[0]
-    return dict(zip(design, coefficients.tolist())), math.sqrt(((described["x"] - design @ coefficients) ** 2).mean())
+    # Years near 2020 are almost a constant; centring them keeps the problem well conditioned.
+    types, means = pd.get_dummies(described["type"]), described[["age", "size", "year"]].mean()
+    design = types.join(described[means.index] - means).astype(float)
+    coefficients = pd.Series(np.linalg.lstsq(design, described["x"], rcond=None)[0], design.columns)
+    spread = math.sqrt(((described["x"] - design @ coefficients) ** 2).mean())
+    coefficients[types.columns] -= coefficients[means.index] @ means
+    return coefficients.to_dict(), spread
 
 
 def linear_value(coefficients, row, years_ahead=0):

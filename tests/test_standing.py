@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peerlens.operators.quantiles import column_quantiles, group_quantiles
 from peerlens.operators.ranking import top_and_bottom
-from peerlens.operators.slices import SLICE, SLICE_WIDTH, even_cuts, slice_by_value
+from peerlens.operators.slices import SLICE, SLICE_WIDTH, divide_evenly, slice_by_value
 from peerlens.operators.standing import Within, add_standing
 from tests.support.results import values_of
 
@@ -73,7 +73,7 @@ def test_no_task_gets_a_large_share_of_a_mass_tie(rows, table):
 
 
 def test_cuts_for_a_large_cluster_are_even(spark):
-    cuts = even_cuts(spark.range(100_000).selectExpr("double(id) AS x"), "x", 1000)
+    cuts = divide_evenly(spark.range(100_000).selectExpr("double(id) AS x"), "x", 1000).cuts
     assert cuts == pytest.approx(list(range(100, 100_000, 100)), abs=50)
 
 
