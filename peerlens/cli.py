@@ -1,4 +1,4 @@
-"""The command line: ``python -m peerlens <command>``, or ``spark-submit peerlens/__main__.py <command>``."""
+"""The command line: ``python -m peerlens <command>``."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -54,6 +54,14 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     return store.table_counts()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite a store's records and log, to speed up reading after many small loads."""
+    store = Store(spark, options.store)
+    store.entity_year.compact()
+    store.upload_log.compact()
+    return store.table_counts()
+
+
 def _summary(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report what a store holds."""
     store = Store(spark, options.store)
@@ -140,6 +148,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("table", choices=TABLE_NAMES)
     load.add_argument("path")
     load.add_argument("--mode", choices=get_args(LoadMode), default="append")
+    command("compact", _compact, "store")
     command("summary", _summary, "store")
     command("sql", _sql, "store", "statement").add_argument("values", nargs="*")
     command("analyse", _analyse, "source").add_argument("--within-clusters", action="store_true")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from peerlens.frames import conform, empty_frame
 from peerlens.storage.files import SharedPath, create_json, literal_path
 
-# After this many merges the table is rewritten, so that reading never has much to resolve.
+# This many merges are folded into one, so that reading never has many to resolve.
 MAX_PENDING_MERGES = 24
 
 
@@ -40,8 +40,7 @@ class Table:
     write goes to a new ``load=<id>`` folder, and only then does a small file in ``_versions`` list
     the folders that are current. Readers see the old content or the new; nothing is deleted.
 
-    Writes return the rows they wrote, as read from their files. A write that names a ``batch`` also
-    records it, in the same step, so that a stream can tell what it has done before.
+    A write that names a ``batch`` records it in the same step, so that a stream can tell what it has done.
 
     Attributes:
         key: The columns by which ``merge`` matches rows.
@@ -87,38 +86,41 @@ class Table:
         return self._version().last_batches.get(batch.stream, -1) >= batch.number
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Add rows, and return them as read back."""
         version = self._version()
         written = self._write(rows, version)
         self._publish(version._replace(loads=[*version.loads, *written]), batch)
         return self._read(written)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Make these rows the whole content, and return them as read back."""
         version = self._version()
         written = self._write(rows, version)
         self._publish(version._replace(origin=None, loads=written, merges=()), batch)
         return self._read(written)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> None:
         """Drop the appended content of the given partitions and add ``rows``, in one step."""
         version = self._version()
         dropped = tuple(f"/{self.partition_by}={partition}" for partition in partitions)
         kept = [folder for folder in version.loads if not folder.endswith(dropped)]
-        written = self._write(rows, version)
-        self._publish(version._replace(loads=[*kept, *written]))
-        return self._read(written)
+        self._publish(version._replace(loads=[*kept, *self._write(rows, version)]))
 
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows with distinct keys, each taking the place of the stored row with its key.
 
-        Only these rows are written, so a few corrections do not cost a rewrite of the whole table.
+        Only merged rows are written, so corrections never cost a rewrite of the whole table.
         """
-        if len(self._version().merges) >= MAX_PENDING_MERGES:
-            self.replace(self.read())
         version = self._version()
-        written = self._write(rows, version)
-        load = {folder.partition("/")[0] for folder in written}
-        self._publish(version._replace(merges=[*version.merges, *load]), batch)
-        return self._read(written)
+        earlier = version.merges
+        if len(earlier) >= MAX_PENDING_MERGES:
+            rows, earlier = self._overlay(self._latest(earlier), conform(rows, self.schema)), ()
+        load = {folder.partition("/")[0] for folder in self._write(rows, version)}
+        self._publish(version._replace(merges=[*earlier, *load]), batch)
+
+    def compact(self) -> None:
+        """Rewrite the content as one load, which is the fastest to read. Worth doing after many small writes."""
+        self.replace(self.read())
 
     def clear(self) -> None:
         """Empty the table. It still exists and keeps its schema."""

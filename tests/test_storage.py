@@ -45,16 +45,18 @@ def test_a_frame_that_was_read_survives_later_writes(table, rows):
     assert values_of(before, "name") == ["a"]
 
 
-def test_the_last_merge_wins_before_and_after_the_table_is_rewritten(table, rows, monkeypatch):
+def test_the_last_merge_wins_through_folding_and_compaction(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_MERGES", 2)
     table.append(rows(("a", 2020, 1), ("b", 2020, 1)))
     table.merge(rows(("a", 2020, 2), ("c", 2021, 2)))
     table.merge(rows(("a", 2020, None)))
     assert content(table) == [("a", 2020, None), ("b", 2020, 1), ("c", 2021, 2)]
-    pending = table.current_folders()
+    appended, *_ = table.current_folders()
     table.merge(rows(("c", 2021, 4)))
-    assert content(table) == [("a", 2020, None), ("b", 2020, 1), ("c", 2021, 4)]
-    assert set(pending).isdisjoint(table.current_folders())
+    merged = [("a", 2020, None), ("b", 2020, 1), ("c", 2021, 4)]
+    assert content(table) == merged and table.current_folders()[:-1] == [appended]
+    table.compact()
+    assert content(table) == merged and appended not in table.current_folders()
 
 
 def test_a_copy_never_changes_its_origin(spark, table, rows, tmp_path):
