@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens import schemas
@@ -28,6 +28,7 @@ INTERVAL_DEVIATIONS = 1.96
 
 _VARIABLES = (*PREDICTORS, METRIC)
 _PAIRS = list(combinations_with_replacement(_VARIABLES, 2))
+_TYPICAL_YEAR = 2020
 
 # A direction in which the predictors vary less than this, relatively, is taken as collinear.
 _COLLINEAR = 1e-11
@@ -69,7 +70,7 @@ def fit_pooled(normalized: DataFrame) -> PooledModel:
     moments = records.groupBy("type").agg(
         F.count("*").alias("records"),
         *[F.avg(name).alias(f"mean_{name}") for name in _VARIABLES],
-        *[F.regr_sxy(left, right).alias(f"{left}_by_{right}") for left, right in _PAIRS],
+        *[F.regr_sxy(_near_zero(left), _near_zero(right)).alias(f"{left}_by_{right}") for left, right in _PAIRS],
     )
     moments = materialize(moments, "type-moments")
     count, products = _pooled_products(moments)
@@ -121,6 +122,11 @@ def forecast_fleet(
     )
 
 
+def _near_zero(variable: str) -> Column:
+    """Deviations from a mean do not depend on the origin, but keep more digits near it."""
+    return F.col(variable).cast("double") - (_TYPICAL_YEAR if variable == "year" else 0)
+
+
 def _pooled_products(moments: DataFrame) -> tuple[int, np.ndarray]:
     """The number of records, and the summed products of their deviations from their type's means."""
     columns = ["records", *[f"{left}_by_{right}" for left, right in _PAIRS]]
