@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from peerlens.session import build_session
 from peerlens.storage.store import Store
+from tests.support.awkward import write_awkward_datasets
 from tests.support.results import connect
 
 
@@ -23,11 +24,21 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir(pytestconfig: pytest.Config) -> str:
+def given_dir(pytestconfig: pytest.Config) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--dataset"))
 
 
 @pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_datasets(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def data_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(getattr(request, "param", "given_dir"))
+
+
+@pytest.fixture(scope="module")
 def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
     with connect(data_dir) as connection:
         yield connection

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from string import ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,21 +44,24 @@ def write_datasets(folder: Path, **datasets: Iterable[dict]) -> str:
 
 def text_rows(*rows: Sequence[str]) -> str:
     """The XML of sheet rows that hold inline texts."""
-    cells = ["".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in row) for row in rows]
-    return "".join(f"<row>{row}</row>" for row in cells)
+    cell = '<c r="{}{}" t="inlineStr"><is><t>{}</t></is></c>'
+    return "".join(
+        f"<row>{''.join(cell.format(letter, number, text) for letter, text in zip(ascii_uppercase, row))}</row>"
+        for number, row in enumerate(rows, 1)
+    )
 
 
 def xlsx(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
     """A workbook from each sheet's row XML. Its sheet files are numbered against the order of the tabs."""
     numbers = dict(zip(sheets, range(len(sheets), 0, -1)))
     tabs = "".join(f'<sheet name="{name}" r:id="tab{number}"/>' for name, number in numbers.items())
-    links = [(f"tab{number}", "worksheet", f"/xl/worksheets/sheet{number}.xml") for number in numbers.values()]
+    links = [(f"tab{number}", "worksheet", f"worksheets/sheet{number}.xml") for number in numbers.values()]
     workbook = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         archive.writestr("_rels/.rels", _links([("book", "officeDocument", "xl/workbook.xml")]))
         archive.writestr("xl/workbook.xml", workbook)
-        archive.writestr("xl/_rels/workbook.xml.rels", _links([*links, ("texts", "sharedStrings", "texts.xml")]))
+        archive.writestr("xl/_rels/workbook.xml.rels", _links([*links, ("texts", "sharedStrings", "/xl/texts.xml")]))
         archive.writestr("xl/texts.xml", f'<sst xmlns="{_MAIN}">{shared_strings}</sst>')
         for name, rows in sheets.items():
             sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'

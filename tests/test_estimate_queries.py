@@ -7,8 +7,11 @@ from peerlens.operators.fleet_mix import TOLERANCE
 from peerlens.plans import features, fleets, peers, store, store_sql
 from peerlens.plans.inputs_sql import FLEET
 from tests.support.all_pairs import assert_nearest_fleets
+from tests.support.awkward import ON_BOTH_DATASETS
 from tests.support.results import rows_of
 
+pytestmark = ON_BOTH_DATASETS
+
 
 def test_size_quartiles_are_within_a_thousandth_by_rank(spark, data_dir, duck):
     sizes = duck.sql(f"WITH {FLEET} SELECT size FROM normalized WHERE size IS NOT NULL").df()["size"].to_numpy()

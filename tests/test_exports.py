@@ -4,11 +4,13 @@ from pathlib import Path
 import pytest
 
 from peerlens.operators.metrics import normalize
+from peerlens.plans.exports import operator_report_documents
+from peerlens.plans.inputs_sql import FLAGGED, FLEET
 from peerlens.sources.xlsx import read_sheets
 from peerlens.workflows.documents import publish_operator_reports, save_as_files
 from peerlens.workflows.exports import export_annual_reports, export_vehicles
 from tests.support.inputs import frame, record
-from tests.support.results import values_of
+from tests.support.results import assert_same_rows, values_of
 
 
 def normalized(spark, records):
@@ -64,3 +66,23 @@ def test_operator_workbooks_hold_every_vehicle_once(spark, tmp_path):
         "5.0",
         "2023",
     ]
+
+
+def test_the_workbooks_of_a_whole_dataset_read_back_as_its_scores(spark, data_dir, duck):
+    read_back = []
+    for document in operator_report_documents(spark, data_dir).collect():
+        titles, *lines = dict(read_sheets(document.content))["Vehicles"]
+        for line in lines:
+            cells = {title: cell[1] for (_, title), cell in zip(titles, line) if cell}
+            read_back.append(
+                {
+                    "operator_id": document.operator_id,
+                    "year": document.year,
+                    "entity_id": cells["Vehicle"],
+                    "rank_global": int(cells["Rank overall"]),
+                    "anomaly": cells["Anomaly"] == "1",
+                    "percentile_co2": float(cells["Peer percentile"]) if "Peer percentile" in cells else None,
+                }
+            )
+    scores = f"WITH {FLEET}, {FLAGGED} SELECT {', '.join(read_back[0])} FROM flagged WHERE operator_id IS NOT NULL"
+    assert_same_rows(read_back, duck.sql(scores))

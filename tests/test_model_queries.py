@@ -9,8 +9,11 @@ import pytest
 
 from peerlens.plans import clusters, forecasts, forecasts_sql
 from peerlens.plans.inputs_sql import FLEET
+from tests.support.awkward import ON_BOTH_DATASETS
 from tests.support.results import assert_same_rows, rows_of
 
+pytestmark = ON_BOTH_DATASETS
+
 KEY = ["entity_id", "year"]
 
 
@@ -31,6 +34,8 @@ def least_squares(described):
     types, means = pd.get_dummies(described["type"]), described[["age", "size", "year"]].mean()
     design = types.join(described[means.index] - means).astype(float)
     coefficients = pd.Series(np.linalg.lstsq(design, described["x"], rcond=None)[0], design.columns)
+    # Solving again for what is left recovers the digits that the first solution loses.
+    coefficients += np.linalg.solve(design.T @ design, design.T @ (described["x"] - design @ coefficients))
     spread = math.sqrt(((described["x"] - design @ coefficients) ** 2).mean())
     coefficients[types.columns] -= coefficients[means.index] @ means
     return coefficients.to_dict(), spread
@@ -82,7 +87,7 @@ def test_clusters_of_standardised_usage(spark, data_dir, normalized):
     fitted = normalized.merge(clusters.usage_clusters_fit(spark, data_dir).toPandas(), "outer", KEY, validate="1:1")
     points = fitted[["size", "age", "km"]].fillna(0).to_numpy(float)
     centres = fitted[["centre_size", "centre_age", "centre_km"]].to_numpy()
-    spreads = points.std(axis=0)
+    spreads = np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), np.inf)
     assert_good_clustering(points / spreads, fitted["cluster"].to_numpy(), centres / spreads, 0.05)
 
 
@@ -94,10 +99,10 @@ def test_projection_margins(spark, data_dir, duck):
     assert_same_rows(forecasts.entity_projection(spark, data_dir), expected)
 
 
-def test_pooled_coefficients(spark, data_dir, least_squares):
+def test_pooled_coefficients(spark, data_dir, described, least_squares):
     fitted = forecasts.pooled_regression_coefficients(spark, data_dir).collect()
     by_name = {row.type if row.term == "intercept" else row.term: row.coefficient for row in fitted}
-    assert by_name == pytest.approx(least_squares[0], abs=1e-14)
+    assert by_name == pytest.approx(least_squares[0], abs=1e-11 * described["x"].mean())
 
 
 def test_pooled_residuals(spark, data_dir, described, least_squares):

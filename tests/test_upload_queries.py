@@ -9,8 +9,11 @@ import pytest
 from peerlens.plans import streams, uploads
 from peerlens.plans.inputs_sql import RECORDS
 from tests.support import one_by_one as plain
+from tests.support.awkward import ON_BOTH_DATASETS
 from tests.support.results import assert_same_rows, rows_of
 
+pytestmark = ON_BOTH_DATASETS
+
 
 @pytest.fixture(scope="module")
 def aliases(duck):
