@@ -54,7 +54,7 @@ class ClusterModel:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster``, the number of the nearest centre; ties go to the lowest."""
-        return self._measure(rows).select(*rows.columns, "cluster")
+        return self.add_distances(rows).drop("squared_distance")
 
     def centre_columns(self) -> list[Column]:
         """The centre of each row's ``cluster``, as ``centre_<feature>``."""
@@ -65,11 +65,11 @@ class ClusterModel:
         """Every cluster with its centre, its ``members`` among weighted points and their ``cost``."""
         numbers = points.sparkSession.range(len(self.centres), numPartitions=1)
         return (
-            self._measure(points)
-            .select("cluster", "weight", "_distance")
+            self.add_distances(points)
+            .select("cluster", "weight", "squared_distance")
             .union(numbers.selectExpr("int(id)", "0L", "0D"))
             .groupBy("cluster")
-            .agg(F.sum("weight").alias("members"), F.expr("sum(weight * _distance) AS cost"))
+            .agg(F.sum("weight").alias("members"), F.expr("sum(weight * squared_distance) AS cost"))
             .select("cluster", *self.centre_columns(), "members", "cost")
         )
 
@@ -80,16 +80,16 @@ class ClusterModel:
     def load(cls, spark: SparkSession, path: str) -> "ClusterModel":
         return cls(**SharedPath(spark, path).read_json())
 
-    def _measure(self, rows: DataFrame) -> DataFrame:
-        """Add ``cluster`` and ``_distance``, the squared distance to its centre."""
+    def add_distances(self, rows: DataFrame) -> DataFrame:
+        """Add ``cluster`` and the ``squared_distance`` to its centre."""
         distances = [f"_to{number}" for number in range(len(self.centres))]
         choices = " ".join(f"WHEN {distance} THEN {number}" for number, distance in enumerate(distances))
         return rows.selectExpr(
             "*",
             *[f"{self._squared_distance(centre)} AS {name}" for centre, name in zip(self.centres, distances)],
-            f"least({', '.join(distances)}, NULL) AS _distance",
-            f"CASE _distance {choices} ELSE 0 END AS cluster",
-        )
+            f"least({', '.join(distances)}, NULL) AS squared_distance",
+            f"CASE squared_distance {choices} ELSE 0 END AS cluster",
+        ).drop(*distances)
 
     def _squared_distance(self, centre: Point) -> str:
         axes = zip(self.features, centre, self.scales)
@@ -168,8 +168,8 @@ def _gather(model: ClusterModel, points: DataFrame, with_farthest: bool = False)
     if with_farthest:
         point = ", ".join(model.features)
         varies = f"min(array({point})) < max(array({point}))"
-        figures.append(F.expr(f"if({varies}, max(array(_distance, {point})), array(0D)) AS farthest"))
-    return sorted(model._measure(points).groupBy("cluster").agg(*figures).collect())
+        figures.append(F.expr(f"if({varies}, max(array(squared_distance, {point})), array(0D)) AS farthest"))
+    return sorted(model.add_distances(points).groupBy("cluster").agg(*figures).collect())
 
 
 def _largest_move(model: ClusterModel, centres: Sequence[Point]) -> float:
