@@ -1,0 +1,63 @@
+"""Connected components of a graph that stays distributed."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from peerlens.operators.skew import salted_join
+from peerlens.storage.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest id it can reach, for each node that reaches a smaller one.
+
+    ``links`` has two columns of long ids, in either direction; loops, repeats and nulls are ignored.
+    A pass shrinks the links within each partition to stars and then lets every link jump to its end's parent, so
+    passes grow with the logarithm of the longest path. Links are dealt by their larger end, so that the many
+    links of a hub never meet in one task, and each pass is written out, so that its lineage stays short.
+    """
+    ends = links.toDF("first", "second").where(F.col("first") != F.col("second"))
+    links = ends.select(F.greatest("first", "second").alias("node"), F.least("first", "second").alias("root"))
+    while True:
+        links = materialize(links.repartition("node").mapInArrow(_to_stars, "node long, root long"), "stars")
+        unsettled = materialize(_unsettled_nodes(links), "unsettled")
+        if unsettled.isEmpty():
+            return links
+        jumps = salted_join(links, unsettled, ["root"], "left", spread_by="node", sizes=unsettled)
+        links = jumps.select("node", F.coalesce("parent", "root").alias("root"))
+
+
+def smallest_reachable(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of ``ids``, the smallest one in its component, given links as two arrays of positions."""
+    parents = np.arange(len(ids))
+    while len(first):
+        np.minimum.at(parents, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        apart = parents[first] != parents[second]
+        first, second = parents[first[apart]], parents[second[apart]]
+    smallest = ids.copy()
+    np.minimum.at(smallest, parents, ids)
+    return smallest[parents]
+
+
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([batch["node"], batch["root"]], dtype=np.int64) for batch in batches]:
+        ids, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        roots = smallest_reachable(ids, *positions.reshape(2, -1))
+        yield pa.record_batch({"node": ids[roots < ids], "root": roots[roots < ids]})
+
+
+def _unsettled_nodes(links: DataFrame) -> DataFrame:
+    """Nodes with two parents, or with a parent and children: as ``root``, with ``parent`` and children's ``count``."""
+    as_child = links.select(F.col("node").alias("root"), F.col("root").alias("parent"))
+    roles = as_child.unionByName(links.select("root"), allowMissingColumns=True)
+    nodes = roles.groupBy("root").agg(
+        F.min("parent").alias("parent"),
+        F.count("parent").alias("parents"),
+        F.count_if(F.isnull("parent")).alias("count"),
+    )
+    return nodes.where("parents > 1 OR (parents = 1 AND count > 0)").drop("parents")
