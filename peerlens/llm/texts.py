@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerlens.llm.arrays import bounds_of, cut_bytes, flat_bytes, places_in_runs, portions, run_sums
+from peerlens.llm.arrays import bounds_of, cut_bytes, flat_bytes, places_in_runs, portions, run_sums, scramble
 
 PORTION_BYTES = 2**20
 SPACE = ord(" ")
