@@ -33,7 +33,8 @@ from peerlens.storage.scratch import materialize
 BLOCK_WORDS = 6_000_000
 
 # A run without ASCII white space, but Latin letters are parted from punctuation after them, as the tokenizer would.
-_WORD = r"[A-Za-zÀ-ÖØ-öø-ɏ]++(?:(?![.,;:!?])\S++)?|\S++"
+# The capital dotted I is left out, because its lower case ends in a mark that joins the punctuation.
+_WORD = r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?:(?![.,;:!?])\S++)?|\S++"
 _IDS_AT_ONCE = 2**19
 _PARCEL_BYTES_AT_ONCE = 2**21
 
