@@ -2,16 +2,14 @@
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.arrays import cut_bytes, flat_bytes, places_in_runs, run_sums
+from peerlens.llm.arrays import run_sums
 from peerlens.llm.texts import map_texts, spaced_words
 from peerlens.llm.unigram import UnigramVocabulary
 
-LONGEST_PRE_TOKEN = 16_384
 TRIE_TEXT_BYTES = 8 * 2**20
 
 
@@ -19,9 +17,8 @@ def token_count(text: Column | str, vocabulary: UnigramVocabulary) -> Column:
     """The number of tokens in the likeliest segmentation of the whole text; 0 if it is null or empty.
 
     As in SentencePiece, a space is put before the text, and a pre-token is a word with the spaces before it.
-    Of equally likely segmentations the shortest counts. A run of over ``LONGEST_PRE_TOKEN`` bytes without a
-    space is counted in parts of that length. Each task builds one trie of the distinct pre-tokens in every
-    ``TRIE_TEXT_BYTES`` of text that it reads, so memory is bounded and no word is shuffled.
+    Of equally likely segmentations the shortest counts. Each task builds one trie of the distinct pre-tokens
+    in every ``TRIE_TEXT_BYTES`` of text that it reads, so memory is bounded and no word is shuffled.
     """
     spaced = F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), text))
     return map_texts(spaced, partial(_count_texts, vocabulary), "long", TRIE_TEXT_BYTES)
@@ -39,15 +36,4 @@ def token_totals(counted: DataFrame, *keys: str) -> DataFrame:
 
 def _count_texts(vocabulary: UnigramVocabulary, texts: pa.Array) -> pa.Array:
     words = spaced_words(texts)
-    parts, parts_per_word = _cut_long_words(words.distinct)
-    tokens_per_word = run_sums(vocabulary.count_tokens(parts), parts_per_word)
-    return pa.array(run_sums(tokens_per_word[words.codes], words.counts))
-
-
-def _cut_long_words(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, bounds = flat_bytes(words)
-    counts = -(-np.diff(bounds) // LONGEST_PRE_TOKEN)
-    starts = np.repeat(bounds[:-1], counts) + LONGEST_PRE_TOKEN * places_in_runs(counts)
-    while (inside_character := data[starts] >> 6 == 0b10).any():
-        starts -= inside_character
-    return cut_bytes(data, np.append(starts, len(data))), counts
+    return pa.array(run_sums(vocabulary.count_tokens(words.distinct)[words.codes], words.counts))

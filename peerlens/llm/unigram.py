@@ -17,6 +17,7 @@ _COUNT_BITS = 16
 _STEPS_PER_NAT = 10**6
 _NO_PIECE = 2**62
 _FALLBACK_PENALTY = 10.0
+_TRIE_DEPTH = 2048
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class UnigramVocabulary:
         )
 
     def count_tokens(self, words: pa.Array) -> np.ndarray:
-        """The number of tokens in the likeliest segmentation of each word, of 1 to 65,535 bytes.
+        """The number of tokens in the likeliest segmentation of each non-empty word.
 
         The words are inserted into a trie one depth at a time. A node inherits from its parent the pieces that
         are still being read, so the forward score of a prefix is computed once for all words that share it.
@@ -49,7 +50,10 @@ class UnigramVocabulary:
         data, bounds = flat_bytes(words)
         counts = np.zeros(len(words), np.int64)
         unfinished = pc.sort_indices(words).to_numpy().astype(np.int64)
-        cursors, ends, nodes = bounds[unfinished], bounds[unfinished + 1], np.zeros(len(words), np.int64)
+        is_long = np.diff(bounds) > _TRIE_DEPTH
+        counts[is_long] = self._count_unshared([data[bounds[at] : bounds[at + 1]] for at in np.flatnonzero(is_long)])
+        unfinished = unfinished[~is_long[unfinished]]
+        cursors, ends, nodes = bounds[unfinished], bounds[unfinished + 1], np.zeros(len(unfinished), np.int64)
         level = _Level(np.zeros(1, np.int64), *np.zeros((3, 0), np.int64))
         while len(unfinished):
             branches = 256 * nodes + data[cursors]
@@ -79,6 +83,21 @@ class UnigramVocabulary:
         np.minimum.at(forward, nodes, start_costs + self.costs[states])
         return _Level(forward, nodes, states, start_costs)
 
+    def _count_unshared(self, words: list[np.ndarray]) -> list[int]:
+        """The same forward pass byte by byte, for words so long that a level of the trie would hold only them."""
+        steps = {edge: state for state, edge in enumerate(self.edges.tolist(), 1)} if words else {}
+        costs, counts = (self.costs >> _COUNT_BITS).tolist(), []
+        for word in words:
+            forward, partly_read = (0, 0), {}
+            for byte in word.tobytes():
+                partly_read[0] = forward
+                extended = [(steps.get(256 * state + byte), start) for state, start in partly_read.items()]
+                partly_read = {state: start for state, start in extended if state}
+                ways = [(cost + costs[state], tokens + 1) for state, (cost, tokens) in partly_read.items()]
+                forward = min([*ways, (forward[0] + (self.byte_cost >> _COUNT_BITS), forward[1] + 1)])
+            counts.append(forward[1])
+        return counts
+
 
 @dataclass(frozen=True)
 class _Level:
