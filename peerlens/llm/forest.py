@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ class Forest:
 
     trees: tuple[str, ...]
 
+    @classmethod
+    def of(cls, fitted: RandomForestClassificationModel) -> "Forest":
+        return cls(tuple(_as_sql(_NODE.finditer(tree.toDebugString)) for tree in fitted.trees))
+
     def scores(self, feature_rows: str) -> Column:
         """For a column that holds a list of feature arrays, the share of trees that vote 1 for each."""
         return F.expr(f"transform(`{feature_rows}`, x -> ({' + '.join(self.trees)}) / {len(self.trees)})")
@@ -35,7 +39,7 @@ def fit_forest(examples: DataFrame, *, trees: int, depth: int, max_examples: int
         if sample.isEmpty():
             return Forest(("1D",))
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-        return Forest(tuple(_as_sql(_NODE.finditer(tree.toDebugString)) for tree in learner.fit(sample).trees))
+        return Forest.of(learner.fit(sample))
     finally:
         sample.unpersist()
 
