@@ -54,14 +54,6 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     return store.table_counts()
 
 
-def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Rewrite a store's records and log, to speed up reading after many small loads."""
-    store = Store(spark, options.store)
-    store.entity_year.compact()
-    store.upload_log.compact()
-    return store.table_counts()
-
-
 def _summary(spark: SparkSession, options: Namespace) -> DataFrame:
     """Report what a store holds."""
     store = Store(spark, options.store)
@@ -86,6 +78,13 @@ def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     return store.table_counts()
 
 
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish percentiles, ranks, anomaly flags and projections as tables of a store."""
+    store = Store(spark, options.store)
+    analysis.publish_scores(store)
+    return store.published_scores.read()
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge submitted rows into a store and publish new scores."""
     return analysis.refresh(Store(spark, options.store), read_parquet(spark, options.feed, schemas.REPORT_ROWS))
@@ -148,11 +147,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("table", choices=TABLE_NAMES)
     load.add_argument("path")
     load.add_argument("--mode", choices=get_args(LoadMode), default="append")
-    command("compact", _compact, "store")
     command("summary", _summary, "store")
     command("sql", _sql, "store", "statement").add_argument("values", nargs="*")
     command("analyse", _analyse, "source").add_argument("--within-clusters", action="store_true")
     command("build", _build, "store")
+    command("publish", _publish, "store")
     command("refresh", _refresh, "store", "feed")
     export = command("export", _export, "source", "limits", "folder")
     export.add_argument("--workbook-files", help="also write each workbook as a file under this folder")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,8 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def run_together(*actions: Callable[[], Any]) -> list[Any]:
-    """The actions' results, in their order. They run in the caller's job group and scheduler pool."""
+    """The actions' results, in their order. They share the caller's job group, scheduler pool and scratch space."""
     spark = SparkSession.active()
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

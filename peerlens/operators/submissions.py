@@ -47,15 +47,19 @@ def storable_rows(feed: DataFrame) -> DataFrame:
     return type_rows(feed).where(is_storable())
 
 
+def distinct_rows(feed: DataFrame) -> DataFrame:
+    """Each submitted row once, in the columns of a stored record."""
+    return type_rows(feed).select(*VERSION_ORDER, *RECORD_COLUMNS).distinct()
+
+
 def storable_records(feed: DataFrame) -> DataFrame:
-    """Each storable row once, in the columns of a stored record."""
-    return storable_rows(feed).select(*VERSION_ORDER, *RECORD_COLUMNS).distinct()
+    """The distinct rows that have all critical values."""
+    return distinct_rows(feed).where(is_storable())
 
 
-def count_dropped(feed: DataFrame) -> DataFrame:
-    """One row: how many distinct rows were ``submitted``, and how many of them are ``dropped``."""
-    rows = type_rows(feed).select(*ROW_KEY, is_storable().alias("storable")).distinct()
-    return rows.selectExpr("count(*) AS submitted", "count_if(NOT storable) AS dropped")
+def count_dropped(rows: DataFrame) -> DataFrame:
+    """One row: how many of the ``distinct_rows`` were ``submitted``, and how many of them are ``dropped``."""
+    return rows.agg(F.count("*").alias("submitted"), F.count_if(~is_storable()).alias("dropped"))
 
 
 def latest_records(feed: DataFrame, *carried: str) -> DataFrame:
@@ -77,8 +81,8 @@ def add_stored(incoming: DataFrame, records: DataFrame, *columns: str) -> DataFr
     """Add ``stored``: the ``version`` and the named columns of the record with the same key, or null.
 
     The records are first narrowed to the incoming keys, which for a small feed takes no shuffle of them.
+    ``incoming`` is used twice and its size decides the joins, so it should have been written.
     """
-    incoming = materialize(incoming, "incoming-records")
     stored = F.struct(F.struct(VERSION_ORDER).alias("version"), *columns).alias("stored")
     matches = records.join(incoming, RECORD_KEY, "left_semi").select(*RECORD_KEY, stored)
     return incoming.join(matches, RECORD_KEY, "left")

@@ -10,7 +10,7 @@ from peerlens.operators.metrics import METRIC
 from peerlens.operators.sketches import estimate_size_buckets
 from peerlens.plans.inputs import normalized_records
 from peerlens.schemas import RECORD_COLUMNS, RECORD_KEY
-from peerlens.sources.datasets import dataset_path, read_dataset, read_for_parsing, working_copy
+from peerlens.sources.datasets import dataset_path, read_dataset, read_for_parsing, store_over, working_copy
 from peerlens.workflows.analysis import analyse_fleet, build_features, build_operator_years, refresh
 
 
@@ -54,12 +54,12 @@ def fleet_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the store's table of features, and read it back."""
-    return build_features(working_copy(spark, data_dir, "entity_year")).drop("created_at")
+    return build_features(store_over(spark, data_dir)).drop("created_at")
 
 
 def operator_year_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the store's table of fleets with their size, efficiency and mix of types, and read it back."""
-    stored = build_operator_years(working_copy(spark, data_dir, "entity_year")).drop("created_at")
+    stored = build_operator_years(store_over(spark, data_dir)).drop("created_at")
     return stored.withColumn("composition_vector", F.from_json("composition_vector", "map<string,double>"))
 
 

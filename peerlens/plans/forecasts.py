@@ -1,7 +1,5 @@
 """Queries that look ahead: from a vehicle's own trend, or from a model of the whole fleet."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.models.boosted import fit_boosted, hold_out_last_year, prediction_errors
@@ -11,10 +9,9 @@ from peerlens.operators.projection import backtest, find_limit_crossings, projec
 from peerlens.plans.inputs import normalized_records
 from peerlens.schemas import RECORD_KEY
 from peerlens.sources.datasets import read_dataset
+from peerlens.storage.figures import save_figures
 from peerlens.storage.scratch import output_path
 
-log = logging.getLogger(__name__)
-
 
 def entity_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's own trend 3, 5 and 10 years ahead, with a 95% prediction interval."""
@@ -40,9 +37,9 @@ def pooled_regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame
     """How far each record lies from the fleet-wide linear model, whose coefficients are saved."""
     records = normalized_records(spark, data_dir)
     model = fit_pooled(records)
-    path = output_path(spark, "pooled-coefficients")
-    model.coefficients().write.parquet(path)
-    log.info("The pooled model has the slopes %s; all its coefficients are in %s", model.slopes, path)
+    folder = output_path(spark, "pooled-model")
+    model.coefficients().write.parquet(f"{folder}/coefficients")
+    save_figures(spark, folder, "fit", {"slopes": model.slopes})
     return score_residuals(records, model)
 
 
@@ -58,10 +55,8 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_boosted(training)
     if model is None:
         return held_out.selectExpr(*RECORD_KEY, METRIC, "0D AS baseline", "0D AS prediction").limit(0)
-    model.save(output_path(spark, "boosted-model"))
+    folder = output_path(spark, "boosted-model")
+    model.save(folder)
     predicted = model.predict(held_out).select(*RECORD_KEY, METRIC, "baseline", "prediction")
-    log.info(
-        "On %(records)d held-out records the mean absolute error is %(model_mae)g, the baseline's %(baseline_mae)g",
-        prediction_errors(predicted).first().asDict(),
-    )
+    save_figures(spark, folder, "held-out-errors", prediction_errors(predicted).first().asDict())
     return predicted

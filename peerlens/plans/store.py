@@ -8,10 +8,21 @@ from peerlens.operators.inventory import count_by, describe_coverage, describe_t
 from peerlens.operators.metrics import finite_records
 from peerlens.operators.sketches import estimate_fleet_counts
 from peerlens.schemas import RECORD_COLUMNS
-from peerlens.sources.datasets import read_dataset, working_copy
+from peerlens.sources.datasets import read_dataset, store_over, working_copy
+from peerlens.workflows.analysis import publish_scores
 
 RECORDS_OF_TYPE_AND_YEAR = "SELECT * FROM entity_year WHERE type = ? AND year = ?"
 FIRST_RECORDS_OF_VEHICLE = "SELECT * FROM entity_year WHERE entity_id = ? ORDER BY year LIMIT ?"
+SCORES_OF_OPERATOR = """
+    SELECT entity_id, year, operator_id, type, co2_per_km, percentile_co2, rank_in_type, rank_global, anomaly,
+           target_year, forecast, rank_in_year AS operator_rank
+    FROM entity_year
+    LEFT JOIN published_operator_ranks USING (operator_id, year)
+    LEFT JOIN published_scores USING (entity_id, year)
+    LEFT JOIN published_anomalies USING (entity_id, year)
+    LEFT JOIN (SELECT * FROM published_projections WHERE horizon = :horizon) USING (entity_id)
+    WHERE operator_id = :operator_id
+"""
 
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +54,7 @@ def type_year_lookup(
     spark: SparkSession, data_dir: str, vehicle_type: str = "long-haul", year: int = 2023
 ) -> DataFrame:
     """All records of one vehicle type in one year, through parameterised SQL."""
-    found = working_copy(spark, data_dir, "entity_year").sql(RECORDS_OF_TYPE_AND_YEAR, [vehicle_type, year])
+    found = store_over(spark, data_dir).sql(RECORDS_OF_TYPE_AND_YEAR, [vehicle_type, year])
     return finite_records(found).select(RECORD_COLUMNS)
 
 
@@ -51,12 +62,23 @@ def entity_history_lookup(
     spark: SparkSession, data_dir: str, entity_id: str | None = None, limit: int = 5
 ) -> DataFrame:
     """The earliest records of one vehicle, by default the one with the longest history."""
-    store = working_copy(spark, data_dir, "entity_year")
+    store = store_over(spark, data_dir)
     if entity_id is None and (longest := count_by(store.entity_year.read(), "entity_id").first()):
         entity_id = longest.entity_id
     return finite_records(store.sql(FIRST_RECORDS_OF_VEHICLE, [entity_id, limit])).select(RECORD_COLUMNS)
 
 
+def published_scores_lookup(
+    spark: SparkSession, data_dir: str, operator_id: str | None = None, horizon: int = 5
+) -> DataFrame:
+    """Publish all scores, then ask by SQL for one operator's records with theirs; by default the largest's."""
+    store = store_over(spark, data_dir)
+    publish_scores(store)
+    if operator_id is None and (largest := count_by(store.entity_year.read(), "operator_id").first()):
+        operator_id = largest.operator_id
+    return store.sql(SCORES_OF_OPERATOR, {"operator_id": operator_id, "horizon": horizon})
+
+
 def store_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store, load it and clear its log, reporting its tables and their rows at each stage."""
     store = working_copy(spark, data_dir)

@@ -37,7 +37,8 @@ FLEET_KEY = ["operator_id", "year"]
 
 ENTITY_YEAR = struct(**RECORD_FIELDS, created_at=TIMESTAMP, updated_at=TIMESTAMP)
 
-# A stored record also names the uploaded file or the submitted row that supplied it.
+# A stored record also names the uploaded file or the submitted row that supplied it, and whether a merge of
+# that row has ``inserted`` or ``updated`` it.
 STORED_ENTITY_YEAR = struct(
     **RECORD_FIELDS,
     created_at=TIMESTAMP,
@@ -47,6 +48,7 @@ STORED_ENTITY_YEAR = struct(
     received_at=TIMESTAMP,
     submission_id=BIGINT,
     row_no=INT,
+    merge_action=STRING,
 )
 
 FEATURES_ENTITY_YEAR = struct(
@@ -95,6 +97,24 @@ PUBLISHED_SCORES = struct(
     from_reports=BOOLEAN,
 )
 
+PUBLISHED_ANOMALIES = struct(entity_id=STRING, year=INT, self_flag=BOOLEAN, peer_flag=BOOLEAN, anomaly=BOOLEAN)
+
+PUBLISHED_PROJECTIONS = struct(entity_id=STRING, horizon=INT, target_year=INT, forecast=DOUBLE, margin=DOUBLE)
+
+VESSEL_YEAR = struct(
+    imo_number=STRING,
+    year=INT,
+    company=STRING,
+    ship_class=STRING,
+    deadweight=DOUBLE,
+    fuel=DOUBLE,
+    co2=DOUBLE,
+    miles=DOUBLE,
+    sheet_id=BIGINT,
+    row_no=INT,
+    listings=BIGINT,
+)
+
 VEHICLE_RECORD = struct(
     entity_id=STRING,
     year=INT,
@@ -151,6 +171,10 @@ REPORT_ROWS = struct(
 
 PUBLICATION_ROWS = struct(sheet_id=BIGINT, row_no=INT, cells=T.ArrayType(STRING))
 
+PUBLICATION_WORKBOOKS = struct(
+    workbook_id=BIGINT, filepath=STRING, header_rows=T.ArrayType(INT), data_start_row=INT, content=BINARY
+)
+
 HEADER_ALIASES = struct(header_text=STRING, column_name=STRING)
 
 EMISSION_LIMITS = struct(type=STRING, from_year=INT, max_co2_per_km=DOUBLE)

@@ -1,9 +1,12 @@
 """Input datasets kept as Parquet."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from peerlens import schemas
+from peerlens.concurrency import run_together
 from peerlens.frames import collect_at_most, conform
 from peerlens.storage.files import SharedPath, literal_path
 from peerlens.storage.scratch import output_path
@@ -16,6 +19,7 @@ SCHEMAS = {
     "report_workbooks": schemas.REPORT_WORKBOOKS,
     "report_rows": schemas.REPORT_ROWS,
     "publication_rows": schemas.PUBLICATION_ROWS,
+    "publication_workbooks": schemas.PUBLICATION_WORKBOOKS,
     "header_aliases": schemas.HEADER_ALIASES,
     "emission_limits": schemas.EMISSION_LIMITS,
 }
@@ -79,8 +83,13 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
 
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A new store whose ``tables`` start as the datasets of the same names, which it never changes."""
+    """A new store whose ``tables`` start as copies of the datasets of the same names."""
     store = Store(spark, output_path(spark, "store"))
-    for name in tables:
-        store.tables[name].create(origin=dataset_path(data_dir, name))
+    if tables:
+        run_together(*[partial(store.tables[name].replace, read_dataset(spark, data_dir, name)) for name in tables])
     return store
+
+
+def store_over(spark: SparkSession, data_dir: str) -> Store:
+    """A new store that reads its records from the dataset ``entity_year``, for jobs that do not change them."""
+    return Store(spark, output_path(spark, "store"), records=dataset_path(data_dir, "entity_year"))

@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from copy import copy
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -13,16 +15,34 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def unique_name(prefix: str) -> str:
+    """A name that no other has, and that sorts by the time at which it was made."""
+    return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(self._path_class(path))
+
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return self._at(self._path_class(self._path, name))
+
+    def parent(self) -> "SharedPath":
+        return self._at(self._path.getParent())
+
+    def name(self) -> str:
+        return self._path.getName()
 
     def uri(self) -> str:
         """The absolute, percent-encoded address."""
-        return self._fs.makeQualified(self._path).toUri().toString()
+        return self._path.toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -40,10 +60,8 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def last_match(self) -> str | None:
-        """For a path with wildcards, the last name in sorted order that matches it."""
-        matches = self._fs.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename this file or folder, never replacing anything."""
@@ -65,6 +83,11 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _at(self, path: Any) -> "SharedPath":
+        other = copy(self)
+        other._path = path
+        return other
+
 
 class TransientFolder(SharedPath):
     """A newly made folder of a unique name, which is removed when the application ends at the latest."""
@@ -72,7 +95,7 @@ class TransientFolder(SharedPath):
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/peerlens-scratch-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

@@ -29,7 +29,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Let intermediate data made in this block last only as long as the block, as an endless job must."""
+    """Let intermediate data made in this block last only as long as the block."""
     folder = TransientFolder(spark, _checkpoint_dir(spark))
     token = _short_lived_folder.set(folder)
     try:

@@ -1,21 +1,21 @@
-"""The store: yearly records, the two tables derived from them, and the upload log."""
+"""The store: yearly records, the two tables derived from them, the upload log, and the published scores."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from typing import Any, Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerlens import schemas
-from peerlens.frames import conform, union_all
+from peerlens.frames import conform, local_frame
 from peerlens.functions.clock import utc_now
 from peerlens.schemas import FLEET_KEY, RECORD_KEY
+from peerlens.storage.figures import save_figures
 from peerlens.storage.table import Table
 
-log = logging.getLogger(__name__)
-
 TABLE_NAMES = ("entity_year", "features_entity_year", "operator_year", "upload_log")
+PUBLISHED_NAMES = ("published_scores", "published_anomalies", "published_operator_ranks", "published_projections")
 
 # Columns that get the time of the load when the loaded rows lack them.
 _TIME_COLUMNS = ("created_at", "updated_at", "uploaded_at")
@@ -29,12 +29,23 @@ class KeyViolation(ValueError):
 
 
 class Store:
-    """The four tables under one shared folder."""
+    """The tables under one shared folder.
+
+    Args:
+        records: A Parquet dataset elsewhere that serves as ``entity_year``, for reading only.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, records: str | None = None):
         self.spark = spark
         self.path = path
-        self.entity_year = Table(spark, f"{path}/entity_year", schemas.STORED_ENTITY_YEAR, RECORD_KEY, "year")
+        self.entity_year = Table(
+            spark,
+            records or f"{path}/entity_year",
+            schemas.STORED_ENTITY_YEAR,
+            RECORD_KEY,
+            "year",
+            read_only=records is not None,
+        )
         self.features_entity_year = Table(
             spark, f"{path}/features_entity_year", schemas.FEATURES_ENTITY_YEAR, RECORD_KEY, "year"
         )
@@ -42,6 +53,11 @@ class Store:
         self.upload_log = Table(spark, f"{path}/upload_log", schemas.UPLOAD_LOG, ["file_hash"])
         self.tables: dict[str, Table] = {name: getattr(self, name) for name in TABLE_NAMES}
 
+        self.published_scores = self._by_year("published_scores", schemas.PUBLISHED_SCORES)
+        self.published_anomalies = self._by_year("published_anomalies", schemas.PUBLISHED_ANOMALIES)
+        self.published_operator_ranks = self._by_year("published_operator_ranks", schemas.ANNUAL_REPORT)
+        self.published_projections = Table(spark, f"{path}/published_projections", schemas.PUBLISHED_PROJECTIONS)
+
     def create(self) -> None:
         """Create the tables that are absent."""
         for table in self.tables.values():
@@ -64,16 +80,17 @@ class Store:
             _check_keys(name, rows.select(*table.key), stored_keys if mode == "append" else stored_keys.limit(0))
         if mode == "skip":
             rows = rows.join(stored_keys, list(table.key), "left_anti")
-        inserted = (table.replace(rows) if mode == "replace" else table.append(rows)).count()
-        log.info("Inserted %d rows into %s", inserted, name)
+        inserted = table.replace(rows).count() if mode == "replace" else table.append(rows)
+        save_figures(self.spark, self.path, "load", {"table": name, "inserted": inserted})
         return inserted
 
     def sql(self, text: str, parameters: Parameters = ()) -> DataFrame:
-        """Run a SELECT on the store's tables, binding ``?`` or ``:name`` markers as values, never as SQL.
+        """Run a SELECT on the tables, published ones too, binding ``?`` or ``:name`` markers as values, never as SQL.
 
         The table names hold for this statement alone, so the session's own views are left as they are.
         """
-        views = {name: table.read() for name, table in self.tables.items()}
+        named = [name for name in (*TABLE_NAMES, *PUBLISHED_NAMES) if name in text.lower()] or TABLE_NAMES[:1]
+        views = {name: getattr(self, name).read() for name in named}
         definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
         statement = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
         arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
@@ -81,14 +98,12 @@ class Store:
 
     def table_counts(self) -> DataFrame:
         """Per table, whether it exists now and its number of rows, which is zero if it does not."""
-        return union_all(
-            table.read().agg(
-                F.lit(name).alias("table_name"),
-                F.lit(table.exists()).alias("table_exists"),
-                F.count("*").alias("row_count"),
-            )
-            for name, table in self.tables.items()
-        )
+        counts = [(name, table.exists(), table.read().count()) for name, table in self.tables.items()]
+        columns = schemas.struct(table_name=schemas.STRING, table_exists=schemas.BOOLEAN, row_count=schemas.BIGINT)
+        return local_frame(self.spark, counts, columns)
+
+    def _by_year(self, name: str, schema: StructType) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", schema, partition_by="year")
 
 
 def stamped(rows: DataFrame) -> DataFrame:

@@ -1,51 +1,28 @@
-"""A folder of Spark output whose content changes all at once or not at all."""
+"""Ordinary Spark tables in a folder, which any Parquet, CSV or JSON reader can open."""
 
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from types import MappingProxyType
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerlens.frames import conform, empty_frame
-from peerlens.storage.files import SharedPath, create_json, literal_path
+from peerlens.frames import collect_at_most, conform, empty_frame
+from peerlens.storage.files import SharedPath, literal_path
+from peerlens.storage.publishing import EVERYTHING, PublishedFolder
+from peerlens.storage.scratch import materialize
 
-# This many merges are folded into one, so that reading never has many to resolve.
-MAX_PENDING_MERGES = 24
-
-
-class Batch(NamedTuple):
-    """One micro-batch of one stream."""
-
-    stream: str
-    number: int
-
-
-class _Version(NamedTuple):
-    number: int = 0
-    origin: str | None = None
-    loads: Sequence[str] = ()
-    merges: Sequence[str] = ()
-    last_batches: Mapping[str, int] = MappingProxyType({})
+MAX_PARTITIONS = 100_000
 
 
 @dataclass(frozen=True)
 class Table:
-    """Plain Parquet, CSV or JSON files with a declared schema, for one writer at a time.
-
-    Spark's overwrite mode deletes before it writes, so a job that stops midway loses data. Here each
-    write goes to a new ``load=<id>`` folder, and only then does a small file in ``_versions`` list
-    the folders that are current. Readers see the old content or the new; nothing is deleted.
-
-    A write that names a ``batch`` records it in the same step, so that a stream can tell what it has done.
+    """Files with a declared schema. A write that stops midway leaves the earlier content.
 
     Attributes:
-        key: The columns by which ``merge`` matches rows.
+        key: The columns by which ``merge`` matches rows. They must determine the partition.
         rebalance: Shuffle before a partitioned write, so that small partitions get few files and large
             ones many tasks. With only two or three partitions that is not worth its cost.
+        read_only: Refuse writes, for files that belong to someone else.
     """
 
     spark: SparkSession
@@ -56,110 +33,68 @@ class Table:
     rebalance: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    read_only: bool = False
 
     def exists(self) -> bool:
-        return self._version().number > 0
-
-    def create(self, origin: str | None = None) -> None:
-        """Create the table unless it exists: empty, or as a copy of the Parquet dataset ``origin``.
+        if not self.read_only:
+            self._published().recover()
+        return SharedPath(self.spark, self.path).exists()
 
-        The copy is copy-on-write. It reads the origin's files, which must stay, and never changes them.
-        """
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._publish(_Version(origin=origin))
-
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays valid, and unchanged, after later writes."""
-        version = self._version()
-        rows = self._read(version.loads)
-        if version.origin:
-            rows = self.spark.read.schema(self.schema).parquet(literal_path(version.origin)).union(rows)
-        return self._overlay(rows, self._latest(version.merges)) if version.merges else rows
-
-    def current_folders(self) -> list[str]:
-        """The table's own folders that hold current rows. Any other ``load=`` folder is obsolete."""
-        version = self._version()
-        return [f"{self.path}/{folder}" for folder in (*version.loads, *version.merges)]
-
-    def has_batch(self, batch: Batch) -> bool:
-        """Whether this micro-batch was written already, as after a restart."""
-        return self._version().last_batches.get(batch.stream, -1) >= batch.number
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows, and return them as read back."""
-        version = self._version()
-        written = self._write(rows, version)
-        self._publish(version._replace(loads=[*version.loads, *written]), batch)
-        return self._read(written)
-
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Make these rows the whole content, and return them as read back."""
-        version = self._version()
-        written = self._write(rows, version)
-        self._publish(version._replace(origin=None, loads=written, merges=()), batch)
-        return self._read(written)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[int]) -> None:
-        """Drop the appended content of the given partitions and add ``rows``, in one step."""
-        version = self._version()
-        dropped = tuple(f"/{self.partition_by}={partition}" for partition in partitions)
-        kept = [folder for folder in version.loads if not folder.endswith(dropped)]
-        self._publish(version._replace(loads=[*kept, *self._write(rows, version)]))
-
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows with distinct keys, each taking the place of the stored row with its key.
-
-        Only merged rows are written, so corrections never cost a rewrite of the whole table.
-        """
-        version = self._version()
-        earlier = version.merges
-        if len(earlier) >= MAX_PENDING_MERGES:
-            rows, earlier = self._overlay(self._latest(earlier), conform(rows, self.schema)), ()
-        load = {folder.partition("/")[0] for folder in self._write(rows, version)}
-        self._publish(version._replace(merges=[*earlier, *load]), batch)
-
-    def compact(self) -> None:
-        """Rewrite the content as one load, which is the fastest to read. Worth doing after many small writes."""
-        self.replace(self.read())
+            self.clear()
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions without a look at the others. A later replacement voids the frame."""
+        present = SharedPath(self.spark, self.path).names() if self.exists() else []
+        if partitions is None:
+            return self._load(self.path, [self.path] if present else [])
+        return self._load(self.path, [f"{self.path}/{name}" for name in {*present} & {*self._names(partitions)}])
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that these rows belong in."""
+        return [value for (value,) in collect_at_most(rows[[self.partition_by]].distinct(), MAX_PARTITIONS, "partitions")]
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows, and return how many."""
+        with self._published().draft(replacing=()) as draft:
+            self._write(rows, draft)
+            return self._load(draft, [draft]).count()
+
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> DataFrame:
+        """Make these rows the content of the table, or of the given partitions, and return them as read back."""
+        with self._published().draft(EVERYTHING if partitions is None else self._names(partitions)) as draft:
+            self._write(rows, draft)
+        return self.read(partitions)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Add rows with distinct keys, each in place of the stored row with its key, by rewriting their partitions."""
+        rows = materialize(conform(rows, self.schema), "changes")
+        if touched := self.partitions_of(rows):
+            self.replace(self.read(touched).join(rows, list(self.key), "left_anti").unionByName(rows), touched)
 
     def clear(self) -> None:
         """Empty the table. It still exists and keeps its schema."""
-        self._publish(self._version()._replace(origin=None, loads=(), merges=()))
-
-    def _write(self, rows: DataFrame, after: _Version) -> list[str]:
-        load = f"load=v{after.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        target, rows = f"{self.path}/{load}", conform(rows, self.schema)
-        if self.partition_by is None:
-            rows.write.options(**self.options).save(target, self.file_format)
-            return [load]
-        balanced = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
-        balanced.write.options(**self.options).save(target, self.file_format, partitionBy=self.partition_by)
-        names = SharedPath(self.spark, target).names()
-        return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
-
-    def _read(self, folders: Sequence[str], *extra: str) -> DataFrame:
-        if not folders:
+        with self._published().draft() as draft:
+            SharedPath(self.spark, draft).make_folder()
+
+    def _published(self) -> PublishedFolder:
+        if self.read_only:
+            raise PermissionError(f"{self.path} is read-only")
+        return PublishedFolder(self.spark, self.path)
+
+    def _names(self, partitions: Collection[int]) -> list[str]:
+        return [f"{self.partition_by}={value}" for value in partitions]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = conform(rows, self.schema)
+        if self.partition_by and self.rebalance:
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.options(**self.options).save(folder, self.file_format, partitionBy=self.partition_by)
+
+    def _load(self, root: str, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return empty_frame(self.spark, self.schema)
-        paths = [literal_path(f"{self.path}/{folder}") for folder in folders]
-        reader = self.spark.read.options(basePath=self.path, **self.options)
-        return reader.load(paths, self.file_format, self.schema).select(*self.schema.names, *extra)
-
-    def _latest(self, merges: Sequence[str]) -> DataFrame:
-        if len(merges) == 1:
-            return self._read(merges)
-        values = F.struct([name for name in self.schema.names if name not in self.key])
-        latest = self._read(merges, "load").groupBy(*self.key).agg(F.max_by(values, "load").alias("values"))
-        return latest.select(*self.key, "values.*")
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, list(self.key), "left_anti").unionByName(changes).select(self.schema.names)
-
-    def _version(self) -> _Version:
-        folder = f"{self.path}/_versions"
-        latest = SharedPath(self.spark, f"{literal_path(folder)}/*.json").last_match()
-        return _Version(**SharedPath(self.spark, f"{folder}/{latest}").read_json()) if latest else _Version()
-
-    def _publish(self, content: _Version, batch: Batch | None = None) -> None:
-        last_batches = {**content.last_batches, **({batch.stream: batch.number} if batch else {})}
-        version = content._replace(number=content.number + 1, last_batches=last_batches)
-        create_json(self.spark, f"{self.path}/_versions/{version.number:010d}.json", version._asdict())
+        reader = self.spark.read.options(**self.options, **({} if root in paths else {"basePath": root}))
+        return reader.load(sorted(map(literal_path, paths)), self.file_format, self.schema).select(self.schema.names)

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from peerlens import schemas
 from peerlens.concurrency import run_together
 from peerlens.models.clusters import CLUSTERS, SEED, fit_clusters
+from peerlens.operators.anomaly import flag_anomalies
 from peerlens.operators.benchmark import CLUSTER_KEYS, add_peer_scores, peer_scores
 from peerlens.operators.buckets import PEER_KEYS, add_peer_groups
-from peerlens.operators.fleets import summarize_fleets
+from peerlens.operators.fleets import rank_fleets, summarize_fleets
 from peerlens.operators.history import add_temporal_features, require_one_record_per_year
 from peerlens.operators.metrics import METRIC, normalize
+from peerlens.operators.projection import project
 from peerlens.operators.ranking import RANKINGS
 from peerlens.operators.standing import add_standing
 from peerlens.sources.datasets import read_records
-from peerlens.storage.scratch import materialize
+from peerlens.storage.scratch import short_lived_scratch
 from peerlens.storage.store import Store, stamped
-from peerlens.storage.table import Table
 from peerlens.workflows.merge import upsert
 
 ANALYSIS_COLUMNS = (
@@ -62,11 +63,10 @@ def analyse_fleet(
 
 def build_features(store: Store) -> DataFrame:
     """Replace the content of features_entity_year by one row per stored record with real usage."""
-    scored = add_peer_scores(_with_peers(normalize(store.entity_year.read())))
-    features = require_one_record_per_year(add_temporal_features(scored))
-    return store.features_entity_year.replace(
-        stamped(features.withColumnsRenamed(STORED_FEATURE_NAMES).drop("created_at"))
-    )
+    with short_lived_scratch(store.spark):
+        scored = add_peer_scores(_with_peers(normalize(store.entity_year.read())))
+        features = require_one_record_per_year(add_temporal_features(scored)).withColumnsRenamed(STORED_FEATURE_NAMES)
+        return store.features_entity_year.replace(stamped(features.drop("created_at")))
 
 
 def build_operator_years(store: Store) -> DataFrame:
@@ -76,23 +76,40 @@ def build_operator_years(store: Store) -> DataFrame:
     return store.operator_year.replace(stamped(as_stored))
 
 
-def published_scores(store: Store) -> Table:
-    """The percentiles and ranks that the last refresh published, in one folder per year."""
-    return Table(store.spark, f"{store.path}/published_scores", schemas.PUBLISHED_SCORES, partition_by="year")
+def publish_scores(store: Store) -> None:
+    """Score all vehicles and operators, and replace the four published tables that ``Store.sql`` can name."""
+    with short_lived_scratch(store.spark):
+        _publish_standings(store)
+        _publish_outlooks(store)
 
 
 def refresh(store: Store, feed: DataFrame) -> DataFrame:
     """Merge the feed into the store, then score all years anew and publish the scores.
 
     All years are scored because new sizes move the quartiles, and with them earlier peer groups.
-    Both steps take effect at once and can be repeated, so after a stop it is simply run again.
+    Anomalies, projections and operators' ranks are renewed too, if they have been published before.
+    Every step can be repeated, so after a stop it is simply run again.
     """
     upsert(store, feed)
-    merged = normalize(store.entity_year.read()).select(
-        *schemas.RECORD_KEY, "type", "size", "age", METRIC, F.isnotnull("submission_id").alias("from_reports")
+    with short_lived_scratch(store.spark):
+        scores = _publish_standings(store)
+        if store.published_anomalies.exists():
+            _publish_outlooks(store)
+    return scores
+
+
+def _publish_standings(store: Store) -> DataFrame:
+    records = normalize(store.entity_year.read()).withColumn("from_reports", F.isnotnull("submission_id"))
+    return store.published_scores.replace(add_standing(add_peer_groups(records), METRIC, peer_scores(), *RANKINGS))
+
+
+def _publish_outlooks(store: Store) -> None:
+    records = normalize(store.entity_year.read())
+    run_together(
+        lambda: store.published_anomalies.replace(flag_anomalies(store.published_scores.read())),
+        lambda: store.published_projections.replace(project(records)),
+        lambda: store.published_operator_ranks.replace(rank_fleets(records)),
     )
-    grouped = add_peer_groups(materialize(merged, "merged-records"))
-    return published_scores(store).replace(add_standing(grouped, METRIC, peer_scores(), *RANKINGS))
 
 
 def _with_peers(normalized: DataFrame, strict: bool = False, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:

@@ -86,7 +86,7 @@ def export_annual_reports(normalized: DataFrame, folder: str, years: Collection[
     else:
         # The years before are needed for the previous ranks.
         needed = normalized.where(F.col("year").isin([*years, *(year - 1 for year in years)]))
-        export.replace_partitions(rank_fleets(needed).where(F.col("year").isin(list(years))), years)
+        export.replace(rank_fleets(needed).where(F.col("year").isin(list(years))), years)
     # CSV cannot tell an empty text from a null, and no exported id is null.
     return export.read().fillna({"operator_id": ""})
 

@@ -1,6 +1,5 @@
 """Load uploaded reports into the store: all or nothing per file, and each content once."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,10 @@ from peerlens.concurrency import run_together
 from peerlens.operators.inventory import count_outcomes
 from peerlens.sources.landing import read_uploads
 from peerlens.sources.reports import ReportReader
+from peerlens.storage.figures import save_figures
 from peerlens.storage.store import Store, stamped
 from peerlens.workflows.assessment import Assessment, assess_uploads
 
-log = logging.getLogger(__name__)
-
 
 def ingest(
     store: Store, uploads: DataFrame | str | Sequence[str], reader: ReportReader, skip_known: bool = True
@@ -21,6 +19,7 @@ def ingest(
     """Load the uploads, log the attempts, and return each file's outcome. A bad file stops no other.
 
     After a stop at any point, running it again leads to the table and log of an unbroken run.
+    The counts of successful, skipped and failed files are kept in the store's folder ``runs``.
 
     Args:
         uploads: A landing folder, a file, a list of files, or a frame as from ``read_uploads``.
@@ -31,11 +30,7 @@ def ingest(
     _, counts = run_together(
         lambda: store.upload_log.append(stamped(assessment.log_entries)), count_outcomes(assessment.outcomes).first
     )
-    log.info(
-        "Of %(attempts)d files, %(successful)d succeeded with %(rows_ingested)d rows, "
-        "%(skipped)d were skipped and %(failed)d failed",
-        counts.asDict(),
-    )
+    save_figures(store.spark, store.path, "ingest", counts.asDict())
     return assessment.outcomes
 
 

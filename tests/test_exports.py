@@ -8,7 +8,7 @@ from peerlens.plans.exports import operator_report_documents
 from peerlens.plans.inputs_sql import FLAGGED, FLEET
 from peerlens.sources.xlsx import read_sheets
 from peerlens.workflows.documents import publish_operator_reports, save_as_files
-from peerlens.workflows.exports import export_annual_reports, export_vehicles
+from peerlens.workflows.exports import export_annual_reports, export_operators, export_vehicles
 from tests.support.inputs import frame, record
 from tests.support.results import assert_same_rows, values_of
 
@@ -33,12 +33,25 @@ def test_exporting_a_year_again_replaces_only_that_year(spark, tmp_path):
     export(1.0)
     exported = values_of(export(5.0, [2021]), "year", "total_co2", "previous_rank")
     assert exported == [(2020, 1.0, None), (2021, 5.0, 1), (2022, 1.0, 1)]
-    assert next(tmp_path.glob("*/year=2020/*.csv")).read_text().startswith("operator_id,vehicles,")
+    assert sorted(folder.name for folder in tmp_path.glob("**/*/")) == ["year=2020", "year=2021", "year=2022"]
+    assert values_of(spark.read.csv(str(tmp_path), header=True), "total_co2") == ["1.0", "1.0", "5.0"]
+    assert next(tmp_path.glob("year=2020/*.csv")).read_text().startswith("operator_id,vehicles,")
+
+
+def test_a_rerun_replaces_every_export_for_a_plain_reader(spark, tmp_path):
+    for name, year in [("old", 2019), ("new", 2020)]:
+        records = normalized(spark, [record(name, year, operator_id=name)])
+        export_vehicles(records, f"{tmp_path}/vehicles")
+        export_operators(records, frame(spark, "emission_limits", []), f"{tmp_path}/operators")
+        export_annual_reports(records, f"{tmp_path}/reports")
+    assert values_of(spark.read.json(f"{tmp_path}/vehicles"), "entity_id") == ["new"]
+    assert values_of(spark.read.json(f"{tmp_path}/operators"), "operator_id") == ["new"]
+    assert values_of(spark.read.csv(f"{tmp_path}/reports", header=True), "operator_id", "year") == [("new", 2020)]
 
 
 def test_a_json_record_spells_out_its_nulls(spark, tmp_path):
     export_vehicles(normalized(spark, [record("a", type=None)]), str(tmp_path))
-    (line,) = "".join(file.read_text() for file in tmp_path.glob("load=*/*.json")).splitlines()
+    (line,) = "".join(file.read_text() for file in tmp_path.glob("*.json")).splitlines()
     nulls = {"percentile": None, "peer_group": None}
     assert json.loads(line) == {"entity_id": "a", "year": 2020, **nulls, "anomaly_flag": False, "forecast": []}
 

@@ -1,14 +1,17 @@
 import hashlib
+import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from peerlens.operators.submissions import count_dropped
-from peerlens.workflows.analysis import build_operator_years, published_scores, refresh
+from peerlens.operators.submissions import count_dropped, distinct_rows
+from peerlens.plans.store import SCORES_OF_OPERATOR
+from peerlens.workflows.analysis import build_operator_years, publish_scores, refresh
 from peerlens.workflows.merge import insert_new, upsert
 from peerlens.workflows.quarantine import quarantine
 from tests.support.inputs import frame, record, submitted
-from tests.support.results import assert_same_rows, values_of
+from tests.support.results import assert_same_rows, rows_of, values_of
 
 LONG_AGO = datetime(2001, 1, 1)
 
@@ -34,8 +37,8 @@ def feed(spark):
 
 def test_an_upsert_takes_the_latest_row_and_keeps_the_time_of_creation(store, feed):
     upsert(store, feed)
-    merged = store.entity_year.read()
-    untouched, corrected, new = merged.orderBy("co2").collect()
+    merged = rows_of(store.entity_year.read())
+    untouched, corrected, new = store.entity_year.read().orderBy("co2").collect()
     assert (untouched.co2, corrected.co2, corrected.type, new.co2) == (2.0, 30.0, None, 50.0)
     assert untouched.updated_at == corrected.created_at == LONG_AGO < corrected.updated_at == new.created_at
 
@@ -46,6 +49,8 @@ def test_an_upsert_takes_the_latest_row_and_keeps_the_time_of_creation(store, fe
 
 def test_an_insert_takes_the_first_row_of_new_keys_only(store, feed):
     assert [insert_new(store, feed), insert_new(store, feed)] == [1, 0]
+    runs = sorted(Path(store.path).glob("runs/insert-*.json"))
+    assert [json.loads(run.read_text()) for run in runs] == [{"inserted": 1}, {"inserted": 0}]
     assert values_of(store.entity_year.read(), "co2") == [2.0, 2.0, 40.0]
 
 
@@ -53,9 +58,17 @@ def test_a_refresh_can_follow_a_merge_that_was_never_published(store, feed):
     upsert(store, feed)
     for _ in range(2):
         refresh(store, feed)
-        scores = values_of(published_scores(store).read(), "rank_global", "rank_in_type", "from_reports")
+        scores = values_of(store.published_scores.read(), "rank_global", "rank_in_type", "from_reports")
         assert scores == [(1, 1, False), (2, None, True), (3, 2, True)]
-    assert [folder.rpartition("/")[2] for folder in published_scores(store).current_folders()] == ["year=2020"]
+    assert [folder.name for folder in Path(store.published_scores.path).glob("*/")] == ["year=2020"]
+
+
+def test_sql_sees_only_the_scores_that_were_published_last(store, feed):
+    publish_scores(store)
+    refresh(store, feed)
+    found = store.sql(SCORES_OF_OPERATOR, {"operator_id": "acme", "horizon": 5})
+    scores = values_of(found, "co2_per_km", "rank_global", "anomaly", "operator_rank")
+    assert scores == [(2.0, 1, False, 1), (30.0, 2, False, 1), (50.0, 3, False, 1)]
 
 
 def test_a_rebuilt_table_holds_each_fleet_once_with_its_composition_as_json(store):
@@ -66,11 +79,11 @@ def test_a_rebuilt_table_holds_each_fleet_once_with_its_composition_as_json(stor
 
 
 def test_dropped_rows_are_counted_without_redeliveries(feed):
-    assert count_dropped(feed).first().asDict() == {"submitted": 5, "dropped": 1}
+    assert count_dropped(distinct_rows(feed)).first().asDict() == {"submitted": 5, "dropped": 1}
 
 
 def test_each_row_is_either_typed_or_quarantined_raw(spark, feed, tmp_path):
     quarantine(feed, str(tmp_path / "vetted"))
-    accepted, rejected = (spark.read.parquet(f"{tmp_path}/vetted/*/verdict={v}") for v in ("accepted", "quarantined"))
+    accepted, rejected = (spark.read.parquet(f"{tmp_path}/vetted/verdict={v}") for v in ("accepted", "quarantined"))
     assert values_of(accepted, "submission_id", "co2") == [(1, 30.0), (2, 20.0), (4, 40.0), (5, 50.0)]
     assert values_of(rejected, "raw.co2", "reasons") == [("#VALUE!", ["no_co2", "negative_fuel"])]

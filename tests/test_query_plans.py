@@ -7,6 +7,7 @@ import pytest
 from peerlens.operators.submissions import add_stored, latest_records
 from peerlens.plans import features, peers, publications
 from peerlens.plans.store import type_year_lookup
+from peerlens.storage.scratch import materialize
 from tests.support.inputs import frame, record, submitted
 
 
@@ -59,5 +60,6 @@ def test_a_huge_store_is_narrowed_to_a_small_feed_before_any_shuffle(spark, plan
         "id AS submission_id",
         "1 AS row_no",
     )
-    plan = plan_of(add_stored(latest_records(frame(spark, "report_rows", [submitted(1, "a")])), huge_store))
+    incoming = materialize(latest_records(frame(spark, "report_rows", [submitted(1, "a")])), "incoming")
+    plan = plan_of(add_stored(incoming, huge_store))
     assert "BroadcastHashJoin LeftSemi BuildRight" in plan

@@ -3,11 +3,10 @@ from pyspark.sql import functions as F
 
 from peerlens.schemas import INT, STRING, struct
 from peerlens.sources.datasets import read_records
-from peerlens.storage import table as table_module
-from peerlens.storage.files import SharedPath
+from peerlens.storage.files import SharedPath, literal_path
 from peerlens.storage.scratch import CHECKPOINT_SETTING, materialize, short_lived_scratch
-from peerlens.storage.store import KeyViolation
-from peerlens.storage.table import Batch, Table
+from peerlens.storage.store import KeyViolation, Store
+from peerlens.storage.table import Table
 from tests.support.inputs import frame, record
 from tests.support.results import values_of
 
@@ -35,45 +34,43 @@ def test_a_failed_write_leaves_the_old_content(table, rows):
     assert content(table) == [("a", 2020, 1)]
 
 
-def test_a_frame_that_was_read_survives_later_writes(table, rows):
-    table.append(rows(("a", 2020, 1)))
-    before = table.read()
+def test_a_plain_reader_sees_only_the_current_rows(spark, table, rows):
+    assert table.append(rows(("a", 2020, 1))) == 1 and table.append(rows()) == 0
     table.replace(rows(("b", 2021, 2)))
-    assert content(table) == [("b", 2021, 2)]
+    table.append(rows(("c", 2021, 3)))
+    assert values_of(spark.read.parquet(literal_path(table.path)), "name", "year") == [("b", 2021), ("c", 2021)]
     table.clear()
-    assert table.exists() and content(table) == [] and table.read().dtypes == before.dtypes
-    assert values_of(before, "name") == ["a"]
+    assert table.exists() and content(table) == [] and table.read().dtypes == rows().dtypes
 
 
-def test_the_last_merge_wins_through_folding_and_compaction(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_MERGES", 2)
-    table.append(rows(("a", 2020, 1), ("b", 2020, 1)))
+def test_a_merge_rewrites_only_its_partitions_and_leaves_a_plain_scan(table, rows, capsys):
+    table.append(rows(("a", 2020, 1), ("b", 2020, 1), ("b", 2019, 1)))
+    untouched = table.read([2019]).inputFiles()
     table.merge(rows(("a", 2020, 2), ("c", 2021, 2)))
     table.merge(rows(("a", 2020, None)))
-    assert content(table) == [("a", 2020, None), ("b", 2020, 1), ("c", 2021, 2)]
-    appended, *_ = table.current_folders()
-    table.merge(rows(("c", 2021, 4)))
-    merged = [("a", 2020, None), ("b", 2020, 1), ("c", 2021, 4)]
-    assert content(table) == merged and table.current_folders()[:-1] == [appended]
-    table.compact()
-    assert content(table) == merged and appended not in table.current_folders()
-
-
-def test_a_copy_never_changes_its_origin(spark, table, rows, tmp_path):
-    origin = str(tmp_path / "origin")
-    rows(("a", 2020, 1), ("b", 2020, 1)).write.parquet(origin)
-    table.create(origin)
-    table.merge(rows(("a", 2020, 2)))
-    table.create()
-    assert content(table) == [("a", 2020, 2), ("b", 2020, 1)]
-    table.clear()
-    assert values_of(spark.read.parquet(origin), "value") == [1, 1]
-
-
-def test_batches_are_remembered_per_stream(table, rows):
-    table.append(rows(), Batch("feed", 1))
-    assert table.has_batch(Batch("feed", 1))
-    assert not table.has_batch(Batch("feed", 2)) and not table.has_batch(Batch("other", 0))
+    assert content(table) == [("a", 2020, None), ("b", 2019, 1), ("b", 2020, 1), ("c", 2021, 2)]
+    assert table.read([2019, 1999]).inputFiles() == untouched
+    table.read().explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_stop_between_any_two_renames_loses_no_row(table, rows, monkeypatch, renames):
+    old, new = [("a", 2020, 1), ("b", 2020, 1), ("c", 2021, 1)], [("a", 2020, 2), ("b", 2020, 1), ("c", 2021, 2)]
+    table.replace(rows(*old))
+    moves = [SharedPath.move_to] * renames
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(SharedPath, "move_to", lambda *paths: moves.pop()(*paths))
+        table.replace(rows(*new), [2020, 2021])
+    assert content(table) == (new if renames else old)
+
+
+def test_records_that_lie_elsewhere_are_never_changed(spark, tmp_path):
+    frame(spark, "entity_year", [record("a")]).write.parquet(f"{tmp_path}/records")
+    store = Store(spark, f"{tmp_path}/store", records=f"{tmp_path}/records")
+    with pytest.raises(PermissionError):
+        store.entity_year.clear()
+    assert values_of(store.sql("SELECT * FROM entity_year"), "entity_id") == ["a"]
 
 
 def test_load_modes_keep_the_key_unique(spark, store):
