@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlens.operators.anomaly import baselines_before, breaks_baseline
-from peerlens.operators.metrics import METRIC, normalize
+from peerlens.operators.metrics import METRIC, measured, normalize
 from peerlens.operators.submissions import ROW_KEY, storable_rows
 from peerlens.schemas import BIGINT, DOUBLE, INT, RECORD_KEY, STRING, struct
 from peerlens.storage.scratch import materialize
-from peerlens.storage.table import Table
 from peerlens.streaming.batches import for_each_batch
+from peerlens.streaming.state import BUCKETS, State
 
 ALERT = struct(
     submission_id=BIGINT,
@@ -23,22 +23,25 @@ ALERT = struct(
 
 
 class HistoryAlerts:
-    """Checks reports against the stored ``records``. Streamed reports never join a baseline."""
+    """Checks reports against the stored ``records`` as they are now. Streamed reports never join a baseline."""
 
-    def __init__(self, records: DataFrame, folder: str):
-        self._history = normalize(records)
-        self._checkpoint = f"{folder}/checkpoint"
-        self._alerts = Table(records.sparkSession, f"{folder}/alerts", ALERT)
+    def __init__(self, records: DataFrame, folder: str, buckets: int = BUCKETS):
+        self._state = State(records.sparkSession, folder, buckets)
+        history = measured(normalize(records)).select(*RECORD_KEY, METRIC)
+        self._history = self._state.index("history", history, "entity_id")
+        self._alerts = self._state.table("alerts", ALERT)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(feed, lambda rows, _: self.take(rows), self._checkpoint, every)
+        return for_each_batch(feed, lambda rows, _: self.take(rows), self._state.checkpoint, every)
 
     def take(self, feed: DataFrame) -> None:
         """Append the alerts of rows that have none yet, so that redeliveries and replays add nothing."""
-        reports = materialize(normalize(storable_rows(feed)).select(*ROW_KEY, *RECORD_KEY, METRIC), "reports")
-        baselines = materialize(baselines_before(reports, self._history), "baselines")
+        reports = normalize(storable_rows(feed)).select(*ROW_KEY, *RECORD_KEY, METRIC)
+        reports = materialize(self._state.with_bucket(reports, "entity_id"), "reports")
+        touched = self._alerts.partitions_of(reports)
+        baselines = materialize(baselines_before(reports, self._history.read(touched)), "baselines")
         alerts = reports.join(baselines, RECORD_KEY).where(breaks_baseline(METRIC)).distinct()
-        self._alerts.append(alerts.join(self._alerts.read(), ROW_KEY, "left_anti"))
+        self._alerts.append(alerts.join(self._alerts.read(touched), ROW_KEY, "left_anti"))
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -5,21 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from peerlens.storage.files import SharedPath
 from peerlens.storage.scratch import short_lived_scratch
-from peerlens.storage.table import Batch
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, every: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    every: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream. After a stop, ``handle`` may get its last batch again, under the same name."""
+    """Start a stream. After a stop, ``handle`` may get its last batch again, under the same number."""
 
-    def handle_named(rows: DataFrame, number: int) -> None:
-        # Numbers start again with a new checkpoint, so they count only together with its id.
-        stream_id = SharedPath(stream.sparkSession, f"{checkpoint}/metadata").read_json()["id"]
+    def handle_and_tidy(rows: DataFrame, number: int) -> None:
         with short_lived_scratch(stream.sparkSession):
-            handle(rows, Batch(stream_id, number))
+            handle(rows, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).foreachBatch(handle_named).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.trigger(**trigger).outputMode(output_mode)
+    return writer.foreachBatch(handle_and_tidy).start(checkpointLocation=checkpoint)

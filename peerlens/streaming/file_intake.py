@@ -11,9 +11,10 @@ from peerlens.operators.sheets import rows_and_empty_sheets
 from peerlens.schemas import BIGINT, DOUBLE, INT, STRING, struct
 from peerlens.sources.reports import ReportReader
 from peerlens.storage.scratch import materialize
-from peerlens.storage.table import Batch, Table
 from peerlens.streaming.batches import for_each_batch
+from peerlens.streaming.state import BUCKETS, State
 
+FILE = struct(file_id=BIGINT, filepath=STRING, file_hash=STRING)
 CONTENT = struct(
     file_hash=STRING, first_file_id=BIGINT, copies=BIGINT, status=STRING, rows_parsed=BIGINT, rows_staged=BIGINT
 )
@@ -21,67 +22,70 @@ STAGED_ROW = struct(
     file_hash=STRING, row_no=INT, **dict.fromkeys(TEXT_COLUMNS, STRING), **dict.fromkeys(NUMBER_COLUMNS, DOUBLE)
 )
 
+_FILE_KEY = ["file_id", "filepath"]
+
 
 class FileIntake:
-    """Takes in uploads that the reader accepts and whose content ``upload_log`` has not as a success."""
+    """Takes in uploads that the reader accepts and whose content ``upload_log`` does not now have as a success."""
 
-    def __init__(self, reader: ReportReader, upload_log: DataFrame, folder: str):
-        self._reader = reader
-        self._loaded = upload_log.where(F.col("status") == SUCCESS)
-        self._checkpoint = f"{folder}/checkpoint"
-        self._contents = Table(upload_log.sparkSession, f"{folder}/contents", CONTENT, ["file_hash"])
-        self._staged = Table(upload_log.sparkSession, f"{folder}/staged_rows", STAGED_ROW)
+    def __init__(self, reader: ReportReader, upload_log: DataFrame, folder: str, buckets: int = BUCKETS):
+        self._reader, self._state = reader, State(upload_log.sparkSession, folder, buckets)
+        loaded = upload_log.where(F.col("status") == SUCCESS).select("file_hash")
+        self._loaded = self._state.index("loaded", loaded, "file_hash")
+        self._files = self._state.table("files", FILE)
+        self._contents = self._state.table("contents", CONTENT, ["file_hash"])
+        self._staged = self._state.table("staged_rows", STAGED_ROW)
 
     def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(uploads, self.take, self._checkpoint, every)
+        return for_each_batch(uploads, lambda rows, _: self.take(rows), self._state.checkpoint, every)
 
-    def take(self, uploads: DataFrame, batch: Batch) -> None:
-        """Take one batch once. Contents are recorded last, so that a replay finds the same new ones."""
-        if self._contents.has_batch(batch):
+    def take(self, uploads: DataFrame) -> None:
+        """Take a batch. Each table gets only what it lacks, so files may come again in any later batch."""
+        hashed = uploads.where(self._reader.accepts(F.col("filepath"))).select(*_FILE_KEY, "content", content_hash())
+        arrivals = materialize(self._state.with_bucket(hashed, "file_hash"), "arrivals")
+        if not (touched := self._contents.partitions_of(arrivals)):
             return
-        known = self._contents.read()
-        arrivals = materialize(self._arrivals(uploads, known), "arrivals")
-        first_copies = uploads.join(arrivals.where("is_new").select("file_hash", "first.*"), ["file_id", "filepath"])
-        rows = materialize(self._parse(first_copies), "parsed-rows")
-        if not self._staged.has_batch(batch):
-            self._staged.append(rows.where("staged"), batch)
-        self._contents.merge(_updated_contents(known, arrivals, rows), batch)
+        files = arrivals.drop("content").join(self._loaded.read(touched), "file_hash", "left_anti")
+        known = self._contents.read(touched)
+        arrived = files.groupBy("file_hash").agg(F.min(F.struct(_FILE_KEY)).alias("first")).dropna()
+        first_copies = arrived.join(known, "file_hash", "left_anti").select("first.*")
+        rows = materialize(self._parse(arrivals.join(first_copies, _FILE_KEY)), "parsed-rows")
+
+        self._staged.append(rows.where("staged").join(self._staged.read(touched), ["file_hash", "row_no"], "left_anti"))
+        self._files.append(files.join(self._files.read(touched), _FILE_KEY, "left_anti"))
+        contents = _summarize_contents(self._files.read(touched), known, rows)
+        self._contents.merge(contents.join(arrived, "file_hash", "left_semi"))
+
+    def files(self) -> DataFrame:
+        """Each file so far with the hash of its content, which is null if it could not be read."""
+        return self._files.read().drop("bucket")
 
     def contents(self) -> DataFrame:
         """Each content so far, with its copies and whether it is ``valid``, ``invalid`` or ``unreadable``."""
-        return self._contents.read()
+        return self._contents.read().drop("bucket")
 
     def staged_rows(self) -> DataFrame:
         """The rows of valid contents that have all required values."""
-        return self._staged.read()
-
-    def _arrivals(self, uploads: DataFrame, known: DataFrame) -> DataFrame:
-        return (
-            uploads.where(self._reader.accepts(F.col("filepath")))
-            .groupBy(content_hash())
-            .agg(F.min(F.struct("file_id", "filepath")).alias("first"), F.count("*").alias("copies"))
-            .join(self._loaded, "file_hash", "left_anti")
-            .join(known.select("file_hash", "status"), "file_hash", "left")
-            .selectExpr("file_hash", "first", "copies", "status IS NULL AS is_new")
-        )
+        return self._staged.read().drop("bucket")
 
     def _parse(self, uploads: DataFrame) -> DataFrame:
         return rows_and_empty_sheets(self._reader.sheets(uploads)).selectExpr(
             *STAGED_ROW.names,
+            "bucket",
             "CASE WHEN fault IS NOT NULL THEN 'unreadable' WHEN size(missing_required) > 0 THEN 'invalid' "
             "ELSE 'valid' END AS status",
             f"{' AND '.join(f'{name} IS NOT NULL' for name in REQUIRED_COLUMNS)} AS staged",
         )
 
 
-def _updated_contents(known: DataFrame, arrivals: DataFrame, rows: DataFrame) -> DataFrame:
-    arrived = arrivals.selectExpr("file_hash", "first.file_id AS first_file_id", "copies")
-    parsed = rows.groupBy("file_hash", "status").agg(
+def _summarize_contents(files: DataFrame, known: DataFrame, rows: DataFrame) -> DataFrame:
+    copies = files.selectExpr("file_hash", "bucket", "file_id AS first_file_id", "1 AS copies")
+    parsed = rows.groupBy("file_hash", "bucket", "status").agg(
         F.count("row_no").alias("rows_parsed"), F.count_if("staged").alias("rows_staged")
     )
     return (
-        union_all([known.join(arrivals, "file_hash", "left_semi"), arrived, parsed])
-        .groupBy("file_hash")
+        union_all([known.drop("copies"), copies, parsed])
+        .groupBy("file_hash", "bucket")
         .agg(
             F.min("first_file_id").alias("first_file_id"),
             F.max("status").alias("status"),

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerlens.frames import union_all
 from peerlens.operators.submissions import ROW_KEY, is_storable, type_rows
-from peerlens.schemas import BIGINT, DATE, INT, struct
-from peerlens.storage.scratch import materialize
-from peerlens.storage.table import Batch, Table
+from peerlens.schemas import BIGINT, DATE, struct
+from peerlens.storage.table import Table
 from peerlens.streaming.batches import for_each_batch
 
 # Each null count, with the typed column whose nulls it counts.
@@ -16,50 +15,35 @@ NULL_COUNTS = {"null_entity_name": "entity_id", "null_year": "year", "null_co2":
 COUNTS = ("deliveries", "distinct_rows", "submissions", "storable_rows", *NULL_COUNTS)
 
 DAILY_COUNTS = struct(day=DATE, **dict.fromkeys(COUNTS, BIGINT))
-SEEN_ROW = struct(submission_id=BIGINT, row_no=INT, day=DATE)
 
 
 class IntakeQuality:
-    """Daily counts in which a redelivered row adds to ``deliveries`` alone, however late it comes."""
+    """Daily counts in which a redelivered row adds to ``deliveries`` alone, however late it comes.
+
+    The rows and submissions seen so far are in Spark's state store, where a batch looks up only its own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
-        self._seen = Table(spark, f"{folder}/seen_rows", SEEN_ROW)
         self._daily = Table(spark, f"{folder}/daily_counts", DAILY_COUNTS)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(feed, self.take, self._checkpoint, every)
-
-    def take(self, feed: DataFrame, batch: Batch) -> None:
-        """Count one batch once. Its rows are marked as seen last, so that a replay finds the same new ones."""
-        if self._seen.has_batch(batch):
-            return
-        rows = materialize(_distinct_rows(feed), "batch-rows")
-        seen = self._seen.read()
-        new_rows = rows.join(seen.join(rows, ROW_KEY, "left_semi"), ROW_KEY, "left_anti")
-        if not self._daily.has_batch(batch):
-            self._daily.replace(self._counts_with(rows, new_rows, seen), batch)
-        self._seen.append(new_rows, batch)
+        counts = daily_counts(feed)
+        return for_each_batch(counts, lambda days, _: self._daily.replace(days), self._checkpoint, every, "complete")
 
     def read(self) -> DataFrame:
         """The counts of each day so far."""
         return self._daily.read()
 
-    def _counts_with(self, rows: DataFrame, new_rows: DataFrame, seen: DataFrame) -> DataFrame:
-        key = ["day", "submission_id"]
-        new_submissions = rows.select(key).distinct().join(seen.select(key).distinct(), key, "left_anti")
-        parts = [
-            self._daily.read(),
-            rows.select("day", "deliveries"),
-            new_rows.selectExpr("* EXCEPT (deliveries)", "1 AS distinct_rows"),
-            new_submissions.selectExpr("day", "1 AS submissions"),
-        ]
-        return union_all(parts).groupBy("day").agg(*[F.zeroifnull(F.sum(count)).alias(count) for count in COUNTS])
-
 
-def _distinct_rows(feed: DataFrame) -> DataFrame:
+def daily_counts(feed: DataFrame) -> DataFrame:
+    """The counts of each day of a feed, live or stored."""
     marks = {"storable_rows": is_storable(), **{count: F.isnull(column) for count, column in NULL_COUNTS.items()}}
-    marked = type_rows(feed).select(
-        *ROW_KEY, F.to_date("received_at").alias("day"), *[mark.cast("int").alias(name) for name, mark in marks.items()]
-    )
-    return marked.groupBy(marked.columns).agg(F.count("*").alias("deliveries"))
+    dated = feed.withColumn("day", F.to_date("received_at"))
+    marked = type_rows(dated).select(*ROW_KEY, "day", *[mark.cast("int").alias(name) for name, mark in marks.items()])
+    tallies = [
+        dated.selectExpr("day", "1 AS deliveries"),
+        marked.dropDuplicates(ROW_KEY).withColumn("distinct_rows", F.lit(1)),
+        dated.select("day", "submission_id").dropDuplicates().withColumn("submissions", F.lit(1)),
+    ]
+    return union_all(tallies).groupBy("day").agg(*[F.zeroifnull(F.sum(count)).alias(count) for count in COUNTS])

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from peerlens.operators.metrics import has_usage
 from peerlens.operators.submissions import add_stored, latest_records, supersedes_stored
 from peerlens.schemas import BIGINT, DOUBLE, FLEET_KEY, INT, RECORD_KEY, STRING, TIMESTAMP, struct
-from peerlens.storage.table import Batch, Table
+from peerlens.storage.scratch import materialize
 from peerlens.streaming.batches import for_each_batch
+from peerlens.streaming.state import BUCKETS, State
 
 # A vehicle's latest report. It has no operator_id if it counts for none.
 CONTRIBUTION = struct(
@@ -23,55 +25,69 @@ CONTRIBUTION = struct(
     former_operator_id=STRING,
     batch_number=BIGINT,
 )
-TOTAL = struct(operator_id=STRING, year=INT, fleet_size=BIGINT, total_km=DOUBLE, total_co2=DOUBLE)
+FIGURES = {"fleet_size": BIGINT, "total_km": DOUBLE, "total_co2": DOUBLE}
+TOTAL = struct(operator_id=STRING, year=INT, **FIGURES, parts=ArrayType(struct(vehicle_bucket=INT, **FIGURES)))
+
+_PART_KEY = [*FLEET_KEY, "vehicle_bucket"]
 
 
 class OperatorTotals:
     """Totals in which a corrected report takes the place of the one it corrects.
 
-    The fleets that a batch touches are summed anew. Subtracting instead would leave rounding errors
-    behind, and large ones when an absurd figure is taken back.
+    A total keeps a part for each bucket of vehicles, and the parts that a batch touches are summed anew.
+    Subtracting instead would leave rounding errors behind, and large ones when an absurd figure is taken back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._checkpoint = f"{folder}/checkpoint"
-        self._contributions = Table(spark, f"{folder}/contributions", CONTRIBUTION, RECORD_KEY)
-        self._totals = Table(spark, f"{folder}/totals", TOTAL, FLEET_KEY)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
+        self._state = State(spark, folder, buckets)
+        self._contributions = self._state.table("contributions", CONTRIBUTION, RECORD_KEY)
+        self._totals = self._state.table("totals", TOTAL, FLEET_KEY)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        return for_each_batch(feed, self.take, self._checkpoint, every)
+        return for_each_batch(feed, self.take, self._state.checkpoint, every)
 
-    def take(self, feed: DataFrame, batch: Batch) -> None:
+    def take(self, feed: DataFrame, batch_number: int) -> None:
         """Bring one batch into the totals. Both steps can be repeated without effect."""
-        self._contributions.merge(self._changes(feed, batch))
-        self._totals.merge(self._touched_totals(batch))
+        incoming = materialize(self._state.with_bucket(latest_records(feed), "entity_id"), "incoming-records")
+        touched = self._contributions.partitions_of(incoming)
+        self._contributions.merge(_changes(incoming, self._contributions.read(touched), batch_number))
+
+        parts = _touched_parts(self._contributions.read(touched), batch_number)
+        parts = materialize(self._state.with_bucket(parts, *FLEET_KEY), "fleet-parts")
+        self._totals.merge(_totals_with(parts, self._totals.read(self._totals.partitions_of(parts))))
 
     def read(self) -> DataFrame:
         """The totals of all fleets that have vehicles."""
-        efficiency = F.try_divide("total_co2", "total_km")
-        return self._totals.read().where("fleet_size > 0").withColumn("weighted_efficiency", efficiency)
-
-    def _changes(self, feed: DataFrame, batch: Batch) -> DataFrame:
-        return (
-            add_stored(latest_records(feed), self._contributions.read(), "operator_id")
-            .where(supersedes_stored())
-            .withColumns(
-                {
-                    "operator_id": F.when(has_usage(), F.col("operator_id")),
-                    "former_operator_id": F.col("stored.operator_id"),
-                    "batch_number": F.lit(batch.number),
-                }
-            )
-        )
-
-    def _touched_totals(self, batch: Batch) -> DataFrame:
-        contributions = self._contributions.read()
-        touched = (
-            contributions.where(F.col("batch_number") == batch.number)
-            .selectExpr("explode(array_compact(array(operator_id, former_operator_id))) AS operator_id", "year")
-            .distinct()
-        )
-        totals = contributions.groupBy(FLEET_KEY).agg(
-            F.count("*").alias("fleet_size"), F.sum("km").alias("total_km"), F.sum("co2").alias("total_co2")
-        )
-        return touched.join(totals, FLEET_KEY, "left").fillna({"fleet_size": 0})
+        efficiency = F.try_divide("total_co2", "total_km").alias("weighted_efficiency")
+        return self._totals.read().where("fleet_size > 0").select(*FLEET_KEY, *FIGURES, efficiency)
+
+
+def _changes(incoming: DataFrame, contributions: DataFrame, batch_number: int) -> DataFrame:
+    newer = add_stored(incoming, contributions, "operator_id").where(supersedes_stored())
+    return newer.withColumns(
+        {
+            "operator_id": F.when(has_usage(), F.col("operator_id")),
+            "former_operator_id": F.col("stored.operator_id"),
+            "batch_number": F.lit(batch_number),
+        }
+    )
+
+
+def _touched_parts(contributions: DataFrame, batch_number: int) -> DataFrame:
+    contributions = contributions.withColumnRenamed("bucket", "vehicle_bucket")
+    operators = F.explode(F.array_compact(F.array("operator_id", "former_operator_id")))
+    changed = contributions.where(F.col("batch_number") == batch_number).withColumn("operator_id", operators)
+    touched = materialize(changed.select(_PART_KEY).distinct(), "touched-parts")
+    sums = (
+        contributions.join(touched, _PART_KEY, "left_semi")
+        .groupBy(_PART_KEY)
+        .agg(F.count("*").alias("fleet_size"), F.sum("km").alias("total_km"), F.sum("co2").alias("total_co2"))
+    )
+    return touched.join(sums, _PART_KEY, "left").fillna({"fleet_size": 0})
+
+
+def _totals_with(parts: DataFrame, totals: DataFrame) -> DataFrame:
+    stored = totals.join(parts, FLEET_KEY, "left_semi").select(*FLEET_KEY, "bucket", F.inline("parts"))
+    current = stored.join(parts, _PART_KEY, "left_anti").unionByName(parts)
+    listed = F.collect_list(F.struct("vehicle_bucket", *FIGURES)).alias("parts")
+    return current.groupBy(*FLEET_KEY, "bucket").agg(listed, *[F.sum(figure).alias(figure) for figure in FIGURES])

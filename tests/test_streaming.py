@@ -1,26 +1,25 @@
 import hashlib
+from collections import defaultdict
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from peerlens.schemas import REPORT_ROWS
 from peerlens.sources.landing import watch_uploads
 from peerlens.sources.reports import CsvReader
-from peerlens.storage.table import Batch, Table
+from peerlens.storage.table import Table
 from peerlens.streaming.alerts import HistoryAlerts
 from peerlens.streaming.file_intake import FileIntake
 from peerlens.streaming.quality import IntakeQuality
 from peerlens.streaming.totals import OperatorTotals
+from peerlens.workflows.merge import upsert
 from tests.support.inputs import frame, record, submitted
 from tests.support.results import values_of
 
 REPORT = b"entity name,year,co2,km\nA,2020,1,1\nB,2020,,1"
 
 
-class Stopped(Exception):
-    pass
-
-
 @contextmanager
 def stopping_before_write_to(table_name):
     """Let a batch do its earlier writes, and stop it when it comes to this table."""
@@ -28,10 +27,10 @@ def stopping_before_write_to(table_name):
 
     def write_or_stop(table, *arguments):
         if table.path.endswith(table_name):
-            raise Stopped
+            raise RuntimeError("stopped on purpose")
         return write(table, *arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Table, "_write", write_or_stop)
         yield
 
@@ -39,38 +38,75 @@ def stopping_before_write_to(table_name):
 def test_corrections_move_and_remove_vehicles_across_a_stop(spark, tmp_path):
     totals = OperatorTotals(spark, str(tmp_path))
     first = [submitted(1, "stays", co2="0.1"), submitted(2, "moves", co2="1e20"), submitted(3, "goes", operator_id="x")]
-    totals.take(frame(spark, "report_rows", first), Batch("feed", 0))
+    totals.take(frame(spark, "report_rows", first), 0)
     second = [
         submitted(4, "moves", day=1, operator_id="other", co2="7"),
         submitted(5, "goes", day=1, km="0"),
         submitted(6, "stays", day=-1, co2="99"),
     ]
     with stopping_before_write_to("totals"):
-        totals.take(frame(spark, "report_rows", second), Batch("feed", 1))
+        totals.take(frame(spark, "report_rows", second), 1)
     for _ in range(2):
-        totals.take(frame(spark, "report_rows", second), Batch("feed", 1))
+        totals.take(frame(spark, "report_rows", second), 1)
         fleets = values_of(totals.read(), "operator_id", "fleet_size", "total_co2")
         assert fleets == [("acme", 1, 0.1), ("other", 1, 7.0)]
 
 
-def test_daily_counts_take_no_batch_and_no_row_twice(spark, tmp_path):
-    quality = IntakeQuality(spark, str(tmp_path))
-    quality.take(frame(spark, "report_rows", [submitted(1, "a")]), Batch("feed", 0))
-    second = frame(spark, "report_rows", [submitted(1, "a"), submitted(1, None, row_no=2), submitted(2, "b", km="-")])
-    with stopping_before_write_to("seen_rows"):
-        quality.take(second, Batch("feed", 1))
-    for _ in range(2):
-        quality.take(second, Batch("feed", 1))
-        counts = values_of(quality.read(), "deliveries", "distinct_rows", "submissions", "storable_rows", "null_km")
-        assert counts == [(4, 3, 2, 1, 1)]
+def test_daily_counts_take_no_batch_and_no_row_twice_and_touch_only_new_state(spark, tmp_path):
+    quality = IntakeQuality(spark, f"{tmp_path}/quality")
+
+    def deliver(*rows):
+        if rows:
+            frame(spark, "report_rows", rows).coalesce(1).write.parquet(f"{tmp_path}/feed", "append")
+        stream = quality.start(spark.readStream.schema(REPORT_ROWS).parquet(f"{tmp_path}/feed"))
+        stream.awaitTermination()
+        return stream.lastProgress
+
+    deliver(*[submitted(1, "a", row_no=-number) for number in range(100)])
+    with stopping_before_write_to("daily_counts"):
+        deliver(submitted(1, "a", row_no=0), submitted(1, None, row_no=2), submitted(2, "b", km="-"))
+    assert sorted(state.numRowsUpdated for state in deliver().stateOperators) == [1, 1, 2]
+    counts = values_of(quality.read(), "deliveries", "distinct_rows", "submissions", "storable_rows", "null_km")
+    assert counts == [(103, 102, 2, 100, 1)]
+
+
+def test_a_small_batch_on_large_state_reads_only_its_own_partitions(spark, store, tmp_path, monkeypatch):
+    names = [f"Truck {number}" for number in range(60)]
+    history = [record(hashlib.md5(name.encode()).hexdigest()[:12]) for name in names]
+    totals = OperatorTotals(spark, f"{tmp_path}/totals", buckets=5)
+    alerts = HistoryAlerts(frame(spark, "entity_year", history), f"{tmp_path}/alerts", buckets=5)
+    intake = FileIntake(CsvReader(), frame(spark, "upload_log", []), f"{tmp_path}/intake", buckets=5)
+
+    def take(batch, names):
+        rows = [submitted(batch, name, operator_id=name, year=f"202{name[-1]}") for name in names]
+        feed = frame(spark, "report_rows", rows).coalesce(1)
+        files = [{"file_id": batch, "filepath": f"{name}.csv", "content": REPORT + name.encode()} for name in names]
+        upsert(store, feed)
+        totals.take(feed, batch)
+        alerts.take(feed)
+        intake.take(frame(spark, "report_files", files).coalesce(1))
+
+    take(0, names)
+    opened, read = defaultdict(set), Table.read
+
+    def read_and_note(table, *partitions):
+        rows = read(table, *partitions)
+        opened[Path(table.path)].update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", read_and_note)
+    take(1, names[:1])
+    large = {path.name: len(partitions) for path, partitions in opened.items() if len([*path.glob("*=*")]) >= 5}
+    tables = ("entity_year", "contributions", "totals", "history", "files", "contents", "staged_rows")
+    assert large == dict.fromkeys(tables, 1)
 
 
 def test_landed_content_is_staged_once_across_stops_and_late_copies(spark, tmp_path):
     intake = FileIntake(CsvReader(), frame(spark, "upload_log", []), f"{tmp_path}/intake")
     first = frame(spark, "report_files", [{"file_id": 1, "filepath": "a.csv", "content": REPORT}])
     with stopping_before_write_to("contents"):
-        intake.take(first, Batch("backfill", 0))
-    intake.take(first, Batch("backfill", 0))
+        intake.take(first)
+    intake.take(first)
 
     (tmp_path / "landing").mkdir()
     # The unreadable content is made up for the test.
