@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from peerlens.frames import task_count
+from peerlens.functions.literals import literal
 from peerlens.llm.arrays import as_lists, bounds_of, cut_bytes, flat_bytes, portions, run_sums
 from peerlens.llm.texts import hash_strings, text_or_empty
 from peerlens.llm.word_table import WordTable
@@ -86,19 +87,8 @@ class WordBpe:
         The id-to-piece table has the fixed size of the vocabulary, so it is sent to every task and joined there,
         and no token is shuffled. Null and unknown ids are skipped, and a null list gives the empty text.
         """
-        known_ids, pieces = pa.array(self._pieces.keys(), pa.int32()), pa.array(self._pieces.values(), pa.string())
-
-        def join_pieces(lists: pa.ListArray) -> pa.Array:
-            matches = pc.index_in(lists.flatten(), known_ids)
-            counts = run_sums(matches.is_valid().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy())
-            return pc.binary_join(as_lists(pieces.take(matches.drop_null()), counts), " ")
-
-        @F.arrow_udf("string")
-        def decoded(lists: pa.Array) -> pa.Array:
-            sizes = lists.value_lengths().to_numpy()
-            return pa.concat_arrays([join_pieces(lists[portion]) for portion in portions(sizes, _IDS_AT_ONCE)])
-
-        return decoded(F.coalesce(ids, F.array()))
+        pieces = literal([self._pieces.get(number) for number in range(max(self._pieces) + 1)], "array<string>")
+        return F.concat_ws(" ", F.transform(ids, lambda number: F.get(pieces, number)))
 
 
 def _split_into_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
