@@ -26,14 +26,15 @@ SCHEMAS = {
 
 MAX_ALIASES = 10_000
 
-# The columns that identify a row of each dataset of raw text.
-_ROW_KEYS = {
-    "report_files": ("file_id",),
-    "report_rows": ("submission_id", "row_no"),
-    "publication_rows": ("sheet_id", "row_no"),
+# For each raw dataset, the columns that identify a row, and the size from which spreading it pays.
+_SPREADING = {
+    "report_files": (("file_id",), 2**19),
+    "report_workbooks": (("workbook_id",), 2**17),
+    "publication_workbooks": (("workbook_id",), 2**17),
+    "report_rows": (("submission_id", "row_no"), 2**21),
+    "publication_rows": (("sheet_id", "row_no"), 2**21),
 }
 _ROW_GROUP_BYTES = 128 * 2**20
-_BYTES_WORTH_SPREADING = 2 * 2**20
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -52,16 +53,16 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a dataset of raw text, spread over all cores if it has too few row groups to occupy them.
+    """Read a raw dataset, spread over all cores if it has too few row groups to occupy them.
 
     Parsing costs several times as much as a shuffle. Large datasets are never shuffled for it.
     """
     rows, cores = read_dataset(spark, data_dir, name), spark.sparkContext.defaultParallelism
     if 2 * len(rows.inputFiles()) >= cores:
         return rows
-    size = SharedPath(spark, dataset_path(data_dir, name)).size()
-    too_few = _BYTES_WORTH_SPREADING <= size < cores * _ROW_GROUP_BYTES / 2
-    return rows.repartition(cores, *_ROW_KEYS[name]) if too_few else rows
+    key, worthwhile_bytes = _SPREADING[name]
+    too_few = worthwhile_bytes <= SharedPath(spark, dataset_path(data_dir, name)).size() < cores * _ROW_GROUP_BYTES / 2
+    return rows.repartition(cores, *key) if too_few else rows
 
 
 def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:

@@ -1,54 +1,114 @@
-"""Uploads as they lie in a landing folder."""
+"""Uploads as they lie in a landing folder.
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+Spark's file sources pass over files that are empty, too old, or named with a leading ``_`` or ``.``, yet every
+upload needs an outcome. So tasks list and read the files themselves, and no listing is gathered in one place.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import posixpath
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import accumulate, batched
+from urllib.parse import SplitResult, quote, unquote, urlsplit
+
+import pyarrow as pa
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from peerlens.frames import local_frame, task_count
+from peerlens.functions.literals import literal
+from peerlens.schemas import BIGINT, BINARY, BOOLEAN, STRING, struct
+from peerlens.storage.files import SharedPath
+from peerlens.storage.scratch import materialize
+from peerlens.storage.task_files import TaskFiles
 
-from peerlens import schemas
-from peerlens.frames import local_frame
-from peerlens.storage.files import SharedPath, literal_path
+NO_CONTENT = "The file does not exist or cannot be read"
 
-_LISTING = schemas.struct(
-    file_id=schemas.BIGINT, filepath=schemas.STRING, address=schemas.STRING, exists=schemas.BOOLEAN
-)
+_ENTRY = struct(address=STRING, filepath=STRING, is_folder=BOOLEAN, modified=BIGINT, size=BIGINT)
+_NAMED = struct(file_id=BIGINT, filepath=STRING, address=STRING)
+_UPLOAD = struct(file_id=BIGINT, filepath=STRING, content=BINARY)
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 * 2**20
 
 
 def read_uploads(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """``file_id``, ``filepath`` and ``content`` of a file, a list of files, or all files under a folder.
 
-    Ids give the order of handling: that of the list, or of the paths in a folder. A listed file that
-    does not exist has null content, so that it fails on its own.
+    Ids count from 1 in the order of handling: that of the list, or of the paths in a folder. A file that does
+    not exist or cannot be read has null content, so that it fails on its own.
     """
-    if isinstance(source, str) and not SharedPath(spark, source).is_file():
-        files = _scan(spark, [source])
-        entries = [(unquote(address), address, True) for address in sorted(files.inputFiles())]
+    if isinstance(source, str) and SharedPath(spark, source).is_folder():
+        listing = _numbered(_list_files(spark.range(1, numPartitions=1), source))
     else:
-        named = [(path, SharedPath(spark, path)) for path in ([source] if isinstance(source, str) else source)]
-        entries = [(path, file.uri(), file.is_file()) for path, file in named]
-        files = _scan(spark, sorted({unquote(address) for _, address, exists in entries if exists}))
+        here, paths = urlsplit(SharedPath(spark, ".").uri()), [source] if isinstance(source, str) else source
+        listing = local_frame(spark, [(at, path, _address(path, here)) for at, path in enumerate(paths, 1)], _NAMED)
+    return listing.repartition(task_count(spark), "file_id").mapInArrow(_read_files, _UPLOAD)
+
+
+def watch_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that arrive or change under a folder, as a stream. A file's id is its time of modification.
+
+    Every micro-batch lists the folder, and Spark's state store knows the files that were delivered before.
+    A batch that is run again after a stop may therefore hold more files than it did at first.
+    """
+    ticks = spark.readStream.options(rowsPerBatch=1, numPartitions=1).load(format="rate-micro-batch")
+    arrived = _list_files(ticks, folder).dropDuplicates(["address", "modified", "size"])
+    return arrived.withColumnRenamed("modified", "file_id").mapInArrow(_read_files, _UPLOAD)
+
+
+def _address(path: str, here: SplitResult) -> str:
+    if ":/" in path.partition("/")[0] + "/":
+        return quote(path, safe="/:@")
+    return here._replace(path=posixpath.join(here.path, quote(path))).geturl()
+
+
+def _list_files(ticks: DataFrame, folder: str) -> DataFrame:
+    """For each tick, all files under the folder. Its subfolders are walked side by side."""
+    spark = ticks.sparkSession
+    root = ticks.select(F.lit(SharedPath(spark, folder).uri()).alias("address"), F.lit(True).alias("is_folder"))
+    top = root.mapInArrow(partial(_open_folders, False), _ENTRY)
+    return top.repartition(task_count(spark), "address").mapInArrow(partial(_open_folders, True), _ENTRY)
+
 
-    listing = local_frame(spark, [(number, *entry) for number, entry in enumerate(entries, 1)], _LISTING)
-    listing = listing.withColumn("address", _comparable(F.col("address")))
-    contents = files.select(_comparable(F.col("_metadata.file_path")).alias("address"), "content")
-    # Spark's scan passes over files without bytes.
-    unscanned = listing.join(contents, "address", "left_anti").withColumn("content", F.expr("if(exists, X'', NULL)"))
-    return listing.join(contents, "address").unionByName(unscanned).select("file_id", "filepath", "content")
+def _open_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = TaskFiles()
 
+    def inside(folder: str) -> Iterator[dict]:
+        for address, details in files.entries(folder):
+            is_folder = details.type == FileType.Directory
+            if is_folder and recursive:
+                yield from inside(address)
+            else:
+                modified = (details.mtime_ns or 0) // 1000
+                yield dict(zip(_ENTRY.names, (address, unquote(address), is_folder, modified, details.size)))
 
-def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that arrive under a folder, as a stream. A file's id is its time of arrival."""
-    files = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(
-        literal_path(folder), "binaryFile", "path string, modificationTime timestamp, length bigint, content binary"
-    )
-    return files.selectExpr("unix_micros(modificationTime) AS file_id", "path AS filepath", "content")
+    given = (entry for batch in batches for entry in batch.to_pylist())
+    found = (file for entry in given for file in (inside(entry["address"]) if entry["is_folder"] else [entry]))
+    for entries in batched(found, _ENTRIES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_ENTRY))
 
 
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).load([literal_path(path) for path in paths], "binaryFile")
+def _numbered(listing: DataFrame) -> DataFrame:
+    """Add ``file_id`` in the order of the paths: the place in a sorted range, after the counts of earlier ranges."""
+    in_order = listing.repartitionByRange("filepath").sortWithinPartitions("filepath")
+    # The low 33 bits of this id count the rows of its partition.
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id() % 2**33}
+    in_order = materialize(in_order.withColumns(places), "listing")
+    counts = dict(in_order.groupBy("range").count().collect())
+    firsts = list(accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=1))
+    return in_order.withColumn("file_id", literal(firsts, "array<bigint>")[F.col("range")] + F.col("place"))
 
 
-def _comparable(address: Column) -> Column:
-    """Hadoop writes an address without a host both as ``file:/a`` and as ``file:///a``."""
-    return F.regexp_replace(address, r"\A(\w+):/+", "$1:/")
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, uploads, size = TaskFiles(), [], 0
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        try:
+            content = files.read(entry["address"])
+        except (FileNotFoundError, IsADirectoryError, PermissionError):
+            content = None
+        uploads.append(entry | {"content": content})
+        if (size := size + len(content or b"")) >= _BYTES_PER_BATCH or len(uploads) == _ENTRIES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(uploads, to_arrow_schema(_UPLOAD))
+            uploads, size = [], 0
+    yield pa.RecordBatch.from_pylist(uploads, to_arrow_schema(_UPLOAD))

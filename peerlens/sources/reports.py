@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from peerlens.frames import with_columns_once
 from peerlens.functions.csv_text import decode_utf8, split_records
-from peerlens.operators.headers import HEADER_ALIASES, add_header_row
+from peerlens.operators.headers import HEADER_ALIASES, HEADER_SEARCH_RECORDS, add_header_row
 from peerlens.operators.sheets import find_columns
-from peerlens.sources.workbooks import open_workbooks, report_sheet_number
+from peerlens.sources.landing import NO_CONTENT
+from peerlens.sources.workbooks import read_report_sheets
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class CsvReader(ReportReader):
 
     def _open(self, uploads: DataFrame) -> DataFrame:
         opened = {
-            "fault": F.when(F.isnull("text"), "The content is not UTF-8 text"),
+            "fault": F.when(F.isnull("content"), NO_CONTENT).when(F.isnull("text"), "The content is not UTF-8 text"),
             "sheet_name": F.lit(None).cast("string"),
             "records": split_records(F.col("text")),
         }
@@ -89,18 +90,4 @@ class WorkbookReader(ReportReader):
     sheet_name: str | None = None
 
     def _open(self, uploads: DataFrame) -> DataFrame:
-        names, sheet = F.col("sheets.name"), F.col("sheet")
-        number = report_sheet_number(names) if self.sheet_name is None else F.array_position(names, self.sheet_name)
-        texts = "transform(coalesce(cells, array()), cell -> if(cell.kind = 'error', NULL, cell.value))"
-        return (
-            open_workbooks(uploads)
-            .withColumn("sheet", F.get("sheets", number.cast("int") - 1))
-            .withColumns(
-                {
-                    "fault": F.coalesce("fault", F.when(sheet.isNull(), f"There is no sheet {self.sheet_name!r}")),
-                    "sheet_name": sheet["name"],
-                    "records": F.expr(f"transform(sheet.rows, cells -> {texts})"),
-                }
-            )
-            .drop("sheets", "sheet")
-        )
+        return read_report_sheets(uploads, self.sheet_name, self.skip_records + HEADER_SEARCH_RECORDS)

@@ -1,90 +1,136 @@
-"""Uploaded workbooks as sheets and cells. A damaged workbook gets a ``fault`` and stops nothing."""
+"""Uploaded workbooks as sheets and cells. A damaged workbook gets a ``fault`` and stops nothing.
 
-from collections.abc import Iterator
+Workbooks are decoded where they are read. Only the filled cells of the wanted sheets are kept; the other sheets
+are just streamed through to see that they are whole.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from peerlens.frames import task_count
-from peerlens.sources.xlsx import Sheet, read_sheets
-from peerlens.storage.scratch import materialize
+from peerlens.schemas import BOOLEAN, INT, STRING, struct
+from peerlens.sources.landing import NO_CONTENT
+from peerlens.sources.xlsx import Workbook
 
 # A sheet whose name contains one of these words holds the report; earlier words count first.
 REPORT_SHEET_WORDS = ("data", "report", "emission", "detail")
 
-_OPENED = "fault string, sheets array<struct<name:string,rows:array<array<struct<kind:string,value:string>>>>>"
-_WORKBOOKS_PER_BATCH = 64
-
-
-def open_workbooks(uploads: DataFrame) -> DataFrame:
-    """Replace each upload's ``content`` by its ``sheets``, or by the ``fault`` that keeps it from opening."""
-    spread = uploads.repartition(task_count(uploads.sparkSession), "file_id")
-    return spread.mapInArrow(_open_batches, f"{uploads.drop('content').schema.toDDL()}, {_OPENED}")
-
-
-def list_sheets(workbooks: DataFrame) -> DataFrame:
-    """Each of the ``sheet_names`` of each workbook, marking the ``chosen`` one and its ``matched_word``."""
-    names = F.col("sheet_names")
-    word = F.coalesce(*[F.when(_first_containing(names, word).isNotNull(), word) for word in REPORT_SHEET_WORDS])
-    return (
-        workbooks.withColumns({"choice": report_sheet_number(names), "word": word})
-        .select("file_id", "choice", "word", F.posexplode(names).alias("tab", "sheet_name"))
-        .selectExpr(
-            "file_id",
-            "tab + 1 AS sheet_no",
-            "sheet_name",
-            "tab + 1 = choice AS chosen",
-            "if(tab + 1 = choice, word, NULL) AS matched_word",
-        )
-    )
+_CELLS_PER_BATCH = 100_000
+_TEXTS = ArrayType(STRING)
+
+Decoder = Callable[[Workbook], list[dict]]
+
+
+def choose_sheet(names: Sequence[str]) -> tuple[int, str | None]:
+    """The tab, from 0, that holds the report judging by names alone, and the word that decided, if any did."""
+    matches = ((tab, word) for word in REPORT_SHEET_WORDS for tab, name in enumerate(names) if word in name.lower())
+    return next(matches, (0, None))
 
 
-def list_cells(opened: DataFrame) -> DataFrame:
-    """Every cell that holds a value, with its address from 1, its ``kind`` and its stored text."""
-    return (
-        opened.select("file_id", F.posexplode("sheets.rows").alias("tab", "rows"))
-        .select("file_id", "tab", F.posexplode("rows").alias("line", "cells"))
-        .select("file_id", "tab", "line", F.posexplode("cells").alias("place", "cell"))
-        .where("cell IS NOT NULL")
-        .selectExpr("file_id", "tab + 1 AS sheet_no", "line + 1 AS row_no", "place + 1 AS col_no", "cell.*")
+def list_sheets(uploads: DataFrame) -> DataFrame:
+    """One row per sheet, marking the ``chosen`` one and its ``matched_word``; a damaged workbook has only a fault."""
+    return _decode_each(uploads, _tabs, sheet_no=INT, sheet_name=STRING, chosen=BOOLEAN, matched_word=STRING)
+
+
+def list_cells(uploads: DataFrame) -> DataFrame:
+    """Every cell of an intact workbook that holds a value, with its address from 1, its ``kind`` and stored text."""
+    rows = _decode_each(uploads, _all_rows, tab=INT, row_no=INT, columns=ArrayType(INT), kinds=_TEXTS, values=_TEXTS)
+    cell = F.inline(F.arrays_zip("columns", "kinds", "values")).alias("column", "kind", "value")
+    return rows.select("file_id", "tab", "row_no", cell).selectExpr(
+        "file_id", "tab + 1 AS sheet_no", "row_no + 1 AS row_no", "column + 1 AS col_no", "kind", "value"
     )
 
 
-def first_sheets_as_grid(opened: DataFrame) -> DataFrame:
-    """The first sheet of each workbook as a raw grid, decoded once for all cleaning steps."""
-    rows = opened.selectExpr("file_id AS sheet_id", "posexplode(sheets[0].rows) AS (row_no, cells)")
-    return materialize(rows.withColumn("cells", F.coalesce("cells.value", F.array())), "grid")
+def read_first_sheets(uploads: DataFrame) -> DataFrame:
+    """The filled ``columns`` and their ``values`` in each row of every first sheet, counted from 0.
 
+    Each workbook also has one row without a ``row_no``, which holds its fault if it has one.
+    """
+    return _decode_each(uploads, _first_rows, row_no=INT, columns=ArrayType(INT), values=_TEXTS)
 
-def report_sheet_number(names: Column) -> Column:
-    """The place from 1 of the sheet that holds the report, judging by names alone."""
-    return F.coalesce(*[_first_containing(names, word) for word in REPORT_SHEET_WORDS], F.lit(1)).cast("int")
 
+def as_grid(first_sheets: DataFrame) -> DataFrame:
+    """The rows of ``read_first_sheets`` as a raw grid. Gaps are filled with nulls one row at a time, as it is read."""
+    gap = "columns[at] - coalesce(get(columns, at - 1), -1) - 1"
+    cells = F.expr(f"flatten(transform(values, (value, at) -> array_append(array_repeat(string(NULL), {gap}), value)))")
+    rows = first_sheets.where("row_no IS NOT NULL").withColumnRenamed("file_id", "sheet_id")
+    return rows.withColumn("cells", cells).drop("filepath", "fault", "columns", "values")
 
-def _first_containing(names: Column, word: str) -> Column:
-    return F.nullifzero(F.array_position(F.transform(names, lambda name: name.ilike(f"%{word}%")), True))
 
+def read_report_sheets(uploads: DataFrame, sheet_name: str | None, head_rows: int) -> DataFrame:
+    """One row per upload, with the ``sheet_name`` and ``records`` of the named sheet or the one that is chosen.
 
-def _open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cell = pa.struct({"kind": pa.string(), "value": pa.string()})
-    sheet = pa.struct({"name": pa.string(), "rows": pa.list_(pa.list_(cell))})
-    for batch in batches:
-        for start in range(0, len(batch), _WORKBOOKS_PER_BATCH):
-            uploads = batch.slice(start, _WORKBOOKS_PER_BATCH)
-            faults, sheets = zip(*map(_open, uploads["content"].to_pylist()))
-            yield (
-                uploads.drop_columns("content")
-                .append_column("fault", pa.array(faults, pa.string()))
-                .append_column("sheets", pa.array(sheets, pa.list_(sheet)))
-            )
+    Error values are blank. Columns that are empty in the first ``head_rows`` can have no header and are left out.
+    """
+    return _decode_each(uploads, partial(_report, sheet_name, head_rows), sheet_name=STRING, records=ArrayType(_TEXTS))
+
+
+def _tabs(workbook: Workbook) -> list[dict]:
+    chosen, word = choose_sheet(workbook.sheet_names)
+    tabs = [{"sheet_no": at, "sheet_name": name, "chosen": False} for at, name in enumerate(workbook.sheet_names, 1)]
+    tabs[chosen] |= {"chosen": True, "matched_word": word}
+    return tabs
 
 
-def _open(content: bytes | None) -> tuple[str | None, list[Sheet] | None]:
+def _all_rows(workbook: Workbook) -> list[dict]:
+    return [{"tab": tab, **row._asdict()} for tab in range(len(workbook.sheet_names)) for row in workbook.rows(tab)]
+
+
+def _first_rows(workbook: Workbook) -> list[dict]:
+    return [{}, *(row._asdict() for row in workbook.rows(0))]
+
+
+def _report(sheet_name: str | None, head_rows: int, workbook: Workbook) -> list[dict]:
+    if sheet_name not in (None, *workbook.sheet_names):
+        return [{"fault": f"There is no sheet {sheet_name!r}"}]
+    tab = choose_sheet(workbook.sheet_names)[0] if sheet_name is None else workbook.sheet_names.index(sheet_name)
+    rows = {
+        row.row_no: {column: value for column, kind, value in zip(*row[1:]) if kind != "error"}
+        for row in workbook.rows(tab)
+    }
+    headed = sorted({column for row_no in range(head_rows) for column in rows.get(row_no, ())})
+    filled = {row_no: [cells.get(column) for column in headed] for row_no, cells in rows.items()}
+    records = [filled.get(row_no, ()) for row_no in range(max(rows, default=-1) + 1)]
+    return [{"sheet_name": workbook.sheet_names[tab], "records": records}]
+
+
+def _decode_each(uploads: DataFrame, decoder: Decoder, **fields: DataType) -> DataFrame:
+    """Replace each upload's ``content`` by the rows that the decoder makes of it, or by one with its ``fault``."""
+    added = struct(fault=STRING, **fields)
+    schema = StructType([*uploads.drop("content").schema, *added])
+    return uploads.mapInArrow(partial(_decode_batches, decoder, to_arrow_schema(added)), schema)
+
+
+def _decode_batches(decoder: Decoder, added: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        owners, rows, cells = [], [], 0
+        for number, content in enumerate(batch["content"]):
+            found, cell_count = _decode(decoder, content.as_py())
+            owners += [number] * len(found)
+            rows += found
+            if (cells := cells + cell_count) >= _CELLS_PER_BATCH or number == len(batch) - 1:
+                kept = batch.drop_columns("content").take(pa.array(owners, pa.int32()))
+                decoded = pa.RecordBatch.from_pylist(rows, added)
+                yield pa.record_batch(kept.columns + decoded.columns, kept.column_names + decoded.column_names)
+                owners, rows, cells = [], [], 0
+
+
+def _decode(decoder: Decoder, content: bytes | None) -> tuple[list[dict], int]:
+    if content is None:
+        return [{"fault": NO_CONTENT}], 0
     try:
-        return None, read_sheets(content)
+        workbook = Workbook(content)
+        rows = decoder(workbook)
+        workbook.check_unread_sheets()
+        return rows, workbook.cells_read
+    # A machine's lack of memory is no fault of the file: the task fails, and Spark tries it again.
     except MemoryError:
         raise
     # Damage shows up as errors of the zip, compression and XML layers alike, which share no base class.
     except Exception as damage:
-        return f"Not an intact .xlsx file: {damage!r}", None
+        return [{"fault": f"Not an intact .xlsx file: {damage!r}"}], 0

@@ -3,29 +3,62 @@
 import io
 import posixpath
 import string
+from typing import NamedTuple
 from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.parsers.expat import ParserCreate
 from zipfile import ZipFile
 
-Cell = tuple[str, str]
-Sheet = tuple[str, list[list[Cell | None] | None]]
-
 # The format's codes for the type of a cell, and the largest address it allows.
 CELL_KINDS = {"n": "number", "s": "text", "inlineStr": "text", "str": "text", "d": "text", "b": "boolean", "e": "error"}
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
 
-def read_sheets(content: bytes) -> list[Sheet]:
-    """Each sheet in tab order: its name, and its rows of (kind, stored text) with None in the gaps."""
-    with ZipFile(io.BytesIO(content)) as archive:
-        workbook = _linked_parts(archive, "")["officeDocument"]
-        parts = _linked_parts(archive, workbook)
-        texts = fromstring(archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
-        shared = [_joined_runs(text) for text in texts]
-        tabs = fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
+class Row(NamedTuple):
+    """The filled cells of a sheet row from left to right, with their kinds and stored texts. Places count from 0."""
+
+    row_no: int
+    columns: list[int]
+    kinds: list[str]
+    values: list[str]
+
+
+class Workbook:
+    """An opened file, whose sheets are decoded on demand. Memory follows the filled cells, wherever they lie."""
+
+    def __init__(self, content: bytes):
+        self._archive = ZipFile(io.BytesIO(content))
+        workbook = _linked_parts(self._archive, "")["officeDocument"]
+        parts = _linked_parts(self._archive, workbook)
+        texts = fromstring(self._archive.read(parts["sharedStrings"])) if "sharedStrings" in parts else []
+        tabs = fromstring(self._archive.read(workbook)).findall("{*}sheets/{*}sheet")
         if not tabs:
             raise ValueError("The workbook has no sheets")
-        return [(tab.attrib["name"], _read_rows(archive, parts[_link_of(tab)], shared)) for tab in tabs]
+        self._shared = [_joined_runs(text) for text in texts]
+        self._members = [parts[_link_of(tab)] for tab in tabs]
+        self._unread = set(self._members)
+        self.sheet_names = [tab.attrib["name"] for tab in tabs]
+        self.cells_read = 0
+
+    def rows(self, tab: int) -> list[Row]:
+        """The rows of a sheet that hold any value."""
+        rows, row_no = {}, -1
+        with self._archive.open(self._members[tab]) as stream:
+            for _, element in iterparse(stream):
+                if _local_name(element.tag) == "row":
+                    row_no = int(element.get("r", row_no + 2)) - 1
+                    if cells := _read_cells(element, self._shared):
+                        rows[_inside(row_no, MAX_ROWS)] = Row(row_no, *map(list, zip(*cells)))
+                        self.cells_read += len(cells)
+                    element.clear()
+        self._unread.discard(self._members[tab])
+        return list(rows.values())
+
+    def check_unread_sheets(self) -> None:
+        """Raise unless the sheets that were not decoded are whole, well-formed XML."""
+        for member in sorted(self._unread):
+            with self._archive.open(member) as stream:
+                ParserCreate().ParseFile(stream)
 
 
 def _linked_parts(archive: ZipFile, part: str) -> dict[str, str]:
@@ -43,26 +76,14 @@ def _link_of(tab: Element) -> str:
     return link
 
 
-def _read_rows(archive: ZipFile, part: str, shared: list[str]) -> list[list[Cell | None] | None]:
-    rows, row_no = [], 0
-    with archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if _local_name(element.tag) == "row":
-                row_no = int(element.get("r", row_no + 1))
-                if cells := _read_cells(element, shared):
-                    _place(rows, row_no, cells, MAX_ROWS)
-                element.clear()
-    return rows
-
-
-def _read_cells(row: Element, shared: list[str]) -> list[Cell | None]:
-    cells, col_no = [], 0
+def _read_cells(row: Element, shared: list[str]) -> list[tuple[int, str, str]]:
+    cells, column = {}, -1
     for cell in row:
         address, code = cell.get("r"), cell.get("t", "n")
-        col_no = _column_number(address.rstrip(string.digits)) if address else col_no + 1
+        column = _column_number(address.rstrip(string.digits)) - 1 if address else column + 1
         if value := _stored_text(cell, code, shared):
-            _place(cells, col_no, (CELL_KINDS[code], value), MAX_COLUMNS)
-    return cells
+            cells[_inside(column, MAX_COLUMNS)] = column, CELL_KINDS[code], value
+    return sorted(cells.values())
 
 
 def _stored_text(cell: Element, code: str, shared: list[str]) -> str | None:
@@ -82,11 +103,10 @@ def _joined_runs(text: Element) -> str:
     return "".join([_joined_runs(part) for part in text if _local_name(part.tag) in ("t", "r")])
 
 
-def _place(items: list, number: int, item: object, highest: int) -> None:
-    if not 1 <= number <= highest:
-        raise ValueError(f"Position {number} lies outside the sheet")
-    items.extend([None] * (number - len(items)))
-    items[number - 1] = item
+def _inside(place: int, size: int) -> int:
+    if not 0 <= place < size:
+        raise ValueError(f"Position {place + 1} lies outside the sheet")
+    return place
 
 
 def _local_name(tag: str) -> str:

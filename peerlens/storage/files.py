@@ -50,6 +50,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -54,7 +54,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows belong in."""
-        return [value for (value,) in collect_at_most(rows[[self.partition_by]].distinct(), MAX_PARTITIONS, "partitions")]
+        values = rows.select(self.partition_by).distinct()
+        return [value for (value,) in collect_at_most(values, MAX_PARTITIONS, "partitions")]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return how many."""

@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from peerlens.sources.datasets import SCHEMAS, dataset_path
+from peerlens.sources.xlsx import Workbook
 
 Result = DataFrame | duckdb.DuckDBPyRelation | Iterable[dict]
 
@@ -34,6 +35,13 @@ def values_of(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def sheet_lines(content: bytes, sheet_name: str) -> list[list[str | None]]:
+    """The texts in the filled rows of a workbook's sheet, with None in the gaps."""
+    workbook = Workbook(content)
+    rows = [dict(zip(row.columns, row.values)) for row in workbook.rows(workbook.sheet_names.index(sheet_name))]
+    return [[cells.get(column) for column in range(max(cells) + 1)] for cells in rows]
+
+
 def assert_same_rows(actual: Result, expected: Result) -> None:
     actual, expected = (sorted(rows_of(result), key=_row_key) for result in (actual, expected))
     differing = [(got, wanted) for got, wanted in zip(actual, expected) if not _same(got, wanted)]

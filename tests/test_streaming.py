@@ -1,4 +1,5 @@
 import hashlib
+import os
 from collections import defaultdict
 from contextlib import contextmanager
 from pathlib import Path
@@ -101,20 +102,22 @@ def test_a_small_batch_on_large_state_reads_only_its_own_partitions(spark, store
     assert large == dict.fromkeys(tables, 1)
 
 
-def test_landed_content_is_staged_once_across_stops_and_late_copies(spark, tmp_path):
+def test_landed_content_is_staged_once_across_stops_whatever_its_name_and_age(spark, tmp_path):
     intake = FileIntake(CsvReader(), frame(spark, "upload_log", []), f"{tmp_path}/intake")
     first = frame(spark, "report_files", [{"file_id": 1, "filepath": "a.csv", "content": REPORT}])
     with stopping_before_write_to("contents"):
         intake.take(first)
     intake.take(first)
 
-    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/_late").mkdir(parents=True)
     # The unreadable content is made up for the test.
-    for name, content in {"copy.csv": REPORT, "not text.csv": b"\xff"}.items():
+    for name, content in {"not text.csv": b"\xff", "_late/_old copy.csv": REPORT, ".empty.csv": b""}.items():
         (tmp_path / "landing" / name).write_bytes(content)
+        if "old" in name:
+            os.utime(tmp_path / "landing" / name, (0, 0))
         intake.start(watch_uploads(spark, f"{tmp_path}/landing")).awaitTermination()
     contents = values_of(intake.contents(), "status", "copies", "rows_parsed", "rows_staged")
-    assert contents == [("unreadable", 1, 0, 0), ("valid", 2, 2, 1)]
+    assert contents == [("invalid", 1, 0, 0), ("unreadable", 1, 0, 0), ("valid", 2, 2, 1)]
     assert values_of(intake.staged_rows(), "entity_name") == ["A"]
 
 

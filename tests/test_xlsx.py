@@ -1,7 +1,9 @@
+import tracemalloc
+
 import pytest
 
-from peerlens.sources.workbooks import first_sheets_as_grid, list_sheets, open_workbooks
-from peerlens.sources.xlsx import read_sheets
+from peerlens.sources.workbooks import as_grid, choose_sheet, list_cells, read_first_sheets, read_report_sheets
+from peerlens.sources.xlsx import Workbook
 from tests.support.inputs import text_rows, xlsx
 from tests.support.results import values_of
 
@@ -12,36 +14,50 @@ def test_cells_keep_their_kind_their_stored_text_and_their_place():
         '<row r="2"><c r="B2" t="s"><v>0</v></c><c><v>2025.0</v></c><c r="D2" s="3"/></row>'
         '<row><c t="b"><v>1</v></c><c t="e"><f>1/0</f><v>#DIV/0!</v></c><c t="str"><f>A1</f><v> N/A</v></c></row>'
     )
-    ((_, cells),) = read_sheets(xlsx({"Sheet": rows}, shared))
-    assert cells == [
-        None,
-        [None, ("text", "Two runs & more"), ("number", "2025.0")],
-        [("boolean", "1"), ("error", "#DIV/0!"), ("text", " N/A")],
+    assert Workbook(xlsx({"Sheet": rows}, shared)).rows(0) == [
+        (1, [1, 2], ["text", "number"], ["Two runs & more", "2025.0"]),
+        (2, [0, 1, 2], ["boolean", "error", "text"], ["1", "#DIV/0!", " N/A"]),
     ]
 
 
 def test_sheets_come_in_tab_order():
     far_right = '<row><c r="AB1"><v>1</v></c></row>'
-    sheets = read_sheets(xlsx({"R&amp;D": text_rows(["first"]), "Empty": "", "Last": far_right}))
-    assert sheets == [("R&D", [[("text", "first")]]), ("Empty", []), ("Last", [[*[None] * 27, ("number", "1")]])]
+    workbook = Workbook(xlsx({"R&amp;D": text_rows(["first"]), "Empty": "", "Last": far_right}))
+    assert workbook.sheet_names == ["R&D", "Empty", "Last"]
+    assert list(map(workbook.rows, range(3))) == [[(0, [0], ["text"], ["first"])], [], [(0, [27], ["number"], ["1"])]]
 
 
 def test_an_address_beyond_the_largest_sheet_is_damage():
     with pytest.raises(ValueError, match="outside the sheet"):
-        read_sheets(xlsx({"Sheet": '<row r="99999999999"><c><v>1</v></c></row>'}))
+        Workbook(xlsx({"Sheet": '<row r="99999999999"><c><v>1</v></c></row>'})).rows(0)
 
 
 def test_damaged_workbooks_stop_no_others(spark):
     # The damage is made up for the test.
     intact = xlsx({"Sheet": text_rows(["a"], [], ["", "b"])})
     contents = [intact, intact[:200], b"", xlsx({"Sheet": "<row>"}), intact.replace(b"<t>a", b"<t>z"), None]
-    opened = open_workbooks(spark.createDataFrame(enumerate(contents), "file_id bigint, content binary"))
-    assert values_of(opened.where("fault IS NOT NULL"), "file_id") == [1, 2, 3, 4, 5]
-    assert values_of(first_sheets_as_grid(opened), "row_no", "cells") == [(0, ["a"]), (1, []), (2, [None, "b"])]
+    contents.append(xlsx({"Sheet": text_rows(["a"]), "Unread": "<row>"}))
+    opened = read_first_sheets(spark.createDataFrame(enumerate(contents), "file_id bigint, content binary"))
+    assert values_of(opened.where("fault IS NOT NULL"), "file_id") == [1, 2, 3, 4, 5, 6]
+    assert values_of(as_grid(opened), "row_no", "cells") == [(0, ["a"]), (2, [None, "b"])]
+
+
+def test_memory_follows_the_filled_cells_however_far_right_they_lie(spark):
+    strays = "".join(f'<row r="{row}"><c r="XFD{row}"><v>1</v></c></row>' for row in range(3, 2003))
+    report = text_rows(["km"], ["5"])
+    sparse = xlsx({"Report": report + strays})
+    tracemalloc.start()
+    Workbook(sparse).rows(0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * 2**20
+
+    uploads = spark.createDataFrame(enumerate([sparse, xlsx({"Report": report})]), "file_id bigint, content binary")
+    reports = read_report_sheets(uploads, None, 10).selectExpr("file_id", "records[1] AS line", "size(records) AS rows")
+    assert values_of(reports, *reports.columns) == [(0, ["5", None], 2002), (1, ["5"], 2)]
+    assert values_of(list_cells(uploads), "col_no") == [1] * 4 + [16_384] * 2000
 
 
-def test_an_earlier_word_beats_an_earlier_tab(spark):
+def test_an_earlier_word_beats_an_earlier_tab():
     names = [["Details", "Report", "MetaDATA", "Data"], ["Cover", "Notes"], ["Cover", "emissions"]]
-    sheets = list_sheets(spark.createDataFrame(enumerate(names), "file_id bigint, sheet_names array<string>"))
-    chosen = values_of(sheets.where("chosen"), "file_id", "sheet_no", "matched_word")
-    assert chosen == [(0, 3, "data"), (1, 1, None), (2, 2, "emission")]
+    assert list(map(choose_sheet, names)) == [(2, "data"), (0, None), (1, "emission")]
