@@ -4,7 +4,8 @@ A file is stored whole or not at all, so it loses if any of its keys belongs to
 won*. In a chain of corrections each verdict depends on the one before, which no single join can
 follow. Only disputed claims take part here. They are cut into blocks of consecutive files, and each
 block is worked through in order as far as it does not depend on undecided files of earlier blocks.
-A pass settles at least the whole first block and one more link of every chain.
+That settles the masses that claim a popular key. What remains falls apart into connected tangles, such
+as chains that cross blocks, and each of those is worked through in one more pass, however long it is.
 """
 
 import math
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.frames import union_all
+from peerlens.operators.components import connected_components
+from peerlens.operators.skew import salted_join
 from peerlens.storage.scratch import materialize
 
 CLAIMS_PER_BLOCK = 100_000
@@ -24,30 +26,36 @@ CLAIMS_PER_BLOCK = 100_000
 
 def find_losers(claims: DataFrame, claims_per_block: int = CLAIMS_PER_BLOCK) -> DataFrame:
     """The ``file_id`` of each file that shares a ``claim`` with a winning file of a lower id."""
-    losers = []
-    while True:
-        disputes = materialize(
-            claims.groupBy("claim")
-            .agg(F.min("file_id").alias("first_claimant"), F.count("*").alias("claimants"))
-            .where("claimants > 1"),
-            "disputes",
-        )
-        blocks = math.ceil((disputes.agg(F.sum("claimants")).first()[0] or 1) / claims_per_block)
-        disputed = claims.join(disputes, "claim").select("file_id", "claim", "first_claimant")
-        if blocks == 1:
-            return union_all([*losers, _settle(disputed, blocks).where("NOT won").select("file_id")])
-
-        disputed = materialize(disputed, "disputed-claims")
-        winners = materialize(_settle(disputed, blocks).where("won"), "winning-files")
-        taken = disputed.join(winners, "file_id", "left_semi")
-        unsettled = disputed.join(winners, "file_id", "left_anti").select("file_id", "claim")
-        beaten = materialize(unsettled.join(taken, "claim", "left_semi").select("file_id").distinct(), "losing-files")
-        losers.append(beaten)
-        claims = unsettled.join(beaten, "file_id", "left_anti")
-
-
-def _settle(disputed: DataFrame, blocks: int) -> DataFrame:
-    in_order = disputed.repartitionByRange(blocks, "file_id").sortWithinPartitions("file_id")
+    disputes = _disputes(claims)
+    blocks = math.ceil((disputes.agg(F.sum("count")).first()[0] or 1) / claims_per_block)
+    if blocks == 1:
+        return _settle(claims.join(disputes, "claim").repartition(1)).where("NOT won").select("file_id")
+
+    disputed = _disputed_claims(claims, disputes)
+    winners = materialize(_settle(disputed.repartitionByRange(blocks, "file_id")).where("won"), "winning-files")
+    taken = disputed.join(winners, "file_id", "left_semi").select("claim")
+    unsettled = disputed.join(winners, "file_id", "left_anti").select("file_id", "claim")
+    beaten = salted_join(unsettled, taken, ["claim"], spread_by="file_id", sizes=disputes)
+    beaten = materialize(beaten.select("file_id").distinct(), "losing-files")
+
+    remaining = unsettled.join(beaten, "file_id", "left_anti")
+    remaining = _disputed_claims(remaining, _disputes(remaining))
+    roots = connected_components(remaining.select("file_id", "first_claimant")).withColumnRenamed("node", "file_id")
+    tangles = remaining.join(roots, "file_id", "left").repartition(F.coalesce("root", "file_id"))
+    return beaten.union(_settle(tangles).where("NOT won").select("file_id"))
+
+
+def _disputes(claims: DataFrame) -> DataFrame:
+    by_claim = claims.groupBy("claim").agg(F.min("file_id").alias("first_claimant"), F.count("*").alias("count"))
+    return materialize(by_claim.where("count > 1"), "disputes")
+
+
+def _disputed_claims(claims: DataFrame, disputes: DataFrame) -> DataFrame:
+    return materialize(salted_join(claims, disputes, ["claim"], spread_by="file_id", sizes=disputes), "disputed-claims")
+
+
+def _settle(blocks: DataFrame) -> DataFrame:
+    in_order = blocks.select("file_id", "claim", "first_claimant").sortWithinPartitions("file_id")
     return in_order.mapInArrow(_settle_block, "file_id bigint, won boolean")
 
 

@@ -17,7 +17,7 @@ def one_by_one(files):
 
 
 def chain_of_corrections():
-    return {number: {number, number + 1} for number in range(60)}
+    return {number: {number, number + 1} for number in range(600)}
 
 
 def tangle_with_a_popular_key():
