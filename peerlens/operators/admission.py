@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.operators.skew import salted_join
 from peerlens.storage.scratch import materialize
 
 SUCCESS = "success"
@@ -32,8 +33,8 @@ def identify_files(uploads: DataFrame, suffix_ok: Column) -> DataFrame:
 def distinct_contents(files: DataFrame, upload_log: DataFrame) -> DataFrame:
     """One row per hash among the files.
 
-    It has its ``first_file_id``; ``load_file_id``, its first file with a right suffix; and whether
-    the log has ``logged`` it at all and as ``already_loaded``.
+    It has its ``count`` of files; its ``size_bytes``; its ``first_file_id``; ``load_file_id``, its first file
+    with a right suffix; and whether the log has ``logged`` it at all and as ``already_loaded``.
     """
     entries = upload_log.selectExpr("file_hash", f"status <=> '{SUCCESS}' AS succeeded")
     contents = (
@@ -41,6 +42,8 @@ def distinct_contents(files: DataFrame, upload_log: DataFrame) -> DataFrame:
         .unionByName(entries, allowMissingColumns=True)
         .groupBy("file_hash")
         .agg(
+            F.count("file_id").alias("count"),
+            F.max("size_bytes").alias("size_bytes"),
             F.min("file_id").alias("first_file_id"),
             F.expr("min(file_id) FILTER (WHERE suffix_ok) AS load_file_id"),
             F.expr("count(succeeded) > 0 AS logged"),
@@ -51,10 +54,16 @@ def distinct_contents(files: DataFrame, upload_log: DataFrame) -> DataFrame:
     return materialize(contents, "contents")
 
 
+def with_contents(files: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each file with what is known of its content. The copies of a popular content are joined in many tasks."""
+    known = contents.drop("count", "size_bytes")
+    return salted_join(files, known, ["file_hash"], "left", spread_by="file_id", sizes=contents)
+
+
 def admit_files(uploads: DataFrame, upload_log: DataFrame, suffix_ok: Column) -> DataFrame:
     """Per upload, without parsing it, whether it is ``to_load`` and why."""
     files = identify_files(uploads, suffix_ok)
-    return files.join(distinct_contents(files, upload_log), "file_hash").selectExpr(
+    return with_contents(files, distinct_contents(files, upload_log)).selectExpr(
         "file_id",
         "filename",
         "size_bytes",

@@ -14,20 +14,38 @@ from peerlens.functions.csv_text import split_cells
 from peerlens.functions.literals import literal
 from peerlens.functions.text import trim
 
-# The headers under which submitters are known to report each column. Units are never converted.
-KNOWN_HEADERS = {
-    "entity_name": ("reporting_entity_name", "entity name", "company name"),
-    "operator_id": ("operator", "operator id", "operator_id"),
-    "type": ("vehicle_type", "truck type", "type"),
-    "size": ("size", "gross_mass", "mass"),
-    "age": ("age",),
-    "year_built": ("year_built", "manufacturing_year"),
-    "fuel": ("fuel_consumption", "fuel", "fuel_liters", "fuel_kl"),
-    "co2": ("co2_emissions", "co2", "co2_tonnes"),
-    "km": ("distance", "kilometers", "km", "distance_km"),
-    "year": ("year", "reporting_year", "period"),
+# The headers that submitters are known to use, with the column that each stands for. Units are never converted.
+HEADER_ALIASES = {
+    "reporting_entity_name": "entity_name",
+    "entity name": "entity_name",
+    "company name": "entity_name",
+    "operator": "operator_id",
+    "operator id": "operator_id",
+    "operator_id": "operator_id",
+    "vehicle_type": "type",
+    "truck type": "type",
+    "type": "type",
+    "size": "size",
+    "gross_mass": "size",
+    "mass": "size",
+    "age": "age",
+    "year_built": "year_built",
+    "manufacturing_year": "year_built",
+    "fuel_consumption": "fuel",
+    "fuel": "fuel",
+    "fuel_liters": "fuel",
+    "fuel_kl": "fuel",
+    "co2_emissions": "co2",
+    "co2": "co2",
+    "co2_tonnes": "co2",
+    "distance": "km",
+    "kilometers": "km",
+    "km": "km",
+    "distance_km": "km",
+    "year": "year",
+    "reporting_year": "year",
+    "period": "year",
 }
-HEADER_ALIASES = {header: column for column, headers in KNOWN_HEADERS.items() for header in headers}
 
 TEXT_COLUMNS = ("entity_id", "entity_name", "operator_id", "type")
 NUMBER_COLUMNS = ("size", "age", "year", "fuel", "co2", "km")

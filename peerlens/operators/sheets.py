@@ -56,10 +56,13 @@ def typed_rows(sheets: DataFrame) -> DataFrame:
     return rows.where("row_no IS NOT NULL").select("file_id", "row_no", *TEXT_COLUMNS, *NUMBER_COLUMNS)
 
 
-def rows_and_empty_sheets(sheets: DataFrame) -> DataFrame:
+def rows_and_empty_sheets(sheets: DataFrame, spread: bool = True) -> DataFrame:
     """Typed rows that carry their sheet's columns along.
 
     ``row_no`` is null in blank rows, and in the one row that stands for a sheet without any.
+
+    Args:
+        spread: Shuffle the records in chunks over all tasks, which only long sheets need.
     """
     places = {f"_{name}_at": F.expr(f"int(array_position(names, '{name}')) - 1") for name in _ALL_COLUMNS}
     named_places = F.expr("array_compact(transform(names, (name, place) -> if(name IS NULL, NULL, place)))")
@@ -68,8 +71,9 @@ def rows_and_empty_sheets(sheets: DataFrame) -> DataFrame:
         lambda cells: F.when(F.exists("_named", lambda place: has_value(F.get(cells, place))), cells),
     )
     cell = {name: F.get("_cells", f"_{name}_at") for name in _ALL_COLUMNS}
+    chunks = _in_chunks(sheets)
     return (
-        _in_chunks(sheets)
+        (chunks.repartition(task_count(sheets.sparkSession), "file_id", "_chunk") if spread else chunks)
         .withColumns({**places, "_named": named_places})
         .select("*", F.posexplode_outer(filled).alias("_line", "_cells"))
         .withColumns(
@@ -130,11 +134,8 @@ def list_unreadable(files: DataFrame) -> DataFrame:
 
 
 def _in_chunks(sheets: DataFrame) -> DataFrame:
-    """Replace the ``body`` of each readable sheet by numbered chunks of it, spread over all tasks."""
+    """Replace the ``body`` of each readable sheet by numbered chunks of it."""
     starts = F.sequence(F.lit(1), F.size("body") + 1, F.lit(RECORDS_PER_CHUNK))
     chunks = F.transform(starts, lambda start: F.slice("body", start, RECORDS_PER_CHUNK))
-    return (
-        sheets.select("*", F.posexplode_outer(F.when(F.isnull("fault"), chunks)).alias("_chunk", "_records"))
-        .drop("body")
-        .repartition(task_count(sheets.sparkSession), "file_id", "_chunk")
-    )
+    numbered = F.posexplode_outer(F.when(F.isnull("fault"), chunks)).alias("_chunk", "_records")
+    return sheets.select("*", numbered).drop("body")

@@ -12,10 +12,11 @@ from peerlens.operators.sheets import inspect_sheets, list_unreadable, typed_row
 from peerlens.schemas import RECORD_COLUMNS
 from peerlens.sources.datasets import read_aliases, read_dataset, read_for_parsing, working_copy
 from peerlens.sources.reports import CsvReader, WorkbookReader
-from peerlens.sources.workbooks import list_cells, list_sheets, open_workbooks
+from peerlens.sources.workbooks import list_cells, list_sheets
 from peerlens.storage.scratch import materialize, output_path
 from peerlens.storage.store import Store
-from peerlens.workflows.ingest import ingest, store_records
+from peerlens.workflows.ingest import ingest, ingest_in_detail, store_records
+from peerlens.workflows.rejections import list_rejections
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,12 @@ def report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("file_id", "file_hash", "status", "rows_parsed", "rows_ingested", "error_message")
 
 
+def report_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the report files, and give for each refused one the cause, its columns and the rows at fault."""
+    store, files = _store(spark, data_dir), _files(spark, data_dir)
+    return list_rejections(ingest_in_detail(store, files, _csv_reader(spark, data_dir)))
+
+
 def report_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records after a load that stopped before it wrote its log, and was started again."""
     store, files, reader = _store(spark, data_dir), _files(spark, data_dir), _csv_reader(spark, data_dir)
@@ -76,15 +83,14 @@ def upload_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_sheet_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every workbook, marking the one to read. Damaged workbooks are listed in a side output."""
-    tabs = open_workbooks(_workbooks(spark, data_dir)).selectExpr("* EXCEPT (sheets)", "sheets.name AS sheet_names")
-    tabs = materialize(tabs, "sheet-names")
+    tabs = materialize(list_sheets(_workbooks(spark, data_dir)), "sheet-names")
     _report_unreadable(tabs)
-    return list_sheets(tabs).withColumnRenamed("file_id", "workbook_id")
+    return tabs.where("fault IS NULL").drop("filepath", "fault").withColumnRenamed("file_id", "workbook_id")
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell of every intact workbook, with its address, kind and stored text."""
-    return list_cells(open_workbooks(_workbooks(spark, data_dir))).withColumnRenamed("file_id", "workbook_id")
+    return list_cells(_workbooks(spark, data_dir)).withColumnRenamed("file_id", "workbook_id")
 
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +117,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "report_workbooks").selectExpr("workbook_id AS file_id", "filepath", "content")
+    workbooks = read_for_parsing(spark, data_dir, "report_workbooks")
+    return workbooks.selectExpr("workbook_id AS file_id", "filepath", "content")
 
 
 def _csv_reader(spark: SparkSession, data_dir: str) -> CsvReader:

@@ -10,14 +10,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.frames import union_all
-from peerlens.operators.admission import ERROR, SKIPPED, SUCCESS, VALIDATION_FAILED, distinct_contents, identify_files
+from peerlens.operators.admission import (
+    ERROR,
+    SKIPPED,
+    SUCCESS,
+    VALIDATION_FAILED,
+    distinct_contents,
+    identify_files,
+    with_contents,
+)
 from peerlens.operators.claims import find_losers
 from peerlens.operators.sheets import as_records, rows_and_empty_sheets
 from peerlens.operators.submissions import is_storable
 from peerlens.schemas import RECORD_COLUMNS, RECORD_KEY
+from peerlens.sources.landing import NO_CONTENT
 from peerlens.sources.reports import ReportReader
 from peerlens.storage.scratch import materialize
 
+# Why a file is refused.
+UNREADABLE = "unreadable"
+MISSING_COLUMNS = "missing_columns"
+BAD_YEAR = "bad_year"
+KEY_CLASH = "key_clash"
+
+# The records of a larger file are typed in many tasks. All others are typed where the file is read.
+LONG_FILE_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class Assessment:
@@ -25,14 +43,19 @@ class Assessment:
 
     Attributes:
         outcomes: Per file: ``file_id``, ``filepath``, ``filename``, ``file_hash``, ``sheet_name``,
-            ``status``, ``rows_parsed``, ``rows_ingested`` and ``error_message``.
+            ``status``, ``rows_parsed``, ``rows_ingested``, ``error_message``, the ``cause`` of a refusal,
+            ``columns_found``, and the required columns that are not among them as ``validation_errors``.
         new_records: The rows of successful files that the store still lacks.
         log_entries: The outcome of the first file of each content that the log still lacks.
+        rows: The parsed rows of each content.
+        stored: The records that the uploads were checked against.
     """
 
     outcomes: DataFrame
     new_records: DataFrame
     log_entries: DataFrame
+    rows: DataFrame
+    stored: DataFrame
 
 
 def assess_uploads(
@@ -49,25 +72,36 @@ def assess_uploads(
     files = identify_files(uploads, reader.accepts(F.col("filepath")))
     contents = distinct_contents(files, upload_log)
     wanted = contents.where("NOT already_loaded") if skip_known else contents
-    rows = _parse(uploads.join(wanted.selectExpr("load_file_id AS file_id", "file_hash"), "file_id"), reader)
+    rows = _parse(uploads, wanted, reader)
     judged = _judge_contents(contents, _examine(rows, stored), rows)
 
-    outcomes = _file_outcomes(files.join(judged, "file_hash", "left"), reader, skip_known)
+    outcomes = _file_outcomes(with_contents(files, judged), reader, skip_known)
     new_records = rows.where("storable").join(judged.where("loads AND NOT stored"), "file_hash", "left_semi")
     return Assessment(
         outcomes=outcomes.drop("to_log"),
         new_records=new_records.select(*RECORD_COLUMNS, "file_id", "file_hash"),
         log_entries=outcomes.where("to_log"),
+        rows=rows,
+        stored=stored,
     )
 
 
-def _parse(uploads: DataFrame, reader: ReportReader) -> DataFrame:
-    rows = as_records(rows_and_empty_sheets(reader.sheets(uploads))).select(
+def _parse(uploads: DataFrame, contents: DataFrame, reader: ReportReader) -> DataFrame:
+    def typed(wanted: DataFrame, spread: bool) -> DataFrame:
+        files = uploads.join(wanted.selectExpr("load_file_id AS file_id", "file_hash"), "file_id")
+        return rows_and_empty_sheets(reader.sheets(files), spread)
+
+    is_long = F.col("size_bytes") > LONG_FILE_BYTES
+    rows = typed(contents.where(~is_long), spread=False)
+    if not contents.where(is_long).isEmpty():
+        rows = rows.union(typed(contents.where(is_long), spread=True))
+    rows = as_records(rows).select(
         "file_id",
         "file_hash",
         "sheet_name",
         "fault",
-        F.expr("nullif(array_join(missing_required, ', '), '') AS missing"),
+        "columns_found",
+        "missing_required",
         "row_no",
         "bad_year",
         is_storable().alias("storable"),
@@ -85,7 +119,7 @@ def _examine(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .join(keys, RECORD_KEY)
         .selectExpr("file_hash", "source_hash <=> file_hash AS own_row")
     )
-    facts = ("sheet_name", "fault", "missing", "bad_year")
+    facts = ("sheet_name", "fault", "columns_found", "missing_required", "bad_year")
     counts = rows.groupBy("file_hash", *facts).agg(
         F.count("row_no").alias("parsed_rows"), F.count_if("storable").alias("storable_rows")
     )
@@ -99,7 +133,7 @@ def _examine(rows: DataFrame, stored: DataFrame) -> DataFrame:
             F.expr("count(own_row) > 0 AS clashes"),
             F.expr("count_if(own_row) > 0 AS stored"),
         )
-        .withColumn("sound", F.expr("fault IS NULL AND missing IS NULL AND NOT (bad_year OR repeats_key)"))
+        .withColumn("sound", F.expr("fault IS NULL AND size(missing_required) = 0 AND NOT (bad_year OR repeats_key)"))
     )
     return materialize(findings, "findings")
 
@@ -122,15 +156,16 @@ def _file_outcomes(files: DataFrame, reader: ReportReader, skip_known: bool) ->
     known = F.expr("already_loaded OR (stored AND logged)") | loaded_by_earlier_copy
     # A loss to an earlier file reads like a clash with the store, which is what it is after a restart.
     key_taken = ~F.col("loads") | (loaded_by_earlier_copy & F.expr("storable_rows > 0"))
+    missing = F.concat(F.lit("No values for "), F.array_join("missing_required", ", "))
     verdict = (
-        F.when(F.isnull("file_hash"), _verdict(ERROR, "The file does not exist", read=False))
-        .when(known & skip_known, _verdict(SKIPPED, "This content was loaded before", read=False))
-        .when(F.expr("NOT suffix_ok"), _verdict(ERROR, reader.wrong_suffix(), read=False))
-        .when(F.isnotnull("fault"), _verdict(ERROR, F.col("fault"), read=False))
-        .when(F.isnotnull("missing"), _verdict(VALIDATION_FAILED, F.expr("'No values for ' || missing")))
-        .when(F.col("bad_year"), _verdict(ERROR, "A year is not a whole number of usable size"))
-        .when(F.col("repeats_key"), _verdict(ERROR, "A vehicle has more than one row for a year"))
-        .when(key_taken, _verdict(ERROR, "A vehicle's year is stored already"))
+        F.when(F.isnull("file_hash"), _verdict(ERROR, NO_CONTENT, UNREADABLE))
+        .when(known & skip_known, _verdict(SKIPPED, "This content was loaded before"))
+        .when(F.expr("NOT suffix_ok"), _verdict(ERROR, reader.wrong_suffix(), UNREADABLE))
+        .when(F.isnotnull("fault"), _verdict(ERROR, F.col("fault"), UNREADABLE))
+        .when(F.size("missing_required") > 0, _verdict(VALIDATION_FAILED, missing, MISSING_COLUMNS))
+        .when(F.col("bad_year"), _verdict(ERROR, "A year is not a whole number of usable size", BAD_YEAR))
+        .when(F.col("repeats_key"), _verdict(ERROR, "A vehicle has more than one row for a year", KEY_CLASH))
+        .when(key_taken, _verdict(ERROR, "A vehicle's year is stored already", KEY_CLASH))
         .otherwise(_verdict(SUCCESS, None))
     )
     return files.withColumn("verdict", verdict).selectExpr(
@@ -143,9 +178,14 @@ def _file_outcomes(files: DataFrame, reader: ReportReader, skip_known: bool) ->
         "if(verdict.read, parsed_rows, 0) AS rows_parsed",
         f"if(verdict.status = '{SUCCESS}', storable_rows, 0) AS rows_ingested",
         "verdict.error_message",
+        "verdict.cause",
+        "if(verdict.read, columns_found, NULL) AS columns_found",
+        "if(verdict.read, missing_required, array()) AS validation_errors",
         "file_id = first_file_id AND NOT logged AS to_log",
     )
 
 
-def _verdict(status: str, message: Column | str | None, read: bool = True) -> Column:
-    return F.struct(F.lit(status).alias("status"), F.lit(message).alias("error_message"), F.lit(read).alias("read"))
+def _verdict(status: str, message: Column | str | None, cause: str | None = None) -> Column:
+    read = status != SKIPPED and cause != UNREADABLE
+    fields = {"status": status, "error_message": message, "cause": cause, "read": read}
+    return F.struct([F.lit(value).alias(name) for name, value in fields.items()])

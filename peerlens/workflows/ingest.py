@@ -26,12 +26,19 @@ def ingest(
         reader: The format of the files, and how to read them.
         skip_known: Skip content that was loaded before, rather than try it again.
     """
+    return ingest_in_detail(store, uploads, reader, skip_known).outcomes
+
+
+def ingest_in_detail(
+    store: Store, uploads: DataFrame | str | Sequence[str], reader: ReportReader, skip_known: bool = True
+) -> Assessment:
+    """As ``ingest``, but returns the whole assessment, from which ``list_rejections`` finds the rows at fault."""
     assessment = store_records(store, uploads, reader, skip_known)
     _, counts = run_together(
         lambda: store.upload_log.append(stamped(assessment.log_entries)), count_outcomes(assessment.outcomes).first
     )
     save_figures(store.spark, store.path, "ingest", counts.asDict())
-    return assessment.outcomes
+    return assessment
 
 
 def store_records(

@@ -6,16 +6,21 @@ import io
 import math
 import re
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from xml.dom import minidom
+from xml.parsers.expat import ExpatError
 
 from peerlens.functions.text import WHITE_SPACE
 
 TEXTS = ("entity_id", "entity_name", "operator_id", "type")
 NUMBERS = ("size", "age", "year", "fuel", "co2", "km")
+CRITICAL = ("entity_id", "year", "co2", "km")
 REQUIRED = ("co2", "entity_name", "km", "year")
 
+Sheets = dict[str, dict[tuple[int, int], tuple[str, str]]]
+
 
 @dataclass
 class Report:
@@ -32,6 +37,7 @@ class Report:
 class Load:
     outcomes: list[dict] = field(default_factory=list)
     records: list[dict] = field(default_factory=list)
+    rejections: list[dict] = field(default_factory=list)
 
 
 def strip(cell: str | None) -> str:
@@ -66,10 +72,15 @@ def csv_records(upload: dict) -> list[list[str]] | None:
         return None
 
 
-def workbook_sheets(content: bytes) -> dict[str, dict[tuple[int, int], tuple[str, str]]] | None:
-    """Each sheet's cells by (row, column) as (kind, value), for workbooks with the usual layout."""
-    if not zipfile.is_zipfile(io.BytesIO(content)):
+def workbook_sheets(content: bytes) -> Sheets | None:
+    """Each sheet's cells by (row, column) as (kind, value), for intact workbooks with the usual layout."""
+    try:
+        return _sheets(content)
+    except (zipfile.BadZipFile, ExpatError):
         return None
+
+
+def _sheets(content: bytes) -> Sheets:
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(part: str, tag: str) -> list:
@@ -129,6 +140,9 @@ def load(
         skipped = skip_known and file_hash in loaded_hashes
         report = None if skipped else read(upload)
         status, records = ("skipped", []) if skipped else _attempt(report, keys)
+        if status in ("error", "validation_failed"):
+            named = {name: upload[name] for name in ("file_id", "filepath")}
+            result.rejections.append({**named, "status": status, **_rejection(report, keys)})
         if status == "success":
             loaded_hashes.add(file_hash)
             keys.update((record["entity_id"], record["year"]) for record in records)
@@ -171,12 +185,26 @@ def _attempt(report: Report | None, keys: set) -> tuple[str, list[dict]]:
     if report.missing:
         return "validation_failed", []
     records = [_record(row, "entity_id" in report.columns) for row in report.rows]
-    records = [record for record in records if None not in map(record.get, ("entity_id", "year", "co2", "km"))]
+    records = [record for record in records if None not in map(record.get, CRITICAL)]
     own_keys = {(record["entity_id"], record["year"]) for record in records}
     bad_year = any(row["year"] is not None and whole(row["year"]) is None for row in report.rows)
     return ("error", []) if bad_year or len(own_keys) < len(records) or own_keys & keys else ("success", records)
 
 
+def _rejection(report: Report | None, keys: set) -> dict:
+    cause, faulty = "missing_columns" if report else "unreadable", []
+    if report and not report.missing:
+        records = {row["row_no"]: _record(row, "entity_id" in report.columns) for row in report.rows}
+        storable = {at: row for at, row in records.items() if None not in map(row.get, CRITICAL)}
+        own = {row_no: (record["entity_id"], record["year"]) for row_no, record in storable.items()}
+        uses = Counter(own.values())
+        bad_years = [row["row_no"] for row in report.rows if row["year"] is not None and whole(row["year"]) is None]
+        cause = "bad_year" if bad_years else "key_clash"
+        faulty = bad_years or [row_no for row_no, key in own.items() if key in keys or uses[key] > 1]
+    columns = {"columns_found": report and report.columns, "validation_errors": report.missing if report else []}
+    return {"cause": cause, **columns, "faulty_rows": faulty}
+
+
 def _record(row: dict, has_ids: bool) -> dict:
     hashed = row["entity_name"] and hashlib.md5(row["entity_name"].encode()).hexdigest()[:12]
     return {

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from peerlens.operators.inventory import count_outcomes
 from peerlens.operators.sheets import RECORDS_PER_CHUNK, list_unreadable, typed_rows
 from peerlens.schemas import RECORD_COLUMNS
-from peerlens.sources.landing import read_uploads
+from peerlens.sources.landing import NO_CONTENT, read_uploads
 from peerlens.sources.reports import CsvReader, WorkbookReader
 from peerlens.storage.store import Store
 from peerlens.workflows.ingest import ingest, store_records
@@ -99,7 +99,7 @@ def test_a_list_sets_the_order_and_known_content_can_be_tried_again(store, landi
     names = ["b clash.csv", "a first.csv", "absent.csv", "b clash.csv", *["m nothing storable.csv"] * 2]
     outcomes = ingest(store, [f"{landing}/{name}" for name in names], CsvReader(), skip_known=False)
     assert statuses(outcomes) == ["success", "error", "error", "error", "success", "success"]
-    assert values_of(outcomes.where("file_id = 3"), "error_message") == ["The file does not exist"]
+    assert values_of(outcomes.where("file_id = 3"), "error_message") == [NO_CONTENT]
 
 
 def test_named_files_are_read_whatever_their_names(spark, landing):
@@ -109,6 +109,19 @@ def test_named_files_are_read_whatever_their_names(spark, landing):
     assert values_of(read_uploads(spark, [f"{landing}/absent.csv"]), "content") == [None]
 
 
+def test_files_with_hidden_names_and_long_files_get_their_true_outcome(spark, store, tmp_path):
+    names = [".dot.csv", "_2024 return.csv", "_late/year=1/b.csv", "a.csv"]
+    for name, count in zip(names, [1, 2, 3, 20_000]):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(HEADER + "".join(f"{name} {row},2020,1,1\n" for row in range(count)))
+    outcomes = ingest(store, f"{tmp_path}/in", CsvReader()).orderBy("file_id").collect()
+    assert [row.filepath.partition("/in/")[2] for row in outcomes] == names
+    assert [row.rows_ingested for row in outcomes] == [1, 2, 3, 20_000]
+    assert (outcomes[0].columns_found, outcomes[0].validation_errors) == (["entity_name", "year", "co2", "km"], [])
+    listed = tmp_path / "in" / names[1]
+    assert values_of(read_uploads(spark, [str(listed), f"file:{listed}"]), "content") == [listed.read_bytes()] * 2
+
+
 @pytest.mark.parametrize("reader", [CsvReader(skip_records=2), CsvReader(detect_header=True)])
 def test_title_lines_can_be_passed_over(spark, reader):
     sheets = reader.sheets(uploads(spark, "a.csv", f"Yearly return\n\n{HEADER}\nA,2020,1,2".encode(), b""))

@@ -132,6 +132,10 @@ def test_outcomes_of_files(spark, data_dir, file_load):
     assert all((outcome["error_message"] is None) == (outcome["status"] == "success") for outcome in outcomes)
 
 
+def test_rejections_of_files(spark, data_dir, file_load):
+    assert_same_rows(uploads.report_rejections(spark, data_dir), file_load.rejections)
+
+
 def test_outcomes_of_workbooks(spark, data_dir, load, workbooks, aliases):
     outcomes = by_file_id(uploads.workbook_ingest(spark, data_dir))
     expected = load(workbooks, partial(plain.read_workbook, aliases=aliases)).outcomes
