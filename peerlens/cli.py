@@ -8,6 +8,8 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens import schemas
+from peerlens.operators.grid import DATA_START_ROW, HEADER_ROWS
+from peerlens.operators.headers import HEADER_ALIASES
 from peerlens.operators.inventory import summarize_store
 from peerlens.operators.metrics import normalize
 from peerlens.operators.sheets import inspect_sheets
@@ -16,11 +18,10 @@ from peerlens.session import build_session
 from peerlens.sources.datasets import read_parquet, read_records
 from peerlens.sources.landing import read_uploads
 from peerlens.sources.reports import CsvReader, ReportReader, WorkbookReader
-from peerlens.sources.workbooks import first_sheets_as_grid, open_workbooks
 from peerlens.storage.store import TABLE_NAMES, LoadMode, Store
 from peerlens.workflows import analysis, documents, exports
 from peerlens.workflows.ingest import ingest
-from peerlens.workflows.publications import clean_publication
+from peerlens.workflows.publications import clean_workbooks
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -105,7 +106,7 @@ def _export(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean published vessel workbooks into Parquet snapshots."""
-    return clean_publication(first_sheets_as_grid(open_workbooks(_uploads(spark, options))), options.folder)
+    return clean_workbooks(spark, _uploads(spark, options), options.folder, options.header_rows, options.data_start_row)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -118,7 +119,8 @@ def _uploads(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _reader(options: Namespace) -> ReportReader:
-    layout = {"skip_records": options.skip_records, "detect_header": options.detect_header}
+    aliases = HEADER_ALIASES | {header.strip().lower(): column for header, column in options.alias}
+    layout = {"aliases": aliases, "skip_records": options.skip_records, "detect_header": options.detect_header}
     return CsvReader(**layout) if options.format == "csv" else WorkbookReader(sheet_name=options.sheet, **layout)
 
 
@@ -141,6 +143,9 @@ def _parser() -> ArgumentParser:
         reading.add_argument("--sheet", help="the sheet to read, rather than the one whose name suggests a report")
         reading.add_argument("--skip-records", type=int, default=0, help="leading records to pass over")
         reading.add_argument("--detect-header", action="store_true", help="look for the header below title lines")
+        reading.add_argument(
+            "--alias", nargs=2, action="append", default=[], metavar=("HEADER", "COLUMN"), help="one more known header"
+        )
     commands.choices["ingest"].add_argument("--retry-known", action="store_true", help="try loaded content again")
 
     load = command("load", _load, "store")
@@ -155,7 +160,10 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, "store", "feed")
     export = command("export", _export, "source", "limits", "folder")
     export.add_argument("--workbook-files", help="also write each workbook as a file under this folder")
-    command("clean", _clean, "folder").add_argument("paths", nargs="+", help="a folder of workbooks, or files")
+    clean = command("clean", _clean, "folder")
+    clean.add_argument("paths", nargs="+", help="a folder of workbooks, or files")
+    clean.add_argument("--header-rows", type=int, nargs="*", default=HEADER_ROWS, help="the header levels, from 0")
+    clean.add_argument("--data-start-row", type=int, default=DATA_START_ROW, help="the first row of data, from 0")
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

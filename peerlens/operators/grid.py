@@ -1,10 +1,12 @@
-"""Published sheets: from raw grids with three header levels to named, typed cells.
+"""Published sheets: from raw grids with several header levels to named, typed cells.
 
 A grid has one row per sheet row: ``sheet_id``, ``row_no`` from 0, and ``cells``. Sheets differ in
 their columns, so cleaned cells are kept in long form. What a sheet's columns are is worked out by
 aggregation and joined back; windows only ever span a sheet's columns or a bounded head of its rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from peerlens.storage.scratch import materialize
 
 COLUMN_KEY = ["sheet_id", "col_no"]
 CLEANED_CELL_COLUMNS = ("sheet_id", "row_no", "col_no", "column_name", "text_value", "number_value")
-HEADER_ROWS = 3
+HEADER_ROWS = (0, 1, 2)
+DATA_START_ROW = 3
 LEVEL_SEPARATOR = " | "
 NAMELESS_COLUMN = "col"
 SAMPLED_ROWS = 200
@@ -23,6 +26,19 @@ PROFILED_COLUMNS = 15
 EXAMPLE_COLUMNS = 12
 ROWS_PER_BLOCK = 50_000
 
+_LEVEL = "header_level_"
+
+
+def mark_rows(
+    grid: DataFrame, header_rows: Sequence[int | Column] = HEADER_ROWS, data_start_row: int | Column = DATA_START_ROW
+) -> DataFrame:
+    """Tell the other functions which row is each header level and where data starts, for all sheets or by column.
+
+    A grid that was not marked has the defaults.
+    """
+    levels = {f"{_LEVEL}{level}": F.col("row_no").eqNullSafe(row) for level, row in enumerate(header_rows)}
+    return grid.withColumns({**levels, "is_data": F.col("row_no") >= data_start_row})
+
 
 def score_rows(grid: DataFrame) -> DataFrame:
     """Each row's number of numeric cells as ``score``, and the sheet's first best row as ``is_best``."""
@@ -33,23 +49,28 @@ def score_rows(grid: DataFrame) -> DataFrame:
     return scores.join(best, ["sheet_id", "row_no"], "left").fillna({"is_best": False})
 
 
+def below_headers(grid: DataFrame) -> DataFrame:
+    """The rows from where the data starts."""
+    return _marked(grid).where("is_data").select("sheet_id", "row_no", "cells")
+
+
 def data_rows(grid: DataFrame) -> DataFrame:
     """The rows below the headers that hold any value."""
-    return grid.where((F.col("row_no") >= HEADER_ROWS) & F.exists("cells", has_value))
+    return below_headers(grid).where(F.exists("cells", has_value))
 
 
 def name_columns(grid: DataFrame) -> DataFrame:
     """Every column of every sheet, with a unique ``column_name``, its ``top_group`` and ``last_data_row``."""
-    levels = [f"level{row}" for row in range(HEADER_ROWS)]
-    is_header, cell = F.col("row_no") < HEADER_ROWS, F.col("cell")
-    headers = [F.expr(f"max(header) FILTER (WHERE level = {row}) AS {level}") for row, level in enumerate(levels)]
+    grid, cell = _marked(grid), F.col("cell")
+    levels = [name for name in grid.columns if name.startswith(_LEVEL)]
+    headers = [F.expr(f"max(header) FILTER (WHERE {level}) AS {level}") for level in levels]
     title = F.concat_ws(LEVEL_SEPARATOR, *[_header_text(F.col(level)) for level in levels])
     use = F.row_number().over(Window.partitionBy("sheet_id", "title").orderBy("col_no"))
     return (
         _all_cells(grid)
-        .withColumns({"level": F.when(is_header, F.col("row_no")), "header": F.when(is_header, cell)})
-        .groupBy(*COLUMN_KEY, "level", "header")
-        .agg(F.max(F.when(~is_header & has_value(cell), F.col("row_no"))).alias("last_data_row"))
+        .withColumn("header", F.when(F.expr(" OR ".join([*levels, "false"])), cell))
+        .groupBy(*COLUMN_KEY, *levels, "header")
+        .agg(F.max(F.when(F.col("is_data") & has_value(cell), F.col("row_no"))).alias("last_data_row"))
         .repartition("sheet_id")
         .groupBy(COLUMN_KEY)
         .agg(F.max("last_data_row").alias("last_data_row"), *headers)
@@ -106,8 +127,12 @@ def with_layout(rows: DataFrame, layout: DataFrame) -> DataFrame:
 
 def clean_cells(rows: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per data row and column of ``layout``: ``raw_value``, ``text_value`` and ``number_value``."""
+    return type_raw_values(with_layout(rows, layout).withColumn("raw_value", F.get("cells", "col_no")))
+
+
+def type_raw_values(cells: DataFrame) -> DataFrame:
+    """Add each ``raw_value`` as ``number_value`` if its column ``is_numeric``, and else as ``text_value``."""
     numeric, raw = F.col("is_numeric"), F.col("raw_value")
-    cells = with_layout(rows, layout).withColumn("raw_value", F.get("cells", "col_no"))
     return cells.withColumns(
         {
             "text_value": F.when(~numeric, clean_text(raw)),
@@ -149,6 +174,10 @@ def group_columns(columns: DataFrame, examples: int = EXAMPLE_COLUMNS) -> DataFr
     )
 
 
+def _marked(grid: DataFrame) -> DataFrame:
+    return grid if "is_data" in grid.columns else mark_rows(grid)
+
+
 def _block_of(row_no: str) -> Column:
     return F.expr(f"{row_no} DIV {ROWS_PER_BLOCK}")
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.frames import with_columns_once
-from peerlens.functions.text import clean_text, to_number
-from peerlens.operators.grid import HEADER_ROWS, as_layout, clean_cells, with_layout
+from peerlens.functions.numbers import whole_int
+from peerlens.functions.text import clean_text, to_number, trim
+from peerlens.operators.grid import as_layout, below_headers, clean_cells, data_rows, type_columns, with_layout
 
 # What a column's name contains, ignoring case, when it plays each role.
 ROLE_PATTERNS = {
@@ -17,6 +18,16 @@ ROLE_PATTERNS = {
     "verifier": "verifier",
 }
 
+# The usual titles of a vessel's yearly figures, with the column that each fills. Units are never converted.
+YEARLY_TITLES = {
+    "Year": "year",
+    "Class": "ship_class",
+    "Deadweight [t]": "deadweight",
+    "Fuel burnt [t]": "fuel",
+    "CO₂ emitted [t]": "co2",
+    "Distance [nm]": "miles",
+}
+
 # Larger whole numbers may have lost digits as doubles.
 MAX_VESSEL_NUMBER = 1e15
 
@@ -46,7 +57,7 @@ def sheets_without_vessel_numbers(grid: DataFrame, layout: DataFrame) -> DataFra
 
 def list_vessels(grid: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per vessel number, with the name and place of its first listing."""
-    rows = with_layout(grid.where(F.col("row_no") >= HEADER_ROWS), layout.where("col_no = number_col"))
+    rows = with_layout(below_headers(grid), layout.where("col_no = number_col"))
     first = F.min(F.struct("sheet_id", "row_no", clean_text(F.get("cells", "name_col")).alias("ship_name")))
     return (
         _with_vessel_numbers(rows)
@@ -58,7 +69,7 @@ def list_vessels(grid: DataFrame, layout: DataFrame) -> DataFrame:
 
 def company_cells(grid: DataFrame, layout: DataFrame) -> DataFrame:
     """The cleaned cells under the Company header of every listing. The layout must be of typed columns."""
-    cells = clean_cells(grid.where(F.col("row_no") >= HEADER_ROWS), layout.where(_is_company_column()))
+    cells = clean_cells(below_headers(grid), layout.where(_is_company_column()))
     return _with_vessel_numbers(cells).select(
         "sheet_id", "row_no", "col_no", "imo_number", "column_name", "text_value", "number_value"
     )
@@ -84,6 +95,32 @@ def link_companies(grid: DataFrame, layout: DataFrame) -> DataFrame:
     )
 
 
+def vessel_years(grid: DataFrame, titles: Mapping[str, str] = YEARLY_TITLES) -> DataFrame:
+    """Per vessel number and year, the figures of its first listing and its number of ``listings``.
+
+    A figure comes from the sheet's leftmost column whose last header level is one of its ``titles``. Rows without
+    a vessel number or a whole year are gathered under nulls, so that they can be counted.
+    """
+    figures = list(YEARLY_TITLES.values())
+    if unknown := {*titles.values()} - {*figures}:
+        raise ValueError(f"Titles can stand for {', '.join(figures)}, but not for {', '.join(sorted(unknown))}")
+    title = trim(F.substring_index("column_name", "|", -1))
+    places = {f"{name}_at": _leftmost(title.isin([it for it in titles if titles[it] == name])) for name in figures}
+    layout = vessel_layout(type_columns(grid).withColumns({**places, "first_col": _leftmost(F.lit(True))}))
+    rows = with_layout(data_rows(grid), layout.where("col_no = coalesce(company_col, first_col)"))
+
+    values = {name: to_number(F.get("cells", f"{name}_at"), drop_commas=True) for name in figures}
+    values["ship_class"] = clean_text(F.get("cells", "ship_class_at"))
+    values["company"] = F.when(~F.col("is_numeric"), clean_text(F.get("cells", "company_col")))
+    first = F.min(F.struct("sheet_id", "row_no", *[name for name in values if name != "year"]))
+    return (
+        _add_vessel_numbers(with_columns_once(rows, values))
+        .groupBy("imo_number", whole_int(F.col("year")).alias("year"))
+        .agg(first.alias("first"), F.count("*").alias("listings"))
+        .select("imo_number", "year", "first.*", "listings")
+    )
+
+
 def _name_matches(pattern: str) -> Column:
     return F.col("column_name").rlike(f"(?i){pattern}")
 
@@ -98,9 +135,11 @@ def _leftmost(applies: Column) -> Column:
 
 def _with_vessel_numbers(rows: DataFrame) -> DataFrame:
     """The rows that hold a vessel number, with it as ``imo_number``."""
+    return _add_vessel_numbers(rows).where("imo_number IS NOT NULL")
+
+
+def _add_vessel_numbers(rows: DataFrame) -> DataFrame:
     number = F.col("imo_number")
-    return (
-        with_columns_once(rows, {"imo_number": to_number(F.get("cells", "number_col"), drop_commas=True)})
-        .where((number % 1 == 0) & (F.abs(number) < MAX_VESSEL_NUMBER))
-        .withColumn("imo_number", number.try_cast("bigint").cast("string"))
-    )
+    digits = F.when((number % 1 == 0) & (F.abs(number) < MAX_VESSEL_NUMBER), number.try_cast("bigint").cast("string"))
+    read = with_columns_once(rows, {"imo_number": to_number(F.get("cells", "number_col"), drop_commas=True)})
+    return read.withColumn("imo_number", digits)

@@ -6,7 +6,14 @@ from peerlens.operators import grid, vessels
 from peerlens.operators.gap_fill import fill_cell_gaps
 from peerlens.sources.datasets import read_for_parsing
 from peerlens.storage.scratch import output_path
-from peerlens.workflows.publications import clean_publication, publish_companies, publish_vessels
+from peerlens.workflows.publications import (
+    build_vessel_years,
+    clean_publication,
+    clean_workbooks,
+    publish_companies,
+    publish_vessels,
+)
+from peerlens.workflows.sheet_tables import publish_sheet_tables, read_sheet_tables
 
 
 def grid_data_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +61,23 @@ def publication_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_publication(_sheets(spark, data_dir), output_path(spark, "publication"))
 
 
+def workbook_publication_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same cleaning and snapshots straight from workbooks, each with its own header rows and first data row."""
+    workbooks = read_for_parsing(spark, data_dir, "publication_workbooks").withColumnRenamed("workbook_id", "file_id")
+    cells = clean_workbooks(spark, workbooks, output_path(spark, "publication"))
+    return cells.selectExpr("sheet_id AS workbook_id", "filepath", "* EXCEPT (sheet_id, filepath)")
+
+
+def publication_sheet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each sheet as a table with one typed column per name, and read all of them back as maps."""
+    return read_sheet_tables(publish_sheet_tables(_sheets(spark, data_dir), output_path(spark, "sheet-tables")))
+
+
+def vessel_year_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the figures of all sheets as one table with a row per vessel and year, and read it back."""
+    return build_vessel_years(_sheets(spark, data_dir), output_path(spark, "publication"))
+
+
 def vessel_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one list of the vessels in all sheets, with number and name, and read it back."""
     sheets = _sheets(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the queries in ``publications`` return, in DuckDB SQL."""
 
-from peerlens.plans.inputs_sql import number, squeezed, text, trimmed
+from peerlens.plans.inputs_sql import number, squeezed, text, trimmed, whole
 
 _SHEETS = rf"""
 positions AS (
@@ -144,3 +144,41 @@ SELECT imo_number, company, ship_name, count(company) AS listings,
        min(listed_in) AS first_sheet_id, max(listed_in) AS last_sheet_id
 FROM vessels LEFT JOIN named_companies USING (imo_number) GROUP BY imo_number, company, ship_name
 """
+
+_YEARLY_FIGURES = ", ".join(
+    f"{number(f"replace(arg_min_null(cell, col_no) FILTER (title = '{title}'), ',', '')")} AS {name}"
+    for name, title in {
+        "year": "Year",
+        "deadweight": "Deadweight [t]",
+        "fuel": "Fuel burnt [t]",
+        "co2": "CO₂ emitted [t]",
+        "miles": "Distance [nm]",
+    }.items()
+)
+
+VESSEL_YEAR_BUILD = f"""
+WITH {_SHEETS},
+figures AS (
+    SELECT sheet_id, row_no, arg_min_null(text_value, col_no) FILTER (lower(top_group) = 'company') AS company,
+           arg_min_null(cell, col_no) FILTER (title = 'Class') AS ship_class, {_YEARLY_FIGURES}
+    FROM (SELECT *, {trimmed("split_part(column_name, '|', -1)")} AS title FROM cleaned) GROUP BY sheet_id, row_no
+)
+SELECT imo_number, year, company, ship_class, deadweight, fuel, co2, miles, sheet_id, row_no,
+       count(*) OVER (PARTITION BY imo_number, year) AS listings
+FROM (SELECT * REPLACE ({whole("year")} AS year) FROM figures) JOIN listings USING (sheet_id, row_no)
+WHERE year IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY imo_number, year ORDER BY sheet_id, row_no) = 1
+"""
+
+PUBLICATION_SHEET_TABLES = f"""
+WITH {_SHEETS},
+renamed AS (
+    SELECT *, if(row_number() OVER (PARTITION BY sheet_id, row_no, lower(column_name) ORDER BY col_no) > 1
+                 OR lower(column_name) = 'row_no', column_name || ' (column ' || col_no || ')', column_name) AS name
+    FROM cleaned
+)
+SELECT sheet_id, row_no, list(name ORDER BY col_no) AS column_names,
+       map_from_entries(coalesce(list((name, number_value) ORDER BY col_no) FILTER (is_numeric), [])) AS numbers,
+       map_from_entries(coalesce(list((name, text_value) ORDER BY col_no) FILTER (NOT is_numeric), [])) AS texts
+FROM renamed GROUP BY sheet_id, row_no
+"""

@@ -1,14 +1,31 @@
 """Clean published vessel sheets, and keep each stage as a Parquet snapshot."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlens import schemas
 from peerlens.concurrency import run_together
-from peerlens.operators.grid import CLEANED_CELL_COLUMNS, audit_coercion, clean_cells, data_rows, type_columns
-from peerlens.operators.vessels import company_cells, list_vessels, sheets_without_vessel_numbers, vessel_layout
+from peerlens.functions.literals import literal
+from peerlens.operators import vessels
+from peerlens.operators.grid import (
+    CLEANED_CELL_COLUMNS,
+    DATA_START_ROW,
+    HEADER_ROWS,
+    audit_coercion,
+    clean_cells,
+    data_rows,
+    mark_rows,
+    type_columns,
+    type_raw_values,
+)
+from peerlens.sources.landing import read_uploads
+from peerlens.sources.workbooks import as_grid, read_first_sheets
+from peerlens.storage.figures import save_figures
+from peerlens.storage.scratch import materialize, short_lived_scratch
 from peerlens.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -20,36 +37,86 @@ def clean_publication(grid: DataFrame, folder: str) -> DataFrame:
     The snapshots are ``raw_cells``, ``cleaned_cells``, ``coercion_audit``, ``vessels``, ``companies``
     and ``sheets_without_vessels``.
     """
-    layout = vessel_layout(type_columns(grid))
-    cells = clean_cells(data_rows(grid), layout)
-    raw_cells = cells.select("sheet_id", "row_no", "col_no", "column_name", "raw_value")
-    cleaned, *_ = run_together(
-        partial(_snapshot, cells.select(*CLEANED_CELL_COLUMNS), f"{folder}/cleaned_cells"),
-        partial(_snapshot, raw_cells, f"{folder}/raw_cells"),
-        lambda: _snapshot(audit_coercion(cells), f"{folder}/coercion_audit"),
-        partial(publish_vessels, grid, layout, folder),
-        partial(publish_companies, grid, layout, folder),
-    )
+    with short_lived_scratch(grid.sparkSession):
+        layout = vessels.vessel_layout(type_columns(grid))
+        cells = clean_cells(data_rows(grid), layout)
+        cleaned, *_ = run_together(
+            partial(_snapshot, cells.select(*CLEANED_CELL_COLUMNS), f"{folder}/cleaned_cells"),
+            partial(_publish_raw_cells, cells, folder),
+            partial(publish_vessels, grid, layout, folder),
+            partial(publish_companies, grid, layout, folder),
+        )
     return cleaned
 
 
+def clean_workbooks(
+    spark: SparkSession,
+    workbooks: DataFrame | str | Sequence[str],
+    folder: str,
+    header_rows: Sequence[int] = HEADER_ROWS,
+    data_start_row: int = DATA_START_ROW,
+) -> DataFrame:
+    """Clean the first sheet of every workbook as ``clean_publication`` does; the cells also get their ``filepath``.
+
+    One more snapshot, ``workbooks``, lists the ``sheet_id`` and ``filepath`` of each, and the ``fault`` of those
+    that cannot be read.
+
+    Args:
+        workbooks: A folder, a file, a list of files, or a frame as from ``read_uploads``. Such a frame may have
+            the columns ``header_rows`` and ``data_start_row``, which override the arguments where they are not null.
+        header_rows: The sheet rows, from 0, that are the header levels.
+    """
+    uploads = workbooks if isinstance(workbooks, DataFrame) else read_uploads(spark, workbooks)
+    for name, usual in {"header_rows": literal(header_rows, "array<int>"), "data_start_row": data_start_row}.items():
+        own = F.col(name) if name in uploads.columns else F.lit(None)
+        uploads = uploads.withColumn(name, F.coalesce(own, F.lit(usual)))
+    with short_lived_scratch(spark):
+        sheets = materialize(read_first_sheets(uploads), "first-sheets")
+        listed = sheets.where("row_no IS NULL").withColumnRenamed("file_id", "sheet_id")
+        listed = _snapshot(listed.drop("row_no", "columns", "values"), f"{folder}/workbooks")
+        damaged, levels = listed.agg(F.count("fault"), F.max(F.size("header_rows"))).first()
+        if damaged:
+            log.warning("%d workbooks cannot be read; their faults are listed in %s/workbooks", damaged, folder)
+        rows_of_levels = [F.get("header_rows", level) for level in range(levels or 0)]
+        cleaned = clean_publication(mark_rows(as_grid(sheets), rows_of_levels, F.col("data_start_row")), folder)
+    return cleaned.join(listed.select("sheet_id", "filepath"), "sheet_id")
+
+
+def build_vessel_years(grid: DataFrame, folder: str, titles: Mapping[str, str] = vessels.YEARLY_TITLES) -> DataFrame:
+    """Replace the table ``vessel_year`` under ``folder``, and keep in ``runs`` how many rows had to be dropped."""
+    table = Table(grid.sparkSession, f"{folder}/vessel_year", schemas.VESSEL_YEAR)
+    has_key = F.isnotnull("imo_number") & F.isnotnull("year")
+    with short_lived_scratch(grid.sparkSession):
+        years = materialize(vessels.vessel_years(grid, titles), "vessel-years")
+        rows = dict(years.groupBy(has_key).agg(F.sum("listings")).collect())
+        stored = table.replace(years.where(has_key))
+    save_figures(grid.sparkSession, folder, "vessel-years", {"kept": rows.get(True, 0), "dropped": rows.get(False, 0)})
+    return stored
+
+
 def publish_vessels(grid: DataFrame, layout: DataFrame, folder: str) -> DataFrame:
     """Replace the list of vessels, and that of the sheets which add none for lack of an IMO column."""
-    vessels, _ = run_together(
-        partial(_snapshot, list_vessels(grid, layout), f"{folder}/vessels"),
+    listed, _ = run_together(
+        partial(_snapshot, vessels.list_vessels(grid, layout), f"{folder}/vessels"),
         partial(_report_sheets_without_vessels, grid, layout, folder),
     )
-    return vessels
+    return listed
 
 
 def publish_companies(grid: DataFrame, layout: DataFrame, folder: str) -> DataFrame:
     """Replace the company cells of all listings."""
-    return _snapshot(company_cells(grid, layout), f"{folder}/companies")
+    return _snapshot(vessels.company_cells(grid, layout), f"{folder}/companies")
+
+
+def _publish_raw_cells(cells: DataFrame, folder: str) -> None:
+    columns = ("sheet_id", "row_no", "col_no", "column_name", "is_numeric", "raw_value")
+    written = _snapshot(cells.select(*columns), f"{folder}/raw_cells")
+    _snapshot(audit_coercion(type_raw_values(written)), f"{folder}/coercion_audit")
 
 
 def _report_sheets_without_vessels(grid: DataFrame, layout: DataFrame, folder: str) -> None:
     path = f"{folder}/sheets_without_vessels"
-    sheets = _snapshot(sheets_without_vessel_numbers(grid, layout), path)
+    sheets = _snapshot(vessels.sheets_without_vessel_numbers(grid, layout), path)
     count, first = sheets.agg(F.count("*"), F.min("sheet_id")).first()
     if count:
         log.warning("%d sheets, from sheet %d on, have no IMO column; they are listed in %s", count, first, path)

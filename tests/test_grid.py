@@ -1,14 +1,19 @@
 """Cleaning of published sheets whose awkward headers and cells are made up for the tests."""
 
+import json
+
+import pyarrow.parquet as pq
 import pytest
 
 from peerlens.operators import grid
 from peerlens.plans import publications
 from peerlens.plans.catalog import specification
 from peerlens.sources.datasets import read_dataset
-from peerlens.workflows.publications import clean_publication
+from peerlens.workflows.publications import build_vessel_years, clean_publication
+from peerlens.workflows.sheet_tables import publish_sheet_tables
+from tests.support import one_by_one as plain
 from tests.support.inputs import write_datasets
-from tests.support.results import assert_same_rows, connect, values_of
+from tests.support.results import assert_same_rows, connect, rows_of, values_of
 
 SHEETS = {
     1: {
@@ -64,20 +69,65 @@ def test_merged_headers_are_carried_right_and_names_made_unique(spark, data_dir)
         publications.grid_numeric_columns,
         publications.grid_gap_fill,
         publications.vessel_company_link,
+        publications.publication_sheet_tables,
     ],
 )
 def test_awkward_sheets_give_what_the_sql_states(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), connect(data_dir).sql(specification(query)))
 
 
-def test_every_stage_is_kept_as_a_snapshot(spark, data_dir, tmp_path):
+def test_every_stage_is_kept_as_a_snapshot_that_a_rerun_replaces(spark, data_dir, tmp_path):
     def snapshot(name, *columns):
         return values_of(spark.read.parquet(f"{tmp_path}/{name}"), *columns)
 
-    cleaned = clean_publication(read_dataset(spark, data_dir, "publication_rows"), str(tmp_path))
+    sheets = read_dataset(spark, data_dir, "publication_rows")
+    clean_publication(sheets.withColumn("sheet_id", sheets["sheet_id"] + 10), str(tmp_path))
+    cleaned = clean_publication(sheets, str(tmp_path))
     assert len(snapshot("cleaned_cells", "col_no")) == len(snapshot("raw_cells", "col_no")) == cleaned.count()
     assert " First " in snapshot("raw_cells", "raw_value")
     assert snapshot("coercion_audit", "row_no", "raw_value") == [(8, "#DIV/0!")]
     assert snapshot("vessels", "imo_number", "ship_name") == [("100", "First"), ("1200", None)]
     assert snapshot("companies", "imo_number") == ["100"] * 4 + ["1200"] * 2
     assert snapshot("sheets_without_vessels", "sheet_id") == [2, 3, 4]
+
+
+def test_each_sheet_is_an_ordinary_table_that_a_rerun_replaces(spark, data_dir, tmp_path):
+    sheets = read_dataset(spark, data_dir, "publication_rows")
+    publish_sheet_tables(sheets, f"{tmp_path}/tables", rows_per_file=2)
+    assert pq.read_table(f"{tmp_path}/tables/raw/sheet-1")["Who it is | Total"].to_pylist()[-2:] == ["10", "#DIV/0!"]
+    rows = [(7, 0, ["CO₂ [t]", "co₂ [T]", "ROW_NO"]), (7, 3, [" 1.5", "x", "y"])]
+    listing = publish_sheet_tables(spark.createDataFrame(rows, sheets.schema), f"{tmp_path}/tables")
+    (row,) = spark.read.parquet(*values_of(listing, "cleaned_path")).collect()
+    assert row.asDict() == {"row_no": 3, "CO₂ [t]": 1.5, "co₂ [T] (column 1)": "x", "ROW_NO (column 2)": "y"}
+    assert [folder.name for folder in tmp_path.glob("tables/*/sheet-*")] == ["sheet-7"] * 2
+
+
+def test_vessel_years_take_own_titles_and_count_the_dropped_rows(spark, data_dir, tmp_path):
+    sheets = read_dataset(spark, data_dir, "publication_rows")
+    assert build_vessel_years(sheets, str(tmp_path), {"imo no.": "year"}).count() == 2
+    build_vessel_years(sheets, str(tmp_path), {"Total": "year", "Name of ship": "ship_class"})
+    stored = values_of(spark.read.parquet(f"{tmp_path}/vessel_year"), "imo_number", "year", "company", "ship_class")
+    assert stored == [("100", 1, "Lines", "First"), ("100", 2, "lines", "Renamed"), ("1200", 3, None, None)]
+    assert json.loads(max(tmp_path.glob("runs/vessel-years-*.json")).read_text()) == {"kept": 3, "dropped": 4}
+
+
+def test_workbooks_are_cleaned_like_their_sheets_with_the_rows_moved_into_place(spark, given_dir, tmp_path):
+    given, rows = connect(given_dir), []
+    workbooks = {row["workbook_id"]: row for row in rows_of(given.sql("FROM publication_workbooks"))}
+    for sheet_id, workbook in workbooks.items():
+        lines = {}
+        first_sheet, *_ = (plain.workbook_sheets(workbook["content"]) or {"damaged": {}}).values()
+        for (row, column), (_, value) in sorted(first_sheet.items()):
+            line = lines.setdefault(row - 1, [])
+            line += [None] * (column - 1 - len(line)) + [value]
+        start = 3 if workbook["data_start_row"] is None else workbook["data_start_row"]
+        moved = {level: lines.get(row, []) for level, row in enumerate(workbook["header_rows"] or range(3))}
+        moved |= {row + 3: line for row, line in lines.items() if row >= start}
+        rows += [{"sheet_id": sheet_id, "row_no": row_no, "cells": cells} for row_no, cells in moved.items()]
+    duck = connect(write_datasets(tmp_path, publication_rows=rows))
+    expected = []
+    for cell in rows_of(duck.sql(specification(publications.publication_clean))):
+        workbook = workbooks[cell.pop("sheet_id")]
+        expected.append({name: workbook[name] for name in ("workbook_id", "filepath")} | cell)
+        expected[-1]["row_no"] -= 3
+    assert_same_rows(publications.workbook_publication_clean(spark, given_dir), expected)
