@@ -81,9 +81,15 @@ def hold_out_last_year(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.where(F.col("year") < last_year), records.where(F.col("year") == last_year)
 
 
-def fit_boosted(training: DataFrame, trees: int = TREES, depth: int = DEPTH) -> BoostedModel | None:
-    """Train on records that have a metric, type, size and age. Without any, there is no model."""
-    probabilities = [CLIPPED_TAIL, *[step / BINS for step in range(1, BINS)], 1 - CLIPPED_TAIL]
+def fit_boosted(
+    training: DataFrame, trees: int = TREES, depth: int = DEPTH, clipped_tail: float = CLIPPED_TAIL
+) -> BoostedModel | None:
+    """Train on records that have a metric, type, size and age. Without any, there is no model.
+
+    Args:
+        clipped_tail: The share of values at either end that trains as the value at its edge. Zero clips none.
+    """
+    probabilities = [clipped_tail, *[step / BINS for step in range(1, BINS)], 1 - clipped_tail]
     sizes, values = training.approxQuantile(["size", METRIC], probabilities, _SKETCH_ERROR)
     if not values:
         return None

@@ -5,7 +5,6 @@ from stored centres. Here a pass of Lloyd's algorithm is one aggregation. Starts
 bounded histogram of all records, so that only a pass or two over the records themselves is needed.
 """
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -19,8 +18,6 @@ from peerlens.models.seeding import best_start
 from peerlens.storage.files import SharedPath, create_json
 from peerlens.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 CLUSTERS = 6
 SEED = 42
 PEER_FEATURES = ("size", "age")
@@ -32,7 +29,7 @@ TOLERANCE = 0.1
 STANDARDIZED_TOLERANCE = 0.02
 
 _MAX_PASSES = 300
-_MAX_HISTOGRAM_CELLS = 20_000
+_HISTOGRAM_CELLS = 20_000
 
 # Fitted figures keep this many digits, so that the order of a sum does not show in the model.
 _DIGITS = 9
@@ -117,12 +114,15 @@ def fit_clusters(
 
     Args:
         standardize: Measure each feature in its own standard deviations, for features of unlike units.
+
+    Raises:
+        ArithmeticError: If the centres do not come to rest.
     """
     if clusters < 1:
         raise ValueError("At least one cluster is needed")
     points = _points(normalized, features)
-    origin, scales = _moments(points, features) if standardize else ([0.0] * len(features), [1.0] * len(features))
-    cells = _histogram(points, features, origin, scales)
+    origin, scales, ranges = _extent(points, features, standardize)
+    cells = _histogram(points, features, origin, scales, ranges)
     if not len(cells):
         return ClusterModel(features, [origin], scales)
     start = best_start(cells[:, :-1], cells[:, -1], np.array(scales), clusters, seed)
@@ -157,8 +157,7 @@ def _converge(model: ClusterModel, points: DataFrame, clusters: int, tolerance:
         if len(gathered) == len(centres) == len(model.centres) and _largest_move(model, centres) <= tolerance:
             return model
         model = replace(model, centres=centres)
-    log.warning("Cluster centres were still moving after %d passes", _MAX_PASSES)
-    return model
+    raise ArithmeticError(f"Cluster centres were still moving after {_MAX_PASSES} passes")
 
 
 def _gather(model: ClusterModel, points: DataFrame, with_farthest: bool = False) -> list[Row]:
@@ -184,27 +183,29 @@ def _coordinate(feature: str) -> str:
     return f"coalesce(double({feature}), 0D)"
 
 
-def _moments(points: DataFrame, features: Sequence[str]) -> tuple[Point, Point]:
-    """Each feature's mean and the inverse of its standard deviation, which is zero for a constant."""
+def _extent(points: DataFrame, features: Sequence[str], standardize: bool) -> tuple[Point, Point, Sequence[Point]]:
+    """Each feature's origin, scale and range. Standardized, these are its mean and the inverse of its deviation."""
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in features]
-    means, deviations = points.agg(F.array([F.avg(name) for name in features]), F.array(spreads)).first()
-    return _rounded([mean or 0.0 for mean in means]), _rounded([1 / (spread or math.inf) for spread in deviations])
+    ends = [F.array(F.zeroifnull(F.min(name)), F.zeroifnull(F.max(name))) for name in features]
+    means, deviations, ranges = points.agg(F.array(*map(F.avg, features)), F.array(spreads), F.array(ends)).first()
+    if not standardize:
+        return [0.0] * len(features), [1.0] * len(features), ranges
+    return _rounded([mean or 0.0 for mean in means]), _rounded([1 / (it or math.inf) for it in deviations]), ranges
 
 
-def _histogram(points: DataFrame, features: Sequence[str], origin: Point, scales: Point) -> np.ndarray:
-    """All points in a bounded number of grid cells: each cell's mean point followed by its weight.
+def _histogram(
+    points: DataFrame, features: Sequence[str], origin: Point, scales: Point, ranges: Sequence[Point]
+) -> np.ndarray:
+    """All points in a grid with a fixed number of cells: each filled cell's mean point followed by its weight.
 
-    Cells widen away from the origin, so that a far outlier gets its own without coarsening the rest.
+    Cells widen away from the origin, so that a far outlier coarsens the rest only a little.
     """
-    axes = [F.asinh((F.col(name) - at) * scale) for name, at, scale in zip(features, origin, scales)]
+    steps, axes = math.floor(_HISTOGRAM_CELLS ** (1 / len(features))) - 1, []
+    for name, at, scale, ends in zip(features, origin, scales, ranges):
+        low, high = (math.asinh((end - at) * scale) for end in ends)
+        axes.append(F.rint((F.asinh((F.col(name) - at) * scale) - low) * (steps / (high - low or 1))))
     summary = F.array(*[F.avg(name) for name in features], F.sum("weight")).alias("summary")
-    resolution = _MAX_HISTOGRAM_CELLS ** (1 / len(features)) / 6
-    while True:
-        cells = points.groupBy([F.floor(axis * resolution + 0.5) for axis in axes]).agg(summary)
-        fetched = cells.select("summary").limit(_MAX_HISTOGRAM_CELLS + 1).collect()
-        if len(fetched) <= _MAX_HISTOGRAM_CELLS:
-            return np.array(sorted(_rounded(cell.summary) for cell in fetched))
-        resolution /= 2
+    return np.array(sorted(_rounded(cell.summary) for cell in points.groupBy(axes).agg(summary)[["summary"]].collect()))
 
 
 def _rounded(values: Point) -> Point:

@@ -35,6 +35,13 @@ def test_every_cluster_is_used_if_there_are_enough_points(spark, sizes, clusters
     assert set(values_of(fit_clusters(records).assign(records), "cluster")) == set(range(clusters))
 
 
+def test_centres_that_do_not_come_to_rest_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("peerlens.models.clusters._MAX_PASSES", 1)
+    monkeypatch.setattr("peerlens.models.clusters.TOLERANCE", -1.0)
+    with pytest.raises(ArithmeticError, match="still moving"):
+        fit_clusters(fleet(spark, [{}]))
+
+
 def test_a_refit_breaks_ties_downwards_and_leaves_empty_centres(spark):
     model = ClusterModel(["size"], [[0.0], [2.0], [100.0]], [1.0])
     points = weighted_points(fleet(spark, [{"size": size} for size in (None, 1.0, 3.0, 3.0)]), ["size"])
