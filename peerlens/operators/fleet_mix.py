@@ -3,7 +3,8 @@
 Operators with one and the same mix are interchangeable, so a few *delegates* stand for each mix and
 one of them seeks on behalf of all. Mixes are divided into cells around pivots. A seeker searches its
 own cell, and then only the cells that could improve its answer by more than the tolerance. That
-bounds the error of every answer, and the denser the mixes, the fewer cells are visited.
+bounds the error of every answer, and the denser the mixes, the fewer cells are visited. The residents
+and the seekers of a crowded cell meet in tiles of bounded size.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from peerlens.frames import task_count
 from peerlens.operators.fleets import totals_by_type, weighted_efficiency
+from peerlens.operators.skew import salted_join
 from peerlens.schemas import FLEET_KEY
 from peerlens.storage.scratch import materialize
 
@@ -24,10 +26,12 @@ PEERS = 5
 TOLERANCE = 0.04
 MIXES_PER_CELL = 2_000
 
-# Pivots travel with every task. Past this number, cells grow instead.
+# Pivots travel with every task. Past the upper number, cells grow instead, and take more tiles.
+MIN_PIVOTS = 8
 MAX_PIVOTS = 8_192
 
 _MIX = ["year", "mix"]
+_CELL = ["year", "cell"]
 _MIX_COLUMNS = "year int, mix array<struct<type:string,share:double>>"
 _FINDS = f"{_MIX_COLUMNS}, found array<struct<distance:double,operator_id:string,efficiency:double>>"
 _SEEKERS_PER_STEP = 512
@@ -46,7 +50,7 @@ def nearest_fleets(
     found = _search(fleets, peers + 1, tolerance, mixes_per_cell)
     others = F.slice(F.filter("found", lambda peer: peer["operator_id"] != F.col("operator_id")), 1, peers)
     return (
-        fleets.join(found, _MIX)
+        salted_join(fleets, found, _MIX, spread_by="operator_id")
         .select(*FLEET_KEY, "weighted_efficiency", F.posexplode(others).alias("place", "peer"))
         .selectExpr(
             *FLEET_KEY,
@@ -76,26 +80,23 @@ def _search(fleets: DataFrame, wanted: int, tolerance: float, mixes_per_cell: in
         "mix-delegates",
     )
     pivots = _choose_pivots(delegates.where("seeks"), mixes_per_cell)
-    if pivots is None:
-        return _search_cells(delegates.withColumn("cell", F.lit(0)), wanted)
-
     residents = materialize(_send_to_cells(delegates, pivots), "mix-cells")
-    at_home = materialize(_search_cells(residents, wanted), "home-finds")
+    home_finds = _search_cells(residents, residents.where("seeks"), wanted, mixes_per_cell)
+    at_home = materialize(_best_finds(home_finds, wanted), "home-finds")
     reach = F.coalesce(F.get("found", wanted - 1)["distance"] - tolerance, F.lit(math.inf))
     visitors = _send_to_cells(at_home.select(*_MIX, reach.alias("reach")).where("reach > 0"), pivots)
-    meeting = residents.withColumn("seeks", F.lit(False)).unionByName(
-        visitors.selectExpr(*_MIX, "cell", "true AS seeks"), allowMissingColumns=True
-    )
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted)
-    return materialize(at_home.union(_search_cells(meeting, wanted)).groupBy(_MIX).agg(best.alias("found")), "finds")
+    finds_elsewhere = _search_cells(residents, materialize(visitors, "visitors"), wanted, mixes_per_cell)
+    return materialize(_best_finds(at_home.union(finds_elsewhere), wanted), "finds")
+
 
+def _best_finds(finds: DataFrame, wanted: int) -> DataFrame:
+    return finds.groupBy(_MIX).agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, wanted).alias("found"))
 
-def _choose_pivots(mixes: DataFrame, mixes_per_cell: int) -> pa.Array | None:
-    """Arbitrary but repeatable mixes, enough for the busiest year; none if one cell will do."""
+
+def _choose_pivots(mixes: DataFrame, mixes_per_cell: int) -> pa.Array:
+    """Arbitrary but repeatable mixes, enough for the busiest year."""
     busiest_year = mixes.groupBy("year").count().agg(F.max("count")).first()[0] or 0
-    if busiest_year <= mixes_per_cell:
-        return None
-    pivots = min(math.ceil(busiest_year / mixes_per_cell), MAX_PIVOTS)
+    pivots = min(max(math.ceil(busiest_year / mixes_per_cell), MIN_PIVOTS), MAX_PIVOTS)
     return mixes.select("mix").distinct().orderBy(F.xxhash64("mix")).limit(pivots).toArrow()["mix"].combine_chunks()
 
 
@@ -126,9 +127,27 @@ def _cells_of(mixes: pa.RecordBatch, pivots: pa.Array) -> tuple[np.ndarray, np.n
     return np.nonzero(to_border < mixes["reach"].to_numpy()[:, None])
 
 
-def _search_cells(mixes: DataFrame, wanted: int) -> DataFrame:
-    spread = mixes.repartition(task_count(mixes.sparkSession), "year", "cell")
-    return spread.groupBy("year", "cell").applyInArrow(lambda cell: _search_cell(cell, wanted), _FINDS)
+def _search_cells(residents: DataFrame, seekers: DataFrame, wanted: int, per_tile: int) -> DataFrame:
+    """Let each part of a cell's seekers search each part of its residents."""
+    meeting = residents.withColumn("seeks", F.lit(False)).unionByName(
+        seekers.selectExpr(*_MIX, "cell", "true AS seeks"), allowMissingColumns=True
+    )
+    seeks = F.col("seeks")
+    sizes = meeting.groupBy(_CELL).agg(
+        F.count("*").alias("count"),
+        F.ceil(F.count_if(seeks) / per_tile).alias("seeker_parts"),
+        F.greatest(F.ceil(F.count_if(~seeks) / per_tile), F.lit(1)).alias("resident_parts"),
+    )
+    sizes = materialize(sizes, "cell-sizes")
+    draw = F.hash("mix", "operator_id")
+    tiles = salted_join(meeting, sizes.where("seeker_parts > 0"), _CELL, spread_by=draw, sizes=sizes)
+    for side, belongs in {"seeker": seeks, "resident": ~seeks}.items():
+        parts = F.col(f"{side}_parts")
+        joined = F.when(belongs, F.array(F.pmod(draw, parts))).otherwise(F.sequence(F.lit(0), parts - 1))
+        tiles = tiles.withColumn(f"{side}_part", F.explode(joined))
+    tile = [*_CELL, "seeker_part", "resident_part"]
+    spread = tiles.repartition(task_count(residents.sparkSession), *tile)
+    return spread.groupBy(tile).applyInArrow(lambda cell: _search_cell(cell, wanted), _FINDS)
 
 
 def _search_cell(cell: pa.Table, wanted: int) -> pa.Table:

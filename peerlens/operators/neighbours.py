@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from peerlens.frames import task_count, union_all
 from peerlens.operators.metrics import METRIC, described
+from peerlens.operators.skew import salted_join
 from peerlens.operators.slices import add_interval, divide_evenly
 from peerlens.operators.standing import Within, add_standing
 from peerlens.storage.scratch import materialize
@@ -51,7 +52,7 @@ def score_against_neighbours(
     neighbourhoods = _neighbourhoods(records, neighbours + 1, points_per_strip).selectExpr(
         "*", "size(sparse_values) AS sparse_count", "aggregate(sparse_values, 0D, (a, b) -> a + b) AS sparse_sum"
     )
-    visits = records.join(neighbourhoods, _POINT).selectExpr(
+    visits = salted_join(records, neighbourhoods, _POINT, spread_by="entity_id").selectExpr(
         "* EXCEPT (sparse_values, crowds)",
         f"aggregate(sparse_values, 0D, (n, value) -> n + (1 + signum({METRIC} - value)) / 2) AS sparse_beaten",
         "inline_outer(crowds) AS (crowd_age, crowd_size)",

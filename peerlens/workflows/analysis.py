@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlens import schemas
 from peerlens.concurrency import run_together
 from peerlens.models.clusters import CLUSTERS, SEED, fit_clusters
 from peerlens.operators.anomaly import flag_anomalies

@@ -2,14 +2,12 @@
 
 A report has a summary of the fleet and a line for each vehicle, with its percentile, ranks, anomaly
 flags and projections. Projections use only what was known in the report's year. A large fleet is
-spread over several parts, so that no task, and no reader, has to hold all of it.
+cut by rank into parts, so that no task, and no reader, has to hold all of it.
 """
 
-import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +16,20 @@ from peerlens.functions.trend import fit_line, line_at
 from peerlens.operators.anomaly import flag_anomalies
 from peerlens.operators.benchmark import peer_scores
 from peerlens.operators.buckets import add_peer_groups
-from peerlens.operators.fleets import rank_fleets
+from peerlens.operators.fleets import operated, rank_fleets
 from peerlens.operators.history import by_year
 from peerlens.operators.limits import add_limits, first_crossing, limit_in
 from peerlens.operators.metrics import METRIC, measured
 from peerlens.operators.projection import HORIZONS
 from peerlens.operators.ranking import RANKINGS
-from peerlens.operators.standing import add_standing
+from peerlens.operators.skew import salted_join
+from peerlens.operators.standing import Within, add_standing
 from peerlens.schemas import FLEET_KEY
 from peerlens.storage.files import SharedPath
-from peerlens.storage.scratch import materialize
+from peerlens.storage.scratch import materialize, short_lived_scratch
 from peerlens.storage.spreadsheet import flag_cell, label_cell, number_cell, sheet_row, text_cell, workbook
 from peerlens.storage.table import Table
+from peerlens.storage.task_files import TaskFiles
 
 VEHICLES_PER_PART = 10_000
 
@@ -44,6 +44,8 @@ _SUMMARY_FIGURES = {
     "Rank the year before": "fleet.previous_rank",
     "Part": "part",
     "Parts": "parts",
+    "Best overall rank in this part": "first_rank",
+    "Worst overall rank in this part": "last_rank",
 }
 
 
@@ -55,15 +57,36 @@ def publish_operator_reports(
     Millions of small files burden a file system, so reports are kept in a table, from which
     ``save_as_files`` takes those that are to be handed out.
     """
-    totals = rank_fleets(normalized)
+    with short_lived_scratch(normalized.sparkSession):
+        documents = _documents(normalized, limits, vehicles_per_part)
+        return Table(normalized.sparkSession, folder, documents.schema).replace(documents)
+
+
+def save_as_files(documents: DataFrame, folder: str) -> int:
+    """Write each document to its ``filepath`` under a folder that all executors reach, and count them."""
+    address = SharedPath(documents.sparkSession, folder).uri()
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = TaskFiles()
+        for batch in batches:
+            for filepath, content in zip(*batch.to_pydict().values()):
+                files.write(f"{address}/{filepath}", content)
+            yield batch.select(["filepath"])
+
+    return documents.select("filepath", "content").mapInArrow(save, "filepath string").count()
+
+
+def _documents(normalized: DataFrame, limits: DataFrame, vehicles_per_part: int) -> DataFrame:
     parts = F.ceil(F.col("vehicles") / vehicles_per_part).cast("int").alias("parts")
-    fleets = materialize(totals.select(*FLEET_KEY, parts, F.struct("*").alias("fleet")), "report-fleets")
+    fleets = rank_fleets(normalized).select(*FLEET_KEY, parts, F.struct("*").alias("fleet"))
+    fleets = materialize(fleets, "report-fleets")
+    sizes = fleets.select(*FLEET_KEY, F.col("fleet.vehicles").alias("count"))
+    vehicles = _with_places(operated(_assessed_vehicles(normalized, limits)))
     columns = _vehicle_columns()
     lines = F.concat_ws("", sheet_row([label_cell(title) for title in columns]), F.sort_array("lines")["text"])
-    documents = (
-        _assessed_vehicles(normalized, limits)
-        .join(fleets, FLEET_KEY)
-        .withColumn("part", F.expr("pmod(hash(entity_id), parts) + 1"))
+    return (
+        salted_join(vehicles, fleets, FLEET_KEY, spread_by="entity_id", sizes=sizes)
+        .withColumn("part", F.ceil(F.col("place") / vehicles_per_part).cast("int"))
         .repartition(task_count(normalized.sparkSession), *FLEET_KEY, "part")
         .withColumn("text", sheet_row(list(columns.values())))
         .groupBy(*FLEET_KEY, "part", "parts", "fleet")
@@ -71,28 +94,13 @@ def publish_operator_reports(
             F.count("*").alias("vehicles"),
             F.count_if("anomaly").alias("anomalies"),
             F.count("crossing_year").alias("crossing_vehicles"),
+            F.min("rank_global").alias("first_rank"),
+            F.max("rank_global").alias("last_rank"),
             F.collect_list(F.struct("rank_global", "entity_id", "text")).alias("lines"),
         )
         .withColumns({"filepath": _filepath(), "content": workbook({"Summary": _summary(), "Vehicles": lines})})
         .drop("fleet", "lines")
     )
-    return Table(normalized.sparkSession, folder, documents.schema).replace(documents)
-
-
-def save_as_files(documents: DataFrame, folder: str) -> int:
-    """Write each document to its ``filepath`` under a folder that all executors reach, and count them."""
-    address = SharedPath(documents.sparkSession, folder).uri()
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(address)
-        for batch in batches:
-            for filepath, content in zip(*batch.to_pydict().values()):
-                files.create_dir(posixpath.dirname(f"{root}/{filepath}"))
-                with files.open_output_stream(f"{root}/{filepath}") as file:
-                    file.write(content)
-            yield batch.select(["filepath"])
-
-    return documents.select("filepath", "content").mapInArrow(save, "filepath string").count()
 
 
 def _assessed_vehicles(normalized: DataFrame, limits: DataFrame) -> DataFrame:
@@ -103,6 +111,13 @@ def _assessed_vehicles(normalized: DataFrame, limits: DataFrame) -> DataFrame:
     return add_limits(trended, limits).withColumns(outlook)
 
 
+def _with_places(vehicles: DataFrame) -> DataFrame:
+    """Add each vehicle's ``place`` in its fleet by overall rank. A hash orders ties, which may be many."""
+    turn = F.col("rank_global") + F.pmod(F.xxhash64("entity_id"), F.lit(2**40)) / 2**41
+    ordered = materialize(vehicles.withColumn("turn", turn), "report-vehicles")
+    return add_standing(ordered, "turn", Within(FLEET_KEY, rank="place"))
+
+
 def _vehicle_columns() -> dict[str, Column]:
     forecasts = {horizon: line_at(F.col("line"), F.col("year") + horizon) for horizon in HORIZONS}
     return {

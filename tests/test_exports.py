@@ -6,11 +6,10 @@ import pytest
 from peerlens.operators.metrics import normalize
 from peerlens.plans.exports import operator_report_documents
 from peerlens.plans.inputs_sql import FLAGGED, FLEET
-from peerlens.sources.xlsx import read_sheets
 from peerlens.workflows.documents import publish_operator_reports, save_as_files
 from peerlens.workflows.exports import export_annual_reports, export_operators, export_vehicles
 from tests.support.inputs import frame, record
-from tests.support.results import assert_same_rows, values_of
+from tests.support.results import assert_same_rows, sheet_lines, values_of
 
 
 def normalized(spark, records):
@@ -58,7 +57,7 @@ def test_a_json_record_spells_out_its_nulls(spark, tmp_path):
 
 def test_operator_workbooks_hold_every_vehicle_once(spark, tmp_path):
     def lines(path: Path, sheet: str):
-        return [[cell and cell[1] for cell in row] for row in dict(read_sheets(path.read_bytes()))[sheet]]
+        return sheet_lines(path.read_bytes(), sheet)
 
     operator = "../A&B <1>"
     records = [record(f"v{number}", co2=float(number + 10)) for number in range(30)]
@@ -69,7 +68,7 @@ def test_operator_workbooks_hold_every_vehicle_once(spark, tmp_path):
 
     parts = sorted(tmp_path.glob("files/2020/report-acme-*.xlsx"))
     listed = [line[0] for part in parts for line in lines(part, "Vehicles")[1:]]
-    assert len(parts) == 3 and sorted(listed) == sorted(f"v{number}" for number in range(30))
+    assert len(parts) == 3 and listed == [f"v{number}" for number in range(30)]
     (report,) = tmp_path.glob("files/2020/report-___A_B__1_-*.xlsx")
     vehicle = dict(zip(*lines(report, "Vehicles")))
     assert lines(report, "Summary")[0] == ["Operator", operator]
@@ -84,9 +83,9 @@ def test_operator_workbooks_hold_every_vehicle_once(spark, tmp_path):
 def test_the_workbooks_of_a_whole_dataset_read_back_as_its_scores(spark, data_dir, duck):
     read_back = []
     for document in operator_report_documents(spark, data_dir).collect():
-        titles, *lines = dict(read_sheets(document.content))["Vehicles"]
+        titles, *lines = sheet_lines(document.content, "Vehicles")
         for line in lines:
-            cells = {title: cell[1] for (_, title), cell in zip(titles, line) if cell}
+            cells = {title: cell for title, cell in zip(titles, line) if cell}
             read_back.append(
                 {
                     "operator_id": document.operator_id,
