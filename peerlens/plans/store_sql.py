@@ -1,6 +1,7 @@
 """What the queries in ``store`` return, in DuckDB SQL."""
 
-from peerlens.plans.inputs_sql import RECORDS
+from peerlens.plans.exports_sql import ANNUAL_REPORT_EXPORT
+from peerlens.plans.inputs_sql import FLAGGED, FLEET, RECORDS, TRENDS
 
 INGESTION_SUMMARY = """
 WITH operators AS (
@@ -49,6 +50,19 @@ WHERE entity_id = (SELECT entity_id FROM records GROUP BY entity_id ORDER BY cou
 ORDER BY year LIMIT 5
 """
 
+PUBLISHED_SCORES_LOOKUP = f"""
+WITH {FLEET}, {FLAGGED}, {TRENDS}, operator_ranks AS ({ANNUAL_REPORT_EXPORT})
+SELECT entity_id, year, records.operator_id, records.type, scored.x AS co2_per_km, scored.percentile_co2,
+       scored.rank_in_type, scored.rank_global, anomaly, last_year + 5 AS target_year,
+       mean_x + slope * (last_year + 5 - mean_year) AS forecast, rank_in_year AS operator_rank
+FROM records LEFT JOIN operator_ranks USING (operator_id, year) LEFT JOIN scored USING (entity_id, year)
+LEFT JOIN flagged USING (entity_id, year) LEFT JOIN trends USING (entity_id)
+WHERE records.operator_id = (
+    SELECT operator_id FROM records WHERE operator_id IS NOT NULL
+    GROUP BY operator_id ORDER BY count(*) DESC, operator_id LIMIT 1
+)
+"""
+
 STORE_TABLE_COUNTS = """
 SELECT stage, table_name, stage <> 'empty' AS table_exists,
        CASE WHEN table_name = 'entity_year' AND stage IN ('loaded', 'cleared') THEN (SELECT count(*) FROM entity_year)
