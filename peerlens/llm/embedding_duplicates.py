@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from peerlens.frames import task_count
 from peerlens.llm.arrays import bounds_of, owners_of, places_in_runs, portions, scramble
-from peerlens.llm.components import connected_components, smallest_reachable
 from peerlens.llm.cover_tree import MARGIN, NODE, CoverTree, build_tree, chord, linked_nodes
+from peerlens.operators.components import connected_components, smallest_reachable
 from peerlens.operators.skew import salted_join
 from peerlens.storage.scratch import materialize
 
@@ -173,5 +173,6 @@ def _links(ours: _Cell, theirs: _Cell, min_cosine: float) -> pa.RecordBatch:
         np.add.at(chain_steps, nodes["start"], 1)
         np.subtract.at(chain_steps, nodes["stop"] - 1, 1)
     links, chained = np.cumsum(link_steps)[:-1], np.flatnonzero(np.cumsum(chain_steps))
-    roots = smallest_reachable(ids, np.append(our_nodes["start"], chained), np.append(their_nodes["start"], chained + 1))
+    ends = np.append(our_nodes["start"], chained), np.append(their_nodes["start"], chained + 1)
+    roots = smallest_reachable(ids, *ends)
     return pa.record_batch({"node": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]})

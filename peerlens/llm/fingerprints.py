@@ -35,7 +35,8 @@ def fingerprint(digests: Column | str, cells_per_part: int = CELLS_PER_PART) ->
 
     @F.arrow_udf("string")
     def encoded(sets: pa.Array) -> pa.Array:
-        return pa.array([base64.b64encode(table.astype("<i8")).decode() for table in build_tables(sets, cells_per_part)])
+        tables = build_tables(sets, cells_per_part).astype("<i8")
+        return pa.array([base64.b64encode(table).decode() for table in tables])
 
     return encoded(F.coalesce(digests, F.array()))
 

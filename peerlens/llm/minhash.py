@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.llm.components import connected_components, smallest_reachable
 from peerlens.llm.shingles import Resemblance
+from peerlens.operators.components import connected_components, smallest_reachable
 from peerlens.operators.skew import salted_join
 from peerlens.storage.scratch import materialize
 

@@ -54,13 +54,15 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     )
     prose, assignment, plain, any_path = map(F.col, ("prose", "assignment", "plain", "any_path"))
     number, letters = (next(draws) % 10_000).cast("string"), F.lower(F.regexp_replace("plain", r"\d", ""))
+    key_body = F.repeat("base64", 1 + next(draws) % 20)
+    some_word = one_of([F.initcap(some(letters, 5, 9)), some(letters, 5, 9)])
     issued = [
         joined(one_of(["AKIA", "ASIA"]), F.upper(some("plain", 16, 16))),
         joined(one_of(["AKIA", "ASIA"]), F.upper(some(letters, 16, 16))),
         joined(one_of(["ghp_", "glpat-", "sk_live_", "sk-", "AIza", "npm_"]), some("plain", 20, 48)),
         joined(one_of(["ghp_", "sk-", "xoxb-2048-"]), some("hex", 24, 48)),
         joined("eyJ", some("plain", 17, 33), ".eyJ", F.reverse(plain), ".", some("plain", 43, 43)),
-        joined("-----BEGIN PRIVATE KEY-----\n", F.repeat("base64", 1 + next(draws) % 20), "\n-----END PRIVATE KEY-----"),
+        joined("-----BEGIN PRIVATE KEY-----\n", key_body, "\n-----END PRIVATE KEY-----"),
     ]
     readable = [
         F.array_join("words", "_"),
@@ -79,7 +81,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
             "issued": one_of(issued),
             "readable": one_of(readable),
             "random": one_of([some("hex", 20, 64), some("base64", 20, 64), some("plain", 10, 48)]),
-            "guessable": joined(one_of([F.initcap(some(letters, 5, 9)), some(letters, 5, 9)]), number, one_of(["", "!"])),
+            "guessable": joined(some_word, number, one_of(["", "!"])),
             "as_secret": one_of([joined(prose, one_of(SECRET_NAMES), assignment), one_of(SECRET_LEADS)]),
             "as_other": one_of([joined(prose, one_of(HARMLESS_NAMES + NEUTRAL_NAMES), assignment), prose]),
         }

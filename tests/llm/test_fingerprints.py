@@ -51,5 +51,5 @@ def test_odd_rows(spark):
 def test_snapshots_are_compared_by_id(spark):
     old = documents(spark, [(1, lines([1, 2, 3])), (2, "gone"), (None, "a"), (None, "b")])
     new = documents(spark, [*[(1, lines([2, 3, 4]))] * 2, (3, "new"), (None, "b\na")])
-    compared = compare_snapshots(old, new).selectExpr("doc_id", "size(removed) AS gone", "size(added) AS new", "likeness")
+    compared = compare_snapshots(old, new).select("doc_id", F.size("removed"), F.size("added"), "likeness")
     assert values_of(compared, *compared.columns) == [(None, 0, 0, 1.0), (1, 1, 1, 0.5), (2, 1, 0, 0.0), (3, 0, 1, 0.0)]

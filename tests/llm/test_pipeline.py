@@ -31,7 +31,8 @@ def texts():
 def corpus_dir(spark, texts, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     rows = documents(spark, [(*row, "xx") for row in texts.items()], "lang")
-    odd_documents(spark).unionByName(rows, allowMissingColumns=True).coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    rows = odd_documents(spark).unionByName(rows, allowMissingColumns=True)
+    rows.coalesce(2).write.parquet(f"{folder}/documents.parquet")
     labels = [(number, int(number >= 200)) for number in texts if number < 230]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)

@@ -82,7 +82,8 @@ def test_own_findings_teach_what_a_path_means(spark):
 
 def test_the_sql_forest_votes_like_the_fitted_trees(spark):
     rows = spark.range(300).select(F.array(F.rand(1), F.rand(2) * 1e-6 - 5e-7).alias("point"))
-    rows = rows.withColumns({"features": array_to_vector(F.col("point")), "label": F.expr("int(point[0] < point[1] * 2e6)")})
+    label = F.expr("int(point[0] < point[1] * 2e6)")
+    rows = rows.withColumns({"features": array_to_vector(F.col("point")), "label": label})
     fitted = RandomForestClassifier(numTrees=3, seed=1).fit(rows)
     scored = rows.withColumn("points", F.array("point")).select("features", Forest.of(fitted).scores("points")[0])
     trees = fitted.trees

@@ -33,7 +33,8 @@ def plain_leaves(points, leaves):
 
 def test_leaves_are_those_of_exact_weighted_medians_and_can_be_written(spark, tmp_path):
     chance = random.Random(8)
-    places = [(0.0, 0.0), (1.0, 1.0 - 1e-4), (1.0 - 1e-4, 1.0), *[(chance.random(), chance.random()) for _ in range(200)]]
+    places = [(0.0, 0.0), (1.0, 1.0 - 1e-4), (1.0 - 1e-4, 1.0)]
+    places += [(chance.random(), chance.random()) for _ in range(200)]
     rows = [(number, f"{number} " * chance.randint(1, 60), x, y) for number, (x, y) in enumerate(places)]
     points = [(number, len(text) + 8, x, y) for number, text, x, y in rows]
     frame = spark.createDataFrame(rows, "doc_id long, text string, x double, y double")
@@ -44,7 +45,8 @@ def test_leaves_are_those_of_exact_weighted_medians_and_can_be_written(spark, tm
     assert all(list(slots) == list(range(len(slots))) for _, slots in written.groupby("shard")["slot"])
     # At the root both dimensions span their whole range, so either may come first.
     transposed = [(number, size, y, x) for number, size, x, y in points]
-    assert list(written.groupby("shard")["doc_id"].agg(sorted)) in (plain_leaves(points, 5), plain_leaves(transposed, 5))
+    leaves = list(written.groupby("shard")["doc_id"].agg(sorted))
+    assert leaves in (plain_leaves(points, 5), plain_leaves(transposed, 5))
 
 
 def test_a_mass_of_equal_documents_is_split_and_light_groups_are_not(spark):
