@@ -1,4 +1,4 @@
-"""BPE encoding through a table of the corpus's distinct words, and decoding through the vocabulary.
+"""BPE encoding through a table of the corpus's distinct words, and decoding through a join with the vocabulary.
 
 This serves tokenizers that mark word ends and drop white space, under which a word's ids do not depend on its
 neighbours. Spark splits the texts into words. Each *block* of documents then keeps only which of its distinct words
@@ -20,15 +20,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from peerlens.frames import task_count
-from peerlens.functions.literals import literal
+from peerlens.frames import local_frame, task_count
 from peerlens.llm.arrays import as_lists, bounds_of, cut_bytes, flat_bytes, portions, run_sums
 from peerlens.llm.texts import hash_strings, text_or_empty
 from peerlens.llm.word_table import WordTable
+from peerlens.schemas import INT, STRING, struct
 from peerlens.storage.scratch import materialize
 
 BLOCK_WORDS = 6_000_000
@@ -81,14 +81,19 @@ class WordBpe:
         answered = blocks.join(by_block.hint("merge"), "block", "left")
         return answered.mapInArrow(_place_ids, "doc_id long, ids array<int>")
 
-    def decode(self, ids: Column | str) -> Column:
-        """The pieces of the ids, special ones included, joined by spaces as the library does.
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Every row with its ``ids`` replaced by ``text``: their pieces, special ones included, between spaces.
 
-        The id-to-piece table has the fixed size of the vocabulary, so it is sent to every task and joined there,
-        and no token is shuffled. Null and unknown ids are skipped, and a null list gives the empty text.
+        The id-to-piece table has the fixed size of the vocabulary, so it is broadcast. The join then keeps the
+        tokens in their task and their order, and they are put together again without a shuffle.
+        Null and unknown ids are skipped, and a null list gives the empty text.
         """
-        pieces = literal([self._pieces.get(number) for number in range(max(self._pieces) + 1)], "array<string>")
-        return F.concat_ws(" ", F.transform(ids, lambda number: F.get(pieces, number)))
+        pieces = local_frame(encoded.sparkSession, list(self._pieces.items()), struct(id=INT, piece=STRING))
+        # Only a document's first token carries its row.
+        row = F.array(F.struct("*").dropFields("ids", "text")).alias("row")
+        tokens = encoded.select(F.inline_outer(F.arrays_zip(row, F.coalesce("ids", F.array()))).alias("row", "id"))
+        joined = tokens.join(F.broadcast(pieces), "id", "left").select("row", F.col("piece").alias("text"))
+        return joined.mapInArrow(_rejoin_documents, joined.schema).select("row.*", "text")
 
 
 def _split_into_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +157,29 @@ def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"doc_id": doc_ids, "ids": as_lists(placed.flatten(), counts)})
 
 
+def _rejoin_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last document of a batch may go on in the next, so it waits."""
+    waiting = []
+    for batch in batches:
+        if len(starts := _document_starts(batch)):
+            yield _concatenate(pa.concat_batches([*waiting, batch[: starts[-1]]]))
+            waiting, batch = [], batch[starts[-1] :]
+        waiting.append(batch)
+    if waiting:
+        yield _concatenate(pa.concat_batches(waiting))
+
+
+def _document_starts(tokens: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(tokens["row"].is_valid())
+
+
+def _concatenate(tokens: pa.RecordBatch) -> pa.RecordBatch:
+    starts = _document_starts(tokens)
+    counts = run_sums(np.asarray(tokens["text"].is_valid()), np.diff(starts, append=len(tokens)))
+    texts = pc.binary_join(as_lists(tokens["text"].drop_null(), counts), " ")
+    return pa.record_batch({"row": tokens["row"].take(starts), "text": texts})
+
+
 def _pack(numbers: np.ndarray | pa.Array) -> bytes:
     """Compress 32-bit numbers with their first bytes first, so that the mostly empty high bytes vanish."""
     return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)

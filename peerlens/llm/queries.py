@@ -96,9 +96,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and the SHA-256 of its ids and of the text that they decode to."""
     tokenizer = WordBpe(tokenizer_file(WORD_TOKENIZER))
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digests = {
+        "n_tokens": F.size("ids").cast("long"),
+        "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
+    }
+    decoded = tokenizer.decode(tokenizer.encode(read_table(spark, data_dir, "documents")).withColumns(digests))
+    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))

@@ -35,18 +35,20 @@ def test_odd_and_random_texts_in_tiny_blocks_equal_the_library(spark, tokenizer,
     chance = random.Random(4)
     jumbles = [(number, "".join(chance.choices(TRICKY, k=25))) for number in range(100, 1100)]
     rows = odd_documents(spark).unionByName(documents(spark, jumbles), allowMissingColumns=True)
-    found = tokenizer.encode(rows, block_words=300).withColumn("decoded", tokenizer.decode("ids"))
+    encoded = tokenizer.encode(rows, block_words=300).selectExpr("*", "ids AS row", "'stale' AS text")
+    found = tokenizer.decode(encoded).toDF("doc_id", "ids", "decoded")
     assert_same_rows(found, [{"doc_id": doc_id, **round_trip(library, text)} for doc_id, text in ODD_ROWS + jumbles])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_tables_without_words(spark, tokenizer, rows):
-    assert values_of(tokenizer.encode(documents(spark, rows)), "ids") == [[]] * len(rows)
+    encoded = tokenizer.encode(documents(spark, rows)).selectExpr("*", "size(ids) AS tokens")
+    assert values_of(tokenizer.decode(encoded), "tokens", "text") == [(0, "")] * len(rows)
 
 
 def test_decoding_skips_what_is_not_an_id(spark, tokenizer, library):
-    rows = spark.createDataFrame([([320, None, 10**6, 49407],), (None,)], "ids array<int>")
-    decoded = values_of(rows.select(tokenizer.decode("ids").alias("text")), "text")
+    rows = spark.createDataFrame([(1, [320, None, 10**6, 49407]), (None, None)], "doc_id long, ids array<int>")
+    decoded = values_of(tokenizer.decode(rows), "text")
     assert decoded == ["", library.decode([320, 10**6, 49407], skip_special_tokens=False)]
 
 
