@@ -6,4 +6,5 @@
 - Vehicles compared: ``benchmark``, ``neighbours``, ``ranking``, ``anomaly``, ``projection``, ``limits``.
 - Operators compared: ``fleets``, ``fleet_mix``.
 - Order statistics for groups of any size: ``slices``, ``standing``, ``quantiles``, ``sketches``.
+- Joins and graphs with heavy keys: ``skew``, ``components``.
 """
