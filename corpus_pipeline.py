@@ -26,8 +26,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or are not mainly in any one language of the corpus."""
-    return keep_identified(docs, language_model(spark, sf_dir))
+    """Drop the documents that are not mainly in one language of the corpus. If it names none, all stay."""
+    model = language_model(spark, sf_dir)
+    return keep_identified(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
