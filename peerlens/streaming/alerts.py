@@ -45,4 +45,4 @@ class HistoryAlerts:
 
     def read(self) -> DataFrame:
         """All alerts so far."""
-        return self._alerts.read()
+        return self._alerts.read().drop("bucket")
