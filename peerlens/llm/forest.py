@@ -1,7 +1,7 @@
 """A random forest that Spark ML fits and that then votes as a plain SQL expression, also inside array functions."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -9,23 +9,45 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.functions.literals import literal
+from peerlens.storage.scratch import materialize, short_lived_scratch
+
 # A split or a leaf in Spark ML's description of a tree, which lists them in prefix order.
-_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<vote>\S+)")
+_LISTED_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<vote>\S+)")
+_NODES = "array<struct<feature: int, threshold: double, low: int, high: int, vote: double>>"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Each tree as SQL over an array ``x`` of features, giving 0 or 1."""
+    """The nodes of all trees as one table, so that the plan stays small however many there are.
+
+    A split leads to the nodes numbered ``low`` and ``high``. A leaf leads to itself, and has a ``vote`` of 0 or 1.
+    """
 
-    trees: tuple[str, ...]
+    nodes: Sequence[dict]
+    roots: Sequence[int]
+    depth: int
 
     @classmethod
     def of(cls, fitted: RandomForestClassificationModel) -> "Forest":
-        return cls(tuple(_as_sql(_NODE.finditer(tree.toDebugString)) for tree in fitted.trees))
+        nodes = []
+        roots = [_add_subtree(_LISTED_NODE.finditer(tree.toDebugString), nodes) for tree in fitted.trees]
+        return cls(nodes, roots, fitted.getMaxDepth())
+
+    def scores(self, feature_rows: Column | str) -> Column:
+        """For a list of feature arrays, the share of trees that vote 1 for each."""
+        nodes, roots = literal(self.nodes, _NODES), literal(self.roots, "array<int>")
+
+        def score(features: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                return nodes[F.when(features[node.feature] <= node.threshold, node.low).otherwise(node.high)]
+
+            def add_vote(votes: Column, root: Column) -> Column:
+                return votes + F.aggregate(F.array_repeat(root, self.depth), nodes[root], descend).vote
+
+            return F.aggregate(roots, F.lit(0.0), add_vote) / len(self.roots)
 
-    def scores(self, feature_rows: str) -> Column:
-        """For a column that holds a list of feature arrays, the share of trees that vote 1 for each."""
-        return F.expr(f"transform(`{feature_rows}`, x -> ({' + '.join(self.trees)}) / {len(self.trees)})")
+        return F.transform(feature_rows, score)
 
 
 def fit_forest(examples: DataFrame, *, trees: int, depth: int, max_examples: int, seed: int = 0) -> Forest:
@@ -33,19 +55,20 @@ def fit_forest(examples: DataFrame, *, trees: int, depth: int, max_examples: int
 
     They are put in a fixed order, so partitioning does not change the forest. Without any, it always votes 1.
     """
-    sample = examples.orderBy("draw", "label").limit(max_examples).repartition(1).sortWithinPartitions("draw", "label")
-    sample = sample.select(array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")).cache()
-    try:
+    with short_lived_scratch(examples.sparkSession):
+        sample = materialize(examples.orderBy("draw", "label").limit(max_examples), "examples")
         if sample.isEmpty():
-            return Forest(("1D",))
+            return Forest([{"vote": 1.0}], [0], 0)
+        sample = sample.coalesce(1).sortWithinPartitions("draw", "label")
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=seed)
-        return Forest.of(learner.fit(sample))
-    finally:
-        sample.unpersist()
+        return Forest.of(learner.fit(sample.withColumn("features", array_to_vector(F.col("features")))))
 
 
-def _as_sql(nodes: Iterator[re.Match]) -> str:
-    node = next(nodes)
-    if node["vote"]:
-        return f"{node['vote']}D"
-    return f"if(x[{node['feature']}] <= {node['threshold']}D, {_as_sql(nodes)}, {_as_sql(nodes)})"
+def _add_subtree(listed: Iterator[re.Match], nodes: list[dict]) -> int:
+    found, number = next(listed), len(nodes)
+    if found["vote"]:
+        nodes.append({"low": number, "high": number, "vote": float(found["vote"])})
+    else:
+        nodes.append({"feature": int(found["feature"]), "threshold": float(found["threshold"])})
+        nodes[number] |= {"low": _add_subtree(listed, nodes), "high": _add_subtree(listed, nodes)}
+    return number

@@ -6,7 +6,7 @@ Everything runs as SQL expressions on the whole text, so redacting a corpus need
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.frames import with_columns_once
@@ -31,10 +31,10 @@ class SecretScanner:
         A null or empty text has no candidates, and a null path says nothing. Rows without an id are scanned too,
         and repeated rows are reported once.
         """
-        scanned = self._scan(documents, path_column).where(F.size("candidates") > 0)
+        scanned = self._scan(documents.select("doc_id", "text", _path(path_column))).where(F.size("candidates") > 0)
         spans = F.arrays_zip(F.col("candidates").alias("value"), F.col("gaps").alias("gap"), F.col("scores"))
         found = scanned.select(
-            "row.doc_id", F.xxhash64("row.text", "path").alias("version"), F.posexplode(spans).alias("number", "span")
+            "doc_id", F.xxhash64("text", "path").alias("version"), F.posexplode(spans).alias("number", "span")
         )
         found = found.where("span.value IS NOT NULL").select(
             "doc_id",
@@ -61,16 +61,17 @@ class SecretScanner:
             "candidates", "scores", lambda value, score: F.when(score >= self.threshold, placeholder).otherwise(value)
         )
         rebuilt = F.array_join(F.zip_with("gaps", shown, lambda gap, value: F.concat_ws("", gap, value)), "")
-        row = F.col("row").withField("text", F.coalesce(rebuilt, "row.text"))
-        return self._scan(documents, path_column).select(row.alias("row")).select("row.*")
-
-    def _scan(self, documents: DataFrame, path_column: str | None) -> DataFrame:
-        """Each ``row`` with its ``candidates`` and, if it has any, their ``scores`` and the ``gaps`` around them."""
-        path = F.col(path_column) if path_column else F.lit(None)
-        rows = documents.select(F.struct("*").alias("row"), path.cast("string").alias("path"))
-        rows = with_columns_once(rows, {"candidates": F.regexp_extract_all("row.text", F.lit(CANDIDATE), 0)})
+        # The documents' own columns pass through under numbers, so that no name can clash.
+        numbered = {f"column_{number}": name for number, name in enumerate(documents.columns)}
+        scanned = self._scan(documents.select("*", "text", _path(path_column)).toDF(*numbered, "text", "path"))
+        columns = [F.coalesce(rebuilt, "text") if name == "text" else column for column, name in numbered.items()]
+        return scanned.select(columns).toDF(*documents.columns)
+
+    def _scan(self, rows: DataFrame) -> DataFrame:
+        """Add the ``candidates`` in ``text`` and, if it has any, their ``scores`` and the ``gaps`` around them."""
+        rows = with_columns_once(rows, {"candidates": F.regexp_extract_all("text", F.lit(CANDIDATE), 0)})
         count = F.size("candidates")
-        rows = with_columns_once(rows, {"gaps": F.when(count > 0, F.split("row.text", CANDIDATE))})
+        rows = with_columns_once(rows, {"gaps": F.when(count > 0, F.split("text", CANDIDATE))})
         in_context = F.arrays_zip(
             F.col("candidates").alias("value"),
             F.slice("gaps", 1, count).alias("before"),
@@ -79,7 +80,7 @@ class SecretScanner:
         features = F.transform(
             in_context, lambda it: candidate_features(it.value, it.before, it.after, F.col("path"), self.dictionary)
         )
-        return with_columns_once(rows.withColumn("features", features), {"scores": self.forest.scores("features")})
+        return with_columns_once(rows, {"scores": self.forest.scores(features)})
 
 
 def fit_secret_scanner(
@@ -102,3 +103,7 @@ def fit_secret_scanner(
         F.col("is_secret").cast("int").alias("label"),
     )
     return SecretScanner(fit_forest(examples, trees=trees, depth=depth, max_examples=max_findings), dictionary)
+
+
+def _path(column: str | None) -> Column:
+    return (F.col(column) if column else F.lit(None)).cast("string").alias("path")

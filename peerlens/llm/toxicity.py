@@ -1,7 +1,8 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams."""
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,18 +65,19 @@ def fit_toxicity_model(
     with short_lived_scratch(documents.sparkSession):
         known = materialize(known, "labels")
         totals = dict(known.groupBy("toxic").count().collect())
-        sample = _sample(documents, known, max_documents_per_class, max_text_bytes)
-    drawn = {label: min(total, max_documents_per_class) for label, total in totals.items()}
-    importance = {label: totals[label] / drawn[label] * sum(drawn.values()) / sum(totals.values()) for label in totals}
+        drawn = {label: min(total, max_documents_per_class) for label, total in totals.items()}
+        drawn_share = sum(drawn.values()) / max(sum(totals.values()), 1)
+        importance = {label: drawn_share * totals[label] / drawn[label] for label in totals}
 
-    texts, examples = sample["text"].combine_chunks(), []
-    for portion in text_portions(texts):
-        owners, features, values = _sparse_rows(texts[portion])
-        toxic = sample["toxic"][portion].to_pylist()
-        for label, (start, stop) in zip(toxic, pairwise(np.searchsorted(owners, range(len(toxic) + 1)))):
-            examples.append(Example(features[start:stop], values[start:stop], label, importance[label]))
-    weights, intercept = learner.fit(examples, 2**HASH_BITS)
-    return ToxicityModel(np.flatnonzero(weights), weights[weights != 0], intercept)
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights, intercept = learner.fit(list(_examples(batches, importance, max_text_bytes)), 2**HASH_BITS)
+            features = np.flatnonzero(weights)
+            yield pa.record_batch({"features": [features], "weights": [weights[features]], "intercept": [intercept]})
+
+        sample = _sample(documents, known, max_documents_per_class)
+        fitted = sample.mapInArrow(fit, "features array<long>, weights array<float>, intercept double").collect()
+    features, weights, intercept = fitted[0] if fitted else ([], [], learner.fit([], 0)[1])
+    return ToxicityModel(np.array(features, np.int64), np.array(weights), intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,18 +91,27 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score("text") < threshold)
 
 
-def _sample(documents: DataFrame, labels: DataFrame, per_class: int, max_bytes: int) -> pa.Table:
-    """Labelled texts in a fixed order. Only the drawn labels are broadcast, so no text is shuffled."""
+def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """Labelled texts in one task and a fixed order. Only the drawn labels are broadcast, and only their texts move."""
     drawn = union_all(
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1)
     )
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    turn = F.xxhash64("doc_id", "text").alias("turn")
-    sample = materialize(texts.select(turn, text_or_empty("text").alias("text"), "toxic").distinct(), "examples")
-    sample = sample.where(F.octet_length("text") <= max_bytes)
-    sizes = sample.select("turn", F.octet_length("text").alias("size")).orderBy("turn").limit(2 * per_class).collect()
-    turns = [row.turn for row, total in zip(sizes, accumulate(row.size for row in sizes)) if total <= max_bytes]
-    return sample.where(F.col("turn") <= max(turns, default=None)).toArrow().sort_by("turn")
+    sample = texts.select(F.xxhash64("doc_id", "text").alias("turn"), text_or_empty("text").alias("text"), "toxic")
+    return sample.distinct().repartition(1).sortWithinPartitions("turn")
+
+
+def _examples(batches: Iterator[pa.RecordBatch], importance: Mapping[int, float], room: int) -> Iterator[Example]:
+    """One example for each text that still fits in ``room`` bytes when its turn comes."""
+    for batch in batches:
+        for portion in text_portions(batch["text"]):
+            texts, labels = batch["text"][portion], batch["toxic"][portion].to_pylist()
+            owners, features, values = _sparse_rows(texts)
+            runs = pairwise(np.searchsorted(owners, range(len(texts) + 1)))
+            for size, label, (start, stop) in zip(pc.binary_length(texts).to_pylist(), labels, runs):
+                if size <= room:
+                    room -= size
+                    yield Example(features[start:stop].copy(), values[start:stop].copy(), label, importance[label])
 
 
 def _sparse_rows(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
