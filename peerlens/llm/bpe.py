@@ -33,9 +33,10 @@ from peerlens.storage.scratch import materialize
 
 BLOCK_WORDS = 6_000_000
 
+# The capital dotted I is left out, because its lower case ends in a mark that is no letter.
+_LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
 # A run without ASCII white space, but Latin letters are parted from punctuation after them, as the tokenizer would.
-# The capital dotted I is left out, because its lower case ends in a mark that joins the punctuation.
-_WORD = r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?:(?![.,;:!?])\S++)?|\S++"
+_WORD = rf"{_LATIN}++(?:(?![.,;:!?])\S++)?|\S++"
 _IDS_AT_ONCE = 2**19
 _PARCEL_BYTES_AT_ONCE = 2**21
 
@@ -58,6 +59,7 @@ class WordBpe:
         settings = json.loads(self._json)
         if not settings["model"].get("end_of_word_suffix") or settings["decoder"]:
             raise ValueError(f"{tokenizer_file} is not a word-end BPE tokenizer without a decoder")
+        self._lower_cases = "Lowercase" in json.dumps(settings["normalizer"])
         self._pieces = {number: piece for piece, number in settings["model"]["vocab"].items()}
         self._pieces |= {token["id"]: token["content"] for token in settings["added_tokens"]}
 
@@ -70,8 +72,8 @@ class WordBpe:
         buckets = task_count(documents.sparkSession)
         words = F.regexp_extract_all(text_or_empty("text"), F.lit(_WORD), 0)
         split = documents.select(F.col("doc_id").cast("long"), words.alias("words"))
-        split = split.mapInArrow(partial(_split_into_blocks, buckets, block_words), from_arrow_schema(_SPLIT))
-        split = materialize(split, "word-blocks")
+        into_blocks = partial(_split_into_blocks, buckets, block_words, self._lower_cases)
+        split = materialize(split.mapInArrow(into_blocks, from_arrow_schema(_SPLIT)), "word-blocks")
 
         parcels = split.where("bucket IS NOT NULL").select("block", *_PARCEL_COLUMNS).repartitionById(buckets, "bucket")
         answers = parcels.mapInArrow(partial(_answer_parcels, self._json), from_arrow_schema(_ANSWERS))
@@ -96,17 +98,30 @@ class WordBpe:
         return joined.mapInArrow(_rejoin_documents, joined.schema).select("row.*", "text")
 
 
-def _split_into_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_into_blocks(
+    buckets: int, block_words: int, fold_case: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for portion in portions(batch["words"].value_lengths().to_numpy(), block_words):
-            yield pa.RecordBatch.from_pylist([row | {"block": block} for row in _split(batch[portion], buckets)], _SPLIT)
+            rows = [row | {"block": block} for row in _split(batch[portion], buckets, fold_case)]
+            yield pa.RecordBatch.from_pylist(rows, _SPLIT)
             block += 1
 
 
-def _split(documents: pa.RecordBatch, buckets: int) -> Iterator[dict]:
+def _distinct_words(words: pa.Array, fold_case: bool) -> pa.DictionaryArray:
+    """To a tokenizer that lower-cases, plain words that differ only in A-Z are one word."""
+    coded = words.dictionary_encode()
+    if not fold_case:
+        return coded
+    is_plain = pc.match_substring_regex(coded.dictionary, f"^{_LATIN}+$")
+    folded = pc.if_else(is_plain, pc.ascii_lower(coded.dictionary), coded.dictionary)
+    return folded.dictionary_encode().take(coded.indices)
+
+
+def _split(documents: pa.RecordBatch, buckets: int, fold_case: bool) -> Iterator[dict]:
     """The row of a block and its parcels. Frequent words get low numbers, which makes the positions compress."""
-    coded = documents["words"].flatten().dictionary_encode()
+    coded = _distinct_words(documents["words"].flatten(), fold_case)
     by_frequency = np.argsort(-np.bincount(coded.indices), kind="stable")
     words = coded.dictionary.take(by_frequency)
     word_buckets = (hash_strings(words) % buckets).astype(np.int32)
@@ -181,9 +196,22 @@ def _concatenate(tokens: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _pack(numbers: np.ndarray | pa.Array) -> bytes:
-    """Compress 32-bit numbers with their first bytes first, so that the mostly empty high bytes vanish."""
-    return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress natural numbers at seven bits a byte: their count, all first bytes, all second ones and so on."""
+    rest = np.asarray(numbers)
+    planes = [len(rest).to_bytes(4)]
+    while len(rest):
+        goes_on = rest > 0x7F
+        planes.append((rest.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7).tobytes())
+        rest = rest[goes_on] >> 7
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
+    data = zstandard.decompress(packed)
+    numbers, rest = np.zeros(int.from_bytes(data[:4]), np.int32), np.frombuffer(data, np.uint8)[4:]
+    places, shift = np.arange(len(numbers), dtype=np.int32), 0
+    while len(places):
+        plane, rest = np.split(rest, [len(places)])
+        numbers[places] |= (plane & 0x7F).astype(np.int32) << shift
+        places, shift = places[plane > 0x7F], shift + 7
+    return numbers
