@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from peerlens.frames import local_frame, task_count
 from peerlens.llm.arrays import as_lists, bounds_of, cut_bytes, flat_bytes, portions, run_sums
-from peerlens.llm.texts import hash_strings, text_or_empty
+from peerlens.llm.texts import Batches, hash_strings, map_batches, text_or_empty
 from peerlens.llm.word_table import WordTable
 from peerlens.schemas import INT, STRING, struct
 from peerlens.storage.scratch import materialize
@@ -37,7 +37,7 @@ BLOCK_WORDS = 6_000_000
 _LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
 # A run without ASCII white space, but Latin letters are parted from punctuation after them, as the tokenizer would.
 _WORD = rf"{_LATIN}++(?:(?![.,;:!?])\S++)?|\S++"
-_IDS_AT_ONCE = 2**19
+_WORDS_AT_ONCE = 2**16
 _PARCEL_BYTES_AT_ONCE = 2**21
 
 _BLOCK_COLUMNS = {
@@ -73,15 +73,15 @@ class WordBpe:
         words = F.regexp_extract_all(text_or_empty("text"), F.lit(_WORD), 0)
         split = documents.select(F.col("doc_id").cast("long"), words.alias("words"))
         into_blocks = partial(_split_into_blocks, buckets, block_words, self._lower_cases)
-        split = materialize(split.mapInArrow(into_blocks, from_arrow_schema(_SPLIT)), "word-blocks")
+        split = materialize(map_batches(split, into_blocks, from_arrow_schema(_SPLIT)), "word-blocks")
 
         parcels = split.where("bucket IS NOT NULL").select("block", *_PARCEL_COLUMNS).repartitionById(buckets, "bucket")
-        answers = parcels.mapInArrow(partial(_answer_parcels, self._json), from_arrow_schema(_ANSWERS))
+        answers = map_batches(parcels, partial(_answer_parcels, self._json), from_arrow_schema(_ANSWERS))
         by_block = answers.repartition(buckets, "block").groupBy("block")
         by_block = by_block.agg(F.collect_list(F.struct("bucket", "id_counts", "ids")).alias("answers"))
         blocks = split.where("bucket IS NULL").select("block", *_BLOCK_COLUMNS)
         answered = blocks.join(by_block.hint("merge"), "block", "left")
-        return answered.mapInArrow(_place_ids, "doc_id long, ids array<int>")
+        return map_batches(answered, _place_ids, "doc_id long, ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Every row with its ``ids`` replaced by ``text``: their pieces, special ones included, between spaces.
@@ -98,9 +98,7 @@ class WordBpe:
         return joined.mapInArrow(_rejoin_documents, joined.schema).select("row.*", "text")
 
 
-def _split_into_blocks(
-    buckets: int, block_words: int, fold_case: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _split_into_blocks(buckets: int, block_words: int, fold_case: bool, batches: Batches) -> Batches:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for portion in portions(batch["words"].value_lengths().to_numpy(), block_words):
@@ -138,7 +136,7 @@ def _split(documents: pa.RecordBatch, buckets: int, fold_case: bool) -> Iterator
             yield {"bucket": bucket, "word_lengths": _pack(np.diff(bounds[first : stop + 1])), "word_bytes": word_bytes}
 
 
-def _answer_parcels(tokenizer_json: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer_parcels(tokenizer_json: str, batches: Batches) -> Batches:
     table = None
     for batch in batches:
         table = table or WordTable(tokenizer_json)
@@ -152,7 +150,7 @@ def _answer_parcels(tokenizer_json: str, batches: Iterator[pa.RecordBatch]) -> I
             yield pa.RecordBatch.from_pylist(parcels, _ANSWERS)
 
 
-def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _place_ids(batches: Batches) -> Batches:
     for batch in batches:
         for number in range(len(batch)):
             block = batch.slice(number, 1).to_pylist()[0]
@@ -165,14 +163,14 @@ def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             word_ids = as_lists(ids, id_counts).take(np.argsort(sent_order))
             word_counts = _unpack(block["word_counts"])
             positions = as_lists(_unpack(block["positions"]), word_counts)
-            for portion in portions(word_counts, _IDS_AT_ONCE):
+            for portion in portions(word_counts, _WORDS_AT_ONCE):
                 placed = word_ids.take(positions[portion].flatten())
                 counts = run_sums(placed.value_lengths().to_numpy(), word_counts[portion])
                 doc_ids = pa.array(block["doc_ids"][portion], pa.int64())
                 yield pa.record_batch({"doc_id": doc_ids, "ids": as_lists(placed.flatten(), counts)})
 
 
-def _rejoin_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rejoin_documents(batches: Batches) -> Batches:
     """The last document of a batch may go on in the next, so it waits."""
     waiting = []
     for batch in batches:
@@ -208,10 +206,12 @@ def _pack(numbers: np.ndarray | pa.Array) -> bytes:
 
 def _unpack(packed: bytes) -> np.ndarray:
     data = zstandard.decompress(packed)
-    numbers, rest = np.zeros(int.from_bytes(data[:4]), np.int32), np.frombuffer(data, np.uint8)[4:]
-    places, shift = np.arange(len(numbers), dtype=np.int32), 0
-    while len(places):
-        plane, rest = np.split(rest, [len(places)])
-        numbers[places] |= (plane & 0x7F).astype(np.int32) << shift
-        places, shift = places[plane > 0x7F], shift + 7
+    count, rest, planes = int.from_bytes(data[:4]), np.frombuffer(data, np.uint8)[4:], []
+    while count:
+        planes.append(rest[:count])
+        count, rest = np.count_nonzero(rest[:count] > 0x7F), rest[count:]
+    numbers = np.zeros(0, np.int32)
+    for plane in reversed(planes):
+        numbers, higher = (plane & 0x7F).astype(np.int32), numbers
+        numbers[plane > 0x7F] |= higher << 7
     return numbers

@@ -6,8 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerlens.llm.arrays import bounds_of, cut_bytes, flat_bytes, places_in_runs, portions, run_sums, scramble
 
@@ -17,6 +18,8 @@ SPACE = ord(" ")
 _ROW_OVERHEAD = 64
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Words(NamedTuple):
     """The distinct words of some texts, which of them stands at each position, and the positions in each text."""
@@ -48,6 +51,16 @@ def map_texts(
     return in_portions(text_or_empty(text))
 
 
+def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for kernels with large buffers, which a worker would otherwise keep for its later tasks."""
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from kernel(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The words between ASCII white space."""
     split = pc.ascii_split_whitespace(texts)
