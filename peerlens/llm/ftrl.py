@@ -54,7 +54,9 @@ class Ftrl:
                 state[features, 1] = grown
                 intercept_squares += error**2
                 intercept -= self.alpha * error / (self.beta + intercept_squares**0.5)
-        return self._weights(*state.T, self.passes), intercept
+        weights, nonzero = np.zeros(feature_count, np.float32), np.abs(state[:, 0]) > self.l1 * self.passes
+        weights[nonzero] = self._weights(*state[nonzero].T, self.passes)
+        return weights, intercept
 
     def _weights(self, sums: np.ndarray, squares: np.ndarray, passes: int) -> np.ndarray:
         penalty = self.l1 * passes

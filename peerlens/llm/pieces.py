@@ -1,7 +1,6 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.llm.arrays import bounds_of, cut_bytes, owners_of, places_in_runs, run_sums
-from peerlens.llm.texts import spaced_words, text_or_empty, text_portions
+from peerlens.llm.texts import Batches, map_batches, spaced_words, text_or_empty, text_portions
 from peerlens.llm.word_table import WordTable
 
-_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -32,12 +31,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int
         raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(partial(_cut_documents, tokenizer_json, capacity, end_id), schema)
+    return map_batches(texts, partial(_cut_documents, tokenizer_json, capacity, end_id), schema)
 
 
-def _cut_documents(
-    tokenizer_json: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut_documents(tokenizer_json: str, capacity: int, end_id: int, batches: Batches) -> Batches:
     table = None
     for batch in batches:
         table = table or WordTable(tokenizer_json)

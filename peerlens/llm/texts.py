@@ -46,17 +46,19 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[portion]) for portion in text_portions(texts, portion_bytes)])
+        results = [kernel(texts[portion]) for portion in text_portions(texts, portion_bytes)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return in_portions(text_or_empty(text))
 
 
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for kernels with large buffers, which a worker would otherwise keep for its later tasks."""
+    """``mapInArrow`` for kernels with large buffers."""
 
     def run_and_release(batches: Batches) -> Batches:
         yield from kernel(batches)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run_and_release, schema)
 
@@ -106,3 +108,9 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     bytes_left = np.repeat(np.diff(bounds), counts) - 8 * places_in_runs(counts)
     parts = eight_bytes_from[np.repeat(bounds[1:], counts) - bytes_left] & _FIRST_BYTES.take(bytes_left, mode="clip")
     return np.add.reduceat(scramble(scramble(parts) + bytes_left.view(np.uint64)), bounds_of(counts)[:-1])
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and both Arrow's allocator and NumPy's would let it keep what they have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peerlens.frames import union_all
 from peerlens.llm.arrays import owners_of, scramble
 from peerlens.llm.ftrl import Example, Ftrl, sigmoid
-from peerlens.llm.texts import hash_strings, map_texts, split_words, text_or_empty, text_portions
+from peerlens.llm.texts import Batches, hash_strings, map_batches, map_texts, split_words, text_or_empty, text_portions
 from peerlens.storage.scratch import materialize, short_lived_scratch
 
 THRESHOLD = 0.3
@@ -69,13 +69,13 @@ def fit_toxicity_model(
         drawn_share = sum(drawn.values()) / max(sum(totals.values()), 1)
         importance = {label: drawn_share * totals[label] / drawn[label] for label in totals}
 
-        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def fit(batches: Batches) -> Batches:
             weights, intercept = learner.fit(list(_examples(batches, importance, max_text_bytes)), 2**HASH_BITS)
             features = np.flatnonzero(weights)
             yield pa.record_batch({"features": [features], "weights": [weights[features]], "intercept": [intercept]})
 
         sample = _sample(documents, known, max_documents_per_class)
-        fitted = sample.mapInArrow(fit, "features array<long>, weights array<float>, intercept double").collect()
+        fitted = map_batches(sample, fit, "features array<long>, weights array<float>, intercept double").collect()
     features, weights, intercept = fitted[0] if fitted else ([], [], learner.fit([], 0)[1])
     return ToxicityModel(np.array(features, np.int64), np.array(weights), intercept)
 
@@ -101,7 +101,7 @@ def _sample(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFram
     return sample.distinct().repartition(1).sortWithinPartitions("turn")
 
 
-def _examples(batches: Iterator[pa.RecordBatch], importance: Mapping[int, float], room: int) -> Iterator[Example]:
+def _examples(batches: Batches, importance: Mapping[int, float], room: int) -> Iterator[Example]:
     """One example for each text that still fits in ``room`` bytes when its turn comes."""
     for batch in batches:
         for portion in text_portions(batch["text"]):

@@ -27,14 +27,16 @@ class WordTable:
         """The token ids of each word."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        if (is_new := places < 0).any():
-            new = words.filter(is_new).dictionary_encode()
-            places[is_new] = len(self._words) + new.indices.to_numpy()
-            encoded = [self._encode(new.dictionary[part]) for part in text_portions(new.dictionary, _BYTES_PER_CALL)]
-            self._words = pa.concat_arrays([self._words, new.dictionary.cast(pa.string())])
-            self._ids = pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        asked = words.cast(pa.string()).dictionary_encode()
+        # The table is looked up among the few words asked for, so that it is never hashed as a whole.
+        matches = pc.index_in(self._words, asked.dictionary)
+        places = np.full(len(asked.dictionary), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        if len(new := asked.dictionary.filter(places < 0)):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            encoded = [self._encode(new[portion]) for portion in text_portions(new, _BYTES_PER_CALL)]
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        return self._ids.take(places[asked.indices.to_numpy()])
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         strings = words.to_numpy(zero_copy_only=False).tolist()
