@@ -39,6 +39,8 @@ _LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
 _WORD = rf"{_LATIN}++(?:(?![.,;:!?])\S++)?|\S++"
 _WORDS_AT_ONCE = 2**16
 _PARCEL_BYTES_AT_ONCE = 2**21
+# A prime, so that the blocks of consecutive partitions are dealt to different tasks.
+_BLOCKS_PER_PARTITION = 509
 
 _BLOCK_COLUMNS = {
     "doc_ids": pa.list_(pa.int64()),
@@ -47,8 +49,8 @@ _BLOCK_COLUMNS = {
     "positions": pa.binary(),
 }
 _PARCEL_COLUMNS = {"bucket": pa.int32(), "word_lengths": pa.binary(), "word_bytes": pa.binary()}
-_SPLIT = pa.schema({"block": pa.int64(), **_BLOCK_COLUMNS, **_PARCEL_COLUMNS})
-_ANSWERS = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "id_counts": pa.binary(), "ids": pa.binary()})
+_SPLIT = pa.schema({"block": pa.int32(), **_BLOCK_COLUMNS, **_PARCEL_COLUMNS})
+_ANSWERS = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "id_counts": pa.binary(), "ids": pa.binary()})
 
 
 class WordBpe:
@@ -77,9 +79,9 @@ class WordBpe:
 
         parcels = split.where("bucket IS NOT NULL").select("block", *_PARCEL_COLUMNS).repartitionById(buckets, "bucket")
         answers = map_batches(parcels, partial(_answer_parcels, self._json), from_arrow_schema(_ANSWERS))
-        by_block = answers.repartition(buckets, "block").groupBy("block")
+        by_block = answers.repartitionById(buckets, "block").groupBy("block")
         by_block = by_block.agg(F.collect_list(F.struct("bucket", "id_counts", "ids")).alias("answers"))
-        blocks = split.where("bucket IS NULL").select("block", *_BLOCK_COLUMNS)
+        blocks = split.where("bucket IS NULL").select("block", *_BLOCK_COLUMNS).repartitionById(buckets, "block")
         answered = blocks.join(by_block.hint("merge"), "block", "left")
         return map_batches(answered, _place_ids, "doc_id long, ids array<int>")
 
@@ -99,12 +101,13 @@ class WordBpe:
 
 
 def _split_into_blocks(buckets: int, block_words: int, fold_case: bool, batches: Batches) -> Batches:
-    block = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for portion in portions(batch["words"].value_lengths().to_numpy(), block_words):
-            rows = [row | {"block": block} for row in _split(batch[portion], buckets, fold_case)]
-            yield pa.RecordBatch.from_pylist(rows, _SPLIT)
-            block += 1
+    blocks = (batch[part] for batch in batches for part in portions(batch["words"].value_lengths(), block_words))
+    for number, documents in enumerate(blocks):
+        if number == _BLOCKS_PER_PARTITION:
+            raise ValueError(f"A partition holds over {number} blocks of documents; cut it into smaller ones")
+        block = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION + number
+        rows = [row | {"block": block} for row in _split(documents, buckets, fold_case)]
+        yield pa.RecordBatch.from_pylist(rows, _SPLIT)
 
 
 def _distinct_words(words: pa.Array, fold_case: bool) -> pa.DictionaryArray:

@@ -46,6 +46,12 @@ def test_tables_without_words(spark, tokenizer, rows):
     assert values_of(tokenizer.decode(encoded), "tokens", "text") == [(0, "")] * len(rows)
 
 
+def test_blocks_parcels_and_answers_are_shuffled_once_and_tokens_never(spark, tokenizer, capsys):
+    tokenizer.decode(tokenizer.encode(documents(spark, [(1, "some words")]))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("- Exchange") == 3 and plan.count("BroadcastHashJoin") == 1
+
+
 def test_decoding_skips_what_is_not_an_id(spark, tokenizer, library):
     rows = spark.createDataFrame([(1, [320, None, 10**6, 49407]), (None, None)], "doc_id long, ids array<int>")
     decoded = values_of(tokenizer.decode(rows), "text")
