@@ -1,7 +1,7 @@
 """Exact groups of near-duplicate vectors, by dual traversal of cover trees.
 
 Distinct vectors are sorted so that close ones tend to be adjacent, and cut into *cells* of bounded size with one
-tree each. Spark joins the roots of the trees on their covering radii, and a task walks each pair that remains.
+tree each. Spark joins the roots of the trees on their covering radii, and tasks walk the pairs that remain.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,9 +23,10 @@ from peerlens.storage.scratch import materialize
 
 CELL_VECTORS = 1024
 
-_CELLS = "scope string, cell long, centre array<double>, radius double, tree array<binary>"
+_CELLS = "scope string, centre array<double>, radius double, tree array<binary>"
 _HYPERPLANES = 16
 _STRIPES = 16
+_CELLS_PER_TILE_SIDE = 16
 
 
 class _Cell(NamedTuple):
@@ -70,8 +71,8 @@ def near_duplicate_vectors(
     originals = rows.where("digest IS NOT NULL").groupBy("digest", "scope", "vector")
     originals = materialize(originals.agg(F.min("vec_id").alias("node"), F.count("*").alias("count")), "originals")
 
-    pairs = _cell_pairs(materialize(_cells(originals, cell_vectors), "cells"), min_cosine)
-    found = materialize(pairs.mapInArrow(partial(_traverse, min_cosine), "node long, root long, links long"), "links")
+    cells = materialize(_cells(originals, cell_vectors).withColumn("cell", F.monotonically_increasing_id()), "cells")
+    found = materialize(_traverse(cells, _cell_pairs(cells, min_cosine), min_cosine), "links")
     # Every vector has found itself as well.
     degrees = found.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
     outcomes = originals.join(degrees, "node").join(connected_components(found.select("node", "root")), "node", "left")
@@ -121,36 +122,38 @@ def _grow_tree(rows: pa.RecordBatch) -> pa.RecordBatch:
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     tree, order = build_tree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
     cell = _Cell(rows["node"].to_numpy()[order], rows["count"].to_numpy()[order], tree)
-    root = {"cell": [cell.ids[0]], "centre": [tree.points[0]], "radius": [tree.nodes[0]["radius"]]}
+    root = {"centre": [tree.points[0]], "radius": [tree.nodes[0]["radius"]]}
     return pa.record_batch({"scope": rows["scope"][:1], **root, "tree": [cell.pack()]})
 
 
 def _cell_pairs(cells: DataFrame, min_cosine: float) -> DataFrame:
-    """Each ``tree`` alone, and once with every ``other_tree`` of its scope that its root does not rule out.
+    """Each ``cell`` with itself, and once with every ``other_cell`` of its scope that their roots do not rule out.
 
     The roots of a scope meet in stripes, so that a large scope is not joined by one task.
     """
-    cells = cells.withColumn("cell", F.struct("cell", F.xxhash64("scope", "tree").alias("content")))
     stripe, stripes = F.pmod(F.hash("cell"), F.lit(_STRIPES)), F.explode(F.sequence(F.lit(0), F.lit(_STRIPES - 1)))
     roots = cells.select("scope", "cell", "centre", "radius", stripe.alias("stripe"), stripes.alias("meets"))
     others = roots.toDF("scope", "other_cell", "other_centre", "other_radius", "meets", "stripe")
     squares = F.zip_with("centre", "other_centre", lambda ours, theirs: (ours - theirs) * (ours - theirs))
     gap = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)) - F.col("radius") - F.col("other_radius")
-    near = roots.join(others, ["scope", "stripe", "meets"]).where("cell < other_cell")
-    near = near.where(gap <= float(chord(min_cosine)) + MARGIN).select("cell", "other_cell")
+    near = roots.join(others, ["scope", "stripe", "meets"]).where("cell <= other_cell")
+    return near.where(gap <= float(chord(min_cosine)) + MARGIN).select("cell", "other_cell")
 
-    trees = cells.select("cell", "tree")
-    with_ours = materialize(near, "cell-pairs").join(trees, "cell")
-    pairs = with_ours.repartition(task_count(cells.sparkSession), "other_cell")
-    pairs = pairs.join(trees.toDF("other_cell", "other_tree").hint("merge"), "other_cell").select("tree", "other_tree")
-    return pairs.unionByName(cells.select("tree"), allowMissingColumns=True)
 
+def _traverse(cells: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFrame:
+    """The links of all pairs of cells. Pairs of adjacent cells form a tile, to which each tree is sent only once."""
 
-def _traverse(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tree, other_tree in zip(batch["tree"], batch["other_tree"]):
-            ours = _Cell.unpack(tree.as_py())
-            yield _links(ours, _Cell.unpack(other_tree.as_py()) if other_tree.is_valid else ours, min_cosine)
+    def traverse_tile(rows: pa.Table) -> pa.Table:
+        numbers, trees, partners = (rows[name].to_pylist() for name in ("cell", "tree", "partners"))
+        present = dict(zip(numbers, map(_Cell.unpack, trees)))
+        met = ((present[number], present[other]) for number, others in zip(numbers, partners) for other in others)
+        return pa.Table.from_batches([_links(ours, theirs, min_cosine) for ours, theirs in met])
+
+    tile = F.array(*[F.expr(f"{side} DIV {_CELLS_PER_TILE_SIDE}") for side in pairs.columns]).alias("tile")
+    ends = F.expr("inline(array(struct(cell, other_cell AS partner), struct(other_cell AS cell, NULL AS partner)))")
+    needed = pairs.select(tile, ends).groupBy("tile", "cell").agg(F.collect_list("partner").alias("partners"))
+    tiles = needed.join(cells.select("cell", "tree"), "cell").repartition(task_count(cells.sparkSession), "tile")
+    return tiles.groupBy("tile").applyInArrow(traverse_tile, "node long, root long, links long")
 
 
 def _links(ours: _Cell, theirs: _Cell, min_cosine: float) -> pa.RecordBatch:
