@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from peerlens.frames import task_count
 from peerlens.llm.arrays import bounds_of, owners_of, places_in_runs, portions, scramble
 from peerlens.llm.cover_tree import MARGIN, NODE, CoverTree, build_tree, chord, linked_nodes
-from peerlens.operators.components import connected_components, smallest_reachable
+from peerlens.llm.duplicate_groups import add_groups
+from peerlens.operators.components import smallest_reachable
 from peerlens.operators.skew import salted_join
 from peerlens.storage.scratch import materialize
 
@@ -30,19 +31,20 @@ _CELLS_PER_TILE_SIDE = 16
 
 
 class _Cell(NamedTuple):
-    """A tree, with the id and the number of copies of each of its points."""
+    """A tree, with the unique serial number, the id and the number of copies of each of its points."""
 
+    serials: np.ndarray
     ids: np.ndarray
     copies: np.ndarray
     tree: CoverTree
 
     def pack(self) -> list[bytes]:
-        return [array.tobytes() for array in (self.ids, self.copies, *self.tree)]
+        return [array.tobytes() for array in (self.serials, self.ids, self.copies, *self.tree)]
 
     @classmethod
     def unpack(cls, packed: Sequence[bytes]) -> "_Cell":
-        ids, copies, points, nodes = map(np.frombuffer, packed, (np.int64, np.int64, np.float64, NODE))
-        return cls(ids, copies, CoverTree(points.reshape(len(ids), -1), nodes))
+        serials, ids, copies, points, nodes = map(np.frombuffer, packed, [np.int64] * 3 + [np.float64, NODE])
+        return cls(serials, ids, copies, CoverTree(points.reshape(len(ids), -1), nodes))
 
 
 def near_duplicate_vectors(
@@ -54,8 +56,9 @@ def near_duplicate_vectors(
     ``embedding`` is at least ``min_cosine``, in double precision. No link is missed. ``n_links`` counts a row's
     direct links, a component is named by its smallest ``vec_id``, and that row is kept.
     A vector that is null, empty, zero or holds a null or non-finite number links with nothing, nor do vectors of
-    different lengths. Repeated rows are copies of each other. A row without an id links with nothing, has no
-    component and is kept. ``cell_vectors`` only sets the size of a task's unit of work.
+    different lengths. Repeated rows are copies of each other. Different vectors under one id count their own links,
+    but share a component. A row without an id links with nothing, has no component and is kept.
+    ``cell_vectors`` only sets the size of a task's unit of work.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.isnotnull("vec_id") & F.forall(vector, lambda x: F.abs(x) < np.inf) & F.exists(vector, lambda x: x != 0)
@@ -67,28 +70,25 @@ def near_duplicate_vectors(
         vector.alias("vector"),
     )
     digest = F.unhex(F.sha2(F.concat("scope", F.col("vector").cast("string")), 256))
-    rows = materialize(rows.withColumn("digest", digest), "vectors")
-    originals = rows.where("digest IS NOT NULL").groupBy("digest", "scope", "vector")
-    originals = materialize(originals.agg(F.min("vec_id").alias("node"), F.count("*").alias("count")), "originals")
+    rows = materialize(rows.withColumns({"digest": digest, "serial": F.monotonically_increasing_id()}), "vectors")
+    originals = rows.where("digest IS NOT NULL").groupBy("digest", "scope", "vector").agg(
+        F.min("serial").alias("serial"), F.min("vec_id").alias("node"), F.count("*").alias("count")
+    )
+    originals = materialize(originals, "originals")
 
     cells = materialize(_cells(originals, cell_vectors).withColumn("cell", F.monotonically_increasing_id()), "cells")
     found = materialize(_traverse(cells, _cell_pairs(cells, min_cosine), min_cosine), "links")
     # Every vector has found itself as well.
-    degrees = found.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
-    outcomes = originals.join(degrees, "node").join(connected_components(found.select("node", "root")), "node", "left")
-    outcomes = outcomes.select("digest", "n_links", F.coalesce("root", "node").alias("root"))
-
-    component = F.coalesce("root", "vec_id")
-    return salted_join(rows, outcomes, ["digest"], "left", spread_by="vec_id").select(
-        "vec_id",
-        F.nvl("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
-    )
+    degrees = found.groupBy("serial").agg((F.sum("links") - 1).alias("n_links"))
+    outcomes = originals.join(degrees, "serial").select("digest", "node", "n_links")
+    counted = salted_join(rows, outcomes, ["digest"], "left", spread_by="serial").fillna({"n_links": 0})
+    counted = materialize(counted.select("vec_id", "serial", "node", "n_links"), "link-counts")
+    links = found.select("node", "root").union(counted.select("vec_id", "node"))
+    return add_groups(counted, "vec_id", links, "serial").select("vec_id", "n_links", "component_id", "kept")
 
 
 def _cells(originals: DataFrame, cell_vectors: int) -> DataFrame:
-    located = originals.select("scope", _orthant("vector").alias("orthant"), "node", "count", "vector")
+    located = originals.select("scope", _orthant("vector").alias("orthant"), "serial", "node", "count", "vector")
     in_order = located.repartitionByRange("scope", "orthant", "node").sortWithinPartitions("scope", "orthant", "node")
     return in_order.mapInArrow(partial(_grow_trees, cell_vectors), _CELLS)
 
@@ -121,7 +121,7 @@ def _grow_tree(rows: pa.RecordBatch) -> pa.RecordBatch:
     # Scaling by a power of two is exact, and keeps the squares of extreme numbers in range.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     tree, order = build_tree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
-    cell = _Cell(rows["node"].to_numpy()[order], rows["count"].to_numpy()[order], tree)
+    cell = _Cell(*(rows[name].to_numpy()[order] for name in ("serial", "node", "count")), tree)
     root = {"centre": [tree.points[0]], "radius": [tree.nodes[0]["radius"]]}
     return pa.record_batch({"scope": rows["scope"][:1], **root, "tree": [cell.pack()]})
 
@@ -153,17 +153,18 @@ def _traverse(cells: DataFrame, pairs: DataFrame, min_cosine: float) -> DataFram
     ends = F.expr("inline(array(struct(cell, other_cell AS partner), struct(other_cell AS cell, NULL AS partner)))")
     needed = pairs.select(tile, ends).groupBy("tile", "cell").agg(F.collect_list("partner").alias("partners"))
     tiles = needed.join(cells.select("cell", "tree"), "cell").repartition(task_count(cells.sparkSession), "tile")
-    return tiles.groupBy("tile").applyInArrow(traverse_tile, "node long, root long, links long")
+    return tiles.groupBy("tile").applyInArrow(traverse_tile, "serial long, node long, root long, links long")
 
 
 def _links(ours: _Cell, theirs: _Cell, min_cosine: float) -> pa.RecordBatch:
     """One row for each linked vector of two cells: its links there, and the smallest id that they lead to."""
     our_numbers, their_numbers = map(np.concatenate, zip(*linked_nodes(ours.tree, theirs.tree, min_cosine)))
     our_nodes, their_nodes = ours.tree.nodes[our_numbers], theirs.tree.nodes[their_numbers]
-    ids, copies, sides = ours.ids, ours.copies, [(our_nodes, their_nodes)]
+    serials, ids, copies, sides = ours.serials, ours.ids, ours.copies, [(our_nodes, their_nodes)]
     if theirs is not ours:
         their_nodes["start"] += len(ids)
         their_nodes["stop"] += len(ids)
+        serials = np.concatenate([serials, theirs.serials])
         ids, copies = np.concatenate([ids, theirs.ids]), np.concatenate([copies, theirs.copies])
         sides.append((their_nodes, our_nodes))
 
@@ -178,4 +179,4 @@ def _links(ours: _Cell, theirs: _Cell, min_cosine: float) -> pa.RecordBatch:
     links, chained = np.cumsum(link_steps)[:-1], np.flatnonzero(np.cumsum(chain_steps))
     ends = np.append(our_nodes["start"], chained), np.append(their_nodes["start"], chained + 1)
     roots = smallest_reachable(ids, *ends)
-    return pa.record_batch({"node": ids[links > 0], "root": roots[links > 0], "links": links[links > 0]})
+    return pa.record_batch({"serial": serials, "node": ids, "root": roots, "links": links}).filter(links > 0)

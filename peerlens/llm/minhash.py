@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.llm.duplicate_groups import add_groups
 from peerlens.llm.shingles import Resemblance
 from peerlens.operators.components import connected_components, smallest_reachable
 from peerlens.operators.skew import salted_join
@@ -36,7 +37,7 @@ def near_duplicates(
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     summaries = texts.select("doc_id", resemblance.summary("text").alias("summary")).select("doc_id", "summary.*")
-    summaries = materialize(summaries, "summaries")
+    summaries = materialize(summaries.withColumn("serial", F.monotonically_increasing_id()), "summaries")
     comparable = summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
     originals = comparable.groupBy("set_digest", "n_shingles", "buckets").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("count")
@@ -45,14 +46,11 @@ def near_duplicates(
 
     members = _neighbourhoods(originals, block_shingles).join(texts.withColumnRenamed("doc_id", "node"), "node")
     sets = materialize(members.distinct().withColumn("shingles", resemblance.shingles("text")).drop("text"), "sets")
-    roots = originals.join(_confirmed_roots(sets, resemblance, block_shingles), "node", "left")
-    by_set = roots.select("set_digest", F.coalesce("root", "node").alias("root"))
 
-    rows = salted_join(summaries, by_set, ["set_digest"], "left", spread_by="doc_id")
-    component = F.when(F.isnotnull("doc_id"), F.coalesce("root", "doc_id"))
-    return rows.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    copied = originals.where("count > 1").select("set_digest", "node", "count")
+    copies = salted_join(comparable, copied, ["set_digest"], spread_by="serial", sizes=copied)
+    links = _confirmed_links(sets, resemblance, block_shingles).union(copies.select("doc_id", "node"))
+    return add_groups(summaries, "doc_id", links, "serial").select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -94,8 +92,8 @@ def _neighbourhoods(originals: DataFrame, block_shingles: int) -> DataFrame:
     return members.select("node", "n_shingles", "neighbourhood", F.nvl("blocks", F.lit(1)).alias("blocks"), "pivot")
 
 
-def _confirmed_roots(sets: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
-    """The components under exact links within neighbourhoods, as ``node`` and ``root``."""
+def _confirmed_links(sets: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
+    """Pairs of ``node`` and ``root`` that connect just what exact links within neighbourhoods connect."""
     own_block = F.array(F.pmod(F.hash("node"), "blocks"))
     blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
     within = materialize(_compare(sets.withColumn("tile", F.explode(blocks)), resemblance), "links")
@@ -106,7 +104,7 @@ def _confirmed_roots(sets: DataFrame, resemblance: Resemblance, block_shingles:
         contenders = contenders.join(strays.distinct().withColumn("stray", F.lit(True)), "node", "left")
         tiles = _tiles_with_strays(materialize(contenders, "contenders"), block_shingles)
         links = links.union(_compare(tiles, resemblance).select("node", "root"))
-    return connected_components(links)
+    return links
 
 
 def _able_to_link(sets: DataFrame, percent: int) -> DataFrame:

@@ -65,7 +65,7 @@ class Resemblance:
         return extremes.reshape(2 * self.permutations, len(counts)).T
 
     def alike(self, sets: pa.ListArray) -> np.ndarray:
-        """Whether each two of these non-empty sets are alike, by exact counts of their common shingles."""
+        """Whether each two of these sets are alike, by exact counts of their common shingles; empty ones never are."""
         sizes = sets.value_lengths().to_numpy().astype(np.int64)
         codes = sets.flatten().dictionary_encode().indices.to_numpy()
         is_shared = np.bincount(codes) > 1
@@ -78,7 +78,7 @@ class Resemblance:
             incidence = np.zeros((len(sets), width), np.float32)
             incidence[rows[inside], columns[inside] - start] = 1
             common += incidence @ incidence.T
-        return 100 * common >= self.percent * (sizes[:, None] + sizes - common)
+        return (common > 0) & (100 * common >= self.percent * (sizes[:, None] + sizes - common))
 
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted sets of all texts end to end, and the size of each."""

@@ -72,3 +72,10 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_whole_table_equals_its_sql(spark, given_dir, corpus):
     assert_same_rows(queries.embedding_dedup(spark, given_dir), corpus.sql(queries_sql.VECTOR_COMPONENTS))
+
+
+def test_vectors_that_share_an_id_count_their_own_links_and_share_a_component(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [-1.0, 0.0], 1), (3, [-1.0, 0.0], 1), (3, [0.0, -1.0], 1)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, VECTORS), 0.93)
+    expected = [(1, 0, 1), (1, 0, 1), (2, 1, 2), (3, 0, 2), (3, 1, 2)]
+    assert values_of(found, "vec_id", "n_links", "component_id") == expected

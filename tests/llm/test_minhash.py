@@ -75,3 +75,11 @@ def test_odd_rows(spark):
 
 def test_the_whole_corpus_equals_its_sql(spark, given_dir, corpus):
     assert_same_rows(queries.minhash_dedup(spark, given_dir), corpus.sql(queries_sql.DOCUMENT_COMPONENTS))
+
+
+def test_rows_that_share_an_id_are_one_document_and_their_empty_texts_link_nothing(spark):
+    rows = [(1, "copied"), (5, "copied"), (5, "and another"), (5, None), (6, "and another")]
+    rows += [(10, numbered(range(100))), (10, ""), (11, numbered(range(9, 109))), (11, "")]
+    found = near_duplicates(documents(spark, rows), SINGLE_WORDS)
+    assert {*values_of(found, "doc_id", "component_id")} == {(1, 1), (5, 1), (6, 1), (10, 10), (11, 11)}
+    assert found.count() == len(rows)
