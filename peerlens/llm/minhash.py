@@ -5,7 +5,9 @@
    link per member, never its pairs.
 3. A neighbourhood is compared exactly, in blocks of bounded size. Nearly all fit in one block.
 4. The blocks of a larger one all hold its best-connected original, the *pivot*. What reaches the pivot is one
-   component already, so a mass of near copies costs linear work. Only the others meet every block.
+   component already, so a mass of near copies costs linear work. Only the others, the *strays*, meet every block.
+5. Many strays are usually further masses. Such a neighbourhood is first divided by its rarest shingles, which cuts
+   no link, and every part gets a pivot of its own.
 """
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.llm.duplicate_groups import add_groups
+from peerlens.llm.overlap_bounds import able_to_link, rare_shingles
 from peerlens.llm.shingles import Resemblance
 from peerlens.operators.components import connected_components, smallest_reachable
 from peerlens.operators.skew import salted_join
@@ -23,6 +26,8 @@ BLOCK_SHINGLES = 2**19
 
 # A short document counts as this many shingles, which also bounds the number of documents in a block.
 _LEAST_LOAD = 1024
+# Sending every set to this many blocks of strays moves less data than ranking its shingles would.
+_FEW_STRAY_BLOCKS = 4
 
 
 def near_duplicates(
@@ -44,7 +49,8 @@ def near_duplicates(
     )
     originals = materialize(originals, "originals")
 
-    members = _neighbourhoods(originals, block_shingles).join(texts.withColumnRenamed("doc_id", "node"), "node")
+    placed = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = _neighbourhoods(placed, block_shingles).join(texts.withColumnRenamed("doc_id", "node"), "node")
     sets = materialize(members.distinct().withColumn("shingles", resemblance.shingles("text")).drop("text"), "sets")
 
     copied = originals.where("count > 1").select("set_digest", "node", "count")
@@ -65,9 +71,8 @@ def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
     return survivors.select("row.*").union(documents.where(F.isnull("doc_id")))
 
 
-def _neighbourhoods(originals: DataFrame, block_shingles: int) -> DataFrame:
-    """Each original that shares a bucket, with its ``neighbourhood`` and that one's ``blocks`` and ``pivot``."""
-    placed = originals.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+def _neighbourhoods(placed: DataFrame, block_shingles: int) -> DataFrame:
+    """Each ``node`` that shares a ``bucket``, with its ``neighbourhood`` and that one's ``blocks`` and ``pivot``."""
     buckets = placed.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("count"))
     buckets = materialize(buckets.where("count > 1"), "buckets")
     candidates = (
@@ -92,48 +97,51 @@ def _neighbourhoods(originals: DataFrame, block_shingles: int) -> DataFrame:
     return members.select("node", "n_shingles", "neighbourhood", F.nvl("blocks", F.lit(1)).alias("blocks"), "pivot")
 
 
-def _confirmed_links(sets: DataFrame, resemblance: Resemblance, block_shingles: int) -> DataFrame:
+def _confirmed_links(sets: DataFrame, resemblance: Resemblance, block_shingles: int, divide: bool = True) -> DataFrame:
     """Pairs of ``node`` and ``root`` that connect just what exact links within neighbourhoods connect."""
     own_block = F.array(F.pmod(F.hash("node"), "blocks"))
     blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
     within = materialize(_compare(sets.withColumn("tile", F.explode(blocks)), resemblance), "links")
     links = within.select("node", "root")
     strays = within.where("root != pivot_root").select("node")
-    if not strays.isEmpty():
-        contenders = _able_to_link(sets.where("blocks > 1"), resemblance.percent)
-        contenders = contenders.join(strays.distinct().withColumn("stray", F.lit(True)), "node", "left")
-        tiles = _tiles_with_strays(materialize(contenders, "contenders"), block_shingles)
-        links = links.union(_compare(tiles, resemblance).select("node", "root"))
-    return links
-
-
-def _able_to_link(sets: DataFrame, percent: int) -> DataFrame:
-    """Leave out the sets with so many shingles of their own that no other can reach the threshold.
-
-    Boilerplate draws unrelated documents into one neighbourhood; this exact bound releases them in linear work.
-    """
-    keyed = sets.withColumn("set_key", F.xxhash64("shingles"))
-    holders = keyed.select("set_key", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    unshared = holders.agg(F.count("*").alias("holders"), F.min("set_key").alias("set_key")).where("holders = 1")
-    counted = keyed.join(unshared.groupBy("set_key").agg(F.count("*").alias("own")), "set_key", "left")
-    size = F.size("shingles").cast("long")
-    return counted.where(100 * (size - F.nvl("own", F.lit(0))) >= percent * size).select(sets.columns)
-
-
-def _tiles_with_strays(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal strays and the others into separate blocks, and repeat them for each two blocks that hold strays."""
-    stray = F.isnotnull("stray")
+    if strays.isEmpty():
+        return links
+
+    contenders = able_to_link(sets.where("blocks > 1"), resemblance.percent)
+    contenders = contenders.join(strays.distinct().withColumn("stray", F.lit(True)), "node", "left")
+    contenders = materialize(contenders.fillna({"stray": False}), "contenders")
+    layout = _count_blocks(contenders, block_shingles)
+    is_crowded = (F.col("stray_blocks") > _FEW_STRAY_BLOCKS) & divide
+    if not layout.where(is_crowded).isEmpty():
+        crowded = _with_layout(contenders, layout.where(is_crowded)).select("node", "shingles")
+        parts = _neighbourhoods(rare_shingles(crowded, resemblance.percent), block_shingles).join(crowded, "node")
+        links = links.union(_confirmed_links(materialize(parts, "sets"), resemblance, block_shingles, divide=False))
+    tiles = _tiles_with_strays(_with_layout(contenders, layout.where(~is_crowded)))
+    return links.union(_compare(tiles, resemblance).select("node", "root"))
+
+
+def _count_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """For each neighbourhood with strays, how many blocks they fill and how many the other sets do."""
+    stray = F.col("stray")
     layout = sets.groupBy("neighbourhood").agg(
         F.count("*").alias("count"),
         _block_count(stray, block_shingles).alias("stray_blocks"),
         F.greatest(_block_count(~stray, block_shingles), F.lit(1)).alias("other_blocks"),
     )
-    layout = materialize(layout, "layout")
-    dealt = salted_join(sets, layout.where("stray_blocks > 0"), ["neighbourhood"], spread_by="node", sizes=layout)
+    return materialize(layout.where("stray_blocks > 0"), "layout")
+
+
+def _with_layout(sets: DataFrame, layout: DataFrame) -> DataFrame:
+    return salted_join(sets, layout, ["neighbourhood"], spread_by="node", sizes=layout)
+
+
+def _tiles_with_strays(sets: DataFrame) -> DataFrame:
+    """Deal strays and the others into separate blocks, and repeat them for each two blocks that hold strays."""
+    stray = F.col("stray")
     stray_blocks, other_blocks, draw = F.col("stray_blocks"), F.col("other_blocks"), F.hash("node")
     own = F.when(stray, F.pmod(draw, stray_blocks)).otherwise(stray_blocks + F.pmod(draw, other_blocks))
     partners = F.sequence(F.lit(0), F.when(stray, stray_blocks + other_blocks).otherwise(stray_blocks) - 1)
-    paired = dealt.withColumn("partner", F.explode(F.array_remove(partners, own)))
+    paired = sets.withColumn("partner", F.explode(F.array_remove(partners, own)))
     tile = F.least(own, "partner").cast("long") * (stray_blocks + other_blocks) + F.greatest(own, "partner")
     return paired.withColumn("tile", tile)
 

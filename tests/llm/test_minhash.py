@@ -1,12 +1,14 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from peerlens.llm import queries, queries_sql
+from peerlens.llm import minhash, queries, queries_sql
 from peerlens.llm.minhash import drop_near_duplicates, near_duplicates
+from peerlens.llm.overlap_bounds import rare_shingles
 from peerlens.llm.shingles import Resemblance
 from tests.llm.samples import ODD_ROWS, documents, many_partitions, odd_documents, smallest_connected, words
 from tests.support.results import assert_same_rows, values_of
@@ -37,6 +39,15 @@ def numbered(numbers):
     return " ".join(f"w{number}" for number in numbers)
 
 
+def masses(count, size):
+    """Groups of near copies of one template. Those of different groups have 82% in common, just too little."""
+    return [
+        (1000 * mass + copy, f"{numbered(range(90))} {numbered(range(100 * mass, 100 * mass + 9))} own{mass}x{copy}")
+        for mass in range(1, count + 1)
+        for copy in range(size)
+    ]
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     texts = [numbered(range(1000 * pair + shift, 1000 * pair + shift + 80)) for pair in range(200) for shift in (0, 20)]
     signatures = SINGLE_WORDS.signatures(*SINGLE_WORDS.shingle_sets(pa.array(texts)))
@@ -64,6 +75,35 @@ def test_masses_chains_and_near_misses_in_tiny_blocks_equal_all_pairs(spark):
         assert_same_rows(found, by_all_pairs(rows, SINGLE_WORDS))
 
 
+def test_rare_shingles_part_masses_but_no_alike_sets(spark):
+    chance = random.Random(5)
+    subsets = [(key, numbered(chance.sample(range(900, 920), chance.randint(12, 20)))) for key in range(120)]
+    sets = documents(spark, masses(3, 20) + subsets).select("doc_id", SINGLE_WORDS.shingles("text"))
+    buckets = defaultdict(set)
+    for node, _, bucket in rare_shingles(sets.toDF("node", "shingles"), SINGLE_WORDS.percent).collect():
+        buckets[node].add(bucket)
+    for (first, our_text), (second, their_text) in combinations(masses(3, 20) + subsets, 2):
+        ours, theirs = shingles(our_text, 1), shingles(their_text, 1)
+        if 100 * len(ours & theirs) >= SINGLE_WORDS.percent * len(ours | theirs):
+            assert buckets[first] & buckets[second]
+        elif first // 1000 != second // 1000:
+            assert not buckets[first] & buckets[second]
+
+
+def test_several_masses_in_one_neighbourhood_cost_linear_work(spark, monkeypatch):
+    compared, compare = [], minhash._compare
+
+    def count_and_compare(tiles, resemblance):
+        compared.append(tiles.count())
+        return compare(tiles, resemblance)
+
+    monkeypatch.setattr(minhash, "_compare", count_and_compare)
+    rows = masses(4, 100)
+    found = near_duplicates(documents(spark, rows), SINGLE_WORDS, block_shingles=16 * 1024)
+    assert_same_rows(found, by_all_pairs(rows, SINGLE_WORDS))
+    assert sum(compared) < 2.5 * len(rows)
+
+
 def test_odd_rows(spark):
     short = [(20, "Two  WORDS"), (21, "two\x0bwords"), (22, "words two"), (23, "two\xa0words"), (24, "É"), (25, "é")]
     rows = odd_documents(spark).unionByName(documents(spark, short), allowMissingColumns=True)
