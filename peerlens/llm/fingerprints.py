@@ -15,19 +15,26 @@ from peerlens.llm.arrays import as_lists, portions
 from peerlens.llm.bloom_lookup import PARTS, Peeled, build_tables, key_counts, peel
 
 CELLS_PER_PART = 8
+PARAGRAPH_CHARS = 80
 
+_SENTENCE_END = r"(?:[.!?]\S*|[。！？])"
 _DIFFERENCE = "struct<removed: array<long>, added: array<long>, likeness: double, cells: long>"
 _DIGESTS_AT_ONCE = 2**18
 
 
-def paragraphs(text: Column | str) -> Column:
-    """The lines that are not blank, without white space at their ends; none if the text is null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S(?:[^\r\n]*\S)?"), 0)
+def paragraphs(text: Column | str, cut_after: int | None = PARAGRAPH_CHARS) -> Column:
+    """The lines that are not blank, without white space at their ends; none if the text is null.
+
+    Extracted text has often lost its line breaks, and one changed word would then change all of it. So a paragraph
+    also ends with the sentence that takes it past ``cut_after`` characters, unless that is None.
+    """
+    to_sentence_end = "" if cut_after is None else rf"[^\r\n]{{{cut_after},}}?{_SENTENCE_END}|"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(?=\S)(?:{to_sentence_end}[^\r\n]*\S)"), 0)
 
 
-def paragraph_digests(text: Column | str) -> Column:
+def paragraph_digests(text: Column | str, cut_after: int | None = PARAGRAPH_CHARS) -> Column:
     """The ``xxhash64`` of each distinct paragraph. Moving or repeating a paragraph does not change the set."""
-    return F.array_distinct(F.transform(paragraphs(text), lambda paragraph: F.xxhash64(paragraph)))
+    return F.array_distinct(F.transform(paragraphs(text, cut_after), lambda paragraph: F.xxhash64(paragraph)))
 
 
 def fingerprint(digests: Column | str, cells_per_part: int = CELLS_PER_PART) -> Column:
@@ -61,7 +68,7 @@ def difference(
     return reconciled(old_fingerprint, new_fingerprint, *sets)
 
 
-def compare_texts(rows: DataFrame, text: str, *versions: str) -> DataFrame:
+def compare_texts(rows: DataFrame, text: str, *versions: str, cut_after: int | None = PARAGRAPH_CHARS) -> DataFrame:
     """Compare the column ``text`` of every row with each of its columns ``versions``.
 
     Each of these texts is replaced by its ``<name>_fingerprint``, and each version gets a ``<name>_difference``;
@@ -69,7 +76,7 @@ def compare_texts(rows: DataFrame, text: str, *versions: str) -> DataFrame:
     Only digests reach Python, and nothing is shuffled.
     """
     names = (text, *versions)
-    digested = rows.withColumns({name: paragraph_digests(name) for name in names})
+    digested = rows.withColumns({name: paragraph_digests(name, cut_after) for name in names})
     printed = digested.withColumns({f"{name}_fingerprint": fingerprint(name) for name in names})
     differences = {
         f"{name}_difference": difference(f"{text}_fingerprint", f"{name}_fingerprint", text, name) for name in versions
@@ -77,13 +84,14 @@ def compare_texts(rows: DataFrame, text: str, *versions: str) -> DataFrame:
     return printed.withColumns(differences).drop(*names)
 
 
-def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+def compare_snapshots(old: DataFrame, new: DataFrame, cut_after: int | None = PARAGRAPH_CHARS) -> DataFrame:
     """``doc_id`` and the fields of ``difference`` for each id in either snapshot of a corpus. No text is shuffled.
 
     A document that one snapshot lacks is empty there. Rows that share an id, or have none, are one document.
     """
-    sides = old.select("doc_id", paragraph_digests("text").alias("old")).unionByName(
-        new.select("doc_id", paragraph_digests("text").alias("new")), allowMissingColumns=True
+    digests = paragraph_digests("text", cut_after)
+    sides = old.select("doc_id", digests.alias("old")).unionByName(
+        new.select("doc_id", digests.alias("new")), allowMissingColumns=True
     )
     sets = (F.array_distinct(F.flatten(F.collect_set(side))).alias(side) for side in ("old", "new"))
     found = difference(fingerprint("old"), fingerprint("new"), "old", "new")

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from peerlens.llm.bloom_lookup import PARTS, build_tables, key_counts, peel
-from peerlens.llm.fingerprints import CELLS_PER_PART, compare_snapshots, compare_texts, paragraph_digests
+from peerlens.llm.fingerprints import CELLS_PER_PART, compare_snapshots, compare_texts, paragraph_digests, paragraphs
 from tests.llm.samples import ODD_ROWS, documents, odd_documents
 from tests.support.results import values_of
 
@@ -42,6 +42,20 @@ def test_order_repeats_and_padding_of_paragraphs_do_not_count(spark):
     assert row.text_fingerprint == row.new_fingerprint and row.new_difference.likeness == 1
 
 
+def test_long_lines_are_cut_at_sentence_ends_unless_told_not_to(spark):
+    text = " One. Two and three!) Four and five. Six \n一二三四五六七八九十。百\nx"
+    cut, whole = documents(spark, [(1, text)]).select(paragraphs("text", 10), paragraphs("text", None)).first()
+    assert cut == ["One. Two and three!)", "Four and five.", "Six", "一二三四五六七八九十。", "百", "x"]
+    assert whole == [line.strip() for line in text.split("\n")]
+
+
+def test_a_text_without_line_breaks_stays_near_its_edited_version(spark):
+    text = " ".join(f"Sentence {number}{' goes on' * 10}." for number in range(19))
+    versions = documents(spark, [(1, text, text.replace("Sentence 7", "Remark 7"))], "new")
+    assert values_of(compare_texts(versions, "text", "new"), "new_difference.likeness") == [0.9]
+    assert values_of(compare_texts(versions, "text", "new", cut_after=None), "new_difference.likeness") == [0.0]
+
+
 def test_odd_rows(spark):
     compared = compare_texts(odd_documents(spark).withColumn("new", F.lit(None).cast("string")), "text", "new")
     assert values_of(compared, "new_difference.likeness") == [0.0] * (len(ODD_ROWS) - 3) + [1.0] * 3
