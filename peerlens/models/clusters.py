@@ -2,7 +2,7 @@
 
 Spark ML's KMeans depends on how the input is partitioned, tries one start only, and cannot continue
 from stored centres. Here a pass of Lloyd's algorithm is one aggregation. Starts are tried on a
-bounded histogram of all records, so that only a pass or two over the records themselves is needed.
+bounded histogram, so that only a pass or two over the distinct points is needed.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from peerlens.functions.literals import literal
 from peerlens.models.seeding import best_start
 from peerlens.storage.files import SharedPath, create_json
-from peerlens.storage.scratch import materialize
+from peerlens.storage.scratch import materialize, short_lived_scratch
 
 CLUSTERS = 6
 SEED = 42
@@ -110,7 +110,7 @@ def fit_clusters(
 ) -> ClusterModel:
     """Fit k-means on all records. The same records and seed give the same model, however partitioned.
 
-    There are fewer centres than ``clusters`` only if there are fewer distinct points.
+    There are fewer centres than ``clusters`` only if there are fewer distinct points. The records are read once.
 
     Args:
         standardize: Measure each feature in its own standard deviations, for features of unlike units.
@@ -120,19 +120,21 @@ def fit_clusters(
     """
     if clusters < 1:
         raise ValueError("At least one cluster is needed")
-    points = _points(normalized, features)
-    origin, scales, ranges = _extent(points, features, standardize)
-    cells = _histogram(points, features, origin, scales, ranges)
-    if not len(cells):
-        return ClusterModel(features, [origin], scales)
-    start = best_start(cells[:, :-1], cells[:, -1], np.array(scales), clusters, seed)
-    model = ClusterModel(features, sorted(map(_rounded, start)), scales)
-    return _converge(model, points, clusters, STANDARDIZED_TOLERANCE if standardize else TOLERANCE)
+    with short_lived_scratch(normalized.sparkSession):
+        points = weighted_points(normalized, features)
+        origin, scales, ranges = _extent(points, features, standardize)
+        cells = _histogram(points, features, origin, scales, ranges)
+        if not len(cells):
+            return ClusterModel(features, [origin], scales)
+        start = best_start(cells[:, :-1], cells[:, -1], np.array(scales), clusters, seed)
+        model = ClusterModel(features, sorted(map(_rounded, start)), scales)
+        return _converge(model, points, clusters, STANDARDIZED_TOLERANCE if standardize else TOLERANCE)
 
 
 def weighted_points(normalized: DataFrame, features: Sequence[str] = PEER_FEATURES) -> DataFrame:
     """The distinct points with their ``weight`` in records, computed once for many passes."""
-    return materialize(_points(normalized, features).groupBy(*features).agg(F.count("*").alias("weight")), "points")
+    points = normalized.selectExpr(*[f"{_coordinate(name)} AS {name}" for name in features])
+    return materialize(points.groupBy(*features).agg(F.count("*").alias("weight")), "points")
 
 
 def refit_clusters(model: ClusterModel, points: DataFrame, passes: int = REFIT_PASSES) -> ClusterModel:
@@ -162,8 +164,7 @@ def _converge(model: ClusterModel, points: DataFrame, clusters: int, tolerance:
 
 def _gather(model: ClusterModel, points: DataFrame, with_farthest: bool = False) -> list[Row]:
     """Per cluster with members, their ``mean`` and perhaps the ``farthest`` one, led by its distance."""
-    means = ", ".join(f"sum(weight * {name}) / sum(weight)" for name in model.features)
-    figures = [F.expr(f"array({means}) AS mean")]
+    figures = [F.array(*map(_mean, model.features)).alias("mean")]
     if with_farthest:
         point = ", ".join(model.features)
         varies = f"min(array({point})) < max(array({point}))"
@@ -175,8 +176,8 @@ def _largest_move(model: ClusterModel, centres: Sequence[Point]) -> float:
     return np.linalg.norm((np.array(centres) - model.centres) * model.scales, axis=1).max()
 
 
-def _points(normalized: DataFrame, features: Sequence[str]) -> DataFrame:
-    return normalized.selectExpr(*[f"{_coordinate(name)} AS {name}" for name in features], "1L AS weight")
+def _mean(formula: str) -> Column:
+    return F.expr(f"sum(weight * {formula}) / sum(weight)")
 
 
 def _coordinate(feature: str) -> str:
@@ -185,12 +186,15 @@ def _coordinate(feature: str) -> str:
 
 def _extent(points: DataFrame, features: Sequence[str], standardize: bool) -> tuple[Point, Point, Sequence[Point]]:
     """Each feature's origin, scale and range. Standardized, these are its mean and the inverse of its deviation."""
-    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in features]
     ends = [F.array(F.zeroifnull(F.min(name)), F.zeroifnull(F.max(name))) for name in features]
-    means, deviations, ranges = points.agg(F.array(*map(F.avg, features)), F.array(spreads), F.array(ends)).first()
+    means, ranges = points.agg(F.array([F.zeroifnull(_mean(name)) for name in features]), F.array(ends)).first()
     if not standardize:
         return [0.0] * len(features), [1.0] * len(features), ranges
-    return _rounded([mean or 0.0 for mean in means]), _rounded([1 / (it or math.inf) for it in deviations]), ranges
+    spreads = [
+        F.when(F.min(name) < F.max(name), F.sqrt(_mean(f"pow({name} - {mean!r}D, 2)")))
+        for name, mean in zip(features, means)
+    ]
+    return _rounded(means), _rounded([1 / (it or math.inf) for it in points.agg(*spreads).first()]), ranges
 
 
 def _histogram(
@@ -204,7 +208,7 @@ def _histogram(
     for name, at, scale, ends in zip(features, origin, scales, ranges):
         low, high = (math.asinh((end - at) * scale) for end in ends)
         axes.append(F.rint((F.asinh((F.col(name) - at) * scale) - low) * (steps / (high - low or 1))))
-    summary = F.array(*[F.avg(name) for name in features], F.sum("weight")).alias("summary")
+    summary = F.array(*map(_mean, features), F.sum("weight")).alias("summary")
     return np.array(sorted(_rounded(cell.summary) for cell in points.groupBy(axes).agg(summary)[["summary"]].collect()))
 
 
