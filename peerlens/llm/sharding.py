@@ -30,6 +30,7 @@ _NO_CUT = 2**62
 _BINS_PER_SCAN = 2**14
 _LEAST_BINS_PER_NODE = 16
 _SLOT_RANGES_PER_TASK = 4
+_REPEATS_PER_RUN = 2**12
 
 
 @dataclass
@@ -61,9 +62,9 @@ def assign_shards(
     ``ID_BYTES``; a null text counts as empty. Each node is split along the dimension in which it spans the largest
     part of the whole range, at the weighted median, or just beside it where an odd number of leaves is due.
     Numbers keep their order and other values lie at their hash; null and non-finite numbers come first.
-    Equal texts lie together, within ``WHOLE_GROUP_SHARE``. Ties are divided by a hash and slots follow a hash of
-    ``doc_id``, so the result does not depend on partitioning. Rows that are repeated or lack an id get a slot each.
-    Shards stay empty only where documents are too few or too large to fill them.
+    Equal texts lie together, within ``WHOLE_GROUP_SHARE``. Ties are divided and slots are ordered by a hash of
+    the row, so the result does not depend on partitioning. Rows that are repeated or lack an id get a slot each,
+    and a mass of them is divided like any other. Shards stay empty only where documents are too few or too large.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("Give one or more dimensions, and either target_bytes or shards as a positive number")
@@ -76,12 +77,12 @@ def assign_shards(
         F.xxhash64(data).alias("text_hash"),
         *[_coordinate(documents, name).alias(axis) for name, axis in zip(dimensions, axes)],
     )
-    rows = materialize(rows, "metadata")
+    rows = materialize(_with_draws(rows), "metadata")
     total, largest, *ranges = rows.agg(F.sum("size"), F.max("size"), *map(_range, axes)).first()
     shards = shards or max(math.ceil((total or 0) / target_bytes), 1)
     whole_group_bytes = max(largest or 0, WHOLE_GROUP_SHARE * (total or 0) / shards)
     points = materialize(_points(rows, dict(zip(axes, ranges)), whole_group_bytes), "points")
-    return _add_slots(materialize(_grow_tree(points, axes, shards).drop(*axes), "shards"), shards)
+    return _add_slots(materialize(_grow_tree(points, axes, shards).drop(*axes), "shards"), shards).drop("draw")
 
 
 def write_shards(documents: DataFrame, placement: DataFrame, path: str) -> None:
@@ -97,6 +98,16 @@ def _coordinate(documents: DataFrame, name: str) -> Column:
     return F.xxhash64(name).cast("double")
 
 
+def _with_draws(rows: DataFrame) -> DataFrame:
+    """Add ``draw``, a hash that also tells equal rows apart. Those are counted, then numbered in bounded runs."""
+    count, first = F.col("count"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_REPEATS_PER_RUN)))
+    runs = rows.groupBy(rows.columns).count().withColumn("first", firsts)
+    runs = runs.repartition(task_count(rows.sparkSession), *rows.columns, first)
+    repeats = runs.withColumn("repeat", F.explode(F.sequence(first, F.least(first + _REPEATS_PER_RUN, count) - 1)))
+    return repeats.select(*rows.columns, F.xxhash64(*rows.columns, "repeat").alias("draw"))
+
+
 def _range(column: str) -> Column:
     return F.array(F.min(column), F.max(column))
 
@@ -110,15 +121,15 @@ def _points(rows: DataFrame, ranges: dict[str, list[float]], whole_group_bytes:
     )
     groups = materialize(groups.where("count > 1"), "equal-texts")
     light = groups.where(F.col("group_size") <= whole_group_bytes)
-    rows = salted_join(rows, light, ["text_hash"], "left", spread_by="doc_id", sizes=groups)
-    tie = F.shiftrightunsigned(F.xxhash64("text_hash", F.when(F.isnull("corner"), F.col("doc_id"))), 64 - _TIE_BITS)
+    rows = salted_join(rows, light, ["text_hash"], "left", spread_by="draw", sizes=groups)
+    tie = F.shiftrightunsigned(F.nvl2("corner", "text_hash", "draw"), 64 - _TIE_BITS)
     keys = []
     for axis, (low, high) in ranges.items():
         coordinate = F.when(F.isnull("corner"), F.col(axis)).otherwise(F.col("corner")[axis])
         share = F.try_divide(coordinate / 2 - F.lit(low) / 2, F.lit(high) / 2 - F.lit(low) / 2)
         step = F.nvl(F.floor(share * (_COORDINATE_STEPS - 1)), F.lit(0))
         keys.append((F.shiftleft(step, _TIE_BITS) + tie).alias(axis))
-    return rows.select("doc_id", "size", "text_crc32", *keys)
+    return rows.select("doc_id", "size", "text_crc32", "draw", *keys)
 
 
 def _grow_tree(points: DataFrame, axes: Sequence[str], shards: int) -> DataFrame:
@@ -167,11 +178,10 @@ def _of_node(values: Sequence[int | None]) -> Column:
 
 
 def _add_slots(rows: DataFrame, shards: int) -> DataFrame:
-    """Number each shard's rows in hash order. Ranges of hashes are sorted apart and offset by their counts."""
+    """Number each shard's rows by their ``draw``. Ranges of draws are sorted apart and offset by their counts."""
     range_bits = max(math.ceil(math.log2(_SLOT_RANGES_PER_TASK * task_count(rows.sparkSession) / shards)), 1)
-    turn = F.xxhash64("doc_id", "text_crc32")
-    ranged = rows.withColumn("range", F.shiftright(turn, 64 - range_bits))
+    ranged = rows.withColumn("range", F.shiftright("draw", 64 - range_bits))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("range")) - F.col("count")
     offsets = ranged.groupBy("shard", "range").count().select("shard", "range", before.alias("before"))
-    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy(turn, "doc_id"))
+    place = F.row_number().over(Window.partitionBy("shard", "range").orderBy("draw", "doc_id"))
     return ranged.join(offsets, ["shard", "range"]).select(*rows.columns, (F.col("before") + place - 1).alias("slot"))

@@ -58,6 +58,17 @@ def test_a_mass_of_equal_documents_is_split_and_light_groups_are_not(spark):
     assert placed[placed["doc_id"] >= 600].groupby("text_crc32")["shard"].nunique().max() == 1
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_mass_of_rows_equal_in_every_column_is_split_alike_in_any_partitioning(spark, doc_id):
+    rows = [(doc_id, "the same")] * 9000 + [(number, f"text{number}") for number in range(1000, 2000)]
+    frame = documents(spark, rows).withColumn("source", F.lit("one source"))
+    found = assign_shards(frame, ["source"], shards=2)
+    placed = found.toPandas()
+    assert_gapless(placed)
+    assert placed.groupby("shard").size().tolist() == [5000, 5000]
+    assert found.exceptAll(assign_shards(frame.repartition(5), ["source"], shards=2)).isEmpty()
+
+
 def test_odd_rows(spark):
     figure = F.array(*map(F.lit, [None, math.nan, math.inf, -1.7e308, 1.7e308]))[F.col("doc_id").cast("int") % 5]
     placed = assign_shards(odd_documents(spark).withColumn("figure", figure), ["figure", "n_chars", "size"], shards=3)
