@@ -39,8 +39,8 @@ _LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
 _WORD = rf"{_LATIN}++(?:(?![.,;:!?])\S++)?|\S++"
 _WORDS_AT_ONCE = 2**16
 _PARCEL_BYTES_AT_ONCE = 2**21
-# A prime, so that the blocks of consecutive partitions are dealt to different tasks.
-_BLOCKS_PER_PARTITION = 509
+# Block numbers of consecutive partitions lie this far apart. It is a prime, so that they are dealt to different tasks.
+_PARTITION_STRIDE = 2**32 + 61
 
 _BLOCK_COLUMNS = {
     "doc_ids": pa.list_(pa.int64()),
@@ -49,8 +49,8 @@ _BLOCK_COLUMNS = {
     "positions": pa.binary(),
 }
 _PARCEL_COLUMNS = {"bucket": pa.int32(), "word_lengths": pa.binary(), "word_bytes": pa.binary()}
-_SPLIT = pa.schema({"block": pa.int32(), **_BLOCK_COLUMNS, **_PARCEL_COLUMNS})
-_ANSWERS = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "id_counts": pa.binary(), "ids": pa.binary()})
+_SPLIT = pa.schema({"block": pa.int64(), **_BLOCK_COLUMNS, **_PARCEL_COLUMNS})
+_ANSWERS = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "id_counts": pa.binary(), "ids": pa.binary()})
 
 
 class WordBpe:
@@ -79,10 +79,10 @@ class WordBpe:
 
         parcels = split.where("bucket IS NOT NULL").select("block", *_PARCEL_COLUMNS).repartitionById(buckets, "bucket")
         answers = map_batches(parcels, partial(_answer_parcels, self._json), from_arrow_schema(_ANSWERS))
-        by_block = answers.repartitionById(buckets, "block").groupBy("block")
+        by_block = _deal_blocks(answers, buckets).groupBy("task", "block")
         by_block = by_block.agg(F.collect_list(F.struct("bucket", "id_counts", "ids")).alias("answers"))
-        blocks = split.where("bucket IS NULL").select("block", *_BLOCK_COLUMNS).repartitionById(buckets, "block")
-        answered = blocks.join(by_block.hint("merge"), "block", "left")
+        blocks = _deal_blocks(split.where("bucket IS NULL").select("block", *_BLOCK_COLUMNS), buckets)
+        answered = blocks.join(by_block.hint("merge"), ["task", "block"], "left")
         return map_batches(answered, _place_ids, "doc_id long, ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -100,12 +100,14 @@ class WordBpe:
         return joined.mapInArrow(_rejoin_documents, joined.schema).select("row.*", "text")
 
 
+def _deal_blocks(rows: DataFrame, tasks: int) -> DataFrame:
+    """Send the blocks to their ``task`` in turn. They are few and large, so a hash would load the tasks unevenly."""
+    return rows.withColumn("task", (F.col("block") % tasks).cast("int")).repartitionById(tasks, "task")
+
+
 def _split_into_blocks(buckets: int, block_words: int, fold_case: bool, batches: Batches) -> Batches:
     blocks = (batch[part] for batch in batches for part in portions(batch["words"].value_lengths(), block_words))
-    for number, documents in enumerate(blocks):
-        if number == _BLOCKS_PER_PARTITION:
-            raise ValueError(f"A partition holds over {number} blocks of documents; cut it into smaller ones")
-        block = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION + number
+    for block, documents in enumerate(blocks, TaskContext.get().partitionId() * _PARTITION_STRIDE):
         rows = [row | {"block": block} for row in _split(documents, buckets, fold_case)]
         yield pa.RecordBatch.from_pylist(rows, _SPLIT)
 

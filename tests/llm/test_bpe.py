@@ -40,6 +40,12 @@ def test_odd_and_random_texts_in_tiny_blocks_equal_the_library(spark, tokenizer,
     assert_same_rows(found, [{"doc_id": doc_id, **round_trip(library, text)} for doc_id, text in ODD_ROWS + jumbles])
 
 
+def test_one_partition_may_hold_any_number_of_blocks(spark, tokenizer, library):
+    rows = spark.range(1400, numPartitions=2).selectExpr("id AS doc_id", "concat('word ', id) AS text")
+    expected = [{"doc_id": number, "ids": round_trip(library, f"word {number}")["ids"]} for number in range(1400)]
+    assert_same_rows(tokenizer.encode(rows, block_words=1), expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_tables_without_words(spark, tokenizer, rows):
     encoded = tokenizer.encode(documents(spark, rows)).selectExpr("*", "size(ids) AS tokens")
