@@ -7,8 +7,9 @@ supplies the number of rows in lower slices and the group's mean and spread.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerlens.operators.slices import SLICE, SLICE_WIDTH, slice_by_value
@@ -16,6 +17,7 @@ from peerlens.storage.scratch import materialize
 
 _SALT = "_salt"
 _COUNTED = "_counted"
+_TOTALS = "_totals"
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,14 @@ class Within:
     zscore: str | None = None
 
 
+class _Level(NamedTuple):
+    """A grouping's sorted slices, the rows' places in them, and the names of its totals."""
+
+    ascending: WindowSpec
+    places: dict[str, Column]
+    totals: list[str]
+
+
 def add_standing(
     rows: DataFrame,
     value: str,
@@ -66,14 +76,19 @@ def add_standing(
     )
     coarsest_first = sorted(groupings, key=lambda grouping: len(grouping.keys))
     cell = [*dict.fromkeys(key for grouping in coarsest_first for key in grouping.keys), SLICE, _SALT]
-    placed, totals, figures = sliced, _summarize_cells(sliced, cell), {}
+    totals, levels, figures = _summarize_cells(sliced, cell), [], {}
     for level, grouping in enumerate(coarsest_first):
-        placed = placed.withColumns(_places_in_slice(value, grouping.keys, level, all_counted=counted is None))
-        totals = _add_group_totals(totals, grouping, level)
+        in_slice = Window.partitionBy(*grouping.keys, SLICE, _SALT)
+        known, totals = len(totals.columns), _add_group_totals(totals, grouping, level)
+        places = _places_in_slice(value, in_slice, level, all_counted=counted is None)
+        levels.append(_Level(_ascending(in_slice, value), places, totals.columns[known:]))
         figures |= _figures(value, grouping, level)
-    joined = placed.join(totals, cell, "left") if len(groupings) == 1 else _join_nested(placed, totals, cell)
+    if len(levels) == 1:
+        placed = sliced.withColumns(levels[0].places).join(totals, cell, "left")
+    else:
+        placed = _place_nested(sliced, totals, cell, levels)
     kept = [name for name in rows.columns if name not in figures]
-    return joined.select(*kept, *[F.expr(formula).alias(name) for name, formula in figures.items()])
+    return placed.select(*kept, *[F.expr(formula).alias(name) for name, formula in figures.items()])
 
 
 def _summarize_cells(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
@@ -86,9 +101,13 @@ def _summarize_cells(sliced: DataFrame, cell: Sequence[str]) -> DataFrame:
     )
 
 
-def _places_in_slice(value: str, keys: Sequence[str], level: int, all_counted: bool) -> dict[str, Column]:
-    in_slice = Window.partitionBy(*keys, SLICE, _SALT)
-    ascending, count = in_slice.orderBy(value), F.count(_COUNTED)
+def _ascending(in_slice: WindowSpec, value: str) -> WindowSpec:
+    """Rows that only carry totals have no value. They come last, where they move no rank."""
+    return in_slice.orderBy(F.asc_nulls_last(value))
+
+
+def _places_in_slice(value: str, in_slice: WindowSpec, level: int, all_counted: bool) -> dict[str, Column]:
+    ascending, count = _ascending(in_slice, value), F.count(_COUNTED)
     if all_counted:
         below = F.rank().over(ascending) - 1
     else:
@@ -115,11 +134,18 @@ def _add_group_totals(cells: DataFrame, grouping: Within, level: int) -> DataFra
     return totals.selectExpr("*", f"if({varies}, sqrt({squares} / _count{level}), NULL) AS _std{level}")
 
 
-def _join_nested(placed: DataFrame, totals: DataFrame, cell: Sequence[str]) -> DataFrame:
-    """Join on more keys than the rows were shuffled by; totals of a known, small size spare a shuffle."""
-    totals = materialize(totals.withColumnsRenamed({key: f"_of_{key}" for key in cell}), "slice-totals")
-    # A row whose type is null still has a rank within its year, so keys must match on null.
-    return placed.join(totals, F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in cell)), "left")
+def _place_nested(sliced: DataFrame, totals: DataFrame, cell: Sequence[str], levels: Sequence[_Level]) -> DataFrame:
+    """The totals are shuffled among the rows, and the windows that place the rows also hand the totals out.
+
+    A join would be on more keys than the rows were shuffled by, and so shuffle them again unless it is a broadcast.
+    """
+    carriers = totals.select(*cell, F.struct([name for level in levels for name in level.totals]).alias(_TOTALS))
+    placed = sliced.unionByName(materialize(carriers, "slice-totals"), allowMissingColumns=True)
+    for level in levels:
+        whole = level.ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        handed = {name: F.first(f"{_TOTALS}.{name}", ignorenulls=True).over(whole) for name in level.totals}
+        placed = placed.withColumns(level.places | handed)
+    return placed.where(F.isnull(_TOTALS))
 
 
 def _figures(value: str, grouping: Within, level: int) -> dict[str, str]:

@@ -43,9 +43,10 @@ def test_reading_one_stored_year_skips_the_others(spark, store, plan_of):
 
 def test_nested_ranks_shuffle_the_records_once_and_sort_only_slices(spark, data_dir, plan_of):
     plan = plan_of(peers.entity_rankings(spark, data_dir))
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
-    assert len(shuffles(plan)) == 1
-    assert len(windows) == 2 and all("_slice" in window for window in windows)
+    windows = set(re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan))
+    assert len(shuffles(plan)) == 1 and "Join" not in plan
+    assert len(windows) == plan.count(") Window\n") == plan.count(") Sort\n") == 2
+    assert all("_slice" in window for window in windows)
 
 
 def test_the_head_of_a_sheet_is_cut_before_the_shuffle(spark, data_dir, plan_of):
