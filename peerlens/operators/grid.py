@@ -125,9 +125,14 @@ def with_layout(rows: DataFrame, layout: DataFrame) -> DataFrame:
     return rows.withColumn("block", _block_of("row_no")).join(layout, ["sheet_id", "block"])
 
 
+def raw_cells(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """One row per data row and column of ``layout``, with the cell as ``raw_value``."""
+    return with_layout(rows, layout).withColumn("raw_value", F.get("cells", "col_no"))
+
+
 def clean_cells(rows: DataFrame, layout: DataFrame) -> DataFrame:
     """One row per data row and column of ``layout``: ``raw_value``, ``text_value`` and ``number_value``."""
-    return type_raw_values(with_layout(rows, layout).withColumn("raw_value", F.get("cells", "col_no")))
+    return type_raw_values(raw_cells(rows, layout))
 
 
 def type_raw_values(cells: DataFrame) -> DataFrame:

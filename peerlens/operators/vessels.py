@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerlens.frames import with_columns_once
 from peerlens.functions.numbers import whole_int
 from peerlens.functions.text import clean_text, to_number, trim
-from peerlens.operators.grid import as_layout, below_headers, clean_cells, data_rows, type_columns, with_layout
+from peerlens.operators.grid import as_layout, data_rows, raw_cells, type_columns, type_raw_values, with_layout
 
 # What a column's name contains, ignoring case, when it plays each role.
 ROLE_PATTERNS = {
@@ -55,30 +55,34 @@ def sheets_without_vessel_numbers(grid: DataFrame, layout: DataFrame) -> DataFra
     return grid.select("sheet_id").distinct().join(layout.where("col_no = number_col"), "sheet_id", "left_anti")
 
 
-def list_vessels(grid: DataFrame, layout: DataFrame) -> DataFrame:
+def listing_cells(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """The raw cells of sheet rows, each with its row's IMO cell as ``raw_number``. All views are drawn from these."""
+    return _add_raw_numbers(raw_cells(rows, layout))
+
+
+def list_vessels(cells: DataFrame) -> DataFrame:
     """One row per vessel number, with the name and place of its first listing."""
-    rows = with_layout(below_headers(grid), layout.where("col_no = number_col"))
-    first = F.min(F.struct("sheet_id", "row_no", clean_text(F.get("cells", "name_col")).alias("ship_name")))
+    name = F.when(F.isnotnull("name_col"), clean_text(F.col("raw_value")))
+    first = F.min(F.struct("sheet_id", "row_no", name.alias("ship_name")))
     return (
-        _with_vessel_numbers(rows)
+        _with_vessel_numbers(cells.where("col_no = coalesce(name_col, number_col)"))
         .groupBy("imo_number")
         .agg(first.alias("first"))
         .select("imo_number", "first.ship_name", "first.sheet_id", "first.row_no")
     )
 
 
-def company_cells(grid: DataFrame, layout: DataFrame) -> DataFrame:
-    """The cleaned cells under the Company header of every listing. The layout must be of typed columns."""
-    cells = clean_cells(below_headers(grid), layout.where(_is_company_column()))
-    return _with_vessel_numbers(cells).select(
+def company_cells(cells: DataFrame) -> DataFrame:
+    """The cleaned cells under the Company header of every listing. Their layout must have been of typed columns."""
+    return _with_vessel_numbers(type_raw_values(cells.where(_is_company_column()))).select(
         "sheet_id", "row_no", "col_no", "imo_number", "column_name", "text_value", "number_value"
     )
 
 
-def link_companies(grid: DataFrame, layout: DataFrame) -> DataFrame:
+def link_companies(cells: DataFrame) -> DataFrame:
     """Each vessel with every company it was listed under, or with a null company if there is none."""
     links = (
-        company_cells(grid, layout.where("col_no = company_col"))
+        company_cells(cells.where("col_no = company_col"))
         .where(F.col("text_value").isNotNull())
         .groupBy("imo_number", F.col("text_value").alias("company"))
         .agg(
@@ -88,7 +92,7 @@ def link_companies(grid: DataFrame, layout: DataFrame) -> DataFrame:
         )
     )
     return (
-        list_vessels(grid, layout)
+        list_vessels(cells)
         .join(links, "imo_number", "left")
         .fillna({"listings": 0})
         .select("imo_number", "company", "ship_name", "listings", "first_sheet_id", "last_sheet_id")
@@ -107,7 +111,7 @@ def vessel_years(grid: DataFrame, titles: Mapping[str, str] = YEARLY_TITLES) ->
     title = trim(F.substring_index("column_name", "|", -1))
     places = {f"{name}_at": _leftmost(title.isin([it for it in titles if titles[it] == name])) for name in figures}
     layout = vessel_layout(type_columns(grid).withColumns({**places, "first_col": _leftmost(F.lit(True))}))
-    rows = with_layout(data_rows(grid), layout.where("col_no = coalesce(company_col, first_col)"))
+    rows = _add_raw_numbers(with_layout(data_rows(grid), layout.where("col_no = coalesce(company_col, first_col)")))
 
     values = {name: to_number(F.get("cells", f"{name}_at"), drop_commas=True) for name in figures}
     values["ship_class"] = clean_text(F.get("cells", "ship_class_at"))
@@ -133,6 +137,10 @@ def _leftmost(applies: Column) -> Column:
     return F.min(F.when(applies, F.col("col_no"))).over(Window.partitionBy("sheet_id"))
 
 
+def _add_raw_numbers(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("raw_number", F.get("cells", "number_col"))
+
+
 def _with_vessel_numbers(rows: DataFrame) -> DataFrame:
     """The rows that hold a vessel number, with it as ``imo_number``."""
     return _add_vessel_numbers(rows).where("imo_number IS NOT NULL")
@@ -141,5 +149,5 @@ def _with_vessel_numbers(rows: DataFrame) -> DataFrame:
 def _add_vessel_numbers(rows: DataFrame) -> DataFrame:
     number = F.col("imo_number")
     digits = F.when((number % 1 == 0) & (F.abs(number) < MAX_VESSEL_NUMBER), number.try_cast("bigint").cast("string"))
-    read = with_columns_once(rows, {"imo_number": to_number(F.get("cells", "number_col"), drop_commas=True)})
+    read = with_columns_once(rows, {"imo_number": to_number(F.col("raw_number"), drop_commas=True)})
     return read.withColumn("imo_number", digits)

@@ -95,7 +95,8 @@ def company_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def vessel_company_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel with every company under which it was published."""
     sheets = _sheets(spark, data_dir)
-    return vessels.link_companies(sheets, vessels.vessel_layout(grid.type_columns(sheets)))
+    layout = vessels.vessel_layout(grid.type_columns(sheets))
+    return vessels.link_companies(vessels.listing_cells(grid.below_headers(sheets), layout))
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from peerlens.operators.grid import (
     DATA_START_ROW,
     HEADER_ROWS,
     audit_coercion,
-    clean_cells,
+    below_headers,
     data_rows,
     mark_rows,
     type_columns,
@@ -30,21 +30,31 @@ from peerlens.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# A raw cell, and what is known of its row and column. All other snapshots of cells can be rebuilt from these.
+_RAW_CELL = ("sheet_id", "row_no", "col_no", "column_name", "is_numeric", "raw_value")
+_RAW_CONTEXT = ("raw_number", "top_group", "number_col", "name_col")
+
 
 def clean_publication(grid: DataFrame, folder: str) -> DataFrame:
     """Replace the snapshots under ``folder``, and return the cleaned cells.
 
     The snapshots are ``raw_cells``, ``cleaned_cells``, ``coercion_audit``, ``vessels``, ``companies``
-    and ``sheets_without_vessels``.
+    and ``sheets_without_vessels``. Rows are joined to their columns once, for the raw cells; the cleaned cells,
+    the audit and both views are drawn from that snapshot.
     """
     with short_lived_scratch(grid.sparkSession):
         layout = vessels.vessel_layout(type_columns(grid))
-        cells = clean_cells(data_rows(grid), layout)
+        cells = vessels.listing_cells(data_rows(grid), layout).select(*_RAW_CELL, *_RAW_CONTEXT)
+        raw, _ = run_together(
+            partial(_snapshot, cells, f"{folder}/raw_cells"),
+            partial(_report_sheets_without_vessels, grid, layout, folder),
+        )
+        typed = type_raw_values(raw)
         cleaned, *_ = run_together(
-            partial(_snapshot, cells.select(*CLEANED_CELL_COLUMNS), f"{folder}/cleaned_cells"),
-            partial(_publish_raw_cells, cells, folder),
-            partial(publish_vessels, grid, layout, folder),
-            partial(publish_companies, grid, layout, folder),
+            lambda: _snapshot(typed.select(*CLEANED_CELL_COLUMNS), f"{folder}/cleaned_cells"),
+            lambda: _snapshot(audit_coercion(typed), f"{folder}/coercion_audit"),
+            lambda: _snapshot(vessels.list_vessels(raw), f"{folder}/vessels"),
+            lambda: _snapshot(vessels.company_cells(raw), f"{folder}/companies"),
         )
     return cleaned
 
@@ -96,8 +106,9 @@ def build_vessel_years(grid: DataFrame, folder: str, titles: Mapping[str, str] =
 
 def publish_vessels(grid: DataFrame, layout: DataFrame, folder: str) -> DataFrame:
     """Replace the list of vessels, and that of the sheets which add none for lack of an IMO column."""
+    cells = vessels.listing_cells(below_headers(grid), layout)
     listed, _ = run_together(
-        partial(_snapshot, vessels.list_vessels(grid, layout), f"{folder}/vessels"),
+        partial(_snapshot, vessels.list_vessels(cells), f"{folder}/vessels"),
         partial(_report_sheets_without_vessels, grid, layout, folder),
     )
     return listed
@@ -105,13 +116,7 @@ def publish_vessels(grid: DataFrame, layout: DataFrame, folder: str) -> DataFram
 
 def publish_companies(grid: DataFrame, layout: DataFrame, folder: str) -> DataFrame:
     """Replace the company cells of all listings."""
-    return _snapshot(vessels.company_cells(grid, layout), f"{folder}/companies")
-
-
-def _publish_raw_cells(cells: DataFrame, folder: str) -> None:
-    columns = ("sheet_id", "row_no", "col_no", "column_name", "is_numeric", "raw_value")
-    written = _snapshot(cells.select(*columns), f"{folder}/raw_cells")
-    _snapshot(audit_coercion(type_raw_values(written)), f"{folder}/coercion_audit")
+    return _snapshot(vessels.company_cells(vessels.listing_cells(below_headers(grid), layout)), f"{folder}/companies")
 
 
 def _report_sheets_without_vessels(grid: DataFrame, layout: DataFrame, folder: str) -> None:
