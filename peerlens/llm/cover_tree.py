@@ -17,6 +17,8 @@ MARGIN = 1e-6
 NODE = np.dtype([("start", "<i4"), ("stop", "<i4"), ("first_child", "<i4"), ("children", "<i4"), ("radius", "<f8")])
 
 _PAIRS_AT_ONCE = 2**17
+# Among more pairs than this, it pays to take those of two leaves apart, since they need no bounds.
+_FEW_PAIRS = 2**12
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -71,18 +73,25 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
     pending = [(root, root)]
     while pending:
         ours, theirs = pending.pop()
-        if len(ours) > 1 and len(ours) * len(theirs) > _PAIRS_AT_ONCE:
-            pending.extend((half, theirs) for half in np.array_split(ours, 2))
+        our_nodes, their_nodes = left.nodes.take(ours), right.nodes.take(theirs)
+        our_leaves, their_leaves = our_nodes["children"] == 0, their_nodes["children"] == 0
+        pair_count, leaf_pairs = len(ours) * len(theirs), np.count_nonzero(our_leaves) * np.count_nonzero(their_leaves)
+        if _FEW_PAIRS < leaf_pairs < pair_count:
+            pending.append((ours[~our_leaves], theirs))
+            pending.extend((ours[our_leaves], theirs[kind]) for kind in (their_leaves, ~their_leaves))
+            continue
+        if len(ours) > 1 and pair_count > _PAIRS_AT_ONCE:
+            pending.extend((part, theirs) for part in np.array_split(ours, math.ceil(pair_count / _PAIRS_AT_ONCE)))
             continue
-        our_nodes, their_nodes = left.nodes[ours], right.nodes[theirs]
         cosines = left.points[our_nodes["start"]] @ right.points[their_nodes["start"]].T
         if left is right:
             cosines[our_nodes["start"][:, None] == their_nodes["start"]] = 1
+        if leaf_pairs == pair_count:
+            yield _chosen_pairs(ours, theirs, cosines >= min_cosine)
+            continue
         gaps, slack = chord(cosines) - reach, our_nodes["radius"][:, None] + (their_nodes["radius"] + MARGIN)
-        our_leaves = our_nodes["children"] == 0
-        leaves = our_leaves[:, None] & (their_nodes["children"] == 0)
-        rows, columns = np.nonzero(np.where(leaves, cosines >= min_cosine, gaps < -slack))
-        yield ours[rows], theirs[columns]
+        leaves = our_leaves[:, None] & their_leaves
+        yield _chosen_pairs(ours, theirs, np.where(leaves, cosines >= min_cosine, gaps < -slack))
 
         undecided = ~leaves & (np.abs(gaps) <= slack)
         for row in np.flatnonzero(~our_leaves & undecided.any(axis=1)):
@@ -91,6 +100,11 @@ def linked_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterat
             pending.append((ours[our_leaves & undecided[:, column]], right.below(theirs[[column]])))
 
 
+def _chosen_pairs(ours: np.ndarray, theirs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    rows, columns = np.divmod(np.flatnonzero(chosen), len(theirs))
+    return ours[rows], theirs[columns]
+
+
 def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     """The ball of each point, where every point that no earlier ball covers is the centre of the next."""
     balls, count = np.full(len(points), -1), 0

@@ -41,6 +41,19 @@ def test_a_traversal_gives_each_close_pair_once_and_accepts_whole_nodes(dimensio
     assert len(ours) <= found.sum() - 50 * 49
 
 
+def test_wide_levels_of_leaves_among_clusters_equal_all_pairs():
+    chance = np.random.default_rng(5)
+    centres = chance.normal(size=(1500, 64))
+    clouds = [centres[chance.integers(1500, size=900)] + chance.normal(0, 0.27, (900, 64)) for _ in "ab"]
+    left, right = (build_tree(unit(cloud))[0] for cloud in clouds)
+    for other in (left, right):
+        ours, theirs = map(np.concatenate, zip(*linked_nodes(left, other, 0.93)))
+        found = np.zeros((900, 900), int)
+        for our, their in zip(left.nodes[ours], other.nodes[theirs]):
+            found[our["start"] : our["stop"], their["start"] : their["stop"]] += 1
+        assert found.sum() > 100 and np.array_equal(found, left.points @ other.points.T >= 0.93)
+
+
 def test_masses_of_copies_in_tiny_cells_equal_all_pairs(spark):
     chance = np.random.default_rng(3)
     vectors = np.vstack([chance.normal(size=(300, 5)), chance.normal(1, 0.2, (200, 5)), np.ones((250, 5))])
