@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.frames import task_count
+from peerlens.frames import even_tasks_for, in_bounded_tasks, task_count
 from peerlens.functions.trend import fit_line, line_at
 from peerlens.operators.anomaly import flag_anomalies
 from peerlens.operators.benchmark import peer_scores
@@ -33,6 +33,28 @@ from peerlens.storage.task_files import TaskFiles
 
 VEHICLES_PER_PART = 10_000
 
+_PART_KEY = [*FLEET_KEY, "part"]
+
+# An operator's reports of so many years are made in one task. A vehicle's lines then travel together and compress well.
+_YEARS_TOGETHER = 5
+
+# All that a vehicle's line is made of. Nothing else is shuffled with it.
+_LISTED = (
+    "entity_id",
+    "type",
+    "peer_group",
+    METRIC,
+    "percentile_co2",
+    "rank_in_type",
+    "rank_global",
+    "self_flag",
+    "peer_flag",
+    "anomaly",
+    "crossing_year",
+    "limit",
+    "line",
+)
+
 _SUMMARY_FIGURES = {
     "Year": "year",
     "Vehicles": "fleet.vehicles",
@@ -59,7 +81,8 @@ def publish_operator_reports(
     """
     with short_lived_scratch(normalized.sparkSession):
         documents = _documents(normalized, limits, vehicles_per_part)
-        return Table(normalized.sparkSession, folder, documents.schema).replace(documents)
+        table = Table(normalized.sparkSession, folder, documents.schema, options={"compression": "zstd"})
+        return table.replace(documents)
 
 
 def save_as_files(documents: DataFrame, folder: str) -> int:
@@ -77,47 +100,75 @@ def save_as_files(documents: DataFrame, folder: str) -> int:
 
 
 def _documents(normalized: DataFrame, limits: DataFrame, vehicles_per_part: int) -> DataFrame:
-    parts = F.ceil(F.col("vehicles") / vehicles_per_part).cast("int").alias("parts")
-    fleets = rank_fleets(normalized).select(*FLEET_KEY, parts, F.struct("*").alias("fleet"))
-    fleets = materialize(fleets, "report-fleets")
-    sizes = fleets.select(*FLEET_KEY, F.col("fleet.vehicles").alias("count"))
-    vehicles = _with_places(operated(_assessed_vehicles(normalized, limits)))
+    """Each part's summary is shuffled among its vehicles as one more row, so no vehicle has to carry it."""
+    spark, count = normalized.sparkSession, normalized.count()
+    parts = F.ceil(F.col("fleet.vehicles") / vehicles_per_part).cast("int")
+    fleets = materialize(rank_fleets(normalized).select(*FLEET_KEY, F.struct("*").alias("fleet")), "report-fleets")
+    summaries = fleets.withColumn("part", F.explode(F.sequence(F.lit(1), parts)))
+    places = in_bounded_tasks(_places(normalized, fleets.where(parts > 1)), count, "entity_id")
+    vehicles = _with_parts(operated(_assessed_vehicles(normalized, limits, count)), places, vehicles_per_part)
+    figures = {
+        "vehicles": F.count_if(F.isnull("fleet")),
+        "anomalies": F.count_if("anomaly"),
+        "crossing_vehicles": F.count("crossing_year"),
+        "first_rank": F.min("rank_global"),
+        "last_rank": F.max("rank_global"),
+    }
     columns = _vehicle_columns()
     lines = F.concat_ws("", sheet_row([label_cell(title) for title in columns]), F.sort_array("lines")["text"])
     return (
-        salted_join(vehicles, fleets, FLEET_KEY, spread_by="entity_id", sizes=sizes)
-        .withColumn("part", F.ceil(F.col("place") / vehicles_per_part).cast("int"))
-        .repartition(task_count(normalized.sparkSession), *FLEET_KEY, "part")
+        vehicles.select(*_PART_KEY, *_LISTED)
+        .unionByName(summaries, allowMissingColumns=True)
+        .withColumn("period", F.floor(F.col("year") / _YEARS_TOGETHER))
+        .repartition(max(task_count(spark), even_tasks_for(spark, count)), "operator_id", "period", "part")
         .withColumn("text", sheet_row(list(columns.values())))
-        .groupBy(*FLEET_KEY, "part", "parts", "fleet")
+        .groupBy(*_PART_KEY, "period")
         .agg(
-            F.count("*").alias("vehicles"),
-            F.count_if("anomaly").alias("anomalies"),
-            F.count("crossing_year").alias("crossing_vehicles"),
-            F.min("rank_global").alias("first_rank"),
-            F.max("rank_global").alias("last_rank"),
-            F.collect_list(F.struct("rank_global", "entity_id", "text")).alias("lines"),
+            *[figure.alias(name) for name, figure in figures.items()],
+            F.first("fleet", ignorenulls=True).alias("fleet"),
+            F.collect_list(F.when(F.isnull("fleet"), F.struct("rank_global", "entity_id", "text"))).alias("lines"),
         )
+        .where(F.isnotnull("first_rank"))
+        .withColumn("parts", parts)
         .withColumns({"filepath": _filepath(), "content": workbook({"Summary": _summary(), "Vehicles": lines})})
-        .drop("fleet", "lines")
+        .select(*_PART_KEY, "parts", *figures, "filepath", "content")
     )
 
 
-def _assessed_vehicles(normalized: DataFrame, limits: DataFrame) -> DataFrame:
+def _assessed_vehicles(normalized: DataFrame, limits: DataFrame, count: int) -> DataFrame:
     scored = add_standing(measured(add_peer_groups(normalized)), METRIC, peer_scores(), *RANKINGS)
-    trended = flag_anomalies(scored).withColumn("line", fit_line(METRIC, by_year()))
+    histories = in_bounded_tasks(scored, count, "entity_id")
+    trended = flag_anomalies(histories).withColumn("line", fit_line(METRIC, by_year()))
     year = F.col("year")
     outlook = {"limit": limit_in(year), "crossing_year": first_crossing(F.col("line"), year)["crossing_year"]}
     return add_limits(trended, limits).withColumns(outlook)
 
 
-def _with_places(vehicles: DataFrame) -> DataFrame:
-    """Add each vehicle's ``place`` in its fleet by overall rank. A hash orders ties, which may be many."""
-    turn = F.col("rank_global") + F.pmod(F.xxhash64("entity_id"), F.lit(2**40)) / 2**41
-    ordered = materialize(vehicles.withColumn("turn", turn), "report-vehicles")
+def _places(normalized: DataFrame, fleets: DataFrame) -> DataFrame:
+    """The vehicles of these fleets with their ``place`` there, the cleanest first. A hash orders ties, however many."""
+    sizes = fleets.select(*FLEET_KEY, F.col("fleet.vehicles").alias("count"))
+    sizes = materialize(sizes.hint("rebalance"), "large-fleets")
+    vehicles = measured(normalized).select("entity_id", *FLEET_KEY, METRIC)
+    if sizes.isEmpty():
+        return vehicles.limit(0).withColumn("place", F.lit(1))
+    members = salted_join(vehicles, sizes.select(FLEET_KEY), FLEET_KEY, spread_by="entity_id", sizes=sizes)
+    ranked = add_standing(materialize(members, "large-fleet-vehicles"), METRIC, Within(FLEET_KEY, rank="rank"))
+    turn = F.col("rank") + F.pmod(F.xxhash64("entity_id"), F.lit(2**40)) / 2**41
+    ordered = materialize(ranked.select(*vehicles.columns, turn.alias("turn")), "large-fleet-turns")
     return add_standing(ordered, "turn", Within(FLEET_KEY, rank="place"))
 
 
+def _with_parts(vehicles: DataFrame, places: DataFrame, vehicles_per_part: int) -> DataFrame:
+    """Add the ``part`` that lists each record. The join is by vehicle alone, as the records already lie that way."""
+    record = F.struct(*FLEET_KEY, METRIC)
+    part = F.ceil(F.col("place") / vehicles_per_part).cast("int")
+    listings = F.collect_list(F.struct(record.alias("record"), part.alias("part"))).alias("listings")
+    later = places.where(part > 1).groupBy(F.col("entity_id").alias("listed_id")).agg(listings)
+    own = F.get(F.filter("listings", lambda listing: listing["record"] == record), 0)["part"]
+    joined = vehicles.join(later, F.col("entity_id") == F.col("listed_id"), "left")
+    return joined.withColumn("part", F.coalesce(own, F.lit(1)))
+
+
 def _vehicle_columns() -> dict[str, Column]:
     forecasts = {horizon: line_at(F.col("line"), F.col("year") + horizon) for horizon in HORIZONS}
     return {
