@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.frames import task_count
+from peerlens.frames import task_count, tasks_for
 from peerlens.functions.literals import literal
 
 SLICE = "_slice"
@@ -33,23 +33,33 @@ _PARTS_PER_MERGING_TASK = 256
 
 
 class Division(NamedTuple):
-    """A column's number of values, and ascending cuts between equal parts of them; heavy ties repeat."""
+    """A column's numbers of rows and values, and ascending cuts between equal parts of them; heavy ties repeat."""
 
+    rows: int
     values: int
     cuts: list[float]
 
 
-def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
+def choose_slices(rows: DataFrame, value: str) -> Division:
+    """Cuts that occupy all tasks, and leave no slice more rows than a task should sort."""
+    tasks = min(task_count(rows.sparkSession), _MAX_SLICES)
+    finest = max(tasks, _BALANCING_SLICES)
+    division = divide_evenly(rows, value, finest)
+    if (needed := min(tasks_for(division.values), _MAX_SLICES)) > finest:
+        return divide_evenly(rows, value, needed)
+    step = max(finest // max(tasks, needed, division.values // _ROWS_PER_BALANCING_SLICE), 1)
+    return division._replace(cuts=division.cuts[step - 1 :: step])
+
+
+def slice_by_value(rows: DataFrame, value: str, division: Division | None = None) -> DataFrame:
     """Add ``SLICE``, which rises with the finite value, and ``SLICE_WIDTH``, the tasks a slice needs.
 
     A value tied so heavily that several cuts fall on it gets a wide slice of its own, as do nulls:
     equal values need no sorting, so such a slice can be split freely.
     """
-    tasks = min(task_count(rows.sparkSession), _MAX_SLICES)
-    finest = max(tasks, _BALANCING_SLICES)
-    division = divide_evenly(rows, value, finest)
-    step = max(finest // max(tasks, division.values // _ROWS_PER_BALANCING_SLICE), 1)
-    cuts = Counter(division.cuts[step - 1 :: step])
+    division = division or choose_slices(rows, value)
+    tasks = min(max(task_count(rows.sparkSession), tasks_for(division.rows - division.values)), _MAX_SLICES)
+    cuts = Counter(division.cuts)
 
     tied = {cut: repeats for cut, repeats in cuts.items() if repeats > 1}
     starts = sorted({*cuts, *(math.nextafter(cut, math.inf) for cut in tied)})
@@ -63,18 +73,19 @@ def slice_by_value(rows: DataFrame, value: str) -> DataFrame:
 def divide_evenly(rows: DataFrame, value: str, parts: int) -> Division:
     """Estimate, in one pass, where to cut a column into parts of equal size."""
     sketch = F.kll_sketch_agg_double(value, min(_SKETCH_SIZE_PER_PART * parts, _MAX_SKETCH_SIZE)).alias("sketch")
-    count = F.count(value).alias("count")
+    counts = F.count("*").alias("rows"), F.count(value).alias("count")
     if parts <= _PARTS_PER_MERGING_TASK:
-        summary = rows.agg(sketch, count)
+        summary = rows.agg(sketch, *counts)
     else:
         # The large sketches of very many tasks are merged in two steps.
         merging_task = F.spark_partition_id() % math.ceil(parts / _PARTS_PER_MERGING_TASK)
         merged = F.kll_merge_agg_double("sketch").alias("sketch")
-        summary = rows.groupBy(merging_task).agg(sketch, count).agg(merged, F.sum("count").alias("count"))
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows", "count")]
+        summary = rows.groupBy(merging_task).agg(sketch, *counts).agg(merged, *sums)
     probabilities = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(parts))})")
     quantiles = F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", probabilities))
-    values, starts = summary.select("count", quantiles).first()
-    return Division(values, starts[1:] if values else [])
+    row_count, values, starts = summary.select("rows", "count", quantiles).first()
+    return Division(row_count, values, starts[1:] if values else [])
 
 
 def add_interval(rows: DataFrame, value: str, starts: Sequence[float], name: str) -> DataFrame:

@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerlens.operators.slices import SLICE, SLICE_WIDTH, slice_by_value
+from peerlens.frames import in_bounded_tasks
+from peerlens.operators.slices import SLICE, SLICE_WIDTH, choose_slices, slice_by_value
 from peerlens.storage.scratch import materialize
 
 _SALT = "_salt"
@@ -61,14 +62,16 @@ def add_standing(
     """Add each row's standing by ``value`` in one or more groupings; a null value gets none.
 
     The rows are shuffled once, also for nested groupings such as by year and by year and type.
+    The number of tasks grows with the rows, so that their size does not.
 
     Args:
-        rows: Scanned three times, so materialize them if they are costly or hold floating-point sums.
+        rows: Scanned three or four times, so materialize them if they are costly or hold floating-point sums.
         spread_by: A column of many values, used to spread tied rows over tasks.
         counted: Which rows make up a group, by default all. The others are placed in the group
             without affecting it.
     """
-    sliced = slice_by_value(rows, value).withColumns(
+    division = choose_slices(rows, value)
+    sliced = slice_by_value(rows, value, division).withColumns(
         {
             _SALT: F.expr(f"coalesce(pmod(hash({spread_by}), {SLICE_WIDTH}), 0)"),
             _COUNTED: F.col(value) if counted is None else F.when(counted, F.col(value)),
@@ -83,10 +86,13 @@ def add_standing(
         places = _places_in_slice(value, in_slice, level, all_counted=counted is None)
         levels.append(_Level(_ascending(in_slice, value), places, totals.columns[known:]))
         figures |= _figures(value, grouping, level)
+    task_key = [*coarsest_first[0].keys, SLICE, _SALT]
     if len(levels) == 1:
-        placed = sliced.withColumns(levels[0].places).join(totals, cell, "left")
+        dealt = in_bounded_tasks(sliced, division.rows, *task_key)
+        placed = dealt.withColumns(levels[0].places).join(totals, cell, "left")
     else:
-        placed = _place_nested(sliced, totals, cell, levels)
+        dealt = in_bounded_tasks(_with_carriers(sliced, totals, cell, levels), division.rows, *task_key)
+        placed = _place_nested(dealt, levels)
     kept = [name for name in rows.columns if name not in figures]
     return placed.select(*kept, *[F.expr(formula).alias(name) for name, formula in figures.items()])
 
@@ -134,13 +140,16 @@ def _add_group_totals(cells: DataFrame, grouping: Within, level: int) -> DataFra
     return totals.selectExpr("*", f"if({varies}, sqrt({squares} / _count{level}), NULL) AS _std{level}")
 
 
-def _place_nested(sliced: DataFrame, totals: DataFrame, cell: Sequence[str], levels: Sequence[_Level]) -> DataFrame:
+def _with_carriers(sliced: DataFrame, totals: DataFrame, cell: Sequence[str], levels: Sequence[_Level]) -> DataFrame:
     """The totals are shuffled among the rows, and the windows that place the rows also hand the totals out.
 
     A join would be on more keys than the rows were shuffled by, and so shuffle them again unless it is a broadcast.
     """
     carriers = totals.select(*cell, F.struct([name for level in levels for name in level.totals]).alias(_TOTALS))
-    placed = sliced.unionByName(materialize(carriers, "slice-totals"), allowMissingColumns=True)
+    return sliced.unionByName(materialize(carriers, "slice-totals"), allowMissingColumns=True)
+
+
+def _place_nested(placed: DataFrame, levels: Sequence[_Level]) -> DataFrame:
     for level in levels:
         whole = level.ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         handed = {name: F.first(f"{_TOTALS}.{name}", ignorenulls=True).over(whole) for name in level.totals}

@@ -7,7 +7,7 @@ from peerlens.frames import union_all
 from peerlens.operators.inventory import count_by, describe_coverage, describe_types, monthly_outcomes, summarize_store
 from peerlens.operators.metrics import finite_records
 from peerlens.operators.sketches import estimate_fleet_counts
-from peerlens.schemas import RECORD_COLUMNS
+from peerlens.schemas import RECORD_COLUMNS, RECORD_KEY
 from peerlens.sources.datasets import read_dataset, store_over, working_copy
 from peerlens.workflows.analysis import publish_scores
 
@@ -23,6 +23,7 @@ SCORES_OF_OPERATOR = """
     LEFT JOIN (SELECT * FROM published_projections WHERE horizon = :horizon) USING (entity_id)
     WHERE operator_id = :operator_id
 """
+SCORE_KEYS = {"published_scores": RECORD_KEY, "published_anomalies": RECORD_KEY, "published_projections": ["entity_id"]}
 
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def published_scores_lookup(
     publish_scores(store)
     if operator_id is None and (largest := count_by(store.entity_year.read(), "operator_id").first()):
         operator_id = largest.operator_id
-    return store.sql(SCORES_OF_OPERATOR, {"operator_id": operator_id, "horizon": horizon})
+    return store.sql(SCORES_OF_OPERATOR, {"operator_id": operator_id, "horizon": horizon}, SCORE_KEYS)
 
 
 def store_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.concurrency import run_together
+from peerlens.frames import in_bounded_tasks
 from peerlens.models.clusters import CLUSTERS, SEED, fit_clusters
 from peerlens.operators.anomaly import flag_anomalies
 from peerlens.operators.benchmark import CLUSTER_KEYS, add_peer_scores, peer_scores
@@ -103,10 +104,11 @@ def _publish_standings(store: Store) -> DataFrame:
 
 
 def _publish_outlooks(store: Store) -> None:
-    records = normalize(store.entity_year.read())
+    records, scores = normalize(store.entity_year.read()), store.published_scores.read()
+    count = scores.count()
     run_together(
-        lambda: store.published_anomalies.replace(flag_anomalies(store.published_scores.read())),
-        lambda: store.published_projections.replace(project(records)),
+        lambda: store.published_anomalies.replace(flag_anomalies(in_bounded_tasks(scores, count, "entity_id"))),
+        lambda: store.published_projections.replace(project(in_bounded_tasks(records, count, "entity_id"))),
         lambda: store.published_operator_ranks.replace(rank_fleets(records)),
     )
 
