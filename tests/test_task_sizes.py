@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlens.operators.standing import Within, add_standing
+from peerlens.operators.submissions import add_stored
 from peerlens.plans.store import published_scores_lookup
 from tests.support.inputs import record, write_datasets
 from tests.support.plans import explained, tasks_by_vehicle
@@ -35,3 +36,14 @@ def test_a_lookup_joins_the_published_scores_in_small_tasks(spark, tmp_path):
     found = published_scores_lookup(spark, write_datasets(tmp_path, entity_year=records))
     assert min(tasks_by_vehicle(explained(found)), default=0) >= len(records) / ROWS_PER_TASK
     assert values_of(found, "rank_global") == sorted([*range(1, 401)] * 2)
+
+
+def test_a_large_feed_meets_its_stored_records_in_small_tasks(spark):
+    def records(first, end):
+        version = "CAST(NULL AS timestamp_ntz) AS received_at", "id AS submission_id", "1 AS row_no"
+        return spark.range(first, end).selectExpr("string(id) AS entity_id", "int(id % 10) AS year", *version)
+
+    matched = add_stored(records(1000, 3000), records(0, 2000)).withColumn("task", F.spark_partition_id())
+    _, stored, tasks = zip(*values_of(matched, "submission_id", "stored.version.submission_id", "task"))
+    assert list(stored) == [*range(1000, 2000), *[None] * 1000]
+    assert max(Counter(tasks).values()) <= 2 * ROWS_PER_TASK
